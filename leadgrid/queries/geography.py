@@ -6,7 +6,7 @@ from leadgrid.history.latest import newest_per_place
 from leadgrid.operators import similar_names
 from leadgrid.queries.defaults import current_leads
 from leadgrid.sources.inputs import read_input, read_inputs
-from leadgrid.spatial import clusters, coverage, nearest, polygons
+from leadgrid.spatial import clusters, coverage, nearest, polygons, spherical
 
 
 def place_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +14,11 @@ def place_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.place_cells(current_leads(spark, data_dir))
 
 
+def spherical_cell_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of every lead, hub and territory on the global hexagonal grid (H3) at resolution 8."""
+    return spherical.cell_index(current_leads(spark, data_dir), *read_inputs(spark, data_dir, "hubs", "territories"))
+
+
 def radius_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each planned cell with all leads inside its 500 m circle."""
     return coverage.radius_search(read_input(spark, data_dir, "search_cells"), current_leads(spark, data_dir))

@@ -77,26 +77,35 @@ def cell_spans(territories: DataFrame) -> DataFrame:
     )
 
 
-def territory_leads(territories: DataFrame, leads: DataFrame) -> DataFrame:
-    """Each located lead with every territory that contains it, or once with nulls if none does.
-
-    A lead meets only the territories that reach into its tile, and of each only the edges at its height.
-    """
-    edge = F.struct("x1", "y1", "x2", "y2")
-    bands = (
+def edge_bands(territories: DataFrame, height: float) -> DataFrame:
+    """Each territory cut into level bands, each with the ``edges`` that reach into it and their extent."""
+    bands = hexgrid.each_integer(F.floor(F.col("y1") / height), F.floor(F.col("y2") / height))
+    return (
         polygon_edges(territories, "territory_name")
-        .withColumn("tile_y", hexgrid.each_integer(F.floor(F.col("y1") / TILE_HEIGHT_M), F.floor(F.col("y2") / TILE_HEIGHT_M)))
-        .groupBy("territory_id", "territory_name", "tile_y")
+        .withColumn("band", bands)
+        .groupBy("territory_id", "territory_name", "band")
         .agg(
-            F.collect_list(edge).alias("edges"),
+            F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"),
             F.min(F.least("x1", "x2")).alias("west"),
             F.max(F.greatest("x1", "x2")).alias("east"),
         )
     )
-    tiles = bands.withColumn("tile_x", hexgrid.each_integer(F.floor(F.col("west") / TILE_WIDTH_M), F.floor(F.col("east") / TILE_WIDTH_M)))
+
+
+def encloses(x: Column, y: Column) -> Column:
+    """Whether the territory of a row of :func:`edge_bands` contains a point that lies at the band's height."""
+    crossings_to_the_east = F.size(F.filter("edges", lambda edge: _crossing_x(edge, y) > x))
+    return x.between(F.col("west"), F.col("east")) & (crossings_to_the_east % 2 == 1)
+
+
+def territory_leads(territories: DataFrame, leads: DataFrame) -> DataFrame:
+    """Each located lead with every territory that contains it, or once with nulls if none does.
+
+    A lead meets only the territories that reach into its tile, and of each only the edges at its height.
+    """
+    columns = hexgrid.each_integer(F.floor(F.col("west") / TILE_WIDTH_M), F.floor(F.col("east") / TILE_WIDTH_M))
+    tiles = edge_bands(territories, TILE_HEIGHT_M).withColumn("column", columns)
     x, y = F.col("x"), F.col("y")
-    same_tile = (F.floor(x / TILE_WIDTH_M) == F.col("tile_x")) & (F.floor(y / TILE_HEIGHT_M) == F.col("tile_y"))
-    crossings_to_the_east = F.size(F.filter("edges", lambda candidate: _crossing_x(candidate, y) > x))
-    contains = same_tile & x.between(F.col("west"), F.col("east")) & (crossings_to_the_east % 2 == 1)
-    assigned = located(leads, "priority_tier", "has_phone").join(tiles, contains, "left")
+    same_tile = (F.floor(x / TILE_WIDTH_M) == F.col("column")) & (F.floor(y / TILE_HEIGHT_M) == F.col("band"))
+    assigned = located(leads, "priority_tier", "has_phone").join(tiles, same_tile & encloses(x, y), "left")
     return assigned.select("place_id", "territory_id", "territory_name", "priority_tier", "has_phone")
