@@ -10,7 +10,8 @@ _COUNTRY, _STATE, _CITY, _AREA = 1, 2, 3, 4
 
 
 def _untrimmed(from_right: int) -> str:
-    return f"split_part(address, ',', -{from_right})"
+    """Like ``split_part``, but without cutting up the whole address for each segment."""
+    return f"substring_index(substring_index(',' || address, ',', -{from_right}), ',', 1)"
 
 
 def _segment(from_right: int) -> str:

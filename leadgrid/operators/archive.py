@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from leadgrid.functions.evaluation import computed_once
 from leadgrid.functions.file_keys import is_place_file, search_of
-from leadgrid.functions.json_values import elements, is_object, json_type, members
-from leadgrid.operators.documents import PLACE_SCHEMA, with_json, with_place_fields
+from leadgrid.functions.json_values import is_object, json_type, members
+from leadgrid.operators.documents import PLACE_SCHEMA, with_document_fields, with_json
 from leadgrid.operators.leads import load_recency
 from leadgrid.operators.skew import first_per_key
 from leadgrid.sources.scratch import materialize
@@ -28,8 +28,7 @@ def place_files(files: DataFrame) -> DataFrame:
 
 def with_elements(files: DataFrame) -> DataFrame:
     """Replace ``body`` by the ``elements`` of its JSON array, null if the file is unreadable."""
-    parsed = with_json(files, "body", F.col("body"))
-    return parsed.withColumn("elements", elements(F.col("body"))).drop("body")
+    return with_json(files, "elements", F.col("body"), "array<variant>").drop("body")
 
 
 def archive_entries(files: DataFrame) -> DataFrame:
@@ -41,7 +40,7 @@ def archive_entries(files: DataFrame) -> DataFrame:
     arrays = with_elements(place_files(files)).withColumn("readable", F.col("elements").isNotNull())
     entries = arrays.select("*", F.posexplode_outer("elements").alias("doc_index", "document")).drop("elements")
     document = F.col("document")
-    return with_place_fields(entries.withColumn("document", computed_once(F.when(is_object(document), document))), "place_id")
+    return with_document_fields(entries.withColumn("document", computed_once(F.when(is_object(document), document))), "place_id")
 
 
 def documents_in(entries: DataFrame) -> DataFrame:
@@ -71,8 +70,8 @@ def unreadable_files(files: DataFrame) -> DataFrame:
 def scan_documents(files: DataFrame) -> DataFrame:
     """Every document as a typed row, with the file, cell and business type that it came from."""
     origin = ["file_key", "doc_index", "landed_at", "cell_id", "business_type"]
-    fields = [field.column for field in PLACE_SCHEMA if field.column not in origin]
-    return with_place_fields(documents_in(archive_entries(files)), *fields).select(*origin, *fields)
+    fields = [column for column in PLACE_SCHEMA if column not in origin]
+    return with_document_fields(documents_in(archive_entries(files)), *fields).select(*origin, *fields)
 
 
 def newest_documents(entries: DataFrame) -> DataFrame:
@@ -133,7 +132,7 @@ def reconcile(files: DataFrame, staged: DataFrame) -> DataFrame:
     """Compare each place's newest archived document with its current row in the raw store."""
     fields = F.struct(*RECONCILED_FIELDS)
     archived = (
-        with_place_fields(archive_entries(files), *RECONCILED_FIELDS)
+        with_document_fields(archive_entries(files), *RECONCILED_FIELDS)
         .dropna(subset="place_id")
         .groupBy("place_id")
         .agg(F.max_by(fields.withField("file_key", F.col("file_key")), F.struct(*LANDING_ORDER)).alias("archived"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from leadgrid.functions.scoring import call_order
 from leadgrid.operators.skew import top_per_group
+from leadgrid.sources.scratch import materialize
 
 
 def callable_leads(leads: DataFrame) -> DataFrame:
@@ -23,10 +24,10 @@ def top_call_list(leads: DataFrame, size: int = 100) -> DataFrame:
 
 def top_leads_per_area(leads: DataFrame, size: int = 5) -> DataFrame:
     """The best ``size`` callable leads of each neighbourhood, for a visit by field sales."""
-    best = top_per_group(callable_leads(leads), ["city", "area"], call_order(), size, spread_by="place_id")
-    return best.withColumnsRenamed({"rank": "area_rank", "group_size": "area_callable"}).select(
-        "city", "area", "area_rank", "place_id", "name", "phone", "priority_tier", "area_callable"
-    )
+    shown = ["place_id", "name", "phone", "priority_tier"]
+    calls = materialize(callable_leads(leads).select("city", "area", "rating", "review_count", *shown))
+    best = top_per_group(calls, ["city", "area"], call_order(), size)
+    return best.selectExpr("city", "area", "rank AS area_rank", *shown, "group_size AS area_callable")
 
 
 def call_list_by_phone(leads: DataFrame) -> DataFrame:

@@ -1,81 +1,109 @@
-"""Parsing JSON text, and reading place documents by their declared schema."""
+"""Parsing JSON text, and reading place documents by their declared schema.
+
+Spark's JSON parsers ignore whatever follows the first value. Text is therefore parsed together with an end
+mark, and counts as valid only if the mark comes out right behind the value.
+
+Fields are read as text and then typed. Decimal strings convert to numbers and numbers to text; any other
+mismatch makes that field null and leaves the rest of the document alone.
+"""
 
 from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadgrid.functions.evaluation import Projection, computed_once, project
-from leadgrid.functions.json_values import text_at, value_at
+from leadgrid.functions.json_values import text_at
 
 _END = "end of text"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 # A cast alone would also accept NaN, Infinity and "1d". The limits on the digits keep the value finite.
 _DECIMAL_NUMBER = r"\A[+-]?([0-9]{1,99}(\.[0-9]*)?|\.[0-9]+)([eE](-[0-9]+|\+?1?[0-9]{1,2}))?\z"
 
 
 class Field(NamedTuple):
-    """A typed column and the place in a document that it is read from."""
+    """Where in a document a column is read from, and its SQL type."""
 
-    column: str
     path: str
     type: str
 
 
-PLACE_SCHEMA = (
-    Field("place_id", "id", "string"),
-    Field("name", "displayName.text", "string"),
-    Field("address", "formattedAddress", "string"),
-    Field("phone", "internationalPhoneNumber", "string"),
-    Field("website", "websiteUri", "string"),
-    Field("google_maps_url", "googleMapsUri", "string"),
-    Field("rating", "rating", "double"),
-    Field("review_count", "userRatingCount", "int"),
-    Field("business_status", "businessStatus", "string"),
-    Field("latitude", "location.latitude", "double"),
-    Field("longitude", "location.longitude", "double"),
-    Field("business_type", "_business_type", "string"),
-    Field("search_lat", "_search_lat", "double"),
-    Field("search_lng", "_search_lng", "double"),
-    Field("cell_id", "_h3_index", "string"),
-)
-
-
-def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add ``text`` parsed as a VARIANT; null unless the whole text is one JSON value.
-
-    Spark's parser ignores whatever follows the first value. The text is therefore parsed inside an
-    array, and counts only if the end mark comes out as the second element.
-    """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    value = F.when(text_at(F.col(name), "$[1]") == _END, value_at(F.col(name), "$[0]"))
-    return rows.withColumn(name, framed).withColumn(name, computed_once(value))
-
-
-def place_field_projections(document: str, columns: Iterable[str]) -> list[Projection]:
-    """SQL that reads the named columns of ``PLACE_SCHEMA`` from a VARIANT column, as text and then typed.
-
-    Decimal strings convert to numbers and numbers to text. Any other mismatch makes that field null and
-    leaves the rest of the document alone.
-    """
-    by_column = {field.column: field for field in PLACE_SCHEMA}
-    fields = [by_column[column] for column in columns]
+PLACE_SCHEMA = {
+    "place_id": Field("id", "string"),
+    "name": Field("displayName.text", "string"),
+    "address": Field("formattedAddress", "string"),
+    "phone": Field("internationalPhoneNumber", "string"),
+    "website": Field("websiteUri", "string"),
+    "google_maps_url": Field("googleMapsUri", "string"),
+    "rating": Field("rating", "double"),
+    "review_count": Field("userRatingCount", "int"),
+    "business_status": Field("businessStatus", "string"),
+    "latitude": Field("location.latitude", "double"),
+    "longitude": Field("location.longitude", "double"),
+    "business_type": Field("_business_type", "string"),
+    "search_lat": Field("_search_lat", "double"),
+    "search_lng": Field("_search_lng", "double"),
+    "cell_id": Field("_h3_index", "string"),
+}
+
+
+def with_json(rows: DataFrame, name: str, text: Column, as_type: str = "variant") -> DataFrame:
+    """Add ``text`` parsed; null unless the whole text is one JSON value that converts to ``as_type``."""
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    value = F.when(text_at(F.col(name), "$[1]") == _END, F.try_variant_get(name, "$[0]", as_type))
+    return rows.withColumn(name, marked).withColumn(name, computed_once(value))
+
+
+def fields_of_variant(document: str, columns: Iterable[str]) -> list[Projection]:
+    """SQL steps that read the named columns of ``PLACE_SCHEMA`` from a VARIANT column."""
+    paths = {column: PLACE_SCHEMA[column].path for column in columns}
     return [
-        {f"_{field.column}": f"try_variant_get({document}, '$.{field.path}', 'string')" for field in fields},
-        {field.column: _typed(field, f"_{field.column}", document) for field in fields},
+        {f"_{column}": f"try_variant_get({document}, '$.{path}', 'string')" for column, path in paths.items()},
+        {column: _typed(PLACE_SCHEMA[column], f"_{column}", document) for column in paths},
     ]
 
 
-def with_place_fields(rows: DataFrame, *columns: str) -> DataFrame:
+def with_document_fields(rows: DataFrame, *columns: str) -> DataFrame:
     """Add the named columns of ``PLACE_SCHEMA``, read from the VARIANT column ``document``."""
-    as_text, typed = place_field_projections("document", columns)
+    as_text, typed = fields_of_variant("document", columns)
     return project(rows, [as_text, typed]).drop(*as_text)
 
 
+def with_raw_fields(rows: DataFrame, *columns: str) -> DataFrame:
+    """Add the named columns of ``PLACE_SCHEMA``, or all, read from the JSON text in ``raw_data``.
+
+    One pass with a schema takes a third of the time of building a VARIANT and asking it for each field.
+    """
+    fields = {column: PLACE_SCHEMA[column] for column in columns or PLACE_SCHEMA}
+    schema = StructType().add("document", _text_schema(fields.values())).add(_END, "boolean").add("flaw", "string")
+    marked = F.concat(F.lit('{"document":'), F.col("raw_data"), F.lit(f',"{_END}":true}}'))
+    # A flaw is either broken syntax or merely a field of another shape. A second parse of those rows tells which.
+    valid = f"_parsed.`{_END}` AND (_parsed.flaw IS NULL OR try_parse_json(raw_data) IS NOT NULL)"
+    parsed = rows.withColumn("_parsed", F.from_json(marked, schema, _STRICT_JSON)).withColumn(
+        "_parsed", computed_once(F.expr(f"if({valid}, _parsed.document, NULL)"))
+    )
+    typed = {name: _typed(field, f"_parsed.{field.path}", "try_parse_json(raw_data)") for name, field in fields.items()}
+    return project(parsed, [typed]).drop("_parsed")
+
+
+def _text_schema(fields: Iterable[Field]) -> StructType:
+    schema = StructType()
+    for field in fields:
+        parent, _, leaf = field.path.rpartition(".")
+        if parent and parent not in schema.names:
+            schema.add(parent, StructType())
+        (schema[parent].dataType if parent else schema).add(leaf, "string")
+    return schema
+
+
 def _typed(field: Field, text: str, document: str) -> str:
+    """SQL for a field's value, from its ``text`` and the whole ``document`` as a VARIANT."""
     if field.type == "string":
-        # Asking for a value's type is slow, so it is done only if the text starts as objects, arrays or booleans do.
+        # Asking for a value's JSON type is slow, so it is done only if the text reads as an object, array or boolean.
+        doubtful = f"startswith({text}, '{{') OR startswith({text}, '[') OR {text} IN ('true', 'false')"
         is_quoted = f"schema_of_variant(try_variant_get({document}, '$.{field.path}')) = 'STRING'"
-        return f"if(left({text}, 1) NOT IN ('{{', '[', 't', 'f') OR {is_quoted}, {text}, NULL)"
+        return f"if({text} IS NULL OR NOT ({doubtful}) OR {is_quoted}, {text}, NULL)"
     number = f"if({text} RLIKE r'{_DECIMAL_NUMBER}', try_cast({text} AS double), NULL)"
     return number if field.type == "double" else f"try_cast(round({number}) AS int)"

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from leadgrid.functions.times import moment
 from leadgrid.operators.archive import newest_documents
-from leadgrid.operators.skew import salted_join
-from leadgrid.operators.staging import parse_raw
+from leadgrid.operators.documents import with_raw_fields
+from leadgrid.operators.skew import hot_keys, salted_join
 
 STORE_SCHEMA = "load_seq bigint, place_id string, raw_data string, ingested_at timestamp_ntz, action string"
 
 
 def as_store(raw: DataFrame) -> DataFrame:
     """Raw rows in the layout of the store, which keeps the id beside the document so that merges need not parse."""
-    return parse_raw(raw).select("load_seq", "place_id", "raw_data", "ingested_at", F.lit("kept").alias("action"))
+    keyed = with_raw_fields(raw, "place_id")
+    return keyed.select("load_seq", "place_id", "raw_data", "ingested_at", F.lit("kept").alias("action"))
 
 
 def merge_source(entries: DataFrame) -> DataFrame:
@@ -32,14 +33,17 @@ def merge_documents(store: DataFrame, source: DataFrame, loaded_at: datetime) ->
     stamp = moment(loaded_at)
     matched = F.col("new_data").isNotNull()
     incoming = source.withColumnRenamed("raw_data", "new_data")
-    existing = salted_join(store, incoming, ["place_id"], "left", spread_by=["load_seq", "ingested_at"]).select(
+    # Both uses below keep the count, so that they share one shuffle and the ids are read once for the two.
+    stored_ids = store.where(F.isnotnull("place_id")).groupBy("place_id").count().where("count > 0")
+    hot = hot_keys(stored_ids, ["place_id"])
+    existing = salted_join(store, incoming, ["place_id"], "left", spread_by=["load_seq", "ingested_at"], hot=hot).select(
         "load_seq",
         "place_id",
         F.coalesce("new_data", "raw_data").alias("raw_data"),
         F.when(matched, stamp).otherwise(F.col("ingested_at")).alias("ingested_at"),
         F.when(matched, "updated").otherwise("kept").alias("action"),
     )
-    unmatched = source.join(store.select("place_id").distinct(), "place_id", "left_anti")
+    unmatched = source.join(stored_ids, "place_id", "left_anti")
     inserted = unmatched.withColumns({"ingested_at": stamp, "action": F.lit("inserted")})
     return existing.unionByName(inserted, allowMissingColumns=True)
 
@@ -47,4 +51,4 @@ def merge_documents(store: DataFrame, source: DataFrame, loaded_at: datetime) ->
 def store_report(store: DataFrame) -> DataFrame:
     """Each stored row with the main fields of its document and what the last merge did to it."""
     fields = ["place_id", "name", "phone", "rating", "review_count", "business_status", "business_type", "cell_id"]
-    return parse_raw(store).select("load_seq", "action", "ingested_at", *fields)
+    return with_raw_fields(store, *fields).select("load_seq", "action", "ingested_at", *fields)

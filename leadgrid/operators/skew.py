@@ -10,7 +10,6 @@ from leadgrid.session import rows_per_slice
 SALT = "_salt"
 MAX_HOT_KEYS = 1_000
 MAX_SLICES = 65_536
-TOP_SLICES = 4_096
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -23,28 +22,16 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, *, spread_by: str
-) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``rank`` and the ``group_size`` before the cut.
 
-    Each group is first ranked in slices, by a hash of ``spread_by``. Only the leaders of the slices
-    meet in one task.
+    Counting in the same window would bring a whole group into one task. ``rows`` are read twice instead,
+    and each task sends one count and at most ``limit`` rows per group. Null keys form groups too.
     """
-    in_slice = Window.partitionBy(*keys, "_slice")
-    in_group = Window.partitionBy(*keys)
-    leaders = (
-        rows.withColumn("_slice", F.pmod(F.xxhash64(spread_by), F.lit(TOP_SLICES)))
-        .withColumns({"_rank": F.row_number().over(in_slice.orderBy(*order)), "_size": F.count("*").over(in_slice)})
-        .where(F.col("_rank") <= limit)
-    )
-    ranked = leaders.withColumns(
-        {
-            "rank": F.row_number().over(in_group.orderBy(*order)),
-            "group_size": F.sum(F.when(F.col("_rank") == 1, F.col("_size"))).over(in_group),
-        }
-    )
-    return ranked.where(F.col("rank") <= limit).drop("_slice", "_rank", "_size")
+    grouped = rows.withColumn("_group", F.struct(*keys))
+    sizes = grouped.groupBy("_group").agg(F.count("*").alias("group_size"))
+    ranked = grouped.withColumn("rank", F.row_number().over(Window.partitionBy("_group").orderBy(*order)))
+    return ranked.where(F.col("rank") <= limit).join(sizes, "_group").drop("_group")
 
 
 def hot_keys(sizes: DataFrame, keys: Sequence[str], size: str = "count") -> DataFrame:

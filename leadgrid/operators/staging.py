@@ -7,7 +7,7 @@ from leadgrid.functions.addresses import ADDRESS_PARTS
 from leadgrid.functions.evaluation import project, projection_query
 from leadgrid.functions.json_values import is_object, text_at, value_at
 from leadgrid.functions.phones import CLEAN_PHONE
-from leadgrid.operators.documents import PLACE_SCHEMA, place_field_projections, with_json, with_place_fields
+from leadgrid.operators.documents import PLACE_SCHEMA, fields_of_variant, with_json, with_raw_fields
 
 PLACE_COLUMNS = (
     "place_id",
@@ -33,15 +33,9 @@ PLACE_COLUMNS = (
 )
 STAGED_COLUMNS = ("load_seq", *PLACE_COLUMNS)
 
-_DOCUMENT_COLUMNS = tuple(field.column for field in PLACE_SCHEMA)
 _CONTACT_DETAILS = {**ADDRESS_PARTS, "phone_clean": CLEAN_PHONE}
 
 
-def parse_raw(raw: DataFrame) -> DataFrame:
-    """Add the parsed ``document`` and all its typed fields to rows with JSON text in ``raw_data``."""
-    return with_place_fields(with_json(raw, "document", F.col("raw_data")), *_DOCUMENT_COLUMNS)
-
-
 def with_contact_details(places: DataFrame) -> DataFrame:
     """Add the parts of ``address`` and the cleaned ``phone``."""
     return project(places, [_CONTACT_DETAILS])
@@ -49,12 +43,12 @@ def with_contact_details(places: DataFrame) -> DataFrame:
 
 def stage_places(raw: DataFrame) -> DataFrame:
     """One typed row per raw row. An unreadable document gives nulls, which the quality checks count."""
-    return with_contact_details(parse_raw(raw)).select(*STAGED_COLUMNS)
+    return with_contact_details(with_raw_fields(raw)).select(*STAGED_COLUMNS)
 
 
 def staging_view_query(raw_table: str) -> str:
     """The SQL of :func:`stage_places` over a catalog table whose ``raw_data`` is a VARIANT."""
-    steps = [*place_field_projections("raw_data", _DOCUMENT_COLUMNS), _CONTACT_DETAILS]
+    steps = [*fields_of_variant("raw_data", PLACE_SCHEMA), _CONTACT_DETAILS]
     return projection_query(raw_table, steps, STAGED_COLUMNS)
 
 
@@ -63,18 +57,21 @@ def cast_failures(raw: DataFrame) -> DataFrame:
 
     A document that is not a JSON object fails as a whole, under the path ``$``.
     """
+    paths = {column: field.path for column, field in PLACE_SCHEMA.items() if field.type != "string"}
     document = F.col("document")
-    unreadable = F.col("raw_data").isNotNull() & ~is_object(document)
-    failures = [F.when(unreadable, F.struct(F.lit("$").alias("field_path"), F.lit(None).alias("bad_text")))]
-    for field in PLACE_SCHEMA:
-        if field.type != "string":
-            text = text_at(document, f"$.{field.path}")
-            quoted = F.schema_of_variant(value_at(document, f"$.{field.path}")) == "STRING"
-            failure = F.struct(F.lit(field.path).alias("field_path"), F.when(quoted, text).alias("bad_text"))
-            failures.append(F.when(F.isnull(field.column) & text.isNotNull(), failure))
+
+    def failure(path: str, bad_text: Column) -> Column:
+        return F.struct(F.lit(path).alias("field_path"), bad_text.alias("bad_text"))
+
+    failures = [F.when(F.isnotnull("raw_data") & ~is_object(document), failure("$", F.lit(None)))]
+    for column, path in paths.items():
+        text = text_at(document, f"$.{path}")
+        quoted = F.schema_of_variant(value_at(document, f"$.{path}")) == "STRING"
+        failures.append(F.when(F.isnull(column) & text.isNotNull(), failure(path, F.when(quoted, text))))
+    has_null = F.array_contains(F.array(*map(F.isnull, paths)), True)
     return (
-        parse_raw(raw)
+        with_json(with_raw_fields(raw, "place_id", *paths), "document", F.when(has_null, F.col("raw_data")))
         .select("load_seq", "place_id", F.explode(F.array(*failures)).alias("failure"))
-        .where(F.col("failure").isNotNull())
+        .dropna(subset="failure")
         .select("load_seq", "failure.field_path", "place_id", "failure.bad_text")
     )

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadgrid.functions.times import DAY_SECONDS
+from leadgrid.operators.documents import with_raw_fields
 from leadgrid.operators.skew import with_group_size
-from leadgrid.operators.staging import parse_raw, with_contact_details
+from leadgrid.operators.staging import with_contact_details
 from leadgrid.quality.checks import ROW_COUNT, Check, Metric, Validity
 from leadgrid.settings import COUNTRY, EXPECTED_STATUSES, PHONE_PATTERN, STREET_WORDS
 
@@ -59,7 +60,8 @@ def defects_of_row(defects: Iterable[str]) -> Column:
 
 def failing_raw_rows(raw: DataFrame) -> DataFrame:
     """The raw rows behind failed checks, whole, with their ``place_id`` and an array of ``reasons``."""
-    judged = with_contact_details(parse_raw(raw)).select(
+    places = with_raw_fields(raw, "place_id", "name", "address", "phone", "rating", "business_status")
+    judged = with_contact_details(places).select(
         "load_seq", "place_id", "raw_data", "ingested_at", defects_of_row(ROW_DEFECTS).alias("reasons")
     )
     reasons = F.when(F.col("copies") > 1, F.array_append("reasons", _UNIQUE_IDS.name)).otherwise(F.col("reasons"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from leadgrid.operators import archive
-from leadgrid.operators.staging import parse_raw
+from leadgrid.operators.documents import with_raw_fields
 from leadgrid.plans.compaction import compact_archive
 from leadgrid.plans.raw_store import RawStore
 from leadgrid.queries.defaults import output_locations, staged_places
@@ -36,7 +36,7 @@ def archive_backfill(spark: SparkSession, data_dir: str, output_dir: str | None
     """Rebuild the raw store from the archive alone, and return it."""
     rebuilt = RawStore(spark, output_locations(spark, output_dir)).rebuild(read_input(spark, data_dir, "landed_files"))
     fields = ["name", "address", "phone", "rating", "review_count", "business_status"]
-    return parse_raw(rebuilt).select("place_id", "file_key", "doc_index", "ingested_at", *fields)
+    return with_raw_fields(rebuilt, *fields).select("place_id", "file_key", "doc_index", "ingested_at", *fields)
 
 
 def archive_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

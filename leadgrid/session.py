@@ -37,11 +37,12 @@ def task_slots(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows to all task slots by ``keys``, ahead of a step whose work is far larger than its input.
+    """Deal rows to many tasks by ``keys``, ahead of a step whose work is far larger than its input.
 
     Adaptive execution sizes partitions by bytes and would hand such a step to very few tasks.
     """
-    return rows.repartition(task_slots(rows.sparkSession), *keys)
+    spark = rows.sparkSession
+    return rows.repartition(max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
 
 
 @contextmanager

@@ -7,6 +7,7 @@ from leadgrid.functions import hexgrid
 from leadgrid.functions.scoring import is_high_priority
 from leadgrid.operators.skew import top_per_group
 from leadgrid.settings import BUSINESS_TYPES, MAX_RESULTS, SEARCH_RADIUS_M
+from leadgrid.sources.scratch import materialize
 from leadgrid.spatial.points import is_located, located, with_cell, with_position
 from leadgrid.spatial.proximity import within_radius
 
@@ -37,9 +38,9 @@ def radius_search(cells: DataFrame, places: DataFrame, radius: float = SEARCH_RA
 
 def nearby_places(cells: DataFrame, places: DataFrame, limit: int = MAX_RESULTS) -> DataFrame:
     """What a search would return from the known places: the nearest ``limit`` per cell and business type."""
-    in_range = radius_search(cells, places.where(F.col("business_type").isin(*BUSINESS_TYPES)))
+    in_range = materialize(radius_search(cells, places.where(F.col("business_type").isin(*BUSINESS_TYPES))))
     order = [F.asc("distance_m"), F.asc("place_id")]
-    nearest = top_per_group(in_range, ["cell_id", "business_type"], order, limit, spread_by="place_id")
+    nearest = top_per_group(in_range, ["cell_id", "business_type"], order, limit)
     return nearest.selectExpr("cell_id", "business_type", "rank AS nearness_rank", "place_id", "distance_m", "group_size AS in_range")
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadgrid.operators.archive import LANDING_ORDER, archive_entries, load_problem, place_files, with_elements
+from leadgrid.operators.documents import with_raw_fields
 from leadgrid.operators.planning import FILES_PER_CELL
-from leadgrid.operators.staging import parse_raw
 from leadgrid.streaming.job import StreamJob
 from leadgrid.streaming.tables import AppendTable, KeyedTable
 
@@ -37,7 +37,8 @@ class FileIngest(StreamJob):
 
     def result(self) -> DataFrame:
         fields = ["name", "phone", "rating", "review_count", "business_status"]
-        return parse_raw(self.store.read()).select("place_id", "file_key", "doc_index", "landed_at", *fields, "documents")
+        places = with_raw_fields(self.store.read(), *fields)
+        return places.select("place_id", "file_key", "doc_index", "landed_at", *fields, "documents")
 
 
 class CellCompletion(StreamJob):
