@@ -17,8 +17,8 @@ def folded(name: Column) -> Column:
 
 
 def trigrams(text: Column) -> Column:
-    """The distinct runs of three characters in a text of at least three."""
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(text) - 2), lambda start: F.substr(text, start, F.lit(3))))
+    """The distinct runs of three code points in a text. The pattern looks three ahead and then moves on by one."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
 def words(text: Column) -> Column:

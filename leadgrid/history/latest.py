@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadgrid.functions.scoring import in_business
@@ -63,8 +63,10 @@ def latest_sightings(sightings: DataFrame) -> DataFrame:
 
     Counting distinct sightings has to shuffle each of them, so it is done apart, on three narrow columns.
     """
-    counts = identified(sightings).groupBy("place_id").agg(
-        F.min("fetched_at").alias("first_fetched_at"), F.count_distinct("sighting_id").alias("sighting_count")
+    counts = (
+        identified(sightings)
+        .groupBy("place_id")
+        .agg(F.min("fetched_at").alias("first_fetched_at"), F.count_distinct("sighting_id").alias("sighting_count"))
     )
     return newest_per_place(sightings).select("place_id", *_OBSERVED).join(counts, "place_id")
 
@@ -74,11 +76,22 @@ def leads_as_of(sightings: DataFrame, day: date) -> DataFrame:
     return judged_as_leads(newest_per_place(sightings.where(fetched_by(day)))).where("is_lead")
 
 
-def thinned_to(sightings: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Only those sightings that are a place's newest at the end of one of ``days``."""
-    first_day_to_see_it = F.least(F.lit(max(days)), *(F.when(fetched_by(day), F.lit(day)) for day in days))
-    dated = sightings.where(fetched_by(max(days))).withColumn("period", first_day_to_see_it)
-    return newest_per_place(dated, "period").drop("period")
+def leads_as_of_each(sightings: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The leads at the end of each of ``days``, told apart by ``as_of``, from one pass over the history.
+
+    A place's newest sighting between two of the days stands from the later of them until another replaces it.
+    """
+    days = sorted(set(days))
+    first_day_to_see_it = F.coalesce(*(F.when(fetched_by(day), F.lit(day)) for day in days))
+    dated = sightings.where(fetched_by(days[-1])).withColumn("since", first_day_to_see_it)
+    replaced_on = F.lead("since").over(Window.partitionBy("place_id").orderBy("since"))
+    return (
+        judged_as_leads(newest_per_place(dated, "since"))
+        .withColumn("until", replaced_on)
+        .withColumn("as_of", F.explode(F.lit(days)))
+        .where("is_lead AND as_of >= since AND (until IS NULL OR as_of < until)")
+        .drop("since", "until")
+    )
 
 
 def call_list_changes(sightings: DataFrame, since: date) -> DataFrame:

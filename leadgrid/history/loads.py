@@ -34,7 +34,9 @@ def merge_outcome_counts(sightings: DataFrame) -> DataFrame:
         .groupBy("ingested_at")
         .agg(F.count("*").alias("debuts"))
     )
-    loads = materialize(sizes.join(debuts, "ingested_at", "left").fillna(0).withColumn("inserted", F.expr("debuts + nameless")))
+    loads = materialize(
+        sizes.join(debuts, "ingested_at", "left").fillna(0).withColumn("inserted", F.expr("debuts + nameless"))
+    )
     day = F.col("ingested_at").cast("date")
     return with_running_total(loads, "store_rows", "inserted", order="ingested_at", block=day).selectExpr(
         "ingested_at",
@@ -71,7 +73,8 @@ def load_volume_anomalies(sightings: DataFrame) -> DataFrame:
     all_types = Window.partitionBy()
     span = series.withColumn("days", F.sequence(F.min("first_day").over(all_types), F.max("last_day").over(all_types)))
     earlier_days = Window.partitionBy("business_type").orderBy("load_date").rowsBetween(-HISTORY_DAYS, -1)
-    history, deviation, tolerance = F.col("history"), F.expr("row_count - baseline"), F.col("spread") * TOLERATED_SPREADS
+    history, deviation = F.col("history"), F.expr("row_count - baseline")
+    tolerance = F.col("spread") * TOLERATED_SPREADS
     verdict = (
         F.when(F.isnull("baseline"), "no_history")
         .when(deviation > tolerance, "spike")
@@ -98,11 +101,17 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
     partial = (
         rows.withColumn("merge_group", F.spark_partition_id() % SKETCH_MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(F.count("*").alias("all_rows"), *(F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in columns))
+        .agg(
+            F.count("*").alias("all_rows"),
+            *(F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in columns),
+        )
     )
     merged = partial.agg(
         F.sum("all_rows").alias("all_rows"),
-        *(F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {reported}) AS {name}") for name in columns),
+        *(
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {reported}) AS {name}")
+            for name in columns
+        ),
     )
     return (
         merged.unpivot("all_rows", list(columns), "field_name", "top")

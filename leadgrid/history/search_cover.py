@@ -51,9 +51,13 @@ def _without_needless(finds: DataFrame) -> DataFrame:
     search = F.struct(*SEARCH)
     while True:
         finds = materialize(finds)
-        sole = finds.groupBy("place_id").agg(F.count("*").alias("count"), F.min(search).alias("search")).where("count = 1")
+        sole = (
+            finds.groupBy("place_id").agg(F.count("*").alias("count"), F.min(search).alias("search")).where("count = 1")
+        )
         sole_places = sole.select("search.*").groupBy(*SEARCH).agg(F.count("*").alias("sole_places"))
-        report = materialize(finds.groupBy(*SEARCH).agg(F.count("*").alias("places")).join(sole_places, list(SEARCH), "left"))
+        report = materialize(
+            finds.groupBy(*SEARCH).agg(F.count("*").alias("places")).join(sole_places, list(SEARCH), "left")
+        )
         if report.where(F.isnull("sole_places")).isEmpty():
             return report
         merit = F.struct(F.isnotnull("sole_places"), "places", F.xxhash64(*SEARCH), search)
@@ -62,7 +66,7 @@ def _without_needless(finds: DataFrame) -> DataFrame:
 
 
 def _cover_greedily(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cover one task's places. A place with few searches weighs more, as it leaves fewer chances to be covered in passing."""
+    """Cover one task's places. A place with few searches weighs more, as it is less often covered in passing."""
     returned = defaultdict(set)
     for batch in batches:
         for place, *search in zip(*(batch[name].to_pylist() for name in ("place_id", *SEARCH)), strict=True):

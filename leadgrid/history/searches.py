@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from leadgrid.functions import hexgrid
 from leadgrid.history.latest import SIGHTING_ORDER, identified
-from leadgrid.operators.skew import hot_keys, salted_join
+from leadgrid.operators.skew import salted_join
 from leadgrid.settings import MAX_RESULTS
+from leadgrid.sources.scratch import materialize
 
 SEARCH = ("cell_id", "business_type")
 
@@ -18,12 +19,12 @@ def cell_overlap(sightings: DataFrame) -> DataFrame:
     costs three lookups per cell and never meets itself in pairs.
     """
     finds = identified(sightings).select("place_id", "cell_id").distinct()
-    placed = finds.withColumns(hexgrid.axial(F.col("cell_id")))
-    ahead = placed.select("*", hexgrid.each_step(hexgrid.FORWARD_STEPS)).selectExpr(
+    finds = materialize(finds.withColumns(hexgrid.axial(F.col("cell_id"))))
+    ahead = finds.select("*", hexgrid.each_step(hexgrid.FORWARD_STEPS)).selectExpr(
         "place_id", "cell_id AS neighbour", "q + dq AS q", "r + dr AS r"
     )
     shared = (
-        ahead.join(placed, ["place_id", "q", "r"])
+        ahead.join(finds, ["place_id", "q", "r"])
         .groupBy(F.least("cell_id", "neighbour").alias("cell_a"), F.greatest("cell_id", "neighbour").alias("cell_b"))
         .agg(F.count("*").alias("shared_places"))
     )
@@ -31,7 +32,9 @@ def cell_overlap(sightings: DataFrame) -> DataFrame:
     return (
         shared.join(sizes.toDF("cell_a", "places_a"), "cell_a")
         .join(sizes.toDF("cell_b", "places_b"), "cell_b")
-        .selectExpr(*shared.columns, "places_a", "places_b", "shared_places / (places_a + places_b - shared_places) AS overlap")
+        .selectExpr(
+            *shared.columns, "places_a", "places_b", "shared_places / (places_a + places_b - shared_places) AS overlap"
+        )
     )
 
 
@@ -62,15 +65,19 @@ def cell_yield(cells: DataFrame, sightings: DataFrame) -> DataFrame:
 
 def vanished_places(sightings: DataFrame) -> DataFrame:
     """Places that every search which once returned them has since answered without, though it had room for them."""
-    answers = (
+    answers = materialize(
         sightings.groupBy(*SEARCH, "fetched_at")
         .agg(F.count_distinct("sighting_id").alias("size"))
         .groupBy(*SEARCH)
-        .agg(F.max("fetched_at").alias("checked_at"), F.max_by("size", "fetched_at").alias("latest_size"), F.sum("size").alias("count"))
+        .agg(
+            F.max("fetched_at").alias("checked_at"),
+            F.max_by("size", "fetched_at").alias("latest_size"),
+            F.sum("size").alias("count"),
+        )
     )
     last_seen = identified(sightings).groupBy(*SEARCH, "place_id").agg(F.max("fetched_at").alias("last_seen_at"))
     return (
-        salted_join(last_seen, answers, SEARCH, spread_by=["place_id"], hot=hot_keys(answers, SEARCH))
+        salted_join(last_seen, answers, SEARCH, spread_by=["place_id"], sizes=answers)
         .groupBy("place_id")
         .agg(
             F.max("last_seen_at").alias("last_seen_at"),

@@ -1,93 +1,127 @@
 """Walking through each place's sightings in order.
 
-A window over a place would put a place that answers every search into one task. The timeline of such a
-place is cut into minutes instead. Each minute is walked on its own, and one summary row per minute joins
-the pieces up. All other places are a single piece.
+A window over a place would put a place that answers every search into one task. The timeline of such a hot
+place is cut into minutes instead, which the service's rate limit keeps small. Each minute is walked on its own,
+and one summary row per minute joins the pieces up.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadgrid.functions.times import minute_number
 from leadgrid.history.latest import SIGHTING_ORDER, identified
 from leadgrid.operators.skew import hot_keys
+from leadgrid.sources.scratch import materialize
 
 TRACKED_FIELDS = ("name", "address", "phone", "business_status")
 
+_PLACE = ["place_id"]
 _PIECE = ["place_id", "minute"]
 
 
-def _in_pieces(sightings: DataFrame) -> DataFrame:
-    """The distinct rows, with their ``minute`` if the place has too many for one task and null otherwise."""
-    hot = hot_keys(sightings.groupBy("place_id").count(), ["place_id"])
-    minute = F.when(F.isnotnull("_slices"), minute_number(F.col("fetched_at")))
-    return sightings.distinct().join(hot, "place_id", "left").withColumn("minute", minute).drop("_slices")
+def hot_places(sightings: DataFrame) -> list[str]:
+    """The ids of the places with too many sightings for one task."""
+    return [key.place_id for key in hot_keys(identified(sightings).groupBy("place_id").count(), _PLACE)]
+
+
+def _cut_into_minutes(sightings: DataFrame, hot: Sequence[str]) -> DataFrame:
+    """The sightings of the hot places with their ``minute``. Copies go first, as they would all share one."""
+    return (
+        sightings.where(F.col("place_id").isin(*hot))
+        .distinct()
+        .withColumn("minute", minute_number(F.col("fetched_at")))
+    )
+
+
+def changes_of(sightings: DataFrame, column: str, previous: str, hot: Sequence[str]) -> DataFrame:
+    """Each place's first sighting and those at which ``column``, which must not be null, takes another value.
+
+    The value before is added as ``previous``. ``hot`` lists the :func:`hot_places`.
+    """
+    differs = ~F.col(column).eqNullSafe(F.col(previous))
 
+    def changes_within(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy(*SIGHTING_ORDER)
+        return rows.withColumn(previous, F.lag(column).over(in_order)).where(differs)
 
-def with_previous(sightings: DataFrame, column: str, name: str) -> DataFrame:
-    """The distinct sightings with the value that ``column``, which must not be null, had in the one before."""
-    rows = _in_pieces(sightings)
+    changes = changes_within(sightings.where(~F.col("place_id").isin(*hot)), _PLACE)
+    if not hot:
+        return changes
+    pieces = materialize(changes_within(_cut_into_minutes(sightings, hot), _PIECE))
     handovers = (
-        rows.dropna(subset="minute")
-        .groupBy(*_PIECE)
+        pieces.groupBy(*_PIECE)
         .agg(F.max_by(column, F.struct(*SIGHTING_ORDER)).alias("closing"))
-        .select(*_PIECE, F.lag("closing").over(Window.partitionBy("place_id").orderBy("minute")).alias(name))
+        .select(*_PIECE, F.lag("closing").over(Window.partitionBy("place_id").orderBy("minute")).alias("inherited"))
     )
-    within_piece = F.lag(column).over(Window.partitionBy(*_PIECE).orderBy(*SIGHTING_ORDER))
-    return rows.join(handovers, _PIECE, "left").withColumn(name, F.coalesce(within_piece, name)).drop("minute")
+    joined_up = pieces.join(handovers, _PIECE).withColumn(previous, F.coalesce(previous, "inherited"))
+    return changes.unionByName(joined_up.where(differs).drop("minute", "inherited"))
 
 
 def place_history(sightings: DataFrame) -> DataFrame:
     """Every version of each place's tracked fields with its period; a return to earlier values is a new version."""
     rows = identified(sightings).select("place_id", *SIGHTING_ORDER, *TRACKED_FIELDS)
-    runs = _runs_within_pieces(_in_pieces(rows))
-    return (
-        runs.join(_seams(runs), _PIECE, "left")
-        .groupBy("place_id", F.expr("int(run_no + coalesce(shift, 0)) AS version_no"), *TRACKED_FIELDS)
+    hot = hot_places(rows)
+    versions = _versions_within(rows.where(~F.col("place_id").isin(*hot)), _PLACE)
+    if not hot:
+        return versions
+    pieces = materialize(_versions_within(_cut_into_minutes(rows, hot), _PIECE))
+    joined_up = (
+        pieces.join(_seams(pieces), _PIECE)
+        .groupBy("place_id", F.expr("int(version_no + shift) AS version_no"), *TRACKED_FIELDS)
         .agg(
-            F.min("fetched_at").alias("valid_from"),
-            F.max_by(F.coalesce("next_run_at", "next_piece_at"), "fetched_at").alias("valid_to"),
-            F.sum("run_length").alias("sighting_count"),
+            F.min("valid_from").alias("valid_from"),
+            F.max_by(F.coalesce("valid_to", "next_piece_at"), "valid_from").alias("valid_to"),
+            F.sum("sighting_count").alias("sighting_count"),
         )
     )
+    return versions.unionByName(joined_up)
 
 
-def _runs_within_pieces(rows: DataFrame) -> DataFrame:
-    """The first sighting of each run of equal values, with the run's number, length and successor."""
-    piece = Window.partitionBy(*_PIECE)
-    in_order = piece.orderBy(*SIGHTING_ORDER)
-    values = F.struct(*TRACKED_FIELDS)
-    marked = rows.withColumns(
-        {
-            "position": F.row_number().over(in_order),
-            "piece_length": F.count("*").over(piece),
-            "repeats": values.eqNullSafe(F.lag(values).over(in_order)),
-        }
-    )
-    next_position = F.coalesce(F.lead("position").over(in_order), F.col("piece_length") + 1)
-    return marked.where("NOT repeats").withColumns(
-        {
-            "run_no": F.row_number().over(in_order),
-            "run_length": next_position - F.col("position"),
-            "next_run_at": F.lead("fetched_at").over(in_order),
-        }
+def _versions_within(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The versions that each group of sightings shows when taken alone. Copies of a sighting share a position."""
+    group = Window.partitionBy(*keys)
+    in_order = group.orderBy(*SIGHTING_ORDER)
+    values, position = F.struct(*TRACKED_FIELDS), F.col("position")
+    marks = {
+        "position": F.dense_rank().over(in_order).cast("long"),
+        "opens_version": ~values.eqNullSafe(F.lag(values).over(in_order)),
+        "is_last": F.lead("sighting_id").over(in_order).isNull(),
+    }
+    return (
+        rows.withColumns(marks)
+        .where("opens_version OR is_last")
+        .withColumn("end", F.max(position).over(group) + 1)
+        .where("opens_version")
+        .select(
+            *keys,
+            F.row_number().over(in_order).alias("version_no"),
+            *TRACKED_FIELDS,
+            F.col("fetched_at").alias("valid_from"),
+            F.lead("fetched_at").over(in_order).alias("valid_to"),
+            (F.coalesce(F.lead(position).over(in_order), "end") - position).alias("sighting_count"),
+        )
     )
 
 
-def _seams(runs: DataFrame) -> DataFrame:
-    """Per minute of a cut timeline: the ``shift`` from run numbers to version numbers, and when the next begins."""
+def _seams(pieces: DataFrame) -> DataFrame:
+    """Per minute of a cut timeline: the ``shift`` of its version numbers, and when the next minute's piece begins."""
     values = F.struct(*TRACKED_FIELDS)
     by_minute = Window.partitionBy("place_id").orderBy("minute")
-    pieces = (
-        runs.dropna(subset="minute")
-        .groupBy(*_PIECE)
+    versions_so_far = F.sum(F.col("versions") - F.col("continues")).over(by_minute)
+    return (
+        pieces.groupBy(*_PIECE)
         .agg(
-            F.count("*").alias("runs"),
-            F.min("fetched_at").alias("begins_at"),
-            F.min_by(values, "run_no").alias("opening"),
-            F.max_by(values, "run_no").alias("closing"),
+            F.count("*").alias("versions"),
+            F.min("valid_from").alias("begins_at"),
+            F.min_by(values, "version_no").alias("opening"),
+            F.max_by(values, "version_no").alias("closing"),
         )
         .withColumn("continues", F.col("opening").eqNullSafe(F.lag("closing").over(by_minute)).cast("int"))
+        .select(
+            *_PIECE,
+            (versions_so_far - F.col("versions")).alias("shift"),
+            F.lead("begins_at").over(by_minute).alias("next_piece_at"),
+        )
     )
-    versions_so_far = F.sum(F.col("runs") - F.col("continues")).over(by_minute)
-    return pieces.select(*_PIECE, (versions_so_far - F.col("runs")).alias("shift"), F.lead("begins_at").over(by_minute).alias("next_piece_at"))

@@ -55,12 +55,15 @@ def _daily_changes(sightings: DataFrame) -> DataFrame:
     dated = sightings.withColumn("day", F.col("fetched_at").cast("date"))
     closing = first_per_key(dated, ["place_id", "day"], [F.desc(column) for column in SIGHTING_ORDER])
     counted = F.struct("area", *(F.expr(condition).cast("int").alias(name) for name, condition in _LEAD_COUNTS.items()))
-    states = judged_as_leads(closing).select("place_id", "day", F.when(F.isnotnull("place_id") & F.col("is_lead"), counted).alias("now"))
+    states = judged_as_leads(closing).select(
+        "place_id", "day", F.when(F.isnotnull("place_id") & F.col("is_lead"), counted).alias("now")
+    )
     by_day = Window.partitionBy("place_id").orderBy("day")
     steps = states.withColumns(
         {"before": F.lag("now").over(by_day), "is_new": F.isnotnull("place_id") & F.lag("day").over(by_day).isNull()}
     )
-    return steps.selectExpr("day", "stack(2, 1, now, int(is_new), -1, before, 0) AS (sign, state, new_places)").selectExpr(
+    movements = steps.selectExpr("day", "stack(2, 1, now, int(is_new), -1, before, 0) AS (sign, state, new_places)")
+    return movements.selectExpr(
         "day", "state.area", "new_places", *(f"sign * state.{name} AS {name}" for name in _LEAD_COUNTS)
     )
 
@@ -74,7 +77,10 @@ def weekly_thresholds(sightings: DataFrame) -> DataFrame:
         weekly.unpivot(keys, list(METRICS), "metric", "value")
         .dropna(subset="value")
         .groupBy(*keys, "metric")
-        .agg(F.count("*").alias("value_count"), *(percentiles[index].alias(f"p{percent}") for index, percent in enumerate(PERCENTS)))
+        .agg(
+            F.count("*").alias("value_count"),
+            *(percentiles[index].alias(f"p{percent}") for index, percent in enumerate(PERCENTS)),
+        )
     )
 
 
@@ -82,9 +88,14 @@ def daily_sketches(sightings: DataFrame) -> DataFrame:
     """Mergeable sketches, of at most 16 KB each, of the places, cells and areas per business type and day."""
     # A sketch ignores empty text, so each value is given a first character.
     sketches = (
-        F.hll_sketch_agg(F.concat(F.lit("="), column), SKETCH_LOG2_BUCKETS).alias(name) for name, column in _SKETCHED.items()
+        F.hll_sketch_agg(F.concat(F.lit("="), column), SKETCH_LOG2_BUCKETS).alias(name)
+        for name, column in _SKETCHED.items()
+    )
+    return (
+        with_contact_details(sightings)
+        .groupBy("business_type", F.col("fetched_at").cast("date").alias("fetch_date"))
+        .agg(*sketches)
     )
-    return with_contact_details(sightings).groupBy("business_type", F.col("fetched_at").cast("date").alias("fetch_date")).agg(*sketches)
 
 
 def rolling_distinct_counts(sketches: DataFrame, days: int = 28) -> DataFrame:
@@ -92,7 +103,9 @@ def rolling_distinct_counts(sketches: DataFrame, days: int = 28) -> DataFrame:
     later = sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
     return (
         later.groupBy("business_type", F.date_add("fetch_date", "age").alias("fetch_date"))
-        .agg(F.min("age").alias("age"), *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _SKETCHED))
+        .agg(
+            F.min("age").alias("age"), *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _SKETCHED)
+        )
         .where("age = 0")
         .drop("age")
     )

@@ -27,7 +27,9 @@ class Classification(NamedTuple):
 
 def classify_business_types(places: DataFrame) -> Classification:
     """Train naive Bayes on the words of the names, and predict the places that were held out."""
-    rows = materialize(places.select("place_id", "business_type", words(F.col("name")).alias("terms"), is_held_out().alias("held_out")))
+    rows = materialize(
+        places.select("place_id", "business_type", words(F.col("name")).alias("terms"), is_held_out().alias("held_out"))
+    )
     predictions = _predict(rows.where("NOT held_out"), rows.where("held_out"))
     predictions = predictions.select("place_id", "business_type", "predicted_type", "confidence")
     accuracy = predictions.selectExpr("avg(int(predicted_type = business_type))").first()[0]
@@ -39,11 +41,16 @@ def _predict(training: DataFrame, targets: DataFrame) -> DataFrame:
     known = training.where(F.col("business_type").isin(*BUSINESS_TYPES))
     seen_types = known.agg(F.sort_array(F.collect_set("business_type"))).first()[0]
     if not seen_types:
-        return targets.withColumns({"predicted_type": F.lit(BUSINESS_TYPES[0]), "confidence": F.lit(1 / len(BUSINESS_TYPES))})
+        return targets.withColumns(
+            {"predicted_type": F.lit(BUSINESS_TYPES[0]), "confidence": F.lit(1 / len(BUSINESS_TYPES))}
+        )
     classes = F.lit(seen_types)
     encoder = term_encoder(known, MAX_TERMS)
     labelled = known.withColumn("label", F.array_position(classes, F.col("business_type")) - 1)
     scored = NaiveBayes().fit(encoder.transform(labelled)).transform(encoder.transform(targets))
     return scored.withColumns(
-        {"predicted_type": F.get(classes, F.col("prediction").cast("int")), "confidence": F.array_max(vector_to_array(F.col("probability")))}
+        {
+            "predicted_type": F.get(classes, F.col("prediction").cast("int")),
+            "confidence": F.array_max(vector_to_array(F.col("probability"))),
+        }
     )

@@ -33,7 +33,10 @@ def estimate_footfall(places: DataFrame) -> Estimation:
     kind = F.when(reviews.isNull() | (reviews < 0), "unknown").when(is_held_out(), "held_out").otherwise("training")
     rows = materialize(
         with_contact_details(places).select(
-            "place_id", kind.alias("row_kind"), F.when(reviews >= 0, F.log1p(reviews)).alias("log_reviews"), _terms().alias("terms")
+            "place_id",
+            kind.alias("row_kind"),
+            F.when(reviews >= 0, F.log1p(reviews)).alias("log_reviews"),
+            _terms().alias("terms"),
         )
     )
     predictions = _predict(rows.where("row_kind = 'training'"), rows.where("row_kind != 'training'"))

@@ -49,7 +49,10 @@ def _with_history(volumes: DataFrame) -> DataFrame:
     return (
         volumes.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_DAYS))))
         .groupBy(F.date_add("load_date", age).alias("load_date"))
-        .agg(F.max(F.when(age == 0, F.col("row_count"))).alias("row_count"), F.sort_array(F.collect_list(earlier)).alias("history"))
+        .agg(
+            F.max(F.when(age == 0, F.col("row_count"))).alias("row_count"),
+            F.sort_array(F.collect_list(earlier)).alias("history"),
+        )
         .dropna(subset="row_count")
     )
 
@@ -59,16 +62,21 @@ def _with_forecast(loads: DataFrame) -> DataFrame:
     history, count = F.col("history"), F.size("history")
     half = F.shiftright(count, 1)
     recent, old = F.slice(history, 1, half), F.slice(history, half + 1, count)
-    slope = F.try_divide(array_median(recent["size"]) - array_median(old["size"]), array_median(old["age"]) - array_median(recent["age"]))
+    slope = F.try_divide(
+        array_median(recent["size"]) - array_median(old["size"]), array_median(old["age"]) - array_median(recent["age"])
+    )
     same_weekday = F.filter(history, lambda load: load["age"] % 7 == 0)
 
     def carried_to_today(earlier: Column) -> Column:
         return F.transform(earlier, lambda load: load["size"] + F.col("trend") * load["age"])
 
     level = F.col("level")
-    weekday_effect = _shrunk(array_median(carried_to_today(same_weekday)) - level, F.size(same_weekday), _LOADS_FOR_HALF_WEEKDAY)
+    weekday_effect = _shrunk(
+        array_median(carried_to_today(same_weekday)) - level, F.size(same_weekday), _LOADS_FOR_HALF_WEEKDAY
+    )
     # Few loads understate the scatter, and a count is never steadier than chance allows.
-    scatter = median_deviation(carried_to_today(history), level) * _DEVIATION_SCALE * (1 + F.try_divide(F.lit(MIN_HISTORY), count))
+    caution = 1 + F.try_divide(F.lit(MIN_HISTORY), count)
+    scatter = median_deviation(carried_to_today(history), level) * _DEVIATION_SCALE * caution
     return (
         loads.withColumn("trend", _shrunk(slope, count, _LOADS_FOR_HALF_TREND))
         .withColumn("level", F.when(count >= MIN_HISTORY, array_median(carried_to_today(history))))

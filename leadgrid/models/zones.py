@@ -57,10 +57,11 @@ def _settle(points: DataFrame, centres: Centres, zones: int) -> Centres:
             .collect()
         )
         means = sorted((zone.mean_x, zone.mean_y) for zone in summary)
+        gain, error = sum(zone.gain for zone in summary), sum(zone.error for zone in summary)
         if len(summary) < zones:
             furthest = sorted((zone.furthest for zone in summary), reverse=True)
             centres = means + [(lead.x, lead.y) for lead in furthest[: zones - len(summary)]]
-        elif means == centres or sum(zone.gain for zone in summary) <= SETTLED_GAIN * sum(zone.error for zone in summary):
+        elif means == centres or gain <= SETTLED_GAIN * error:
             return centres
         else:
             centres = means

@@ -17,6 +17,7 @@ from leadgrid.sources.scratch import materialize
 
 # Of several documents for one place, the one that is greatest in these columns is the newest.
 LANDING_ORDER = ("landed_at", "file_key", "doc_index")
+UNREADABLE = "unreadable_file"
 RECONCILED_FIELDS = ("address", "business_status", "name", "phone", "rating", "review_count")
 
 
@@ -40,7 +41,9 @@ def archive_entries(files: DataFrame) -> DataFrame:
     arrays = with_elements(place_files(files)).withColumn("readable", F.col("elements").isNotNull())
     entries = arrays.select("*", F.posexplode_outer("elements").alias("doc_index", "document")).drop("elements")
     document = F.col("document")
-    return with_document_fields(entries.withColumn("document", computed_once(F.when(is_object(document), document))), "place_id")
+    return with_document_fields(
+        entries.withColumn("document", computed_once(F.when(is_object(document), document))), "place_id"
+    )
 
 
 def documents_in(entries: DataFrame) -> DataFrame:
@@ -48,18 +51,24 @@ def documents_in(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("document").isNotNull()).drop("readable")
 
 
-def load_problem() -> Column:
-    """Why an entry cannot be stored under a place id; null if nothing is wrong with it."""
-    without_id = F.col("document").isNotNull() & F.isnull("place_id")
-    return F.when(~F.col("readable"), "unreadable_file").when(without_id, "missing_place_id")
+def loadable_entries(files: DataFrame) -> DataFrame:
+    """Each document as ``raw_data`` with its origin, and each unreadable file.
+
+    ``reason`` says why an entry cannot be stored under a place id, and is null if it can.
+    """
+    reason = F.when(~F.col("readable"), UNREADABLE).when(F.isnull("place_id"), "missing_place_id")
+    entries = archive_entries(files).where("document IS NOT NULL OR NOT readable")
+    return entries.select("place_id", *LANDING_ORDER, F.to_json("document").alias("raw_data"), reason.alias("reason"))
+
+
+def reject_key() -> Column:
+    """Beside ``place_id``, a key that keeps each reject apart, so that one grouping serves store and quarantine."""
+    return F.when(F.isnotnull("reason"), F.concat_ws("#", "file_key", "doc_index")).alias("reject")
 
 
 def rejected_entries(entries: DataFrame) -> DataFrame:
-    """Unreadable files and documents without an id, with the reason."""
-    rejects = entries.select(
-        "file_key", "doc_index", load_problem().alias("reason"), F.to_json("document").alias("raw_data")
-    )
-    return rejects.where(F.col("reason").isNotNull())
+    """Those :func:`loadable_entries` that belong in quarantine."""
+    return entries.dropna(subset="reason").select("file_key", "doc_index", "reason", "raw_data")
 
 
 def unreadable_files(files: DataFrame) -> DataFrame:
@@ -74,9 +83,15 @@ def scan_documents(files: DataFrame) -> DataFrame:
     return with_document_fields(documents_in(archive_entries(files)), *fields).select(*origin, *fields)
 
 
-def newest_documents(entries: DataFrame) -> DataFrame:
-    """The newest document of each place; documents without an id form one group."""
-    return first_per_key(documents_in(entries), ["place_id"], [F.desc(column) for column in LANDING_ORDER])
+def newest_first() -> list[Column]:
+    """The order in which documents compete for their place."""
+    return [F.desc(column) for column in LANDING_ORDER]
+
+
+def newest_entries(files: DataFrame) -> DataFrame:
+    """All rejects among the :func:`loadable_entries`, and of the others the newest per place."""
+    entries = loadable_entries(files).select("*", reject_key())
+    return first_per_key(entries, ["place_id", "reject"], newest_first()).drop("reject")
 
 
 def listed_keys(tasks: DataFrame) -> DataFrame:
@@ -167,11 +182,15 @@ def schema_drift(files: DataFrame) -> DataFrame:
         return F.struct(path.alias("field_path"), json_type(value).alias("json_type"))
 
     def with_children(field: Column) -> Column:
-        children = F.transform(members(field.value), lambda child: typed(F.concat_ws(".", field.key, child.key), child.value))
+        children = F.transform(
+            members(field.value), lambda child: typed(F.concat_ws(".", field.key, child.key), child.value)
+        )
         return F.array_append(F.coalesce(children, F.array()), typed(field.key, field.value))
 
     # Every document also yields one null field, whose count is the number of documents.
-    fields = F.array_append(F.array_distinct(F.flatten(F.transform(members(F.col("document")), with_children))), F.lit(None))
+    fields = F.array_append(
+        F.array_distinct(F.flatten(F.transform(members(F.col("document")), with_children))), F.lit(None)
+    )
     counts = materialize(
         documents_in(archive_entries(files))
         .select("landed_at", F.inline_outer(fields))

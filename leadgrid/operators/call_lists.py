@@ -18,7 +18,16 @@ def top_call_list(leads: DataFrame, size: int = 100) -> DataFrame:
     best = callable_leads(leads).orderBy(*call_order()).limit(size)
     position = F.row_number().over(Window.orderBy(*call_order())).cast("long").alias("call_order")
     return best.select(
-        position, "place_id", "name", "area", "city", "business_type", "phone", "rating", "review_count", "priority_tier"
+        position,
+        "place_id",
+        "name",
+        "area",
+        "city",
+        "business_type",
+        "phone",
+        "rating",
+        "review_count",
+        "priority_tier",
     )
 
 

@@ -3,11 +3,11 @@
 Spark's JSON parsers ignore whatever follows the first value. Text is therefore parsed together with an end
 mark, and counts as valid only if the mark comes out right behind the value.
 
-Fields are read as text and then typed. Decimal strings convert to numbers and numbers to text; any other
-mismatch makes that field null and leaves the rest of the document alone.
+Decimal strings convert to numbers and numbers to text; any other mismatch makes that field null and leaves
+the rest of the document alone.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,10 +17,11 @@ from pyspark.sql.types import StructType
 from leadgrid.functions.evaluation import Projection, computed_once, project
 from leadgrid.functions.json_values import text_at
 
-_END = "end of text"
+_END = "end_of_text"
+_MARKED_RAW_DATA = f"""concat('{{"document":', raw_data, ',"{_END}":true}}')"""
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 # A cast alone would also accept NaN, Infinity and "1d". The limits on the digits keep the value finite.
-_DECIMAL_NUMBER = r"\A[+-]?([0-9]{1,99}(\.[0-9]*)?|\.[0-9]+)([eE](-[0-9]+|\+?1?[0-9]{1,2}))?\z"
+_DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]{1,99}(?:\.[0-9]*)?|\.[0-9]+)(?:[eE](?:-[0-9]+|\+?1?[0-9]{1,2}))?\z"
 
 
 class Field(NamedTuple):
@@ -38,7 +39,7 @@ PLACE_SCHEMA = {
     "website": Field("websiteUri", "string"),
     "google_maps_url": Field("googleMapsUri", "string"),
     "rating": Field("rating", "double"),
-    "review_count": Field("userRatingCount", "int"),
+    "review_count": Field("userRatingCount", "integer"),
     "business_status": Field("businessStatus", "string"),
     "latitude": Field("location.latitude", "double"),
     "longitude": Field("location.longitude", "double"),
@@ -57,53 +58,79 @@ def with_json(rows: DataFrame, name: str, text: Column, as_type: str = "variant"
 
 
 def fields_of_variant(document: str, columns: Iterable[str]) -> list[Projection]:
-    """SQL steps that read the named columns of ``PLACE_SCHEMA`` from a VARIANT column."""
-    paths = {column: PLACE_SCHEMA[column].path for column in columns}
+    """SQL steps that read the named columns of ``PLACE_SCHEMA`` from a VARIANT column: all as text, then typed."""
+    fields = {column: PLACE_SCHEMA[column] for column in columns}
+    as_text = _schema_of(Field(field.path, "string") for field in fields.values())
     return [
-        {f"_{column}": f"try_variant_get({document}, '$.{path}', 'string')" for column, path in paths.items()},
-        {column: _typed(PLACE_SCHEMA[column], f"_{column}", document) for column in paths},
+        {"_texts": f"try_variant_get({document}, '$', '{as_text.simpleString()}')"},
+        {column: _converted(field, f"_texts.{field.path}", document) for column, field in fields.items()},
     ]
 
 
 def with_document_fields(rows: DataFrame, *columns: str) -> DataFrame:
     """Add the named columns of ``PLACE_SCHEMA``, read from the VARIANT column ``document``."""
-    as_text, typed = fields_of_variant("document", columns)
-    return project(rows, [as_text, typed]).drop(*as_text)
+    return project(rows, fields_of_variant("document", columns)).drop("_texts")
 
 
 def with_raw_fields(rows: DataFrame, *columns: str) -> DataFrame:
     """Add the named columns of ``PLACE_SCHEMA``, or all, read from the JSON text in ``raw_data``.
 
-    One pass with a schema takes a third of the time of building a VARIANT and asking it for each field.
+    Nearly all documents fit the schema and are done after one typed parse. Only the others are parsed again and
+    converted field by field, which takes several times as long.
     """
     fields = {column: PLACE_SCHEMA[column] for column in columns or PLACE_SCHEMA}
-    schema = StructType().add("document", _text_schema(fields.values())).add(_END, "boolean").add("flaw", "string")
-    marked = F.concat(F.lit('{"document":'), F.col("raw_data"), F.lit(f',"{_END}":true}}'))
-    # A flaw is either broken syntax or merely a field of another shape. A second parse of those rows tells which.
-    valid = f"_parsed.`{_END}` AND (_parsed.flaw IS NULL OR try_parse_json(raw_data) IS NOT NULL)"
-    parsed = rows.withColumn("_parsed", F.from_json(marked, schema, _STRICT_JSON)).withColumn(
-        "_parsed", computed_once(F.expr(f"if({valid}, _parsed.document, NULL)"))
+    schema = StructType().add("document", _schema_of(fields.values())).add(_END, "boolean").add("flaw", "string")
+    place = f"if({_fits_schema(fields)}, {_as_parsed(fields)}, {_parsed_again(fields)})"
+    return (
+        rows.withColumn("_parsed", F.from_json(F.expr(_MARKED_RAW_DATA), schema, _STRICT_JSON))
+        .withColumn("_place", F.expr(place))
+        .select(*(name for name in rows.columns if name not in fields), F.inline(F.array("_place")))
     )
-    typed = {name: _typed(field, f"_parsed.{field.path}", "try_parse_json(raw_data)") for name, field in fields.items()}
-    return project(parsed, [typed]).drop("_parsed")
 
 
-def _text_schema(fields: Iterable[Field]) -> StructType:
+def _fits_schema(fields: Mapping[str, Field]) -> str:
+    """The typed parse reports most mismatches as a flaw, but takes any value for text and lets doubles overflow."""
+    doubts = []
+    for field in fields.values():
+        value = f"_parsed.document.{field.path}"
+        doubts.append(_looks_like_json(value) if field.type == "string" else f"abs({value}) = double('infinity')")
+    return f"_parsed.{_END} AND _parsed.flaw IS NULL AND ({' OR '.join(doubts)}) IS NOT TRUE"
+
+
+def _as_parsed(fields: Mapping[str, Field]) -> str:
+    return f"struct({', '.join(f'_parsed.document.{field.path} AS {name}' for name, field in fields.items())})"
+
+
+def _parsed_again(fields: Mapping[str, Field]) -> str:
+    """Each ``transform`` of a single element gives a name to a value, so that it is computed once."""
+    whole = f"if(try_variant_get(marked, '$.{_END}', 'boolean'), try_variant_get(marked, '$.document'), NULL)"
+    values = []
+    for name, field in fields.items():
+        text = f"try_variant_get(whole, '$.{field.path}', 'string')"
+        values.append(f"{_converted(field, text, 'whole')} AS {name}")
+    documents = f"transform(array(try_parse_json({_MARKED_RAW_DATA})), marked -> {whole})"
+    return f"transform({documents}, whole -> struct({', '.join(values)}))[0]"
+
+
+def _schema_of(fields: Iterable[Field]) -> StructType:
     schema = StructType()
     for field in fields:
         parent, _, leaf = field.path.rpartition(".")
         if parent and parent not in schema.names:
             schema.add(parent, StructType())
-        (schema[parent].dataType if parent else schema).add(leaf, "string")
+        (schema[parent].dataType if parent else schema).add(leaf, field.type)
     return schema
 
 
-def _typed(field: Field, text: str, document: str) -> str:
+def _looks_like_json(text: str) -> str:
+    return f"(startswith({text}, '{{') OR startswith({text}, '[') OR {text} = 'true' OR {text} = 'false')"
+
+
+def _converted(field: Field, text: str, document: str) -> str:
     """SQL for a field's value, from its ``text`` and the whole ``document`` as a VARIANT."""
     if field.type == "string":
-        # Asking for a value's JSON type is slow, so it is done only if the text reads as an object, array or boolean.
-        doubtful = f"startswith({text}, '{{') OR startswith({text}, '[') OR {text} IN ('true', 'false')"
-        is_quoted = f"schema_of_variant(try_variant_get({document}, '$.{field.path}')) = 'STRING'"
-        return f"if({text} IS NULL OR NOT ({doubtful}) OR {is_quoted}, {text}, NULL)"
+        # Of all JSON values, only strings convert to binary.
+        quoted = f"string(try_variant_get({document}, '$.{field.path}', 'binary'))"
+        return f"if({_looks_like_json(text)}, {quoted}, {text})"
     number = f"if({text} RLIKE r'{_DECIMAL_NUMBER}', try_cast({text} AS double), NULL)"
     return number if field.type == "double" else f"try_cast(round({number}) AS int)"

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadgrid.functions.times import moment
-from leadgrid.operators.archive import newest_documents
 from leadgrid.operators.documents import with_raw_fields
-from leadgrid.operators.skew import hot_keys, salted_join
+from leadgrid.operators.skew import salted_join
+from leadgrid.sources.scratch import materialize
 
 STORE_SCHEMA = "load_seq bigint, place_id string, raw_data string, ingested_at timestamp_ntz, action string"
 
@@ -19,32 +19,26 @@ def as_store(raw: DataFrame) -> DataFrame:
     return keyed.select("load_seq", "place_id", "raw_data", "ingested_at", F.lit("kept").alias("action"))
 
 
-def merge_source(entries: DataFrame) -> DataFrame:
-    """Archive entries reduced to one document per id: overlapping searches return the same place."""
-    return newest_documents(entries).select("place_id", F.to_json("document").alias("raw_data"))
-
-
-def merge_documents(store: DataFrame, source: DataFrame, loaded_at: datetime) -> DataFrame:
-    """The store after the upsert, with the ``action`` taken on each row.
+def merge_documents(store: DataFrame, batch: DataFrame, loaded_at: datetime) -> DataFrame:
+    """The store after the upsert of a ``batch`` of one ``raw_data`` per ``place_id``, with each row's ``action``.
 
     A document replaces every stored row with its id, whole, or else is inserted. Nothing is deleted. A
     null id matches nothing, so such a document is inserted each time it is merged.
     """
     stamp = moment(loaded_at)
     matched = F.col("new_data").isNotNull()
-    incoming = source.withColumnRenamed("raw_data", "new_data")
-    # Both uses below keep the count, so that they share one shuffle and the ids are read once for the two.
-    stored_ids = store.where(F.isnotnull("place_id")).groupBy("place_id").count().where("count > 0")
-    hot = hot_keys(stored_ids, ["place_id"])
-    existing = salted_join(store, incoming, ["place_id"], "left", spread_by=["load_seq", "ingested_at"], hot=hot).select(
+    updates = batch.select("place_id", F.col("raw_data").alias("new_data"))
+    stored_ids = materialize(store.groupBy("place_id").count())
+    joined = salted_join(store, updates, ["place_id"], "left", spread_by=["load_seq", "ingested_at"], sizes=stored_ids)
+    existing = joined.select(
         "load_seq",
         "place_id",
         F.coalesce("new_data", "raw_data").alias("raw_data"),
         F.when(matched, stamp).otherwise(F.col("ingested_at")).alias("ingested_at"),
         F.when(matched, "updated").otherwise("kept").alias("action"),
     )
-    unmatched = source.join(stored_ids, "place_id", "left_anti")
-    inserted = unmatched.withColumns({"ingested_at": stamp, "action": F.lit("inserted")})
+    unmatched = batch.join(stored_ids, "place_id", "left_anti")
+    inserted = unmatched.select("place_id", "raw_data", stamp.alias("ingested_at"), F.lit("inserted").alias("action"))
     return existing.unionByName(inserted, allowMissingColumns=True)
 
 

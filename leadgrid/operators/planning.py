@@ -40,7 +40,8 @@ def processed_cells(files: DataFrame) -> DataFrame:
 def cell_progress(cells: DataFrame, files: DataFrame, *measures: Column) -> DataFrame:
     """``cells`` with their number of ``missing_files``. Only keys are read, never bodies."""
     joined = cells.join(landed_per_cell(files, *measures), "cell_id", "left")
-    return joined.withColumn("missing_files", FILES_PER_CELL - F.coalesce("landed_files", F.lit(0))).drop("landed_files")
+    missing = FILES_PER_CELL - F.coalesce("landed_files", F.lit(0))
+    return joined.withColumn("missing_files", missing).drop("landed_files")
 
 
 def unprocessed_cells(cells: DataFrame, files: DataFrame) -> DataFrame:
@@ -61,7 +62,9 @@ def plan_progress(cells: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def refresh_plan(cells: DataFrame, files: DataFrame, as_of: datetime, max_age: timedelta = timedelta(days=30)) -> DataFrame:
+def refresh_plan(
+    cells: DataFrame, files: DataFrame, as_of: datetime, max_age: timedelta = timedelta(days=30)
+) -> DataFrame:
     """The cells with a missing file or with one that is older than ``max_age``."""
     progress = cell_progress(
         cells,
@@ -87,5 +90,7 @@ def saturated_search_refinement(cells: DataFrame, files: DataFrame) -> DataFrame
         .select("q", "r", "business_type", hexgrid.each_step(hexgrid.DISK_STEPS))
         .groupBy(F.expr("2 * q + dq").alias("a"), F.expr("2 * r + dr").alias("b"), "business_type")
         .agg(F.count("*").cast("int").alias("parent_cells"))
-        .select(hexgrid.cell_id(a, b).alias("fine_cell_id"), "business_type", *hexgrid.centre(a / 2, b / 2), "parent_cells")
+        .select(
+            hexgrid.cell_id(a, b).alias("fine_cell_id"), "business_type", *hexgrid.centre(a / 2, b / 2), "parent_cells"
+        )
     )

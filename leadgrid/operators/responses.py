@@ -42,7 +42,9 @@ def files_from_responses(responses: DataFrame, wanted: DataFrame) -> DataFrame:
         lambda place: F.struct(*(value_at(place, f"$.{field}").alias(field) for field in REQUESTED_FIELDS), *tags),
     )
     return earliest.join(wanted.select("file_key"), "file_key").select(
-        "file_key", F.col("requested_at").alias("landed_at"), F.coalesce(F.to_json(documents), F.lit("[]")).alias("body")
+        "file_key",
+        F.col("requested_at").alias("landed_at"),
+        F.coalesce(F.to_json(documents), F.lit("[]")).alias("body"),
     )
 
 
@@ -50,7 +52,9 @@ def landing_report(files: DataFrame) -> DataFrame:
     """The id, tags and number of filled fields of each document; an empty file gives a row with its key only."""
     filled = F.filter(members(F.col("document")), lambda field: ~F.is_variant_null(field.value))
     tagged = with_document_fields(archive_entries(files), *SEARCH_TAGS.values())
-    return tagged.select("file_key", "doc_index", "place_id", F.array_size(filled).alias("field_count"), *SEARCH_TAGS.values())
+    return tagged.select(
+        "file_key", "doc_index", "place_id", F.array_size(filled).alias("field_count"), *SEARCH_TAGS.values()
+    )
 
 
 def call_health(responses: DataFrame, files: DataFrame) -> DataFrame:

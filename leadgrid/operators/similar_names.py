@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadgrid.functions.names import folded, trigrams
-from leadgrid.operators.skew import hot_keys, salted_join, with_group_size
+from leadgrid.operators.skew import salted_join, with_group_size
 from leadgrid.sources.scratch import materialize
 
 MIN_SIMILARITY = 0.7
@@ -28,26 +28,32 @@ def similar_name_pairs(leads: DataFrame, threshold: float = MIN_SIMILARITY, bloc
     named = leads.select("place_id", "pincode", folded(F.col("name")).alias("spelling")).dropna()
     listings = materialize(named.where(F.length("spelling") >= 3))
     names = listings.groupBy(*_SPELLING).agg(F.min("place_id").alias("name_id"), F.count("*").alias("count"))
-    names = names.withColumn("name", F.struct(F.col("name_id").alias("id"), _blocks("count", block_rows).alias("blocks")))
+    name = F.struct(F.col("name_id").alias("id"), _blocks("count", block_rows).alias("blocks"))
+    names = materialize(names.withColumns({"name": name, "grams": trigrams(F.col("spelling"))}))
     identical = names.where("count > 1").selectExpr("name AS a", "name AS b", "pincode", "1D AS similarity")
     matches = identical.union(_similar_spellings(names, threshold, block_rows))
 
-    carriers = salted_join(listings, names, _SPELLING, spread_by=["place_id"], hot=hot_keys(names, _SPELLING))
+    carriers = salted_join(listings, names, _SPELLING, spread_by=["place_id"], sizes=names)
     carriers = carriers.select("name_id", _own_block("place_id", F.col("name.blocks")), "place_id")
     for side in "ab":
         keys = [f"id_{side}", f"block_{side}"]
-        matches = matches.select("*", F.col(f"{side}.id").alias(keys[0]), _each_block(F.col(f"{side}.blocks")).alias(keys[1]))
+        matches = matches.select(
+            "*", F.col(f"{side}.id").alias(keys[0]), _each_block(F.col(f"{side}.blocks")).alias(keys[1])
+        )
     for side in "ab":
         keys = [f"id_{side}", f"block_{side}"]
         matches = matches.join(carriers.toDF(*keys, f"lead_{side}"), keys)
     return matches.where("id_a != id_b OR lead_a < lead_b").select(
-        F.least("lead_a", "lead_b").alias("place_a"), F.greatest("lead_a", "lead_b").alias("place_b"), "pincode", "similarity"
+        F.least("lead_a", "lead_b").alias("place_a"),
+        F.greatest("lead_a", "lead_b").alias("place_b"),
+        "pincode",
+        "similarity",
     )
 
 
 def _similar_spellings(names: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     """Pairs ``(a, b, pincode, similarity)`` of different spellings."""
-    grams = names.select("pincode", "name", F.explode(trigrams(F.col("spelling"))).alias("gram"))
+    grams = names.select("pincode", "name", F.explode("grams").alias("gram"))
     ranked = (
         with_group_size(grams, ["pincode", "gram"], "frequency", spread_by=["name"])
         .groupBy("pincode", "name")
@@ -73,7 +79,12 @@ def _similar_spellings(names: DataFrame, threshold: float, block_rows: int) -> D
         postings.alias("a")
         .join(postings.alias("b"), meet & can_reach)
         .withColumn("shared", F.size(F.array_intersect("a.grams", "b.grams")))
-        .select(F.col("a.name").alias("a"), F.col("b.name").alias("b"), "a.pincode", (F.col("shared") / (together - F.col("shared"))).alias("similarity"))
+        .select(
+            F.col("a.name").alias("a"),
+            F.col("b.name").alias("b"),
+            "a.pincode",
+            (F.col("shared") / (together - F.col("shared"))).alias("similarity"),
+        )
         .where(F.col("similarity") >= threshold)
         .distinct()
     )

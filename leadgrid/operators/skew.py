@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadgrid.session import rows_per_slice
+from leadgrid.sources.literals import literal_table
+from leadgrid.sources.scratch import materialize
 
 SALT = "_salt"
 MAX_HOT_KEYS = 1_000
@@ -34,35 +37,38 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return ranked.where(F.col("rank") <= limit).join(sizes, "_group").drop("_group")
 
 
-def hot_keys(sizes: DataFrame, keys: Sequence[str], size: str = "count") -> DataFrame:
-    """The keys with too many rows for one slice, and the number of ``_slices`` that each needs.
+def hot_keys(sizes: DataFrame, keys: Sequence[str]) -> list[Row]:
+    """The ``keys`` whose ``count`` of rows is too large for one slice, each with the ``_slices`` that it needs.
 
-    The list is broadcast and therefore holds the ``MAX_HOT_KEYS`` largest only. A key beyond them has
-    under a thousandth of the rows and is processed unsplit, with the same result.
+    The list holds the ``MAX_HOT_KEYS`` largest only. A key beyond them has under a thousandth of the rows and
+    is processed unsplit, with the same result.
     """
-    slices = F.least(F.ceil(F.col(size) / rows_per_slice(sizes.sparkSession)), F.lit(MAX_SLICES))
-    split = sizes.dropna(subset=list(keys)).select(*keys, size, slices.alias("_slices")).where("_slices > 1")
-    return F.broadcast(split.orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS).drop(size))
+    count, limit = F.col("count"), rows_per_slice(sizes.sparkSession)
+    slices = F.least(F.ceil(count / limit), F.lit(MAX_SLICES)).alias("_slices")
+    return sizes.where(count > limit).orderBy(count.desc()).select(*keys, slices).take(MAX_HOT_KEYS)
 
 
 def salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str], hot: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Both sides of a join with a further key, ``SALT``, that divides the hot keys of ``rows``.
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str], sizes: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join and the keys to join them on, which include ``SALT`` if ``rows`` have hot keys.
 
-    The rows of a hot key are dealt into slices by a hash of ``spread_by``, and only that key's lookup
-    rows are repeated for each slice. Rows with a null key match nothing and are scattered. Unless
-    ``hot`` is given, the keys of ``rows`` are read a second time to count them.
+    The rows of a hot key are dealt into slices by a hash of ``spread_by``, and only that key's lookup rows are
+    repeated for each slice. Rows with a null key match nothing and are scattered. ``sizes`` has the ``count`` of
+    rows per key; without it, the keys of ``rows`` are read a second time to count them.
     """
     keys = list(keys)
-    if hot is None:
-        hot = hot_keys(rows.groupBy(*keys).count(), keys)
+    found = hot_keys(rows.groupBy(*keys).count() if sizes is None else sizes, keys)
+    if not found:
+        return rows, lookup, keys
+    schema = StructType([rows.schema[key] for key in keys]).add("_slices", "long")
+    hot = F.broadcast(literal_table(rows.sparkSession, found, schema))
     slices = F.coalesce("_slices", F.lit(1))
     has_null_key = F.array_contains(F.array(*(F.isnull(key) for key in keys)), True)
     salt = F.pmod(F.xxhash64(*spread_by), F.when(has_null_key, MAX_SLICES).otherwise(slices))
     dealt = rows.join(hot, keys, "left").withColumn(SALT, salt)
     repeated = lookup.join(hot, keys, "left").withColumn(SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.drop("_slices"), repeated.drop("_slices")
+    return dealt.drop("_slices"), repeated.drop("_slices"), [*keys, SALT]
 
 
 def salted_join(
@@ -72,17 +78,17 @@ def salted_join(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
-    hot: DataFrame | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``rows``, whose keys may be hot, to ``lookup``, which has few rows per key; see :func:`salted`."""
-    dealt, repeated = salted(rows, lookup, keys, spread_by=spread_by, hot=hot)
-    return dealt.join(repeated, [*keys, SALT], how).drop(SALT)
+    dealt, repeated, join_keys = salted(rows, lookup, keys, spread_by=spread_by, sizes=sizes)
+    return dealt.join(repeated, join_keys, how).drop(SALT)
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str, *, spread_by: Sequence[str]) -> DataFrame:
-    """Add the number of rows that share each row's keys. A row with a null key is alone."""
-    shared = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias(name)).where(F.col(name) > 1)
-    sized = salted_join(rows, shared, keys, "left", spread_by=spread_by, hot=hot_keys(shared, keys, name))
+    """Add the number of rows that share each row's keys; a row with a null key is alone. Reads ``rows`` twice."""
+    shared = materialize(rows.groupBy(*keys).count().where("count > 1"))
+    sized = salted_join(rows, shared.withColumnRenamed("count", name), keys, "left", spread_by=spread_by, sizes=shared)
     return sized.withColumn(name, F.coalesce(name, F.lit(1)))
 
 
@@ -103,4 +109,6 @@ def with_running_total(
         .select(*keys, "_block", F.coalesce(F.sum("_total").over(earlier_blocks), F.lit(0)).alias("_offset"))
     )
     so_far = F.sum(amount).over(Window.partitionBy(*keys, "_block").orderBy(order))
-    return blocked.join(offsets, [*keys, "_block"]).withColumn(name, F.col("_offset") + so_far).drop("_block", "_offset")
+    return (
+        blocked.join(offsets, [*keys, "_block"]).withColumn(name, F.col("_offset") + so_far).drop("_block", "_offset")
+    )

@@ -58,19 +58,20 @@ def cast_failures(raw: DataFrame) -> DataFrame:
     A document that is not a JSON object fails as a whole, under the path ``$``.
     """
     paths = {column: field.path for column, field in PLACE_SCHEMA.items() if field.type != "string"}
+    has_null = F.array_contains(F.array(*map(F.isnull, paths)), True)
+    suspects = with_raw_fields(raw.dropna(subset="raw_data"), "place_id", *paths).where(has_null)
     document = F.col("document")
 
     def failure(path: str, bad_text: Column) -> Column:
         return F.struct(F.lit(path).alias("field_path"), bad_text.alias("bad_text"))
 
-    failures = [F.when(F.isnotnull("raw_data") & ~is_object(document), failure("$", F.lit(None)))]
+    failures = [F.when(~is_object(document), failure("$", F.lit(None)))]
     for column, path in paths.items():
         text = text_at(document, f"$.{path}")
         quoted = F.schema_of_variant(value_at(document, f"$.{path}")) == "STRING"
         failures.append(F.when(F.isnull(column) & text.isNotNull(), failure(path, F.when(quoted, text))))
-    has_null = F.array_contains(F.array(*map(F.isnull, paths)), True)
     return (
-        with_json(with_raw_fields(raw, "place_id", *paths), "document", F.when(has_null, F.col("raw_data")))
+        with_json(suspects, "document", F.col("raw_data"))
         .select("load_seq", "place_id", F.explode(F.array(*failures)).alias("failure"))
         .dropna(subset="failure")
         .select("load_seq", "failure.field_path", "place_id", "failure.bad_text")

@@ -88,7 +88,13 @@ def dashboard_cube(leads: DataFrame) -> DataFrame:
             F.avg("rating").alias("avg_rating"),
         )
         .select(
-            "rollup_level", *AREA_KEYS, "priority_tier", "total_leads", "callable_leads", "distinct_phones", "avg_rating"
+            "rollup_level",
+            *AREA_KEYS,
+            "priority_tier",
+            "total_leads",
+            "callable_leads",
+            "distinct_phones",
+            "avg_rating",
         )
     )
 

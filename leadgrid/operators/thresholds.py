@@ -27,7 +27,9 @@ def tier_thresholds(leads: DataFrame) -> DataFrame:
         .where((F.col("overall") == 1) | F.col("business_type").isNotNull())
         .select(F.struct("business_type", "metric").alias("series"), "value", "times")
     )
-    always = literal_table(leads.sparkSession, [(None, name) for name in METRICS], "business_type string, metric string")
+    always = literal_table(
+        leads.sparkSession, [(None, name) for name in METRICS], "business_type string, metric string"
+    )
     percentiles = _exact_percentiles(materialize(counts), always.select(F.struct("*").alias("series")))
     return percentiles.select("series.*", "value_count", *(f"p{percent}" for percent in PERCENTS))
 

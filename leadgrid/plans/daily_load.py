@@ -38,6 +38,11 @@ class DailyInputs:
     raw_places: DataFrame
 
 
+def recorded_answers(responses: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A ``fetch`` for a day whose calls have already been made."""
+    return lambda _open_cells: responses
+
+
 class DailyLoad:
     """The steps of one load. Each may be called again, by this object or a new one, without further effect."""
 
@@ -46,7 +51,9 @@ class DailyLoad:
         self.inputs, self.run_at, self.label = inputs, run_at, load_label(run_at)
         self.archive = ArchiveFolder(self.spark, locations.archive)
         self.store = RawStore(self.spark, locations, inputs.raw_places)
-        self._plans, self._answers, self._finished = (locations.table("journal", name) for name in ("plans", "answers", "finished"))
+        self._plans, self._answers, self._finished = (
+            locations.table("journal", name) for name in ("plans", "answers", "finished")
+        )
 
     def run(self) -> DataFrame:
         """Take all steps that are still open, and return the store."""
@@ -72,7 +79,9 @@ class DailyLoad:
     def new_files(self) -> DataFrame:
         """The planned files for which the service gave a usable answer. A restart does not ask it again."""
         return self._recorded(
-            self._answers, SCHEMAS["landed_files"], lambda: files_from_responses(self.inputs.fetch(self.open_cells()), self.plan())
+            self._answers,
+            SCHEMAS["landed_files"],
+            lambda: files_from_responses(self.inputs.fetch(self.open_cells()), self.plan()),
         )
 
     def land(self) -> int:
@@ -107,7 +116,9 @@ class DailyLoad:
         """The cells of this plan, and of those just before it whose loads stopped and were never restarted."""
         settled = self._settled_loads()
         abandoned = takewhile(lambda plan: plan.label not in settled, reversed(list_versions(self.spark, self._plans)))
-        earlier = self.spark.read.schema(_PLAN_SCHEMA).parquet(*(plan.path for plan in abandoned if plan.label != self.label))
+        earlier = self.spark.read.schema(_PLAN_SCHEMA).parquet(
+            *(plan.path for plan in abandoned if plan.label != self.label)
+        )
         return self.plan().unionByName(earlier).select("cell_id").distinct()
 
     def _settled_loads(self) -> set[str]:

@@ -14,6 +14,7 @@ from leadgrid.operators.staging import stage_places
 from leadgrid.plans.daily_load import DailyInputs, DailyLoad
 from leadgrid.plans.locations import Locations
 from leadgrid.plans.marts import write_marts
+from leadgrid.plans.raw_store import load_label
 from leadgrid.quality.checks import Check, Verdict, gate, run_checks
 from leadgrid.quality.suites import LEADS_CHECKS, STAGING_CHECKS, defects_of_row, raw_store_checks
 from leadgrid.sources.call_list_csv import export_call_list
@@ -38,9 +39,9 @@ QUARANTINE_DEFECTS = (
 
 @dataclass
 class RunReport:
-    """What a run did: the rows of each stage that ran, the verdict at each gate, and where the export lies."""
+    """What a run did: the stored rows of each stage that ran, the verdict at each gate, and where the export lies."""
 
-    row_counts: dict[str, int] = field(default_factory=dict)
+    outputs: dict[str, DataFrame] = field(default_factory=dict)
     verdicts: dict[str, Verdict] = field(default_factory=dict)
     export_path: str | None = None
 
@@ -57,29 +58,39 @@ class RunReport:
     def passes(self, stage: str, table: DataFrame, checks: Sequence[Check]) -> bool:
         """Run the checks of a gate and record its verdict."""
         self.verdicts[stage] = gate(stage, run_checks(table, checks))
-        self.row_counts[stage] = len(self.verdicts[stage].failed_checks)
         return self.verdicts[stage].passed
 
     def stages(self, spark: SparkSession) -> DataFrame:
         """One row per stage; the row count of a gate is its number of failed checks."""
-        rows = []
-        for number, stage in enumerate(STAGES, start=1):
-            failed = ",".join(self.verdicts[stage].failed_checks) if stage in self.verdicts else ""
-            status = "failed" if failed else "ok" if stage in self.row_counts else "skipped"
-            rows.append((number, stage, status, self.row_counts.get(stage), failed or None))
-        return literal_table(spark, rows, "stage_no int, stage string, status string, row_count bigint, failed_checks string")
+        rows = [(number, stage, *self._outcome(stage)) for number, stage in enumerate(STAGES, start=1)]
+        schema = "stage_no int, stage string, status string, row_count bigint, failed_checks string"
+        return literal_table(spark, rows, schema)
 
+    def check_results(self, spark: SparkSession) -> DataFrame:
+        """One row per check of each gate that was reached."""
+        rows = [(stage, *result) for stage, verdict in self.verdicts.items() for result in verdict.results]
+        return literal_table(spark, rows, "stage string, check_name string, measured double, passed boolean")
 
-def run_day(inputs: DailyInputs, locations: Locations, run_at: datetime, rules: LeadRules = STANDARD_RULES) -> RunReport:
+    def _outcome(self, stage: str) -> tuple[str, int | None, str | None]:
+        if stage in self.verdicts:
+            failed = self.verdicts[stage].failed_checks
+            return "failed" if failed else "ok", len(failed), ",".join(failed) or None
+        if stage in self.outputs:
+            return "ok", self.outputs[stage].count(), None
+        return "skipped", None, None
+
+
+def run_day(
+    inputs: DailyInputs, locations: Locations, run_at: datetime, rules: LeadRules = STANDARD_RULES
+) -> RunReport:
     """Run all stages and stop at the first gate that fails. What earlier stages wrote stays."""
     report = RunReport()
     store = _load(inputs, locations, run_at, report)
-    if not report.passes("check_raw", store, raw_store_checks(run_at)):
-        return report
-    staged = materialize(stage_places(store))
-    report.row_counts["staging"] = staged.count()
-    if report.passes("check_staging", staged, STAGING_CHECKS):
-        _publish(build_leads(staged, rules), locations, run_at, report)
+    if report.passes("check_raw", store, raw_store_checks(run_at)):
+        staged = report.outputs["staging"] = materialize(stage_places(store))
+        if report.passes("check_staging", staged, STAGING_CHECKS):
+            _publish(build_leads(staged, rules), locations, run_at, report)
+    _keep_check_results(store.sparkSession, locations, run_at, report)
     return report
 
 
@@ -88,23 +99,28 @@ def run_day_with_quarantine(
 ) -> RunReport:
     """Run the day on dirty data: defective leads are set aside with their reasons, and only the rest face a gate."""
     report = RunReport()
-    leads = build_leads(stage_places(_load(inputs, locations, run_at, report)), rules)
+    store = _load(inputs, locations, run_at, report)
+    leads = build_leads(stage_places(store), rules)
     judged = materialize(leads.withColumn("reasons", defects_of_row(QUARANTINE_DEFECTS)))
     replace_table(judged.where(F.size("reasons") > 0), locations.table("quarantine", "leads"))
     _publish(judged.where(F.size("reasons") == 0).drop("reasons"), locations, run_at, report)
+    _keep_check_results(store.sparkSession, locations, run_at, report)
     return report
 
 
 def _load(inputs: DailyInputs, locations: Locations, run_at: datetime, report: RunReport) -> DataFrame:
     load = DailyLoad(inputs, locations, run_at)
     store = load.run()
-    report.row_counts.update(plan=load.open_cells().count(), land=load.new_files().count(), load=store.count())
+    report.outputs.update(plan=load.open_cells(), land=load.new_files(), load=store)
     return store
 
 
+def _keep_check_results(spark: SparkSession, locations: Locations, run_at: datetime, report: RunReport) -> None:
+    replace_table(report.check_results(spark), locations.table("quality", "check_results"), load_label(run_at))
+
+
 def _publish(leads: DataFrame, locations: Locations, run_at: datetime, report: RunReport) -> None:
-    stored = write_marts(leads, locations)
-    report.row_counts["marts"] = stored.count()
+    stored = report.outputs["marts"] = write_marts(leads, locations)
     if report.passes("check_leads", stored, LEADS_CHECKS):
-        report.export_path = export_call_list(stored, locations.exports, run_at.date())
-        report.row_counts["export"] = callable_leads(stored).count()
+        calls = report.outputs["export"] = callable_leads(stored)
+        report.export_path = export_call_list(calls, locations.exports, run_at.date())

@@ -25,18 +25,24 @@ def write_marts(leads: DataFrame, locations: Locations) -> DataFrame:
     return stored
 
 
+def publish_marts(locations: Locations, catalog: Catalog) -> None:
+    """Point the catalog's prod tables at the marts as last written."""
+    for name in MARTS:
+        catalog.publish_table("prod", name, locations.table("prod", name))
+
+
 def build_layers(raw: DataFrame, locations: Locations, catalog: Catalog) -> DataFrame:
     """Build raw, staging and prod in the catalog, each from the one before, and list what is there.
 
     The raw table holds documents as VARIANT, so the staging view reads single fields without parsing.
     """
     documents_folder = locations.table("raw", "documents")
-    replace_table(with_json(raw.select("load_seq", "raw_data", "ingested_at"), "raw_data", F.col("raw_data")), documents_folder)
+    documents = with_json(raw.select("load_seq", "raw_data", "ingested_at"), "raw_data", F.col("raw_data"))
+    replace_table(documents, documents_folder)
     catalog.publish_table("raw", "places", documents_folder)
     staged = catalog.publish_view("staging", "stg_places", staging_view_query(catalog.name("raw", "places")))
     write_marts(build_leads(staged), locations)
-    for name in MARTS:
-        catalog.publish_table("prod", name, locations.table("prod", name))
+    publish_marts(locations, catalog)
     relations = [("raw", "places"), ("staging", "stg_places"), *(("prod", name) for name in MARTS)]
     return reduce(DataFrame.union, (_describe(catalog, layer, name) for layer, name in relations))
 
@@ -45,5 +51,8 @@ def _describe(catalog: Catalog, layer: str, relation: str) -> DataFrame:
     name = catalog.name(layer, relation)
     kind = "view" if catalog.spark.catalog.getTable(name).tableType == "VIEW" else "table"
     return catalog.spark.table(name).agg(
-        F.lit(layer).alias("layer"), F.lit(relation).alias("relation_name"), F.lit(kind).alias("kind"), F.count("*").alias("row_count")
+        F.lit(layer).alias("layer"),
+        F.lit(relation).alias("relation_name"),
+        F.lit(kind).alias("kind"),
+        F.count("*").alias("row_count"),
     )

@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadgrid.operators.archive import archive_entries, listed_keys, newest_documents, rejected_entries
-from leadgrid.operators.merge import STORE_SCHEMA, as_store, merge_documents, merge_source
+from leadgrid.operators.archive import UNREADABLE, listed_keys, newest_entries, newest_first, rejected_entries
+from leadgrid.operators.merge import STORE_SCHEMA, as_store, merge_documents
 from leadgrid.plans.locations import Locations
 from leadgrid.sources.catalog import Catalog
 from leadgrid.sources.literals import literal_table
@@ -46,20 +46,24 @@ class RawStore:
         label = load_label(run_at)
         if label in self.merged_loads():
             return
-        entries = materialize(archive_entries(files))
-        content = entries.agg(F.count("document").alias("documents"), F.count_if(~F.col("readable")).alias("unreadable")).first()
-        if content.unreadable:
-            replace_table(rejected_entries(entries.where("NOT readable")), self.rejects_folder, label)
-        if content.documents:
-            replace_table(merge_documents(self.read(), merge_source(entries), run_at), self.folder, label)
+        entries = materialize(newest_entries(files))
+        unreadable = F.col("reason") == UNREADABLE
+        documents, unreadable_files = entries.agg(F.count("doc_index"), F.count_if(unreadable)).first()
+        if unreadable_files:
+            replace_table(rejected_entries(entries.where(unreadable)), self.rejects_folder, label)
+        if documents:
+            # Documents without an id count as one place, so that the staging checks get to see the problem.
+            without_id = entries.where(~unreadable).orderBy(*newest_first()).limit(1)
+            batch = entries.dropna(subset="place_id").union(without_id)
+            replace_table(merge_documents(self.read(), batch, run_at), self.folder, label)
 
     def rebuild(self, files: DataFrame) -> DataFrame:
         """Replace the store by each place's newest document in the archive, and return it with each one's origin."""
-        entries = materialize(archive_entries(files))
+        entries = materialize(newest_entries(files))
         replace_table(rejected_entries(entries), self.rejects_folder, "rebuild")
-        rows = newest_documents(entries.dropna(subset="place_id")).select(
+        rows = entries.dropna(subset="place_id").select(
             "place_id",
-            F.to_json("document").alias("raw_data"),
+            "raw_data",
             F.col("landed_at").alias("ingested_at"),
             F.lit("inserted").alias("action"),
             "file_key",

@@ -14,15 +14,23 @@ from leadgrid.spatial.polygons import cell_spans
 from leadgrid.spatial.tiling import cells_in, single_territory
 
 
-def plan_region(files: DataFrame, locations: Locations, corners: Sequence[tuple[float, float]] = TARGET_REGION) -> DataFrame:
+def plan_region(
+    files: DataFrame, locations: Locations, corners: Sequence[tuple[float, float]] = TARGET_REGION
+) -> DataFrame:
     """Store the region's cells that still lack a file, with their centres, and return the progress per map block."""
     region = single_territory(files.sparkSession, corners)
     to_fetch = replace_table(unprocessed_cells(cells_in(region), files), locations.table("planning", "cells_to_fetch"))
     block_q, block_r = (hexgrid.block(F.col(axis)).alias(f"block_{axis}") for axis in "qr")
-    sizes = cell_spans(region).groupBy("block_q", block_r).agg(F.sum(F.expr("last_q - first_q + 1")).alias("total_cells"))
-    work = to_fetch.groupBy(block_q, block_r).agg(F.count("*").alias("cells_to_fetch"), F.sum("missing_files").alias("missing_files"))
+    sizes = cell_spans(region).groupBy("block_q", block_r).agg(
+        F.sum(F.expr("last_q - first_q + 1")).alias("total_cells")
+    )
+    work = to_fetch.groupBy(block_q, block_r).agg(
+        F.count("*").alias("cells_to_fetch"), F.sum("missing_files").alias("missing_files")
+    )
     return (
         sizes.join(work, ["block_q", "block_r"], "left")
         .fillna(0)
-        .selectExpr(*sizes.columns, "total_cells - cells_to_fetch AS processed_cells", "cells_to_fetch", "missing_files")
+        .selectExpr(
+            *sizes.columns, "total_cells - cells_to_fetch AS processed_cells", "cells_to_fetch", "missing_files"
+        )
     )

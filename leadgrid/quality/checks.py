@@ -119,7 +119,9 @@ def _measure(table: DataFrame, names: dict[Metric, str]) -> DataFrame:
     rows = table.select(*inputs)
     if unique:
         is_total = F.grouping_id() == 2 ** len(unique) - 1
-        groups = rows.groupingSets([[], *([name] for name in unique)], *unique).agg(is_total.alias("whole_table"), *partial)
+        groups = rows.groupingSets([[], *([name] for name in unique)], *unique).agg(
+            is_total.alias("whole_table"), *partial
+        )
     else:
         groups = rows.agg(F.lit(True).alias("whole_table"), *partial)
     return groups.agg(*(value.cast("double").alias(name) for name, value in final.items()))

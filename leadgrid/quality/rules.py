@@ -48,7 +48,9 @@ def run_rules(rules: DataFrame, datasets: Mapping[str, DataFrame]) -> DataFrame:
         else:
             checks[rule.dataset].append(check)
     outcomes = (
-        run_checks(datasets[dataset], together).selectExpr("bigint(check_name)", "measured", "if(passed, 'pass', 'fail')")
+        run_checks(datasets[dataset], together).selectExpr(
+            "bigint(check_name)", "measured", "if(passed, 'pass', 'fail')"
+        )
         for dataset in checks
         for together in batched(checks[dataset], RULES_PER_PASS)
     )
@@ -58,7 +60,9 @@ def run_rules(rules: DataFrame, datasets: Mapping[str, DataFrame]) -> DataFrame:
 
 def rules_gate(outcomes: DataFrame) -> Verdict:
     """The verdict on the result of :func:`run_rules`: a failed or an invalid rule fails it."""
-    return gate("check_rules", outcomes.selectExpr("string(rule_id) AS check_name", "measured", "outcome = 'pass' AS passed"))
+    return gate(
+        "check_rules", outcomes.selectExpr("string(rule_id) AS check_name", "measured", "outcome = 'pass' AS passed")
+    )
 
 
 def to_check(rule: Row, datasets: Mapping[str, DataFrame]) -> Check:

@@ -1,4 +1,7 @@
-"""Reading, auditing and rebuilding from the archive of landed files."""
+"""Reading, auditing and rebuilding from the archive of landed files.
+
+The archive is the ``landed_files`` table or, where a job is given ``archive_dir``, that folder of JSON files.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,17 +11,23 @@ from leadgrid.plans.compaction import compact_archive
 from leadgrid.plans.raw_store import RawStore
 from leadgrid.queries.defaults import output_locations, staged_places
 from leadgrid.sources.archive_folder import ArchiveFolder
-from leadgrid.sources.inputs import read_input, read_inputs
+from leadgrid.sources.inputs import read_for_parsing, read_inputs
 from leadgrid.sources.versions import replace_table
 
 
-def scan_landed_files(spark: SparkSession, data_dir: str, output_dir: str | None = None, archive_dir: str | None = None) -> DataFrame:
-    """Every archived document as a typed row; unreadable files go to quarantine.
+def _archive(spark: SparkSession, data_dir: str, archive_dir: str | None) -> DataFrame:
+    if archive_dir:
+        return ArchiveFolder(spark, archive_dir).scan()
+    return read_for_parsing(spark, data_dir, "landed_files")
+
 
-    The archive is the ``landed_files`` table, or the folder of JSON files in ``archive_dir``.
-    """
-    files = ArchiveFolder(spark, archive_dir).scan() if archive_dir else read_input(spark, data_dir, "landed_files")
-    replace_table(archive.unreadable_files(files), output_locations(spark, output_dir).table("quarantine", "unreadable_files"))
+def scan_landed_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, archive_dir: str | None = None
+) -> DataFrame:
+    """Every archived document as a typed row; unreadable files go to quarantine."""
+    files = _archive(spark, data_dir, archive_dir)
+    quarantine = output_locations(spark, output_dir).table("quarantine", "unreadable_files")
+    replace_table(archive.unreadable_files(files), quarantine)
     return archive.scan_documents(files)
 
 
@@ -32,23 +41,27 @@ def load_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.load_file_report(*read_inputs(spark, data_dir, "fetch_tasks", "landed_files"))
 
 
-def archive_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def archive_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, archive_dir: str | None = None
+) -> DataFrame:
     """Rebuild the raw store from the archive alone, and return it."""
-    rebuilt = RawStore(spark, output_locations(spark, output_dir)).rebuild(read_input(spark, data_dir, "landed_files"))
+    rebuilt = RawStore(spark, output_locations(spark, output_dir)).rebuild(_archive(spark, data_dir, archive_dir))
     fields = ["name", "address", "phone", "rating", "review_count", "business_status"]
     return with_raw_fields(rebuilt, *fields).select("place_id", "file_key", "doc_index", "ingested_at", *fields)
 
 
-def archive_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def archive_compaction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, archive_dir: str | None = None
+) -> DataFrame:
     """Compact the archive into a table by map block with a manifest, and count what each block holds."""
-    return compact_archive(read_input(spark, data_dir, "landed_files"), output_locations(spark, output_dir)).summary()
+    return compact_archive(_archive(spark, data_dir, archive_dir), output_locations(spark, output_dir)).summary()
 
 
-def archive_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_store_reconciliation(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Whether each place is only in the archive, only in the store, or in both, alike or not."""
-    return archive.reconcile(read_input(spark, data_dir, "landed_files"), staged_places(spark, data_dir))
+    return archive.reconcile(_archive(spark, data_dir, archive_dir), staged_places(spark, data_dir))
 
 
-def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_schema_drift(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """The fields and JSON types that the service really sends, and since when."""
-    return archive.schema_drift(read_input(spark, data_dir, "landed_files"))
+    return archive.schema_drift(_archive(spark, data_dir, archive_dir))

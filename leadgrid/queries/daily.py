@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadgrid.operators.merge import store_report
 from leadgrid.operators.responses import landing_report
-from leadgrid.plans.daily_load import DailyInputs, DailyLoad
+from leadgrid.plans.daily_load import DailyInputs, DailyLoad, recorded_answers
 from leadgrid.plans.daily_run import run_day, run_day_with_quarantine
 from leadgrid.plans.locations import Locations
 from leadgrid.plans.marts import build_layers
@@ -20,23 +20,31 @@ from leadgrid.sources.inputs import read_input, read_inputs
 
 def recorded_day(spark: SparkSession, data_dir: str) -> DailyInputs:
     """A day whose calls to the service have already been made and are in ``api_responses``."""
-    cells, responses, files, raw = read_inputs(spark, data_dir, "search_cells", "api_responses", "landed_files", "raw_places")
-    return DailyInputs(cells, lambda _open_cells: responses, files, raw)
+    cells, responses, files, raw = read_inputs(
+        spark, data_dir, "search_cells", "api_responses", "landed_files", "raw_places"
+    )
+    return DailyInputs(cells, recorded_answers(responses), files, raw)
 
 
-def daily_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, run_at: datetime = RUN_AT) -> DataFrame:
+def daily_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
     """Run the day up to the first failed quality gate, and report each of its nine stages."""
     return run_day(recorded_day(spark, data_dir), output_locations(spark, output_dir), run_at).stages(spark)
 
 
-def daily_run_with_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None, run_at: datetime = RUN_AT) -> DataFrame:
+def daily_run_with_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
     """Run the day with bad leads set aside, and return the exported call list; no rows if the gate held it back."""
     locations = output_locations(spark, output_dir)
     report = run_day_with_quarantine(recorded_day(spark, data_dir), locations, run_at)
     return read_call_list(spark, locations.exports, run_at.date()) if report.passed else no_call_list(spark)
 
 
-def daily_load_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None, run_at: datetime = RUN_AT) -> DataFrame:
+def daily_load_restart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
     """A recovery drill: stop a load after landing and again after merging, restart it, and return the store."""
     locations = output_locations(spark, output_dir)
 
@@ -50,7 +58,9 @@ def daily_load_restart(spark: SparkSession, data_dir: str, output_dir: str | Non
     return store_report(start().run())
 
 
-def land_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None, run_at: datetime = RUN_AT) -> DataFrame:
+def land_responses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
     """Land the service's answers as tagged JSON files, and return the documents read back from those files."""
     load = DailyLoad(recorded_day(spark, data_dir), output_locations(spark, output_dir), run_at)
     load.land()
@@ -58,7 +68,11 @@ def land_responses(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def merge_listed_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_at: datetime = RUN_AT, prefix: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_at: datetime = RUN_AT,
+    prefix: str | None = None,
 ) -> DataFrame:
     """Upsert the files that the fetch tasks listed into the raw store, and return the store."""
     tasks, files, raw = read_inputs(spark, data_dir, "fetch_tasks", "landed_files", "raw_places")
@@ -68,7 +82,9 @@ def merge_listed_files(
     return store_report(store.read())
 
 
-def build_warehouse_layers(spark: SparkSession, data_dir: str, output_dir: str | None = None, prefix: str | None = None) -> DataFrame:
+def build_warehouse_layers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, prefix: str | None = None
+) -> DataFrame:
     """Build the raw table, the staging view and the marts in the catalog, and list them with their sizes."""
     locations = output_locations(spark, output_dir)
     return build_layers(read_input(spark, data_dir, "raw_places"), locations, _catalog(spark, locations, prefix))

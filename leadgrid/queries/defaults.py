@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadgrid.operators.leads import build_leads
 from leadgrid.operators.staging import stage_places
 from leadgrid.plans.locations import Locations
-from leadgrid.sources.inputs import read_input
+from leadgrid.sources.inputs import read_for_parsing
 from leadgrid.sources.scratch import scratch_folder
 
 RUN_AT = datetime(2025, 4, 1, 6)
@@ -27,7 +27,7 @@ def output_locations(spark: SparkSession, output_dir: str | None) -> Locations:
 
 def staged_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows of the input's raw store."""
-    return stage_places(read_input(spark, data_dir, "raw_places"))
+    return stage_places(read_for_parsing(spark, data_dir, "raw_places"))
 
 
 def current_leads(spark: SparkSession, data_dir: str) -> DataFrame:

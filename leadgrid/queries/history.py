@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadgrid.history import latest, loads, searches, timelines, trends
 from leadgrid.history.search_cover import search_cover
+from leadgrid.plans.export_backfill import backfill_exports
 from leadgrid.queries.defaults import LAST_LIST_DATE, MONTH_ENDS, output_locations
-from leadgrid.sources.call_list_csv import export_call_list, read_call_lists
+from leadgrid.sources.call_list_csv import read_call_lists
 from leadgrid.sources.inputs import read_input
-from leadgrid.sources.scratch import materialize
 from leadgrid.sources.versions import replace_table
 
 
@@ -25,7 +25,17 @@ def latest_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leads_as_of(spark: SparkSession, data_dir: str, day: date = LAST_LIST_DATE) -> DataFrame:
     """The leads as they stood at the end of a past day."""
-    shown = ["name", "area", "city", "business_type", "phone_clean", "rating", "review_count", "has_phone", "priority_tier"]
+    shown = [
+        "name",
+        "area",
+        "city",
+        "business_type",
+        "phone_clean",
+        "rating",
+        "review_count",
+        "has_phone",
+        "priority_tier",
+    ]
     return latest.leads_as_of(_sightings(spark, data_dir), day).select("place_id", "sighting_id", *shown)
 
 
@@ -35,16 +45,17 @@ def call_list_changes(spark: SparkSession, data_dir: str, since: date = LAST_LIS
 
 
 def dated_export_backfill(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_dates: Sequence[date] = (*MONTH_ENDS, LAST_LIST_DATE)
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_dates: Sequence[date] = (
+        *MONTH_ENDS,
+        LAST_LIST_DATE,
+    )
 ) -> DataFrame:
     """Export the call list of each past date in turn, and return all exports as read back.
 
-    A date that comes again replaces its own export. The history is read once for all dates.
+    A date that comes again replaces its own export.
     """
     folder = output_locations(spark, output_dir).exports
-    relevant = materialize(latest.thinned_to(_sightings(spark, data_dir), run_dates))
-    for run_date in run_dates:
-        export_call_list(latest.leads_as_of(relevant, run_date), folder, run_date)
+    backfill_exports(_sightings(spark, data_dir), folder, run_dates)
     return read_call_lists(spark, folder)
 
 

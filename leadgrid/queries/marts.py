@@ -61,10 +61,12 @@ def percentile_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.percentile_tiers(current_leads(spark, data_dir))
 
 
-def call_list_export(spark: SparkSession, data_dir: str, output_dir: str | None = None, run_at: datetime = RUN_AT) -> DataFrame:
+def call_list_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
     """Write the day's ranked call list as CSV, and return it as read back."""
     folder = output_locations(spark, output_dir).exports
-    export_call_list(current_leads(spark, data_dir), folder, run_at.date())
+    export_call_list(call_lists.callable_leads(current_leads(spark, data_dir)), folder, run_at.date())
     return read_call_list(spark, folder, run_at.date())
 
 

@@ -11,7 +11,7 @@ from leadgrid.quality import freshness, suites
 from leadgrid.quality.checks import run_checks
 from leadgrid.quality.rules import run_rules
 from leadgrid.queries.defaults import RUN_AT, current_leads, output_locations, staged_places
-from leadgrid.sources.inputs import read_input
+from leadgrid.sources.inputs import read_for_parsing, read_input
 from leadgrid.sources.versions import replace_table
 
 OUTLOOK_DAYS = 3
@@ -40,13 +40,13 @@ def source_freshness(spark: SparkSession, data_dir: str, run_at: datetime = RUN_
 
 def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw values that staging cannot convert and turns into nulls."""
-    return staging.cast_failures(read_input(spark, data_dir, "raw_places"))
+    return staging.cast_failures(read_for_parsing(spark, data_dir, "raw_places"))
 
 
 def failed_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the raw rows behind failed checks, and return one row for each of their reasons."""
     folder = output_locations(spark, output_dir).table("quarantine", "raw_rows")
-    quarantined = replace_table(suites.failing_raw_rows(read_input(spark, data_dir, "raw_places")), folder)
+    quarantined = replace_table(suites.failing_raw_rows(read_for_parsing(spark, data_dir, "raw_places")), folder)
     return quarantined.select("load_seq", F.explode("reasons").alias("reason"), "place_id")
 
 

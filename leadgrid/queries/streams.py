@@ -1,6 +1,5 @@
 """The streaming jobs, run over stored history: in several batches, out of order, with a restart before each."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +13,11 @@ from leadgrid.streaming.monitors import FreshnessGaps, HourlyQuality
 from leadgrid.streaming.replay import replay
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, job: Callable[..., StreamJob], output_dir: str | None) -> DataFrame:
-    return replay(read_input(spark, data_dir, table), job, output_folder(spark, output_dir))
+def _replay(
+    spark: SparkSession, data_dir: str, table: str, job: type[StreamJob], output_dir: str | None, **static: DataFrame
+) -> DataFrame:
+    history = read_input(spark, data_dir, table).select(*job.reads)
+    return replay(history, partial(job, **static), output_folder(spark, output_dir))
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -25,8 +27,8 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def stream_cell_completion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The planned cells that were announced as complete."""
-    job = partial(CellCompletion, cells=read_input(spark, data_dir, "search_cells"))
-    return _replay(spark, data_dir, "landed_files", job, output_dir)
+    cells = read_input(spark, data_dir, "search_cells")
+    return _replay(spark, data_dir, "landed_files", CellCompletion, output_dir, cells=cells)
 
 
 def stream_leads_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

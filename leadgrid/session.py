@@ -4,10 +4,14 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ROWS_PER_SLICE = "spark.leadgrid.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 100_000
 
+# The streams keep state for every place, which must not have to fit the executors' heaps.
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -15,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -36,13 +42,21 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows to many tasks by ``keys``, ahead of a step whose work is far larger than its input.
+def parallel_tasks(spark: SparkSession) -> int:
+    """The number of tasks for a step whose work is far larger than its input.
 
     Adaptive execution sizes partitions by bytes and would hand such a step to very few tasks.
     """
-    spark = rows.sparkSession
-    return rows.repartition(max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
+    """Deal rows by ``keys`` to exactly ``tasks`` tasks, by default :func:`parallel_tasks`.
+
+    The keys are hashed first: Spark would drop a shuffle on keys that the rows are already divided by, and then
+    be free to merge the partitions.
+    """
+    return rows.repartition(tasks or parallel_tasks(rows.sparkSession), F.xxhash64(*keys))
 
 
 @contextmanager

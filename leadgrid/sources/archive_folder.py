@@ -34,9 +34,9 @@ class ArchiveFolder:
         self._uri = filesystem.qualified_uri(spark, self.path)
 
     def scan(self, streaming: bool = False) -> DataFrame:
-        """All files as archive rows, at once or as they arrive. Spark passes over files of zero bytes."""
-        reader = self.spark.readStream if streaming else self.spark.read
-        files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True).load(self.path)
+        """All finished JSON files as archive rows, at once or as they arrive. Spark passes over files of 0 bytes."""
+        reader = (self.spark.readStream if streaming else self.spark.read).schema(_BINARY_FILE_SCHEMA)
+        files = reader.load(self.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
         root = filesystem.glob(self.spark, self.path)[0]
         return files.select(
             F.substr("path", F.lit(len(root) + 2)).alias("file_key"),

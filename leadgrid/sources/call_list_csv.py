@@ -8,16 +8,23 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from leadgrid.functions.scoring import call_order
-from leadgrid.operators.call_lists import callable_leads
 from leadgrid.sources import filesystem
 from leadgrid.sources.versions import current_path, list_versions, new_version
 
-CSV_SCHEMA = """
-    name string, area string, city string, business_type string, phone string, rating double,
-    review_count int, priority_tier string, website string, google_maps_url string"""
+CSV_COLUMNS = {
+    "name": "string",
+    "area": "string",
+    "city": "string",
+    "business_type": "string",
+    "phone": "string",
+    "rating": "double",
+    "review_count": "int",
+    "priority_tier": "string",
+    "website": "string",
+    "google_maps_url": "string",
+}
 
 # About what a spreadsheet can open. It also bounds the rows that one task numbers on reading.
 ROWS_PER_FILE = 1_000_000
@@ -32,13 +39,13 @@ _DIALECT = {
 }
 
 
-def export_call_list(leads: DataFrame, folder: str, run_date: date, rows_per_file: int = ROWS_PER_FILE) -> str:
-    """Write the callable leads in call order under the run date, and return the folder of the files.
+def export_call_list(calls: DataFrame, folder: str, run_date: date, rows_per_file: int = ROWS_PER_FILE) -> str:
+    """Write ``callable_leads`` rows in call order under the run date, and return the folder of the files.
 
     Once complete, the export replaces that date's earlier one. Other dates are not touched.
     """
-    ordered = callable_leads(leads).orderBy(*call_order()).select(*StructType.fromDDL(CSV_SCHEMA).names)
-    with new_version(leads.sparkSession, _dated(folder, run_date)) as path:
+    ordered = calls.orderBy(*call_order()).select(*CSV_COLUMNS)
+    with new_version(calls.sparkSession, _dated(folder, run_date)) as path:
         ordered.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=rows_per_file).csv(path)
     return path
 
@@ -68,7 +75,8 @@ def _read_numbered(spark: SparkSession, paths: list[str]) -> DataFrame:
 
     A multi-line CSV file is read from start to end by one task, so the ids rise in file order.
     """
-    csv = spark.read.options(**_DIALECT, multiLine=True).schema(CSV_SCHEMA).csv(paths)
+    schema = ", ".join(f"{name} {kind}" for name, kind in CSV_COLUMNS.items())
+    csv = spark.read.options(**_DIALECT, multiLine=True).schema(schema).csv(paths)
     rows = csv.select("*", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"))
     earlier_files = Window.partitionBy("run_date").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = (

@@ -20,10 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(target)
 
 
-def size_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything below a folder."""
+def is_file_under(spark: SparkSession, path: str, size_bytes: int) -> bool:
+    """Whether the path is a single file, and smaller than the given size."""
     fs, target = _resolve(spark, path)
-    return fs.getContentSummary(target).getLength()
+    status = fs.getFileStatus(target)
+    return status.isFile() and status.getLen() < size_bytes
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:

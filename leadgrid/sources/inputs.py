@@ -2,6 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadgrid.session import spread, task_slots
+from leadgrid.sources import filesystem
+from leadgrid.sources.literals import literal_table
+
+# About the least that a Parquet file holds per row group, the unit that one task reads.
+_ROW_GROUP_BYTES = 8 * 2**20
+
 SCHEMAS = {
     "sightings": """
         sighting_id bigint, place_id string, name string, address string, phone string, website string,
@@ -34,6 +41,25 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
+def read_optional_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table that a new installation does not have yet; it is then empty."""
+    if filesystem.exists(spark, input_path(data_dir, name)):
+        return read_input(spark, data_dir, name)
+    return literal_table(spark, [], SCHEMAS[name])
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table whose JSON text is about to be parsed.
+
+    Parsing costs ten times as much as moving the text, so a file with too few row groups to keep the cluster
+    busy is dealt out first, by its key in the first column.
+    """
+    rows, slots = read_input(spark, data_dir, name), task_slots(spark)
+    if filesystem.is_file_under(spark, input_path(data_dir, name), slots * _ROW_GROUP_BYTES):
+        return spread(rows, rows.columns[0], tasks=slots)
+    return rows
+
+
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several input tables."""
     return [read_input(spark, data_dir, name) for name in names]

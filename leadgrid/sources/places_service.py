@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from leadgrid.session import task_slots
+from leadgrid.session import spread, task_slots
 from leadgrid.settings import BUSINESS_TYPES, MAX_RESULTS, REQUESTED_FIELDS, SEARCH_RADIUS_M
 from leadgrid.sources.inputs import SCHEMAS
 from leadgrid.sources.scratch import materialize
@@ -47,7 +47,9 @@ class HttpTransport:
             "X-Goog-Api-Key": self.api_key,
             "X-Goog-FieldMask": ",".join(f"places.{name}" for name in REQUESTED_FIELDS),
         }
-        request = urllib.request.Request(f"{self.base_url}/v1/places:searchNearby", json.dumps(search).encode(), headers)
+        request = urllib.request.Request(
+            f"{self.base_url}/v1/places:searchNearby", json.dumps(search).encode(), headers
+        )
         try:
             with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
                 return response.status, response.read().decode(errors="replace")
@@ -94,13 +96,13 @@ def fetch_places(cells: DataFrame, transport: Transport, policy: FetchPolicy = F
     for the next run. Calls cost money, so the answers are stored before they are returned and reading
     them again calls nothing.
     """
-    spark = cells.sparkSession
+    cells = materialize(cells.select("cell_id", "lat", "lng"))
     trial = cells.first()
     if trial is not None:
         wait_until_available(transport, trial.lat, trial.lng, policy)
     ship_by_value(_search_cells)
     schema = StructType.fromDDL(SCHEMAS["api_responses"])
-    dealt = cells.select("cell_id", "lat", "lng").repartition(policy.parallel_calls or task_slots(spark), "cell_id")
+    dealt = spread(cells, "cell_id", tasks=policy.parallel_calls or task_slots(cells.sparkSession))
     return materialize(dealt.mapInArrow(partial(_search_cells, transport, policy, to_arrow_schema(schema)), schema))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from leadgrid.functions.hexgrid import each_integer, length
 from leadgrid.functions.names import folded
 from leadgrid.operators.components import connected_components
-from leadgrid.operators.skew import first_per_key, hot_keys, salted_join, with_group_size
+from leadgrid.operators.skew import first_per_key, salted_join, with_group_size
 from leadgrid.sources.scratch import materialize
 from leadgrid.spatial.points import located
 from leadgrid.spatial.proximity import within_radius
@@ -23,6 +23,7 @@ SAME_BUSINESS_M = 100.0
 WALKING_DISTANCE_M = 250.0
 CORE_LEADS = 10
 
+_IDENTITY = ("kind", "identity")
 # Tiles up to two apart can hold points within the radius. They meet in patches of 8 by 8 tiles.
 _TILE_REACH, _PATCH_TILES = 2, 8
 _DIRECTIONS = ((1, 0), (1, 1), (0, 1), (-1, 1), (-1, 0), (-1, -1), (0, -1), (1, -1))
@@ -42,10 +43,12 @@ def chain_links(points: DataFrame, radius: float, by: Sequence[str] = ()) -> Dat
             F.count("*").alias("count"),
             F.min("place_id").alias("leader"),
             F.expr("struct(min(x) AS west, max(x) AS east, min(y) AS south, max(y) AS north)").alias("box"),
-            F.array_distinct(F.array(*(F.max_by(position, F.expr(f"{dx} * x + {dy} * y")) for dx, dy in _DIRECTIONS))).alias("outline"),
+            F.array_distinct(
+                F.array(*(F.max_by(position, F.expr(f"{dx} * x + {dy} * y")) for dx, dy in _DIRECTIONS))
+            ).alias("outline"),
         )
     )
-    members = salted_join(tiled, tiles.select(*keys, "leader"), keys, spread_by=["place_id"], hot=hot_keys(tiles, keys))
+    members = salted_join(tiled, tiles.select(*keys, "leader"), keys, spread_by=["place_id"], sizes=tiles)
     pairs = materialize(_nearby_tiles(tiles, radius, by))
     return (
         members.select(F.col("leader").alias("a"), F.col("place_id").alias("b"))
@@ -73,9 +76,13 @@ def _nearby_tiles(tiles: DataFrame, radius: float, by: Sequence[str]) -> DataFra
         .withColumn("patch_y", each_integer(patch(tile_y - _TILE_REACH), patch(tile_y + _TILE_REACH)))
         .select(*by, "patch_x", "patch_y", described.alias("one"))
     )
-    resting = tiles.select(*by, patch(tile_x).alias("patch_x"), patch(tile_y).alias("patch_y"), described.alias("other"))
+    resting = tiles.select(
+        *by, patch(tile_x).alias("patch_x"), patch(tile_y).alias("patch_y"), described.alias("other")
+    )
     one, other = F.col("one"), F.col("other")
-    outlines_touch = F.exists(one.outline, lambda p: F.exists(other.outline, lambda q: length(p.x - q.x, p.y - q.y) <= radius))
+    outlines_touch = F.exists(
+        one.outline, lambda p: F.exists(other.outline, lambda q: length(p.x - q.x, p.y - q.y) <= radius)
+    )
     return (
         reaching.join(resting, [*by, "patch_x", "patch_y"])
         .where((one.tile < other.tile) & (_gap(one.box, other.box) <= radius))
@@ -112,13 +119,16 @@ def _gap(one: Column, other: Column) -> Column:
 
 def duplicate_listing_clusters(leads: DataFrame, radius: float = SAME_BUSINESS_M) -> DataFrame:
     """Each lead with the cluster of listings that are the same business: close by, with its phone or its name."""
-    listings = materialize(leads.dropna(subset="place_id").select("place_id", "name", "phone_clean", "latitude", "longitude"))
+    listings = materialize(
+        leads.dropna(subset="place_id").select("place_id", "name", "phone_clean", "latitude", "longitude")
+    )
     identities = (
         located(listings, "name", "phone_clean")
-        .select("*", F.posexplode(F.array("phone_clean", folded(F.col("name")))).alias("kind", "identity"))
+        .select("place_id", "x", "y", F.posexplode(F.array("phone_clean", folded(F.col("name")))).alias(*_IDENTITY))
         .where(F.col("identity") != "")
     )
-    clusters = connected_components(chain_links(identities, radius, ["kind", "identity"])).toDF("place_id", "cluster_id")
+    shared = materialize(with_group_size(identities, _IDENTITY, "bearers", spread_by=["place_id"]).where("bearers > 1"))
+    clusters = connected_components(chain_links(shared, radius, _IDENTITY)).toDF("place_id", "cluster_id")
     sized = with_group_size(clusters, ["cluster_id"], "cluster_size", spread_by=["place_id"])
     return listings.join(sized, "place_id", "left").select(
         "place_id",
@@ -137,7 +147,11 @@ def lead_hotspots(leads: DataFrame, radius: float = WALKING_DISTANCE_M, core_lea
     cores = points.where("is_core")
     fringe = points.where("NOT is_core").selectExpr("place_id AS member", "x AS centre_x", "y AS centre_y")
     anchors = (
-        first_per_key(within_radius(cores, fringe, radius, spread_by="place_id"), ["member"], [F.asc("distance_m"), F.asc("place_id")])
+        first_per_key(
+            within_radius(cores, fringe, radius, spread_by="place_id"),
+            ["member"],
+            [F.asc("distance_m"), F.asc("place_id")],
+        )
         .selectExpr("member AS place_id", "place_id AS node")
         .union(cores.selectExpr("place_id", "place_id AS node"))
     )
@@ -157,6 +171,10 @@ def _with_core_flag(points: DataFrame, radius: float, core_leads: int) -> DataFr
         .where(F.col("tile_size") < core_leads)
         .selectExpr("place_id AS candidate", "x AS centre_x", "y AS centre_y")
     )
-    neighbours = within_radius(points, doubtful, radius, spread_by="place_id").groupBy(F.col("candidate").alias("place_id")).count()
+    neighbours = (
+        within_radius(points, doubtful, radius, spread_by="place_id")
+        .groupBy(F.col("candidate").alias("place_id"))
+        .count()
+    )
     is_core = F.isnull("count") | (F.col("count") >= core_leads)
     return points.join(neighbours, "place_id", "left").select(*points.columns, is_core.alias("is_core"))

@@ -23,7 +23,9 @@ _LABEL_COLUMNS = ("q", "r", "wave", "hub_id")
 def gap_regions(open_cells: DataFrame) -> DataFrame:
     """Unprocessed cells merged into connected gaps, each with its size and its middle."""
     cells = materialize(open_cells.withColumns(hexgrid.axial(F.col("cell_id"))))
-    ahead = cells.select("*", hexgrid.each_step(hexgrid.FORWARD_STEPS)).selectExpr("cell_id AS a", "q + dq AS q", "r + dr AS r")
+    ahead = cells.select("*", hexgrid.each_step(hexgrid.FORWARD_STEPS)).selectExpr(
+        "cell_id AS a", "q + dq AS q", "r + dr AS r"
+    )
     gaps = connected_components(ahead.join(cells.selectExpr("cell_id AS b", *_CELL), _CELL))
     return (
         cells.join(gaps, F.col("cell_id") == F.col("node"), "left")

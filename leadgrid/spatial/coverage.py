@@ -41,7 +41,9 @@ def nearby_places(cells: DataFrame, places: DataFrame, limit: int = MAX_RESULTS)
     in_range = materialize(radius_search(cells, places.where(F.col("business_type").isin(*BUSINESS_TYPES))))
     order = [F.asc("distance_m"), F.asc("place_id")]
     nearest = top_per_group(in_range, ["cell_id", "business_type"], order, limit)
-    return nearest.selectExpr("cell_id", "business_type", "rank AS nearness_rank", "place_id", "distance_m", "group_size AS in_range")
+    return nearest.selectExpr(
+        "cell_id", "business_type", "rank AS nearness_rank", "place_id", "distance_m", "group_size AS in_range"
+    )
 
 
 def coverage_audit(cells: DataFrame, leads: DataFrame, radius: float = SEARCH_RADIUS_M) -> DataFrame:
@@ -69,7 +71,11 @@ def lead_density(leads: DataFrame) -> DataFrame:
     per_cell = (
         with_cell(located(leads, "has_phone", "priority_tier"))
         .groupBy("q", "r")
-        .agg(F.count("*").alias("leads"), F.count_if("has_phone").alias("callable"), F.count_if(callable_high).alias("callable_high"))
+        .agg(
+            F.count("*").alias("leads"),
+            F.count_if("has_phone").alias("callable"),
+            F.count_if(callable_high).alias("callable_high"),
+        )
     )
     return (
         per_cell.select("*", hexgrid.each_step(hexgrid.DISK_STEPS))

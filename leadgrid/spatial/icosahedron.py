@@ -104,7 +104,11 @@ def base_cells() -> list[dict | None]:
 
     spots = [q + r * _STEPS[1] for q, r in product(range(-2, 3), repeat=2)]
     reaches = [all((spot / middle).real < 1.75 for middle in _EDGE_MIDDLES) and abs(spot) < 2.25 for spot in spots]
-    return [describe(face, spot) if near else None for face in range(len(FACES)) for spot, near in zip(spots, reaches, strict=True)]
+    return [
+        describe(face, spot) if near else None
+        for face in range(len(FACES))
+        for spot, near in zip(spots, reaches, strict=True)
+    ]
 
 
 def _pentagon_turns(face: int, corner: complex, home_face: int) -> list[int]:

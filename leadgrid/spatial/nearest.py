@@ -16,7 +16,9 @@ def nearest_hub(hubs: DataFrame, leads: DataFrame, reach: float = HUB_REACH_M) -
     """Each located callable lead with the nearest hub within ``reach`` metres, or nulls."""
     points = materialize(located(leads.where("has_phone"), "priority_tier"))
     nearest = nearest_within(points, valid_hubs(hubs).withColumnRenamed("hub_id", "target_id"), reach)
-    return points.join(nearest, "place_id", "left").selectExpr("place_id", "target_id AS hub_id", "distance_m", "priority_tier")
+    return points.join(nearest, "place_id", "left").selectExpr(
+        "place_id", "target_id AS hub_id", "distance_m", "priority_tier"
+    )
 
 
 def area_repair(leads: DataFrame, reach: float = DONOR_REACH_M) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadgrid.functions import hexgrid
-from leadgrid.session import spread
+from leadgrid.session import parallel_tasks
 from leadgrid.spatial.points import located
 
 # Points are matched to polygons by tiles: low, so that few edges cross one, and wide, so that there are few.
@@ -20,7 +20,9 @@ def polygon_edges(territories: DataFrame, *columns: str) -> DataFrame:
     Level edges never cross a level ray and are left out.
     """
     boundary = F.col("boundary")
-    well_formed = F.forall(boundary, lambda vertex: hexgrid.on_globe(F.get(vertex, 1), F.get(vertex, 0)) & (F.size(vertex) == 2))
+    well_formed = F.forall(
+        boundary, lambda vertex: hexgrid.on_globe(F.get(vertex, 1), F.get(vertex, 0)) & (F.size(vertex) == 2)
+    )
 
     def corner(vertex: Column) -> Column:
         return F.struct(hexgrid.to_y(F.get(vertex, 1)).alias("y"), hexgrid.to_x(F.get(vertex, 0)).alias("x"))
@@ -50,7 +52,9 @@ def cell_spans(territories: DataFrame) -> DataFrame:
     block borders, so a large territory is many small rows.
     """
     r, crossings = F.col("r"), F.col("crossings")
-    rows_near_edge = hexgrid.each_integer(F.floor(F.col("y1") / hexgrid.ROW_HEIGHT_M), F.ceil(F.col("y2") / hexgrid.ROW_HEIGHT_M))
+    rows_near_edge = hexgrid.each_integer(
+        F.floor(F.col("y1") / hexgrid.ROW_HEIGHT_M), F.ceil(F.col("y2") / hexgrid.ROW_HEIGHT_M)
+    )
     crossing = _crossing_x(F.struct("x1", "y1", "x2", "y2"), hexgrid.centre_y(r))
     first_q, last_q, block_start = F.col("first_q"), F.col("last_q"), F.col("block_q") * hexgrid.BLOCK_CELLS
     cuts = (
@@ -59,7 +63,7 @@ def cell_spans(territories: DataFrame) -> DataFrame:
         .select("territory_id", r, F.ceil(crossing / hexgrid.CELL_WIDTH_M - r / 2).alias("next_q"))
     )
     return (
-        spread(cuts, "territory_id", "r")
+        cuts.repartition(parallel_tasks(cuts.sparkSession), "territory_id", "r")
         .groupBy("territory_id", "r")
         .agg(F.sort_array(F.collect_list("next_q")).alias("crossings"))
         .select("*", F.posexplode(crossings).alias("position", "first_q"))

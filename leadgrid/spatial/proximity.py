@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadgrid.functions.hexgrid import each_integer, length
-from leadgrid.operators.skew import SALT, first_per_key, salted
+from leadgrid.operators.skew import first_per_key, salted
 from leadgrid.sources.scratch import materialize
 
 BUCKET = ("_bucket_x", "_bucket_y")
@@ -21,7 +21,9 @@ def in_bucket(points: DataFrame, side: float, x: str = "x", y: str = "y") -> Dat
 def around_bucket(points: DataFrame, side: float, x: str = "x", y: str = "y") -> DataFrame:
     """Repeat each point for its own bucket and the eight around it."""
     for name, axis in zip(BUCKET, (x, y), strict=True):
-        points = points.withColumn(name, each_integer(*(F.floor((F.col(axis) + step) / side) for step in (-side, side))))
+        points = points.withColumn(
+            name, each_integer(*(F.floor((F.col(axis) + step) / side) for step in (-side, side)))
+        )
     return points
 
 
@@ -37,8 +39,7 @@ def within_radius(
     keys = list(BUCKET)
     bucketed, reaching = in_bucket(points, radius), around_bucket(centres, radius, "centre_x", "centre_y")
     if spread_by:
-        bucketed, reaching = salted(bucketed, reaching, keys, spread_by=[spread_by])
-        keys.append(SALT)
+        bucketed, reaching, keys = salted(bucketed, reaching, keys, spread_by=[spread_by])
     opposite = {key: f"{key}_of_centre" for key in keys}
     meet = [*(F.col(key) == F.col(twin) for key, twin in opposite.items()), _distance() <= radius]
     pairs = bucketed.join(reaching.withColumnsRenamed(opposite), meet, how)

@@ -58,7 +58,9 @@ def territory_cells(territories: DataFrame) -> DataFrame:
     probes = (
         spread(edge_bands(territories, PROBE_SPACING_M), "territory_id", "band")
         .withColumn("column", columns)
-        .withColumn("lat", F.least(F.greatest(hexgrid.to_lat((F.col("band") + 0.5) * PROBE_SPACING_M), F.lit(-90)), F.lit(90)))
+        .withColumn(
+            "lat", F.least(F.greatest(hexgrid.to_lat((F.col("band") + 0.5) * PROBE_SPACING_M), F.lit(-90)), F.lit(90))
+        )
         .withColumn("lng", hexgrid.to_lng((F.col("column") + 0.5) * PROBE_SPACING_M))
     )
     x, y = F.col("x"), F.col("y")
@@ -72,7 +74,9 @@ def cell_index(leads: DataFrame, hubs: DataFrame, territories: DataFrame) -> Dat
     points = leads.where(is_located()).selectExpr("place_id", "latitude AS lat", "longitude AS lng")
 
     def listed(source: str, cells: DataFrame, identity: str) -> DataFrame:
-        return cells.select(F.lit(source).alias("source"), F.col(identity).cast("string").alias("source_id"), "cell_id", "lat", "lng")
+        return cells.select(
+            F.lit(source).alias("source"), F.col(identity).cast("string").alias("source_id"), "cell_id", "lat", "lng"
+        )
 
     return (
         listed("lead", point_cells(points), "place_id")
@@ -92,14 +96,21 @@ def _face_axes() -> Column:
 
 
 def _on_grid(points: DataFrame) -> DataFrame:
-    """Replace ``lat`` and ``lng`` by ``face``, ``q`` and ``r``: project from the earth's centre onto the nearest face."""
+    """Replace ``lat`` and ``lng`` by ``face``, ``q`` and ``r``, by central projection onto the nearest face."""
     kept = [name for name in points.columns if name not in ("lat", "lng")]
     centres = (icosahedron.face_axes(face)[0] for face in range(len(icosahedron.FACES)))
-    nearness = ", ".join(f"struct({x}D * px + {y}D * py + {z}D * pz, {face} AS face)" for face, (x, y, z) in enumerate(centres))
-    height, across, along = (F.expr(f"axes[{axis}][0] * px + axes[{axis}][1] * py + axes[{axis}][2] * pz") for axis in range(3))
+    nearness = ", ".join(
+        f"struct({x}D * px + {y}D * py + {z}D * pz, {face} AS face)" for face, (x, y, z) in enumerate(centres)
+    )
+    height, across, along = (
+        F.expr(f"axes[{axis}][0] * px + axes[{axis}][1] * py + axes[{axis}][2] * pz") for axis in range(3)
+    )
     projected = (
         points.selectExpr(
-            *kept, "cos(radians(lat)) * cos(radians(lng)) AS px", "cos(radians(lat)) * sin(radians(lng)) AS py", "sin(radians(lat)) AS pz"
+            *kept,
+            "cos(radians(lat)) * cos(radians(lng)) AS px",
+            "cos(radians(lat)) * sin(radians(lng)) AS py",
+            "sin(radians(lat)) AS pz",
         )
         .withColumn("face", F.expr(f"greatest({nearness}).face"))
         .withColumn("axes", _face_axes())
@@ -113,8 +124,14 @@ def _with_centre(cells: DataFrame) -> DataFrame:
     x, y = hexgrid.centre_x(F.col("q"), F.col("r")) / _PLANE_UNITS, hexgrid.centre_y(F.col("r")) / _PLANE_UNITS
     axes = F.col("axes")
     px, py, pz = (axes[0][index] + axes[1][index] * x + axes[2][index] * y for index in range(3))
-    centre = F.struct(F.degrees(F.atan2(pz, hexgrid.length(px, py))).alias("lat"), F.degrees(F.atan2(py, px)).alias("lng"))
-    return cells.withColumn("axes", _face_axes()).withColumn("centre", computed_once(centre)).select(*cells.columns, "centre.*")
+    centre = F.struct(
+        F.degrees(F.atan2(pz, hexgrid.length(px, py))).alias("lat"), F.degrees(F.atan2(py, px)).alias("lng")
+    )
+    return (
+        cells.withColumn("axes", _face_axes())
+        .withColumn("centre", computed_once(centre))
+        .select(*cells.columns, "centre.*")
+    )
 
 
 def _with_id(cells: DataFrame) -> DataFrame:
@@ -125,17 +142,26 @@ def _with_id(cells: DataFrame) -> DataFrame:
         climbing = climbing.withColumn("step", descendants[F.expr("pmod(q, 7) * 7 + pmod(r, 7)")]).withColumns(
             {"q": F.expr("(q - step.q) div 7"), "r": F.expr("(r - step.r) div 7"), "path": F.expr("step.path || path")}
         )
-    base = _table(icosahedron.base_cells(), "struct<number:bigint,turns:array<int>>")[F.expr("face * 25 + (q + 2) * 5 + r + 2")]
+    base = _table(icosahedron.base_cells(), "struct<number:bigint,turns:array<int>>")[
+        F.expr("face * 25 + (q + 2) * 5 + r + 2")
+    ]
     turns = "base.turns[int(left(trim(LEADING '0' FROM path) || '0', 1))]"
     digits = f"translate(path, '123456', substr('{_CHILD_DIGITS * 2}', {turns} + 1, 6))"
-    index = f"{_ID_HEADER} + shiftleft(base.number, {_BASE_CELL_SHIFT}) + bigint(conv(rpad({digits}, {_ID_DIGITS}, '7'), 8, 10))"
-    return climbing.withColumn("base", base).withColumn("cell_id", F.expr(f"lower(hex({index}))")).drop("face", "q", "r", "path", "step", "base")
+    below_base = f"bigint(conv(rpad({digits}, {_ID_DIGITS}, '7'), 8, 10))"
+    index = f"{_ID_HEADER} + shiftleft(base.number, {_BASE_CELL_SHIFT}) + {below_base}"
+    return (
+        climbing.withColumn("base", base)
+        .withColumn("cell_id", F.expr(f"lower(hex({index}))"))
+        .drop("face", "q", "r", "path", "step", "base")
+    )
 
 
 def _edges_passed() -> Column:
     """The edges of its face that a position lies beyond."""
     reach = ("q + 2 * r", "-2 * q - r", "q - r")
-    return F.array_compact(F.array(*(F.when(F.expr(side) > 2 * _CELLS_PER_BASE_STEP, edge) for edge, side in enumerate(reach))))
+    return F.array_compact(
+        F.array(*(F.when(F.expr(side) > 2 * _CELLS_PER_BASE_STEP, edge) for edge, side in enumerate(reach)))
+    )
 
 
 def _across_edges(cells: DataFrame) -> DataFrame:

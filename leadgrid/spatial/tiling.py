@@ -62,7 +62,9 @@ def territory_progress(territories: DataFrame, cells: DataFrame, files: DataFram
     and each run of a territory counts the bits that it covers.
     """
     flags = ("planned", "processed")
-    marked = cells.select("cell_id", F.lit("planned").alias("flag")).union(processed_cells(files).withColumn("flag", F.lit("processed")))
+    marked = cells.select("cell_id", F.lit("planned").alias("flag")).union(
+        processed_cells(files).withColumn("flag", F.lit("processed"))
+    )
     bit = F.expr(f"shiftleft(1L, int(pmod(q, {hexgrid.BLOCK_CELLS})))")
     bitmaps = (
         marked.withColumns(hexgrid.axial(F.col("cell_id")))
@@ -70,7 +72,9 @@ def territory_progress(territories: DataFrame, cells: DataFrame, files: DataFram
         .groupBy("r", hexgrid.block(F.col("q")).alias("block_q"))
         .agg(*(F.bit_or(F.when(F.col("flag") == flag, bit)).alias(flag) for flag in flags))
     )
-    covered = F.expr(f"shiftleft(shiftrightunsigned(-1L, int(63 - (last_q - first_q))), int(pmod(first_q, {hexgrid.BLOCK_CELLS})))")
+    covered = F.expr(
+        f"shiftleft(shiftrightunsigned(-1L, int(63 - (last_q - first_q))), int(pmod(first_q, {hexgrid.BLOCK_CELLS})))"
+    )
     counts = (
         cell_spans(territories)
         .join(bitmaps, ["r", "block_q"], "left")

@@ -3,36 +3,40 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadgrid.operators.archive import LANDING_ORDER, archive_entries, load_problem, place_files, with_elements
+from leadgrid.operators.archive import (
+    LANDING_ORDER,
+    loadable_entries,
+    place_files,
+    reject_key,
+    rejected_entries,
+    with_elements,
+)
 from leadgrid.operators.documents import with_raw_fields
 from leadgrid.operators.planning import FILES_PER_CELL
 from leadgrid.streaming.job import StreamJob
 from leadgrid.streaming.tables import AppendTable, KeyedTable
 
+_FILE_COLUMNS = ("file_key", "landed_at", "body")
+
 
 class FileIngest(StreamJob):
     """Keeps a raw store of each place's newest document, and a quarantine of what cannot be stored."""
 
+    reads = _FILE_COLUMNS
+
     def __init__(self, files: DataFrame, folder: str) -> None:
-        entries = archive_entries(files).withColumns({"reason": load_problem(), "raw_data": F.to_json("document")})
-        # Each reject is a group of its own, so that one pass over the files feeds both outputs.
-        reject = F.when(F.isnotnull("reason"), F.struct("file_key", "doc_index")).alias("reject")
         changes = (
-            entries.where("place_id IS NOT NULL OR reason IS NOT NULL")
-            .groupBy("place_id", "reason", reject)
+            loadable_entries(files)
+            .groupBy("place_id", "reason", reject_key())
             .agg(F.max(F.struct(*LANDING_ORDER, "raw_data")).alias("newest"), F.count("*").alias("documents"))
             .select("place_id", "reason", "newest.*", "documents")
         )
         super().__init__(changes, folder)
         self.store = KeyedTable(self.spark, f"{folder}/places", changes.drop("reason").schema, ["place_id"])
-        self.quarantine = AppendTable(self.spark, f"{folder}/quarantine", self._rejects(changes).schema)
-
-    @staticmethod
-    def _rejects(changes: DataFrame) -> DataFrame:
-        return changes.dropna(subset="reason").select("file_key", "doc_index", "reason", "raw_data")
+        self.quarantine = AppendTable(self.spark, f"{folder}/quarantine", rejected_entries(changes).schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.append(self._rejects(batch), batch_id)
+        self.quarantine.append(rejected_entries(batch), batch_id)
         self.store.upsert(batch.where(F.isnull("reason")), batch_id)
 
     def result(self) -> DataFrame:
@@ -44,6 +48,8 @@ class FileIngest(StreamJob):
 class CellCompletion(StreamJob):
     """Announces each planned cell once, in the batch that brings the last of its files."""
 
+    reads = _FILE_COLUMNS
+
     def __init__(self, files: DataFrame, folder: str, cells: DataFrame) -> None:
         arrivals = with_elements(place_files(files)).select(
             "file_key", "cell_id", "landed_at", (F.array_size("elements") == 0).alias("is_empty")

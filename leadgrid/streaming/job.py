@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,9 @@ class StreamJob(ABC):
     lives as long as the places do.
     """
 
-    output_mode = "update"
+    # The columns that the job needs of its input.
+    reads: ClassVar[tuple[str, ...]]
+    output_mode: ClassVar[str] = "update"
 
     def __init__(self, changes: DataFrame, folder: str) -> None:
         self.spark = changes.sparkSession

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadgrid.functions.scoring import is_high_priority
+from leadgrid.functions.phones import CLEAN_PHONE
+from leadgrid.functions.scoring import in_business, is_high_priority
+from leadgrid.functions.times import moment
 from leadgrid.history.latest import SIGHTING_ORDER, identified, judged_as_leads, newest_of
-from leadgrid.history.timelines import with_previous
-from leadgrid.operators.skew import salted_join
+from leadgrid.history.timelines import changes_of, hot_places
+from leadgrid.operators.leads import with_scores
 from leadgrid.operators.summaries import AREA_KEYS, area_figures, lead_amounts
 from leadgrid.streaming.job import StreamJob, first_arrivals
 from leadgrid.streaming.tables import AppendTable, KeyedTable
 
+_OBSERVED = (*SIGHTING_ORDER, "name", "address", "phone", "rating", "review_count", "business_type", "business_status")
 _LEAD_COLUMNS = (
     "place_id",
     "sighting_id",
@@ -32,10 +35,12 @@ class LeadsUpsert(StreamJob):
     The state holds the newest sighting of closed places too, which is why a late one cannot revive them.
     """
 
+    reads = ("place_id", *_OBSERVED)
+
     def __init__(self, sightings: DataFrame, folder: str) -> None:
-        observed = ["name", "address", "phone", "rating", "review_count", "business_type", "business_status"]
-        newest = identified(sightings).groupBy("place_id").agg(newest_of(*SIGHTING_ORDER, *observed).alias("newest"))
-        super().__init__(judged_as_leads(newest.select("place_id", "newest.*")).select(*_LEAD_COLUMNS, "rating", "review_count", "is_lead"), folder)
+        newest = identified(sightings).groupBy("place_id").agg(newest_of(*_OBSERVED).alias("newest"))
+        judged = judged_as_leads(newest.select("place_id", "newest.*"))
+        super().__init__(judged.select(*_LEAD_COLUMNS, "rating", "review_count", "is_lead"), folder)
         self.leads = KeyedTable(self.spark, f"{folder}/leads", self.changes.drop("is_lead").schema, ["place_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -51,7 +56,8 @@ class AreaSummary(LeadsUpsert):
     def __init__(self, sightings: DataFrame, folder: str) -> None:
         super().__init__(sightings, folder)
         sums = (F.sum(amount).alias(name) for name, amount in lead_amounts().items())
-        self.totals = KeyedTable(self.spark, f"{folder}/areas", self.changes.groupBy(*AREA_KEYS).agg(*sums).schema, AREA_KEYS)
+        schema = self.changes.groupBy(*AREA_KEYS).agg(*sums).schema
+        self.totals = KeyedTable(self.spark, f"{folder}/areas", schema, AREA_KEYS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         def amounts(leads: DataFrame, sign: int) -> DataFrame:
@@ -69,8 +75,11 @@ class AreaSummary(LeadsUpsert):
 class NewLeadAlerts(StreamJob):
     """Alerts once per place, in the first batch that shows it open, callable and of high priority."""
 
+    reads = ("place_id", *SIGHTING_ORDER, "name", "phone", "rating", "review_count", "business_status")
+
     def __init__(self, sightings: DataFrame, folder: str) -> None:
-        qualifying = judged_as_leads(identified(sightings)).where(F.col("is_lead") & F.col("has_phone") & is_high_priority())
+        scored = with_scores(identified(sightings).withColumn("phone_clean", F.expr(CLEAN_PHONE)))
+        qualifying = scored.where(in_business(F.col("business_status")) & F.col("has_phone") & is_high_priority())
         shown = qualifying.select("place_id", "sighting_id", "name", "phone_clean", "fetched_at")
         super().__init__(first_arrivals(shown, "place_id", SIGHTING_ORDER), folder)
         self.alerts = AppendTable(self.spark, f"{folder}/alerts", shown.schema)
@@ -86,40 +95,37 @@ class StatusChanges(StreamJob):
     """Keeps a feed of the sightings at which a place's status changed.
 
     A late sighting can fall between any two others, so all statuses seen are kept, in a table of four narrow
-    columns. A batch revises only the stretch of each timeline that it reaches into.
+    columns. A batch reads that table back only as far as its own oldest sighting. The status before then
+    follows from the stored changes, among which each place's first sighting is kept for this purpose.
     """
 
+    reads = ("place_id", *SIGHTING_ORDER, "business_status")
     output_mode = "append"
 
     def __init__(self, sightings: DataFrame, folder: str) -> None:
-        statuses = sightings.select("place_id", *SIGHTING_ORDER, F.col("business_status").alias("new_status")).dropna()
+        statuses = sightings.select(*self.reads).withColumnRenamed("business_status", "new_status").dropna()
         super().__init__(statuses, folder)
         self.seen = AppendTable(self.spark, f"{folder}/statuses", statuses.schema)
-        schema = self._as_feed(statuses.withColumn("old_status", F.col("new_status"))).schema
-        self.feed = KeyedTable(self.spark, f"{folder}/changes", schema, ["sighting_id"])
-
-    @staticmethod
-    def _as_feed(steps: DataFrame) -> DataFrame:
-        return steps.selectExpr("sighting_id", "place_id", "fetched_at AS changed_at", "old_status", "new_status")
+        schema = statuses.withColumn("old_status", F.col("new_status")).schema
+        self.steps = KeyedTable(self.spark, f"{folder}/changes", schema, SIGHTING_ORDER)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.seen.append(batch, batch_id)
-        steps = with_previous(self._affected(batch), "new_status", "old_status").dropna(subset="old_status")
-        self.feed.upsert(self._as_feed(steps), batch_id, remove_where=F.col("old_status") == F.col("new_status"))
-
-    def _affected(self, batch: DataFrame) -> DataFrame:
-        """Each place's sightings within the time that the batch spans, and one on either side."""
-        spans = batch.groupBy("place_id").agg(F.min("fetched_at").alias("since"), F.max("fetched_at").alias("until"))
-        side = F.expr("CASE WHEN fetched_at < since THEN 'before' WHEN fetched_at > until THEN 'after' END")
-        sighting = F.struct(*SIGHTING_ORDER, "new_status")
-        nearest = F.when(F.col("side") == "before", F.max(sighting)).otherwise(F.min(sighting))
-        return (
-            salted_join(self.seen.read(), spans, ["place_id"], spread_by=["sighting_id"])
-            .withColumn("side", side)
-            .groupBy("place_id", "side", F.when(F.isnull("side"), F.col("sighting_id")))
-            .agg(nearest.alias("sighting"))
-            .select("place_id", "sighting.*")
-        )
+        in_reach = F.col("fetched_at") >= moment(batch.agg(F.min("fetched_at")).first()[0])
+        steps = self.steps.read(before_batch=batch_id)
+        recent = self.seen.read().where(in_reach)
+        hot, places = hot_places(recent), batch.select("place_id").distinct()
+
+        def affected(rows: DataFrame) -> DataFrame:
+            """Hot places are always revised, since looking them up would gather each in one task."""
+            is_hot = F.col("place_id").isin(*hot)
+            return rows.where(~is_hot).join(places, "place_id", "left_semi").unionByName(rows.where(is_hot))
+
+        timelines = affected(recent.unionByName(steps.where(~in_reach).drop("old_status")))
+        revised = changes_of(timelines, "new_status", "old_status", hot).withColumn("outdated", F.lit(False))
+        outdated = affected(steps.dropna(subset="old_status")).withColumn("outdated", F.lit(True))
+        self.steps.upsert(revised.unionByName(outdated).where(in_reach), batch_id, remove_where=F.col("outdated"))
 
     def result(self) -> DataFrame:
-        return self.feed.read()
+        changes = self.steps.read().dropna(subset="old_status")
+        return changes.selectExpr("sighting_id", "place_id", "fetched_at AS changed_at", "old_status", "new_status")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadgrid.functions.times import DAY_SECONDS, hour_start, seconds_between, staleness
+from leadgrid.history.latest import SIGHTING_ORDER
 from leadgrid.operators.staging import with_contact_details
 from leadgrid.quality.suites import MAX_BAD_PHONE_PERCENT, ROW_DEFECTS
 from leadgrid.sources.versions import list_versions, replace_table
@@ -17,6 +18,8 @@ _WATCHED_DEFECTS = ("missing_place_id", "missing_name", "missing_area", "phone_f
 class HourlyQuality(StreamJob):
     """Keeps counts of defective and late rows per hour and business type; a repeated sighting counts once."""
 
+    reads = (*SIGHTING_ORDER, "ingested_at", "business_type", "place_id", "name", "address", "phone", "rating")
+
     def __init__(self, sightings: DataFrame, folder: str) -> None:
         flags = {
             "row_count": F.lit(True),
@@ -51,6 +54,7 @@ class FreshnessGaps(StreamJob):
     Such a gap cannot lie within one calendar day, so the first and last fetch of each day are all the state there is.
     """
 
+    reads = ("business_type", "fetched_at")
     output_mode = "complete"
 
     def __init__(self, sightings: DataFrame, folder: str) -> None:

@@ -12,7 +12,9 @@ from leadgrid.streaming.job import StreamJob
 DELIVERIES = 3
 
 
-def watch_folder(spark: SparkSession, folder: str, schema: StructType | str, max_bytes_per_batch: int | None = None) -> DataFrame:
+def watch_folder(
+    spark: SparkSession, folder: str, schema: StructType | str, max_bytes_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files that arrive anywhere below a folder, as a stream with a declared schema."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_bytes_per_batch:
@@ -20,7 +22,9 @@ def watch_folder(spark: SparkSession, folder: str, schema: StructType | str, max
     return reader.parquet(folder)
 
 
-def replay(history: DataFrame, make_job: Callable[[DataFrame, str], StreamJob], folder: str, deliveries: int = DELIVERIES) -> DataFrame:
+def replay(
+    history: DataFrame, make_job: Callable[[DataFrame, str], StreamJob], folder: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Build a streaming job's state and output from stored history, and return the output.
 
     The rows are dealt round into deliveries, so each spans the whole history and most rows arrive late. The job

@@ -28,7 +28,9 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self.spark.read.schema(self.schema).parquet(*(version.path for version in list_versions(self.spark, self.folder)))
+        return self.spark.read.schema(self.schema).parquet(
+            *(version.path for version in list_versions(self.spark, self.folder))
+        )
 
 
 class KeyedTable:
@@ -38,13 +40,18 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], compact_after: int = COMPACT_AFTER_BATCHES
+        self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[
+            str
+        ], compact_after: int = COMPACT_AFTER_BATCHES
     ) -> None:
         self.spark, self.folder, self.schema = spark, folder, schema
         self.keys, self.compact_after = list(keys), compact_after
 
     def upsert(self, rows: DataFrame, batch_id: int, remove_where: Column | None = None) -> None:
-        """Insert or replace rows by key, and remove the keys of the rows that match ``remove_where``."""
+        """Insert or replace rows by key, and remove the keys of the rows that match ``remove_where``.
+
+        A key that one batch both removes and writes is written.
+        """
         versions = self._live_versions()
         if versions and versions[-1].number >= batch_id:
             return
@@ -62,9 +69,13 @@ class KeyedTable:
     def add(self, amounts: DataFrame, batch_id: int, remove_where: Column | None = None) -> None:
         """Add ``amounts``, which may have many rows per key, to the stored totals."""
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
-        increments = amounts.groupBy(*self.keys).agg(*sums)
-        totals = self.read(before_batch=batch_id, only=increments).unionByName(increments).groupBy(*self.keys).agg(*sums)
-        self.upsert(totals, batch_id, remove_where)
+        totals = (
+            self.read(before_batch=batch_id)
+            .unionByName(amounts.withColumn("_changed", F.lit(True)), allowMissingColumns=True)
+            .groupBy(*self.keys)
+            .agg(F.bool_or("_changed").alias("_changed"), *sums)
+        )
+        self.upsert(totals.where("_changed"), batch_id, remove_where)
 
     def read(self, before_batch: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was ``before_batch``; with ``only``, just the keys that occur there."""
@@ -87,4 +98,4 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
 
     def _latest(self, log: DataFrame) -> DataFrame:
-        return first_per_key(log, self.keys, [F.desc("_batch_id")]).where("NOT _removed")
+        return first_per_key(log, self.keys, [F.desc("_batch_id"), F.asc("_removed")]).where("NOT _removed")
