@@ -106,7 +106,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
             *(F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in columns),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for an empty table, where Spark would fail to combine no sketches.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("all_rows").alias("all_rows"),
         *(
             F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {reported}) AS {name}")

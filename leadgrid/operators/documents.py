@@ -12,13 +12,12 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from leadgrid.functions.evaluation import Projection, computed_once, project
 from leadgrid.functions.json_values import text_at
 
 _END = "end_of_text"
-_MARKED_RAW_DATA = f"""concat('{{"document":', raw_data, ',"{_END}":true}}')"""
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 # A cast alone would also accept NaN, Infinity and "1d". The limits on the digits keep the value finite.
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]{1,99}(?:\.[0-9]*)?|\.[0-9]+)(?:[eE](?:-[0-9]+|\+?1?[0-9]{1,2}))?\z"
@@ -79,10 +78,12 @@ def with_raw_fields(rows: DataFrame, *columns: str) -> DataFrame:
     converted field by field, which takes several times as long.
     """
     fields = {column: PLACE_SCHEMA[column] for column in columns or PLACE_SCHEMA}
-    schema = StructType().add("document", _schema_of(fields.values())).add(_END, "boolean").add("flaw", "string")
+    marked = F.concat(F.lit('{"values":['), F.col("raw_data"), F.lit(f'],"{_END}":true}}'))
+    values = ArrayType(_schema_of(fields.values()))
+    schema = StructType().add("values", values).add(_END, "boolean").add("flaw", "string")
     place = f"if({_fits_schema(fields)}, {_as_parsed(fields)}, {_parsed_again(fields)})"
     return (
-        rows.withColumn("_parsed", F.from_json(F.expr(_MARKED_RAW_DATA), schema, _STRICT_JSON))
+        rows.withColumn("_parsed", F.from_json(marked, schema, _STRICT_JSON))
         .withColumn("_place", F.expr(place))
         .select(*(name for name in rows.columns if name not in fields), F.inline(F.array("_place")))
     )
@@ -92,23 +93,24 @@ def _fits_schema(fields: Mapping[str, Field]) -> str:
     """The typed parse reports most mismatches as a flaw, but takes any value for text and lets doubles overflow."""
     doubts = []
     for field in fields.values():
-        value = f"_parsed.document.{field.path}"
+        value = f"_parsed.values[0].{field.path}"
         doubts.append(_looks_like_json(value) if field.type == "string" else f"abs({value}) = double('infinity')")
-    return f"_parsed.{_END} AND _parsed.flaw IS NULL AND ({' OR '.join(doubts)}) IS NOT TRUE"
+    one_sound_value = f"_parsed.{_END} AND _parsed.flaw IS NULL AND size(_parsed.values) = 1"
+    return f"if({one_sound_value}, ({' OR '.join(doubts)}) IS NOT TRUE, false)"
 
 
 def _as_parsed(fields: Mapping[str, Field]) -> str:
-    return f"struct({', '.join(f'_parsed.document.{field.path} AS {name}' for name, field in fields.items())})"
+    return f"struct({', '.join(f'_parsed.values[0].{field.path} AS {name}' for name, field in fields.items())})"
 
 
 def _parsed_again(fields: Mapping[str, Field]) -> str:
     """Each ``transform`` of a single element gives a name to a value, so that it is computed once."""
-    whole = f"if(try_variant_get(marked, '$.{_END}', 'boolean'), try_variant_get(marked, '$.document'), NULL)"
+    whole = f"if(try_variant_get(marked, '$[1]', 'string') = '{_END}', try_variant_get(marked, '$[0]'), NULL)"
     values = []
     for name, field in fields.items():
         text = f"try_variant_get(whole, '$.{field.path}', 'string')"
         values.append(f"{_converted(field, text, 'whole')} AS {name}")
-    documents = f"transform(array(try_parse_json({_MARKED_RAW_DATA})), marked -> {whole})"
+    documents = f"""transform(array(try_parse_json('[' || raw_data || ',"{_END}"]')), marked -> {whole})"""
     return f"transform({documents}, whole -> struct({', '.join(values)}))[0]"
 
 

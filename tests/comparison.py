@@ -4,6 +4,7 @@ import math
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from leadgrid.queries.sql import query_sql
 from leadgrid.sources.inputs import SCHEMAS, input_path
@@ -17,9 +18,18 @@ def connect(data_dir):
     return connection
 
 
-def stated_result(name, data_dir):
-    """The result of a query's SQL statement."""
-    return pa.table(connect(data_dir).sql(query_sql(name)))
+def stated_result(name, data_dir, **replaced_tables):
+    """The result of a query's SQL statement, with Arrow tables standing in for any of the inputs."""
+    connection = connect(data_dir)
+    for table, rows in replaced_tables.items():
+        connection.from_arrow(rows).create_view(table)
+    return pa.table(connection.sql(query_sql(name)))
+
+
+def records(name, data_dir):
+    """The rows of an input table, or of a statement's result, as dicts."""
+    table = pq.read_table(input_path(data_dir, name)) if name in SCHEMAS else stated_result(name, data_dir)
+    return table.to_pylist()
 
 
 def _sorted_rows(table):

@@ -5,6 +5,8 @@ import os
 import pytest
 
 from leadgrid.session import ROWS_PER_SLICE, build_session, temporary_settings
+from tests.awkward import awkward_tables
+from tests.builders import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -23,9 +25,27 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    """The folder that holds the sample tables at the scales sf0.001, sf0.01 and sf0.1."""
-    return os.environ["TEST_DATA_DIR"]
+def sample_dir():
+    """The sample tables at their middle scale."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request):
+    """The sample tables as they are, and then the awkward ones with their hot keys split."""
+    if request.param == "awkward":
+        request.getfixturevalue("small_slices")
+    return request.getfixturevalue(f"{request.param}_dir")
 
 
 @pytest.fixture

@@ -1,4 +1,4 @@
-"""Every job that has an SQL statement returns what the statement says, on the sample tables."""
+"""Every job that has an SQL statement returns what the statement says, and every job copes with empty tables."""
 
 import pytest
 
@@ -7,9 +7,22 @@ from leadgrid.queries.sql import has_sql
 from tests.comparison import assert_same_rows, stated_result
 
 STATED_JOBS = [name for name in all_jobs() if has_sql(name)]
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_sample_tables(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.01"
-    assert_same_rows(all_jobs()[name](spark, data_dir).toArrow(), stated_result(name, data_dir))
+def test_result_and_plan(spark, data_dir, name, capsys):
+    result = all_jobs()[name](spark, data_dir)
+    assert_same_rows(result.toArrow(), stated_result(name, data_dir))
+    result.explain()
+    plan = capsys.readouterr().out
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+@pytest.mark.parametrize("name", all_jobs())
+def test_on_empty_tables(spark, empty_dir, name):
+    result = all_jobs()[name](spark, empty_dir).toArrow()
+    if has_sql(name):
+        assert_same_rows(result, stated_result(name, empty_dir))
+    else:
+        assert result.num_rows == (9 if name == "daily_run" else 0)
