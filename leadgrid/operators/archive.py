@@ -7,9 +7,8 @@ from a table or from a folder of files.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadgrid.functions.evaluation import computed_once
 from leadgrid.functions.file_keys import is_place_file, search_of
-from leadgrid.functions.json_values import is_object, json_type, members
+from leadgrid.functions.json_values import json_type, members
 from leadgrid.operators.documents import PLACE_SCHEMA, with_document_fields, with_json
 from leadgrid.operators.leads import load_recency
 from leadgrid.operators.skew import first_per_key
@@ -32,18 +31,15 @@ def with_elements(files: DataFrame) -> DataFrame:
     return with_json(files, "elements", F.col("body"), "array<variant>").drop("body")
 
 
-def archive_entries(files: DataFrame) -> DataFrame:
-    """One row per array element of each place file, and one for each place file without elements.
+def archive_entries(files: DataFrame, *fields: str) -> DataFrame:
+    """One row per array element of each place file, with its ``place_id`` and further ``fields``.
 
-    ``document`` is null unless the element is an object, and ``readable`` says whether the file was an
-    array. One pass over the bodies thus serves both the load and the account of what did not load.
+    ``document`` is null unless the element is an object. A file without elements has one row too, and ``readable``
+    says whether it was an array, so one pass over the bodies serves both the load and the account of what failed.
     """
     arrays = with_elements(place_files(files)).withColumn("readable", F.col("elements").isNotNull())
     entries = arrays.select("*", F.posexplode_outer("elements").alias("doc_index", "document")).drop("elements")
-    document = F.col("document")
-    return with_document_fields(
-        entries.withColumn("document", computed_once(F.when(is_object(document), document))), "place_id"
-    )
+    return with_document_fields(entries, "place_id", *fields)
 
 
 def documents_in(entries: DataFrame) -> DataFrame:
@@ -80,7 +76,7 @@ def scan_documents(files: DataFrame) -> DataFrame:
     """Every document as a typed row, with the file, cell and business type that it came from."""
     origin = ["file_key", "doc_index", "landed_at", "cell_id", "business_type"]
     fields = [column for column in PLACE_SCHEMA if column not in origin]
-    return with_document_fields(documents_in(archive_entries(files)), *fields).select(*origin, *fields)
+    return documents_in(archive_entries(files, *fields)).select(*origin, *fields)
 
 
 def newest_first() -> list[Column]:
@@ -147,7 +143,7 @@ def reconcile(files: DataFrame, staged: DataFrame) -> DataFrame:
     """Compare each place's newest archived document with its current row in the raw store."""
     fields = F.struct(*RECONCILED_FIELDS)
     archived = (
-        with_document_fields(archive_entries(files), *RECONCILED_FIELDS)
+        archive_entries(files, *RECONCILED_FIELDS)
         .dropna(subset="place_id")
         .groupBy("place_id")
         .agg(F.max_by(fields.withField("file_key", F.col("file_key")), F.struct(*LANDING_ORDER)).alias("archived"))
@@ -176,32 +172,44 @@ def reconcile(files: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def schema_drift(files: DataFrame) -> DataFrame:
-    """Which fields, two levels deep, occur with which JSON type, in what share of documents and since when."""
-
-    def typed(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("field_path"), json_type(value).alias("json_type"))
-
-    def with_children(field: Column) -> Column:
-        children = F.transform(
-            members(field.value), lambda child: typed(F.concat_ws(".", field.key, child.key), child.value)
-        )
-        return F.array_append(F.coalesce(children, F.array()), typed(field.key, field.value))
+    """Which fields, two levels deep, occur with which JSON type, in what share of documents and since when.
 
-    # Every document also yields one null field, whose count is the number of documents.
-    fields = F.array_append(
-        F.array_distinct(F.flatten(F.transform(members(F.col("document")), with_children))), F.lit(None)
-    )
-    counts = materialize(
+    Documents are first counted by their shape, and only one example of each shape is taken apart.
+    """
+    shapes = (
         documents_in(archive_entries(files))
-        .select("landed_at", F.inline_outer(fields))
-        .groupBy("field_path", "json_type")
+        .groupBy(F.sha2(F.schema_of_variant("document"), 256))
         .agg(
+            F.any_value("document").alias("example"),
             F.count("*").alias("documents"),
             F.min("landed_at").alias("first_landed_at"),
             F.max("landed_at").alias("last_landed_at"),
         )
     )
+    # Every shape also yields one null field, whose count is the number of all documents.
+    counts = materialize(
+        shapes.select("*", F.inline_outer(F.array_append(_typed_fields(F.col("example")), F.lit(None))))
+        .groupBy("field_path", "json_type")
+        .agg(
+            F.sum("documents").alias("documents"),
+            F.min("first_landed_at").alias("first_landed_at"),
+            F.max("last_landed_at").alias("last_landed_at"),
+        )
+    )
     share = F.col("documents") / counts.where(F.isnull("field_path")).select("documents").scalar()
     return counts.dropna(subset="field_path").select(
         "field_path", "json_type", "documents", share.alias("share"), "first_landed_at", "last_landed_at"
     )
+
+
+def _typed_fields(document: Column) -> Column:
+    """The distinct ``(field_path, json_type)`` of a document's members and of theirs."""
+
+    def typed(value: Column, *keys: Column) -> Column:
+        return F.struct(F.concat_ws(".", *keys).alias("field_path"), json_type(value).alias("json_type"))
+
+    def with_children(field: Column) -> Column:
+        children = F.transform(members(field.value), lambda child: typed(child.value, field.key, child.key))
+        return F.array_append(F.coalesce(children, F.array()), typed(field.value, field.key))
+
+    return F.array_distinct(F.flatten(F.transform(members(document), with_children)))

@@ -67,8 +67,10 @@ def fields_of_variant(document: str, columns: Iterable[str]) -> list[Projection]
 
 
 def with_document_fields(rows: DataFrame, *columns: str) -> DataFrame:
-    """Add the named columns of ``PLACE_SCHEMA``, read from the VARIANT column ``document``."""
-    return project(rows, fields_of_variant("document", columns)).drop("_texts")
+    """Add the named columns of ``PLACE_SCHEMA`` from the VARIANT ``document``, which turns null if it is no object."""
+    as_text, typed = fields_of_variant("document", columns)
+    read = rows.withColumn("_texts", computed_once(F.expr(as_text["_texts"])))
+    return project(read, [{**typed, "document": "if(_texts IS NULL, NULL, document)"}]).drop("_texts")
 
 
 def with_raw_fields(rows: DataFrame, *columns: str) -> DataFrame:
@@ -93,14 +95,14 @@ def _fits_schema(fields: Mapping[str, Field]) -> str:
     """The typed parse reports most mismatches as a flaw, but takes any value for text and lets doubles overflow."""
     doubts = []
     for field in fields.values():
-        value = f"_parsed.values[0].{field.path}"
+        value = f"get(_parsed.values, 0).{field.path}"
         doubts.append(_looks_like_json(value) if field.type == "string" else f"abs({value}) = double('infinity')")
     one_sound_value = f"_parsed.{_END} AND _parsed.flaw IS NULL AND size(_parsed.values) = 1"
     return f"if({one_sound_value}, ({' OR '.join(doubts)}) IS NOT TRUE, false)"
 
 
 def _as_parsed(fields: Mapping[str, Field]) -> str:
-    return f"struct({', '.join(f'_parsed.values[0].{field.path} AS {name}' for name, field in fields.items())})"
+    return f"struct({', '.join(f'get(_parsed.values, 0).{field.path} AS {name}' for name, field in fields.items())})"
 
 
 def _parsed_again(fields: Mapping[str, Field]) -> str:

@@ -1,14 +1,19 @@
 """Leads: one scored row per place that is still in business."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadgrid.functions.phones import is_callable
 from leadgrid.functions.scoring import STANDARD_RULES, LeadRules, in_business, priority_tier
 from leadgrid.operators.skew import first_per_key
-from leadgrid.operators.staging import PLACE_COLUMNS
+from leadgrid.operators.staging import PLACE_COLUMNS, stage_places
+
+_SCORED_FROM = {"has_phone": ["phone_clean"], "priority_tier": ["rating", "review_count"]}
+_CHOSEN_BY = ["place_id", "ingested_at", "load_seq", "business_status"]
 
-LEAD_COLUMNS = (*PLACE_COLUMNS, "has_phone", "priority_tier")
+LEAD_COLUMNS = (*PLACE_COLUMNS, *_SCORED_FROM)
 
 
 def load_recency() -> list[Column]:
@@ -16,17 +21,29 @@ def load_recency() -> list[Column]:
     return [F.isnull("ingested_at"), F.col("ingested_at"), F.col("load_seq")]
 
 
+def _scores(rules: LeadRules) -> dict[str, Column]:
+    return {
+        "has_phone": is_callable(F.col("phone_clean")),
+        "priority_tier": priority_tier(F.col("rating"), F.col("review_count"), rules),
+    }
+
+
 def with_scores(places: DataFrame, rules: LeadRules = STANDARD_RULES) -> DataFrame:
     """Add ``has_phone`` and ``priority_tier``."""
-    return places.withColumns(
-        {
-            "has_phone": is_callable(F.col("phone_clean")),
-            "priority_tier": priority_tier(F.col("rating"), F.col("review_count"), rules),
-        }
-    )
+    return places.withColumns(_scores(rules))
 
 
-def build_leads(staged: DataFrame, rules: LeadRules = STANDARD_RULES) -> DataFrame:
+def build_leads(
+    staged: DataFrame, rules: LeadRules = STANDARD_RULES, columns: Sequence[str] = LEAD_COLUMNS
+) -> DataFrame:
     """Keep the current row of each place, then drop closed places, so that an older row never revives one."""
     current = first_per_key(staged, ["place_id"], [key.desc() for key in load_recency()])
-    return with_scores(current.where(in_business(F.col("business_status"), rules)), rules).select(*LEAD_COLUMNS)
+    scores = {name: score for name, score in _scores(rules).items() if name in columns}
+    return current.where(in_business(F.col("business_status"), rules)).withColumns(scores).select(*columns)
+
+
+def leads_from_raw(raw: DataFrame, *columns: str, rules: LeadRules = STANDARD_RULES) -> DataFrame:
+    """The leads with the named columns, or all, parsing only those fields of the documents that they need."""
+    columns = columns or LEAD_COLUMNS
+    sources = (source for name in columns for source in _SCORED_FROM.get(name, [name]))
+    return build_leads(stage_places(raw, *dict.fromkeys([*_CHOSEN_BY, *sources])), rules, columns)

@@ -7,7 +7,7 @@ from leadgrid.functions.file_keys import file_key
 from leadgrid.functions.json_values import elements, is_object, members, value_at
 from leadgrid.functions.times import hour_start
 from leadgrid.operators.archive import archive_entries
-from leadgrid.operators.documents import with_document_fields, with_json
+from leadgrid.operators.documents import with_json
 from leadgrid.operators.skew import first_per_key
 from leadgrid.settings import REQUESTED_FIELDS
 
@@ -51,7 +51,7 @@ def files_from_responses(responses: DataFrame, wanted: DataFrame) -> DataFrame:
 def landing_report(files: DataFrame) -> DataFrame:
     """The id, tags and number of filled fields of each document; an empty file gives a row with its key only."""
     filled = F.filter(members(F.col("document")), lambda field: ~F.is_variant_null(field.value))
-    tagged = with_document_fields(archive_entries(files), *SEARCH_TAGS.values())
+    tagged = archive_entries(files, *SEARCH_TAGS.values())
     return tagged.select(
         "file_key", "doc_index", "place_id", F.array_size(filled).alias("field_count"), *SEARCH_TAGS.values()
     )

@@ -53,7 +53,7 @@ def similar_name_pairs(leads: DataFrame, threshold: float = MIN_SIMILARITY, bloc
 
 def _similar_spellings(names: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     """Pairs ``(a, b, pincode, similarity)`` of different spellings."""
-    grams = names.select("pincode", "name", F.explode("grams").alias("gram"))
+    grams = names.select("pincode", "name", F.explode("grams").alias("gram")).withColumn("gram", _as_number("gram"))
     ranked = (
         with_group_size(grams, ["pincode", "gram"], "frequency", spread_by=["name"])
         .groupBy("pincode", "name")
@@ -90,6 +90,11 @@ def _similar_spellings(names: DataFrame, threshold: float, block_rows: int) -> D
     )
 
 
+def _as_number(trigram: str) -> Column:
+    """Three code points of 21 bits fit one number, which is cheaper to shuffle and to compare than text."""
+    return F.expr(" + ".join(f"shiftleft(bigint(ascii(substr({trigram}, {n + 1}))), {21 * n})" for n in range(3)))
+
+
 def _blocks(rows: str, block_rows: int) -> Column:
     return F.ceil(F.col(rows) / block_rows)
 

@@ -34,6 +34,7 @@ PLACE_COLUMNS = (
 STAGED_COLUMNS = ("load_seq", *PLACE_COLUMNS)
 
 _CONTACT_DETAILS = {**ADDRESS_PARTS, "phone_clean": CLEAN_PHONE}
+_SOURCE_FIELDS = {**dict.fromkeys(ADDRESS_PARTS, "address"), "phone_clean": "phone"}
 
 
 def with_contact_details(places: DataFrame) -> DataFrame:
@@ -41,9 +42,15 @@ def with_contact_details(places: DataFrame) -> DataFrame:
     return project(places, [_CONTACT_DETAILS])
 
 
-def stage_places(raw: DataFrame) -> DataFrame:
-    """One typed row per raw row. An unreadable document gives nulls, which the quality checks count."""
-    return with_contact_details(with_raw_fields(raw)).select(*STAGED_COLUMNS)
+def stage_places(raw: DataFrame, *columns: str) -> DataFrame:
+    """One typed row per raw row. An unreadable document gives nulls, which the quality checks count.
+
+    Spark cannot leave unused fields out of a JSON parse, so name the ``columns`` if only some are needed.
+    """
+    columns = columns or STAGED_COLUMNS
+    needed = {"place_id", *(_SOURCE_FIELDS.get(name, name) for name in columns)}
+    parsed = with_raw_fields(raw, *(name for name in PLACE_SCHEMA if name in needed))
+    return parsed.selectExpr(*(f"{_CONTACT_DETAILS.get(name, name)} AS {name}" for name in columns))
 
 
 def staging_view_query(raw_table: str) -> str:

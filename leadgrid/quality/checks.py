@@ -80,6 +80,11 @@ class Check:
     threshold: float = 0
 
 
+def checked_columns(checks: Sequence[Check]) -> list[str]:
+    """The columns that the checks read."""
+    return sorted({check.metric.column for check in checks} - {None})
+
+
 def run_checks(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row of ``check_name``, ``measured`` and ``passed`` per check. What cannot be measured fails."""
     metrics = dict.fromkeys([ROW_COUNT, *(check.metric for check in checks)])

@@ -59,7 +59,8 @@ def archive_compaction(
 
 def archive_store_reconciliation(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Whether each place is only in the archive, only in the store, or in both, alike or not."""
-    return archive.reconcile(_archive(spark, data_dir, archive_dir), staged_places(spark, data_dir))
+    staged = staged_places(spark, data_dir, "place_id", "load_seq", "ingested_at", *archive.RECONCILED_FIELDS)
+    return archive.reconcile(_archive(spark, data_dir, archive_dir), staged)
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadgrid.operators.leads import build_leads
+from leadgrid.operators.leads import leads_from_raw
 from leadgrid.operators.staging import stage_places
 from leadgrid.plans.locations import Locations
 from leadgrid.sources.inputs import read_for_parsing
@@ -25,11 +25,16 @@ def output_locations(spark: SparkSession, output_dir: str | None) -> Locations:
     return Locations.under(output_folder(spark, output_dir))
 
 
-def staged_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged rows of the input's raw store."""
-    return stage_places(read_for_parsing(spark, data_dir, "raw_places"))
+def staged_places(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The staged rows of the input's raw store, with the named columns or all."""
+    return stage_places(read_for_parsing(spark, data_dir, "raw_places"), *columns)
 
 
-def current_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leads of the input's raw store."""
-    return build_leads(staged_places(spark, data_dir))
+def current_leads(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The leads of the input's raw store, with the named columns or all."""
+    return leads_from_raw(read_for_parsing(spark, data_dir, "raw_places"), *columns)
+
+
+def leads_on_map(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The leads with their id, their coordinates and the named columns."""
+    return current_leads(spark, data_dir, "place_id", "latitude", "longitude", *columns)

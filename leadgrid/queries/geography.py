@@ -4,24 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadgrid.history.latest import newest_per_place
 from leadgrid.operators import similar_names
-from leadgrid.queries.defaults import current_leads
+from leadgrid.queries.defaults import current_leads, leads_on_map
 from leadgrid.sources.inputs import read_input, read_inputs
 from leadgrid.spatial import clusters, coverage, nearest, polygons, spherical
 
 
 def place_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hexagonal cell of every lead."""
-    return coverage.place_cells(current_leads(spark, data_dir))
+    return coverage.place_cells(leads_on_map(spark, data_dir))
 
 
 def spherical_cell_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of every lead, hub and territory on the global hexagonal grid (H3) at resolution 8."""
-    return spherical.cell_index(current_leads(spark, data_dir), *read_inputs(spark, data_dir, "hubs", "territories"))
+    return spherical.cell_index(leads_on_map(spark, data_dir), *read_inputs(spark, data_dir, "hubs", "territories"))
+
+
+def global_grid_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leads that searches on the global hexagonal grid would miss, even if every cell were searched."""
+    return spherical.unreachable_leads(leads_on_map(spark, data_dir))
 
 
 def radius_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each planned cell with all leads inside its 500 m circle."""
-    return coverage.radius_search(read_input(spark, data_dir, "search_cells"), current_leads(spark, data_dir))
+    leads = leads_on_map(spark, data_dir, "business_type")
+    return coverage.radius_search(read_input(spark, data_dir, "search_cells"), leads)
 
 
 def nearby_top20(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,39 +38,41 @@ def nearby_top20(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cell, the leads that no search circle reaches, one does, or several do."""
-    return coverage.coverage_audit(read_input(spark, data_dir, "search_cells"), current_leads(spark, data_dir))
+    return coverage.coverage_audit(read_input(spark, data_dir, "search_cells"), leads_on_map(spark, data_dir))
 
 
 def lead_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of leads in each cell and in the ring around it."""
-    return coverage.lead_density(current_leads(spark, data_dir))
+    return coverage.lead_density(leads_on_map(spark, data_dir, "has_phone", "priority_tier"))
 
 
 def territory_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lead with the sales territories that contain it."""
-    return polygons.territory_leads(read_input(spark, data_dir, "territories"), current_leads(spark, data_dir))
+    leads = leads_on_map(spark, data_dir, "has_phone", "priority_tier")
+    return polygons.territory_leads(read_input(spark, data_dir, "territories"), leads)
 
 
 def nearest_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each callable lead with the nearest sales hub within 20 km."""
-    return nearest.nearest_hub(read_input(spark, data_dir, "hubs"), current_leads(spark, data_dir))
+    leads = leads_on_map(spark, data_dir, "has_phone", "priority_tier")
+    return nearest.nearest_hub(read_input(spark, data_dir, "hubs"), leads)
 
 
 def area_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """An area for each lead whose address gave none, from the nearest lead that has one."""
-    return nearest.area_repair(current_leads(spark, data_dir))
+    return nearest.area_repair(leads_on_map(spark, data_dir, "area"))
 
 
 def lead_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense trading districts that a salesperson can cover on foot."""
-    return clusters.lead_hotspots(current_leads(spark, data_dir))
+    return clusters.lead_hotspots(leads_on_map(spark, data_dir))
 
 
 def duplicate_listing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of nearby listings that share a phone or a name."""
-    return clusters.duplicate_listing_clusters(current_leads(spark, data_dir))
+    return clusters.duplicate_listing_clusters(leads_on_map(spark, data_dir, "name", "phone_clean"))
 
 
 def similar_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of leads in one pincode whose names are nearly the same."""
-    return similar_names.similar_name_pairs(current_leads(spark, data_dir))
+    return similar_names.similar_name_pairs(current_leads(spark, data_dir, "place_id", "pincode", "name"))

@@ -10,6 +10,9 @@ from leadgrid.queries.defaults import RUN_AT, current_leads, output_locations, s
 from leadgrid.sources.call_list_csv import export_call_list, read_call_list
 from leadgrid.sources.versions import replace_table
 
+_SUMMARISED = ("area", "business_type", "phone_clean", "rating")
+_CALLED = ("place_id", "name", "city", "phone_clean", "rating", "review_count", "has_phone", "priority_tier")
+
 
 def _store_mart(rows: DataFrame, name: str, output_dir: str | None) -> DataFrame:
     return replace_table(rows, output_locations(rows.sparkSession, output_dir).table("prod", name))
@@ -27,59 +30,62 @@ def leads_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def leads_by_area(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the summary per area and business type, and return it largest first."""
-    stored = _store_mart(summaries.leads_by_area(current_leads(spark, data_dir)), "leads_by_area", output_dir)
+    leads = current_leads(spark, data_dir, *_SUMMARISED, "review_count")
+    stored = _store_mart(summaries.leads_by_area(leads), "leads_by_area", output_dir)
     return stored.orderBy(F.desc("total_leads"))
 
 
 def coverage_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return one row of health figures for the whole leads table."""
-    return _store_mart(summaries.coverage_stats(current_leads(spark, data_dir)), "coverage_stats", output_dir)
+    leads = current_leads(spark, data_dir, *_SUMMARISED, "review_count", "ingested_at")
+    return _store_mart(summaries.coverage_stats(leads), "coverage_stats", output_dir)
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads by every combination of area, business type and priority tier."""
-    return summaries.dashboard_cube(current_leads(spark, data_dir))
+    return summaries.dashboard_cube(current_leads(spark, data_dir, *_SUMMARISED, "has_phone", "priority_tier"))
 
 
 def leads_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads by their real state and postcode."""
-    return summaries.leads_by_state(current_leads(spark, data_dir))
+    return summaries.leads_by_state(current_leads(spark, data_dir, "address", "pincode", "has_phone", "priority_tier"))
 
 
 def generic_area_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Street words that are parsed as areas and should join the fallback list."""
-    return summaries.generic_area_candidates(current_leads(spark, data_dir))
+    return summaries.generic_area_candidates(current_leads(spark, data_dir, "address", "area", "city"))
 
 
 def tier_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of rating and review count, overall and per business type."""
-    return thresholds.tier_thresholds(current_leads(spark, data_dir))
+    return thresholds.tier_thresholds(current_leads(spark, data_dir, "business_type", *thresholds.METRICS))
 
 
 def percentile_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lead rescored with thresholds taken from today's leads."""
-    return thresholds.percentile_tiers(current_leads(spark, data_dir))
+    return thresholds.percentile_tiers(current_leads(spark, data_dir, "place_id", "priority_tier", *thresholds.METRICS))
 
 
 def call_list_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_at: datetime = RUN_AT
 ) -> DataFrame:
     """Write the day's ranked call list as CSV, and return it as read back."""
+    leads = current_leads(spark, data_dir, *_CALLED, "area", "business_type", "website", "google_maps_url")
     folder = output_locations(spark, output_dir).exports
-    export_call_list(call_lists.callable_leads(current_leads(spark, data_dir)), folder, run_at.date())
+    export_call_list(call_lists.callable_leads(leads), folder, run_at.date())
     return read_call_list(spark, folder, run_at.date())
 
 
 def top_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 leads to call first."""
-    return call_lists.top_call_list(current_leads(spark, data_dir))
+    return call_lists.top_call_list(current_leads(spark, data_dir, *_CALLED, "area", "business_type"))
 
 
 def top_leads_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best callable leads of each neighbourhood."""
-    return call_lists.top_leads_per_area(current_leads(spark, data_dir))
+    return call_lists.top_leads_per_area(current_leads(spark, data_dir, *_CALLED, "area"))
 
 
 def call_list_by_phone(spark: SparkSession, data_dir: str) -> DataFrame:
     """One entry per phone number, with the outlets that share it folded in."""
-    return call_lists.call_list_by_phone(current_leads(spark, data_dir))
+    return call_lists.call_list_by_phone(current_leads(spark, data_dir, *_CALLED))

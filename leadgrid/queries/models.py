@@ -7,7 +7,7 @@ from leadgrid.models import zones
 from leadgrid.models.business_type import classify_business_types
 from leadgrid.models.footfall import estimate_footfall
 from leadgrid.models.load_volume import score_load_volumes
-from leadgrid.queries.defaults import current_leads
+from leadgrid.queries.defaults import leads_on_map
 from leadgrid.sources.inputs import read_input
 
 
@@ -23,7 +23,7 @@ def footfall_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each callable lead in one of twelve compact sales zones."""
-    return zones.sales_zones(current_leads(spark, data_dir))
+    return zones.sales_zones(leads_on_map(spark, data_dir, "has_phone"))
 
 
 def row_count_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:

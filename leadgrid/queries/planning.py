@@ -9,7 +9,7 @@ from leadgrid.operators.responses import call_health
 from leadgrid.plans.region_plan import plan_region
 from leadgrid.queries.defaults import RUN_AT, output_locations
 from leadgrid.sources.inputs import read_input, read_inputs
-from leadgrid.spatial import connectivity, tiling
+from leadgrid.spatial import connectivity, spherical, tiling
 
 
 def _cells_and_files(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -26,6 +26,18 @@ def hub_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiling.hub_cells(read_input(spark, data_dir, "hubs"))
 
 
+def search_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A ``search_cells`` table for the daily run: every cell of any hub or territory, once."""
+    hubs, territories = read_inputs(spark, data_dir, "hubs", "territories")
+    return tiling.search_points(tiling.hub_cells(hubs), tiling.region_cells(territories))
+
+
+def global_search_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A ``search_cells`` table on the global hexagonal grid, to continue an archive that is keyed by its ids."""
+    hubs, territories = read_inputs(spark, data_dir, "hubs", "territories")
+    return tiling.search_points(spherical.hub_cells(hubs), spherical.territory_cells(territories))
+
+
 def unprocessed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planned cells for which the archive still lacks a file."""
     return planning.unprocessed_cells(*_cells_and_files(spark, data_dir))

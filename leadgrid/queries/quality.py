@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadgrid.operators import staging
 from leadgrid.operators.leads import build_leads
 from leadgrid.quality import freshness, suites
-from leadgrid.quality.checks import run_checks
+from leadgrid.quality.checks import checked_columns, run_checks
 from leadgrid.quality.rules import run_rules
 from leadgrid.queries.defaults import RUN_AT, current_leads, output_locations, staged_places
 from leadgrid.sources.inputs import read_for_parsing, read_input
@@ -24,12 +24,14 @@ def raw_checks(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) ->
 
 def staging_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether staged places have unique ids and a usable area."""
-    return run_checks(staged_places(spark, data_dir), suites.STAGING_CHECKS)
+    staged = staged_places(spark, data_dir, *checked_columns(suites.STAGING_CHECKS))
+    return run_checks(staged, suites.STAGING_CHECKS)
 
 
 def leads_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the leads are fit for the dashboard and the export."""
-    return run_checks(current_leads(spark, data_dir), suites.LEADS_CHECKS)
+    leads = current_leads(spark, data_dir, *checked_columns(suites.LEADS_CHECKS))
+    return run_checks(leads, suites.LEADS_CHECKS)
 
 
 def source_freshness(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:

@@ -45,6 +45,12 @@ def create_marker(spark: SparkSession, path: str) -> None:
     fs.create(target, False).close()
 
 
+def remove_on_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this application made removed when the application ends."""
+    fs, target = _resolve(spark, path)
+    fs.deleteOnExit(target)
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename a file or folder."""
     fs, origin = _resolve(spark, source)

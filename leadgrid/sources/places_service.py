@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import math
 import time
 import urllib.error
 import urllib.request
@@ -14,13 +15,14 @@ from http.client import HTTPException
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from leadgrid.session import spread, task_slots
 from leadgrid.settings import BUSINESS_TYPES, MAX_RESULTS, REQUESTED_FIELDS, SEARCH_RADIUS_M
 from leadgrid.sources.inputs import SCHEMAS
-from leadgrid.sources.scratch import materialize
+from leadgrid.sources.scratch import materialize, scratch_folder
 from leadgrid.tasks import ship_by_value
 
 # A transport sends one search and returns the HTTP status and body; both are None if no answer came.
@@ -64,7 +66,8 @@ class FetchPolicy:
     """How patiently and how widely the service is called.
 
     ``parallel_calls`` is the number of tasks, each making one call at a time; set it from the service's
-    quota. By default there is one per task slot.
+    quota. By default there is one per task slot. A task that is lost repeats its calls, so it is given about
+    ``cells_per_task`` cells at most.
     """
 
     retries: int = 2
@@ -72,6 +75,7 @@ class FetchPolicy:
     probe_interval_seconds: float = 30
     probe_timeout_seconds: float = 300
     parallel_calls: int | None = None
+    cells_per_task: int = 5_000
 
 
 def nearby_search(lat: float, lng: float, business_type: str, max_results: int = MAX_RESULTS) -> dict:
@@ -93,17 +97,20 @@ def fetch_places(cells: DataFrame, transport: Transport, policy: FetchPolicy = F
     """Search every cell for every business type and return one ``api_responses`` row per call.
 
     A failed search is retried on its own, with a growing pause; if it keeps failing, its cell stays open
-    for the next run. Calls cost money, so the answers are stored before they are returned and reading
-    them again calls nothing.
+    for the next run. Calls cost money, so the answers are stored wave by wave, and reading them calls nothing.
     """
+    spark, schema = cells.sparkSession, StructType.fromDDL(SCHEMAS["api_responses"])
     cells = materialize(cells.select("cell_id", "lat", "lng"))
-    trial = cells.first()
-    if trial is not None:
+    if trial := cells.first():
         wait_until_available(transport, trial.lat, trial.lng, policy)
     ship_by_value(_search_cells)
-    schema = StructType.fromDDL(SCHEMAS["api_responses"])
-    dealt = spread(cells, "cell_id", tasks=policy.parallel_calls or task_slots(cells.sparkSession))
-    return materialize(dealt.mapInArrow(partial(_search_cells, transport, policy, to_arrow_schema(schema)), schema))
+    search = partial(_search_cells, transport, policy, to_arrow_schema(schema))
+    tasks = policy.parallel_calls or task_slots(spark)
+    waves = [scratch_folder(spark, "answers") for _ in range(math.ceil(cells.count() / tasks / policy.cells_per_task))]
+    for number, folder in enumerate(waves):
+        wave = cells.where(F.pmod(F.hash("cell_id"), F.lit(len(waves))) == number)
+        spread(wave, "cell_id", tasks=tasks).mapInArrow(search, schema).write.parquet(folder)
+    return spark.read.schema(schema).parquet(*waves)
 
 
 def _search_cells(

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadgrid.sources import filesystem
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
@@ -28,9 +30,10 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and read them back from shared storage.
 
     This cuts the lineage, survives the loss of executors, lets each later reader prune columns, and
-    gives the planner a measured size to decide broadcasts by.
+    gives the planner a measured size to decide broadcasts by. The new folder lasts as long as the application.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.partitionBy(*partition_by).parquet(path)
+    filesystem.remove_on_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)

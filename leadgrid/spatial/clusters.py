@@ -11,13 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadgrid.functions.boxes import bounding_box, least_distance, point_box
 from leadgrid.functions.hexgrid import each_integer, length
 from leadgrid.functions.names import folded
 from leadgrid.operators.components import connected_components
 from leadgrid.operators.skew import first_per_key, salted_join, with_group_size
 from leadgrid.sources.scratch import materialize
 from leadgrid.spatial.points import located
-from leadgrid.spatial.proximity import within_radius
+from leadgrid.spatial.proximity import TILE, in_tile, within_radius
 
 SAME_BUSINESS_M = 100.0
 WALKING_DISTANCE_M = 250.0
@@ -36,13 +37,13 @@ def chain_links(points: DataFrame, radius: float, by: Sequence[str] = ()) -> Dat
     There are at most 13 edges per point: one to the leader of its tile, and those between leaders.
     """
     tiled = _with_tile(points, radius)
-    keys = [*by, "tile_x", "tile_y"]
+    keys = [*by, *TILE]
     position = F.struct("x", "y")
     tiles = materialize(
         tiled.groupBy(*keys).agg(
             F.count("*").alias("count"),
             F.min("place_id").alias("leader"),
-            F.expr("struct(min(x) AS west, max(x) AS east, min(y) AS south, max(y) AS north)").alias("box"),
+            bounding_box().alias("box"),
             F.array_distinct(
                 F.array(*(F.max_by(position, F.expr(f"{dx} * x + {dy} * y")) for dx, dy in _DIRECTIONS))
             ).alias("outline"),
@@ -59,8 +60,7 @@ def chain_links(points: DataFrame, radius: float, by: Sequence[str] = ()) -> Dat
 
 def _with_tile(points: DataFrame, radius: float) -> DataFrame:
     """Add ``tile_x`` and ``tile_y``. The diagonal is a hair under the radius, to be safe from rounding."""
-    side = radius / math.sqrt(2) * (1 - 1e-9)
-    return points.withColumns({f"tile_{axis}": F.floor(F.col(axis) / side) for axis in "xy"})
+    return in_tile(points, radius / math.sqrt(2) * (1 - 1e-9))
 
 
 def _nearby_tiles(tiles: DataFrame, radius: float, by: Sequence[str]) -> DataFrame:
@@ -85,7 +85,7 @@ def _nearby_tiles(tiles: DataFrame, radius: float, by: Sequence[str]) -> DataFra
     )
     return (
         reaching.join(resting, [*by, "patch_x", "patch_y"])
-        .where((one.tile < other.tile) & (_gap(one.box, other.box) <= radius))
+        .where((one.tile < other.tile) & (least_distance(one.box, other.box) <= radius))
         .select(
             one.leader.alias("a"),
             other.leader.alias("b"),
@@ -99,10 +99,10 @@ def _nearby_tiles(tiles: DataFrame, radius: float, by: Sequence[str]) -> DataFra
 def _touching_inside(pairs: DataFrame, members: DataFrame, radius: float) -> DataFrame:
     """Settle the remaining pairs exactly, from those spots of each tile that are near enough to the other's box."""
     spots = members.select("leader", "x", "y")
-    spot_as_box = F.expr("struct(x AS west, x AS east, y AS south, y AS north)")
+    spot_as_box = point_box("x", "y")
 
     def facing(own: str, opposite: str) -> DataFrame:
-        near = (F.col("leader") == F.col(own)) & (_gap(spot_as_box, F.col(f"box_{opposite}")) <= radius)
+        near = (F.col("leader") == F.col(own)) & (least_distance(spot_as_box, F.col(f"box_{opposite}")) <= radius)
         return spots.join(pairs, near).select("a", "b", "x", "y").distinct().alias(f"side_{own}")
 
     same_pair = F.expr("side_a.a = side_b.a AND side_a.b = side_b.b")
@@ -110,13 +110,6 @@ def _touching_inside(pairs: DataFrame, members: DataFrame, radius: float) -> Dat
     return facing("a", "b").join(facing("b", "a"), same_pair & close, "left_semi").select("a", "b")
 
 
-def _gap(one: Column, other: Column) -> Column:
-    """The distance between two boxes."""
-    across = F.greatest(one.west - other.east, other.west - one.east, F.lit(0.0))
-    along = F.greatest(one.south - other.north, other.south - one.north, F.lit(0.0))
-    return length(across, along)
-
-
 def duplicate_listing_clusters(leads: DataFrame, radius: float = SAME_BUSINESS_M) -> DataFrame:
     """Each lead with the cluster of listings that are the same business: close by, with its phone or its name."""
     listings = materialize(
@@ -167,7 +160,7 @@ def lead_hotspots(leads: DataFrame, radius: float = WALKING_DISTANCE_M, core_lea
 def _with_core_flag(points: DataFrame, radius: float, core_leads: int) -> DataFrame:
     """The leads of a full tile are core at once. Only the few of each thin tile have their neighbours counted."""
     doubtful = (
-        with_group_size(_with_tile(points, radius), ["tile_x", "tile_y"], "tile_size", spread_by=["place_id"])
+        with_group_size(_with_tile(points, radius), TILE, "tile_size", spread_by=["place_id"])
         .where(F.col("tile_size") < core_leads)
         .selectExpr("place_id AS candidate", "x AS centre_x", "y AS centre_y")
     )

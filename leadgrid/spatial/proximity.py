@@ -1,30 +1,34 @@
-"""Joins by distance in the plane, as equi-joins on square buckets."""
+"""Joins by distance in the plane, as equi-joins on square tiles."""
+
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadgrid.functions.boxes import bounding_box, greatest_distance, least_distance, point_box
 from leadgrid.functions.hexgrid import each_integer, length
-from leadgrid.operators.skew import first_per_key, salted
+from leadgrid.operators.skew import first_per_key, salted, salted_join
 from leadgrid.sources.scratch import materialize
 
-BUCKET = ("_bucket_x", "_bucket_y")
-CROWDED_BUCKET = 256
-ZOOM = 8
-SMALLEST_RADIUS_M = 1e-6
+TILE = ["tile_x", "tile_y"]
+# A nearest-neighbour search divides tiles by ZOOM each way until a point is left with about this many targets.
+FEW_TARGETS = 64
+ZOOM = 4
+
+_PART = ["part_x", "part_y"]
+_TARGET = ["target_id", "centre_x", "centre_y"]
 
 
-def in_bucket(points: DataFrame, side: float, x: str = "x", y: str = "y") -> DataFrame:
-    """Add the bucket that each point lies in."""
-    return points.withColumns({name: F.floor(F.col(axis) / side) for name, axis in zip(BUCKET, (x, y), strict=True)})
+def in_tile(points: DataFrame, side: float) -> DataFrame:
+    """Add the tile that each point ``(x, y)`` lies in."""
+    return points.withColumns({name: F.floor(F.col(axis) / side) for name, axis in zip(TILE, "xy", strict=True)})
 
 
-def around_bucket(points: DataFrame, side: float, x: str = "x", y: str = "y") -> DataFrame:
-    """Repeat each point for its own bucket and the eight around it."""
-    for name, axis in zip(BUCKET, (x, y), strict=True):
-        points = points.withColumn(
-            name, each_integer(*(F.floor((F.col(axis) + step) / side) for step in (-side, side)))
-        )
-    return points
+def _around_tile(centres: DataFrame, side: float) -> DataFrame:
+    """Repeat each centre for its own tile and the eight around it."""
+    for name, axis in zip(TILE, (F.col("centre_x"), F.col("centre_y")), strict=True):
+        centres = centres.withColumn(name, each_integer(F.floor((axis - side) / side), F.floor((axis + side) / side)))
+    return centres
 
 
 def within_radius(
@@ -33,16 +37,15 @@ def within_radius(
     """Each point ``(x, y)`` with every centre ``(centre_x, centre_y)`` at most ``radius`` away, as ``distance_m``.
 
     The centres are the side that is repeated, so they should be the fewer. Both sides come straight from a
-    shuffle, which lets adaptive execution split a bucket that holds many bytes. Where each point meets many
-    centres, name a column of the points in ``spread_by`` to have crowded buckets salted by their row count.
+    shuffle, which lets adaptive execution split a tile that holds many bytes. Where each point meets many
+    centres, name a column of the points in ``spread_by`` to have crowded tiles salted by their row count.
     """
-    keys = list(BUCKET)
-    bucketed, reaching = in_bucket(points, radius), around_bucket(centres, radius, "centre_x", "centre_y")
+    tiled, reaching, keys = in_tile(points, radius), _around_tile(centres, radius), TILE
     if spread_by:
-        bucketed, reaching, keys = salted(bucketed, reaching, keys, spread_by=[spread_by])
+        tiled, reaching, keys = salted(tiled, reaching, keys, spread_by=[spread_by])
     opposite = {key: f"{key}_of_centre" for key in keys}
     meet = [*(F.col(key) == F.col(twin) for key, twin in opposite.items()), _distance() <= radius]
-    pairs = bucketed.join(reaching.withColumnsRenamed(opposite), meet, how)
+    pairs = tiled.join(reaching.withColumnsRenamed(opposite), meet, how)
     return pairs.withColumn("distance_m", _distance()).drop(*keys, *opposite.values())
 
 
@@ -51,34 +54,53 @@ def nearest_within(points: DataFrame, targets: DataFrame, radius: float) -> Data
 
     Points are ``(place_id, x, y)`` and targets ``(target_id, x, y)``; both are read more than once. Ties go to
     the lowest ``target_id``, so of the targets on one spot only that one is kept from the start.
+
+    Targets are weeded out per tile before any point meets them. Where many points would still meet many
+    targets, the tile is divided and weeded again, so the work in a town follows its size, not the square of it.
     """
     spots = targets.groupBy(F.col("x").alias("centre_x"), F.col("y").alias("centre_y"))
-    return _nearest(points.select("place_id", "x", "y"), spots.agg(F.min("target_id").alias("target_id")), radius)
-
-
-def _nearest(points: DataFrame, targets: DataFrame, radius: float) -> DataFrame:
-    """Points in a bucket crowded with targets first look within a smaller radius, and so on down.
-
-    A target found there is the nearest of all. Only the points that found none are compared with whole
-    buckets, so the work in a dense town follows its size, not the square of it.
+    candidates = _around_tile(materialize(spots.agg(F.min("target_id").alias("target_id"))), radius)
+    points, side = in_tile(points.select("place_id", "x", "y"), radius), radius
+    affordable_pairs = FEW_TARGETS * points.count()
+    pairs = []
+    while True:
+        side /= ZOOM
+        candidates, points = materialize(_contenders(points, candidates, side, radius)), in_tile(points, side)
+        sizes = candidates.groupBy(*TILE, "separable_points").count()
+        crowded = sizes.where(F.least("separable_points", "count") > FEW_TARGETS)
+        if (crowded.selectExpr("sum(double(separable_points) * count)").first()[0] or 0) <= affordable_pairs:
+            break
+        pairs.append(_meet(points, candidates.join(crowded, TILE, "left_anti")))
+        points, candidates = (materialize(rows.join(crowded, TILE, "left_semi")) for rows in (points, candidates))
+    in_reach = reduce(DataFrame.union, pairs, _meet(points, candidates)).where(F.col("distance_m") <= radius)
+    return first_per_key(in_reach, ["place_id"], [F.asc("distance_m"), F.asc("target_id")])
+
+
+def _contenders(points: DataFrame, candidates: DataFrame, side: float, radius: float) -> DataFrame:
+    """Divide each tile into smaller ones, and give each the candidates that could be nearest to a point in it.
+
+    A target cannot be if another one is nearer to all of the tile's points than it is to any.
     """
-    sizes = in_bucket(targets, radius, "centre_x", "centre_y").groupBy(*BUCKET).count()
-    crowded = sizes.where(F.col("count") > CROWDED_BUCKET).select(*BUCKET)
-    if radius < SMALLEST_RADIUS_M or crowded.isEmpty():
-        return _nearest_of_all(points, targets, radius)
-
-    def inside(bucketed: DataFrame) -> DataFrame:
-        return bucketed.join(crowded, list(BUCKET), "left_semi").drop(*BUCKET)
-
-    inner_points = materialize(inside(in_bucket(points, radius)))
-    inner_targets = materialize(inside(around_bucket(targets, radius, "centre_x", "centre_y")).distinct())
-    close = materialize(_nearest(inner_points, inner_targets, radius / ZOOM))
-    return close.unionByName(_nearest_of_all(points.join(close, "place_id", "left_anti"), targets, radius))
-
-
-def _nearest_of_all(points: DataFrame, targets: DataFrame, radius: float) -> DataFrame:
-    pairs = within_radius(points, targets, radius).select("place_id", "target_id", "distance_m")
-    return first_per_key(pairs, ["place_id"], [F.asc("distance_m"), F.asc("target_id")])
+    box, target = F.col("box"), point_box("centre_x", "centre_y")
+    parts = (
+        points.groupBy(*TILE, *(F.floor(F.col(axis) / side).alias(f"part_{axis}") for axis in "xy"))
+        .agg(bounding_box().alias("box"), F.count("*").alias("points"))
+        .withColumn("separable_points", F.when(greatest_distance(box, box) > 0, F.col("points")).otherwise(1))
+    )
+    candidates = candidates.select(*TILE, *_TARGET)
+    candidates, parts, keys = salted(candidates, materialize(parts), TILE, spread_by=["target_id"])
+    assured = F.least(F.min(greatest_distance(box, target)), F.lit(radius)).alias("assured")
+    bounded = parts.join(candidates.join(parts, keys).groupBy(*_PART).agg(assured), _PART)
+    return (
+        candidates.join(bounded, keys)
+        .where(least_distance(box, target) <= F.col("assured"))
+        .selectExpr("part_x AS tile_x", "part_y AS tile_y", "separable_points", *_TARGET)
+    )
+
+
+def _meet(points: DataFrame, candidates: DataFrame) -> DataFrame:
+    pairs = salted_join(points, candidates, TILE, spread_by=["place_id"])
+    return pairs.select("place_id", "target_id", _distance().alias("distance_m"))
 
 
 def _distance() -> Column:

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from leadgrid.functions import hexgrid
 from leadgrid.functions.evaluation import computed_once
 from leadgrid.session import spread
+from leadgrid.settings import SEARCH_RADIUS_M
+from leadgrid.sources.scratch import materialize
 from leadgrid.spatial import icosahedron
 from leadgrid.spatial.points import is_located, valid_hubs, with_cell, with_position
 from leadgrid.spatial.polygons import edge_bands, encloses
 from leadgrid.spatial.tiling import disk_steps
 
 RESOLUTION = 8
+EARTH_RADIUS_M = 6_371_007
 # A square of this side around a cell's centre lies inside even the smallest cell.
 PROBE_SPACING_M = 400
 
@@ -85,6 +88,35 @@ def cell_index(leads: DataFrame, hubs: DataFrame, territories: DataFrame) -> Dat
     )
 
 
+def unreachable_leads(leads: DataFrame, radius: float = SEARCH_RADIUS_M) -> DataFrame:
+    """The leads that no search from any cell's centre would find, with the nearest such centre.
+
+    The cells vary in size, and the corners of the larger ones lie outside every search circle.
+    """
+    points = leads.where(is_located()).select("place_id", "latitude", "longitude")
+    to_centre = _metres_apart(*map(F.col, ("latitude", "longitude", "lat", "lng")))
+    in_own_cell = _with_centre(_on_grid(points.selectExpr("*", "latitude AS lat", "longitude AS lng")))
+    remote = materialize(in_own_cell.where(to_centre > radius).select(*points.columns))
+    around = hub_cells(remote.selectExpr("place_id AS hub_id", "latitude AS lat", "longitude AS lng", "1 AS rings"))
+    return (
+        remote.join(around, F.col("place_id") == F.col("hub_id"))
+        .groupBy(*points.columns)
+        .agg(F.min(F.struct(to_centre.alias("distance_m"), "cell_id")).alias("nearest"))
+        .select(*points.columns, "nearest.cell_id", "nearest.distance_m")
+        .where(F.col("distance_m") > radius)
+    )
+
+
+def _metres_apart(lat: Column, lng: Column, other_lat: Column, other_lng: Column) -> Column:
+    """The great-circle distance."""
+
+    def haversine(degrees: Column) -> Column:
+        return F.sin(F.radians(degrees) / 2) ** 2
+
+    narrowing = F.cos(F.radians(lat)) * F.cos(F.radians(other_lat))
+    return F.asin(F.sqrt(haversine(lat - other_lat) + narrowing * haversine(lng - other_lng))) * 2 * EARTH_RADIUS_M
+
+
 def _table(entries: list, element_type: str) -> Column:
     """A constant array, which Spark evaluates once while planning."""
     return F.from_json(F.lit(json.dumps(entries)), f"array<{element_type}>")

@@ -55,6 +55,12 @@ def hub_cells(hubs: DataFrame) -> DataFrame:
     )
 
 
+def search_points(around_hubs: DataFrame, in_territories: DataFrame) -> DataFrame:
+    """The cells of both kinds as a ``search_cells`` table, each once. They may be of either grid."""
+    cells = around_hubs.unionByName(in_territories, allowMissingColumns=True)
+    return cells.groupBy("cell_id").agg(F.min("lat").alias("lat"), F.min("lng").alias("lng"))
+
+
 def territory_progress(territories: DataFrame, cells: DataFrame, files: DataFrame) -> DataFrame:
     """How many cells of each territory are planned, and how many have been searched.
 

@@ -3,20 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadgrid.operators.archive import (
-    LANDING_ORDER,
-    loadable_entries,
-    place_files,
-    reject_key,
-    rejected_entries,
-    with_elements,
-)
+from leadgrid.operators.archive import LANDING_ORDER, loadable_entries, place_files, reject_key, rejected_entries
 from leadgrid.operators.documents import with_raw_fields
 from leadgrid.operators.planning import FILES_PER_CELL
 from leadgrid.streaming.job import StreamJob
 from leadgrid.streaming.tables import AppendTable, KeyedTable
 
 _FILE_COLUMNS = ("file_key", "landed_at", "body")
+_EMPTY_JSON_ARRAY = r"\A[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*\z"
 
 
 class FileIngest(StreamJob):
@@ -51,9 +45,8 @@ class CellCompletion(StreamJob):
     reads = _FILE_COLUMNS
 
     def __init__(self, files: DataFrame, folder: str, cells: DataFrame) -> None:
-        arrivals = with_elements(place_files(files)).select(
-            "file_key", "cell_id", "landed_at", (F.array_size("elements") == 0).alias("is_empty")
-        )
+        is_empty = F.col("body").rlike(_EMPTY_JSON_ARRAY)
+        arrivals = place_files(files).select("file_key", "cell_id", "landed_at", is_empty.alias("is_empty"))
         completed = (
             arrivals.dropDuplicates(["file_key"])
             .groupBy("cell_id")

@@ -13,11 +13,14 @@ from leadgrid.operators.merge import store_report
 from leadgrid.plans.daily_load import DailyInputs, DailyLoad, recorded_answers
 from leadgrid.plans.daily_run import QUARANTINE_DEFECTS, STAGES, run_day, run_day_with_quarantine
 from leadgrid.plans.locations import Locations
+from leadgrid.plans.raw_store import RawStore
 from leadgrid.quality.checks import QualityGateError
 from leadgrid.queries import daily
 from leadgrid.settings import BUSINESS_TYPES
 from leadgrid.sources import filesystem
+from leadgrid.sources.archive_folder import ArchiveFolder
 from leadgrid.sources.call_list_csv import read_call_list
+from leadgrid.sources.places_service import fetch_places
 from leadgrid.sources.versions import list_versions, read_table
 from tests.builders import RUN_AT, cell, document, frame, landed, raw_rows, response, tuples
 from tests.comparison import assert_same_rows, records, stated_result
@@ -157,3 +160,19 @@ def test_a_cell_waits_until_all_its_files_have_landed(spark, locations):
     assert DailyLoad(first, locations, RUN_AT).run().isEmpty()
     second = DailyLoad(one_cell(spark, [document("second")], files=older), locations, RUN_AT + timedelta(days=1))
     assert tuples(second.run(), "place_id") == [("archived",), ("first",), ("second",)]
+
+
+def test_a_run_takes_over_an_existing_archive_with_ids_of_the_global_grid(spark, locations):
+    searched, still_open = "8828308281fffff", "882a1072b5fffff"
+    archive = ArchiveFolder(spark, locations.archive)
+    archive.create(frame(spark, "landed_files", [landed(searched, kind, [document("old")]) for kind in BUSINESS_TYPES]))
+    RawStore(spark, locations).rebuild(archive.scan())
+    answer = json.dumps({"places": [document("new")]})
+    inputs = replace(
+        one_cell(spark, []),
+        search_cells=frame(spark, "search_cells", [cell(0, 0) | {"cell_id": name} for name in (searched, still_open)]),
+        fetch=lambda cells: fetch_places(cells, lambda _search: (200, answer)),
+    )
+    load = DailyLoad(inputs, locations, RUN_AT)
+    assert tuples(load.run(), "place_id", "action") == [("new", "inserted"), ("old", "kept")]
+    assert tuples(load.open_cells(), "cell_id") == [(still_open,)]

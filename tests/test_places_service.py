@@ -40,9 +40,10 @@ def test_reading_the_answers_again_makes_no_further_calls(spark, tmp_path):
         (tmp_path / uuid.uuid4().hex).touch()
         return 200, "{}"
 
-    calls = fetch_places(frame(spark, "search_cells", [cell(0, 0), cell(0, 1)]), transport, IMPATIENT)
-    assert len(calls.collect()) == len(calls.collect()) == 8
-    assert len(list(tmp_path.iterdir())) == 8 + 1
+    in_three_waves = FetchPolicy(parallel_calls=2, cells_per_task=1)
+    calls = fetch_places(frame(spark, "search_cells", [cell(0, r) for r in range(5)]), transport, in_three_waves)
+    assert len(calls.collect()) == len(calls.collect()) == 20
+    assert len(list(tmp_path.iterdir())) == 20 + 1
 
 
 def test_few_cells_are_still_searched_in_parallel(spark):

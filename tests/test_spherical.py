@@ -4,11 +4,14 @@ import math
 import random
 from collections import Counter
 
+import pytest
+
 from leadgrid.queries.geography import spherical_cell_index
+from leadgrid.queries.planning import global_search_points
 from leadgrid.sources.literals import literal_table
-from leadgrid.spatial.spherical import hub_cells, point_cells, territory_cells
+from leadgrid.spatial.spherical import hub_cells, point_cells, territory_cells, unreachable_leads
 from leadgrid.spatial.tiling import single_territory
-from tests.builders import frame, tuples
+from tests.builders import document, frame, leads, tuples
 from tests.comparison import records
 
 # Points from the grid's public documentation, with the id of their cell at resolution 8.
@@ -76,3 +79,21 @@ def test_the_index_lists_every_usable_lead_and_hub(spark, awkward_dir):
         if hub["rings"] >= 0:
             expected["hub", str(hub["hub_id"])] = 3 * hub["rings"] * (hub["rings"] + 1) + 1
     assert sizes == expected
+
+
+def test_search_points_are_the_indexed_cells_of_hubs_and_territories_once_each(spark, awkward_dir):
+    indexed = spherical_cell_index(spark, awkward_dir).where("source != 'lead'")
+    assert tuples(global_search_points(spark, awkward_dir), "cell_id") == sorted(set(tuples(indexed, "cell_id")))
+
+
+def test_unreachable_leads_are_those_far_from_every_centre(spark):
+    dice = random.Random(8)
+    spots = {str(number): (dice.uniform(17, 17.03), dice.uniform(78, 78.03)) for number in range(1_000)}
+    samples = [(16.98 + north / 500, 77.98 + east / 500) for north in range(35) for east in range(35)]
+    centres = {row[1:] for row in cells_of(spark, samples)}
+    nearest = {name: min(metres_apart(spot, centre) for centre in centres) for name, spot in spots.items()}
+    places = [document(name, location={"latitude": lat, "longitude": lng}) for name, (lat, lng) in spots.items()]
+    found = dict(
+        tuples(unreachable_leads(leads(spark, *places, document("x", location=None))), "place_id", "distance_m")
+    )
+    assert found and found == pytest.approx({name: gap for name, gap in nearest.items() if gap > 500}, rel=1e-5)
