@@ -25,7 +25,8 @@ def search_cover(sightings: DataFrame) -> DataFrame:
     the choices of other tasks made needless are dropped.
     """
     finds = materialize(identified(sightings).select("place_id", *SEARCH).distinct())
-    places = finds.groupBy("place_id").agg(F.count("*").alias("count"), F.min(F.struct(*SEARCH)).alias("home"))
+    first_search = F.min(F.struct(*SEARCH)).alias("home")
+    places = materialize(finds.groupBy("place_id").agg(F.count("*").alias("count"), first_search))
     # A place with too many searches for one task is simply given its first; pruning undoes that if it is needless.
     slice_rows = rows_per_slice(sightings.sparkSession)
     settled = materialize(places.where(~F.col("count").between(2, slice_rows)).select("home.*").distinct())

@@ -3,6 +3,7 @@
 The join is exact without comparing all names of a pincode. With each name's trigrams ordered from rare to
 common, two similar names must share one of their first few (Xiao, Wang, Lin and Yu, "Efficient Similarity
 Joins for Near Duplicate Detection", WWW 2008), so common words such as "restaurant" do not bring names together.
+Most names that do meet are told apart by 64 bits (Sandes, Teodoro and Melo, "Bitmap Filter", 2017).
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from leadgrid.sources.scratch import materialize
 
 MIN_SIMILARITY = 0.7
 # Where many rows must meet many, both sides are cut into blocks of this size and each two blocks meet separately.
-BLOCK_ROWS = 1_000
+BLOCK_ROWS = 4_000
 
 _SPELLING = ["pincode", "spelling"]
 _SLACK = 1e-9
@@ -27,72 +28,65 @@ def similar_name_pairs(leads: DataFrame, threshold: float = MIN_SIMILARITY, bloc
     """
     named = leads.select("place_id", "pincode", folded(F.col("name")).alias("spelling")).dropna()
     listings = materialize(named.where(F.length("spelling") >= 3))
-    names = listings.groupBy(*_SPELLING).agg(F.min("place_id").alias("name_id"), F.count("*").alias("count"))
-    name = F.struct(F.col("name_id").alias("id"), _blocks("count", block_rows).alias("blocks"))
-    names = materialize(names.withColumns({"name": name, "grams": trigrams(F.col("spelling"))}))
-    identical = names.where("count > 1").selectExpr("name AS a", "name AS b", "pincode", "1D AS similarity")
-    matches = identical.union(_similar_spellings(names, threshold, block_rows))
-
-    carriers = salted_join(listings, names, _SPELLING, spread_by=["place_id"], sizes=names)
-    carriers = carriers.select("name_id", _own_block("place_id", F.col("name.blocks")), "place_id")
-    for side in "ab":
-        keys = [f"id_{side}", f"block_{side}"]
-        matches = matches.select(
-            "*", F.col(f"{side}.id").alias(keys[0]), _each_block(F.col(f"{side}.blocks")).alias(keys[1])
-        )
+    names = materialize(listings.groupBy(*_SPELLING).agg(F.min("place_id").alias("id"), F.count("*").alias("count")))
+    identical = names.where("count > 1").selectExpr("id AS id_a", "id AS id_b", "pincode")
+    pairs = identical.union(_candidates(_rarest_trigrams(names, threshold), threshold, block_rows))
     for side in "ab":
-        keys = [f"id_{side}", f"block_{side}"]
-        matches = matches.join(carriers.toDF(*keys, f"lead_{side}"), keys)
-    return matches.where("id_a != id_b OR lead_a < lead_b").select(
-        F.least("lead_a", "lead_b").alias("place_a"),
-        F.greatest("lead_a", "lead_b").alias("place_b"),
-        "pincode",
-        "similarity",
-    )
+        details = names.select("id", "spelling", _blocks("count", block_rows))
+        pairs = pairs.join(details.toDF(f"id_{side}", f"spelling_{side}", f"blocks_{side}"), f"id_{side}")
+    one, other = trigrams(F.col("spelling_a")), trigrams(F.col("spelling_b"))
+    scored = pairs.withColumn("similarity", F.size(F.array_intersect(one, other)) / F.size(F.array_union(one, other)))
+    carriers = salted_join(listings, names, _SPELLING, spread_by=["place_id"], sizes=names)
+    block = _own_block("place_id", _blocks("count", block_rows))
+    return _as_lead_pairs(scored.where(F.col("similarity") >= threshold), carriers.select("id", block, "place_id"))
 
 
-def _similar_spellings(names: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    """Pairs ``(a, b, pincode, similarity)`` of different spellings."""
-    grams = names.select("pincode", "name", F.explode("grams").alias("gram")).withColumn("gram", _as_number("gram"))
-    ranked = (
-        with_group_size(grams, ["pincode", "gram"], "frequency", spread_by=["name"])
-        .groupBy("pincode", "name")
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "gram"))).alias("ranked"))
-    )
+def _rarest_trigrams(names: DataFrame, threshold: float) -> DataFrame:
+    """For each name, those trigrams of which a similar name must have one.
+
+    Each comes with the name's ``size``, the trigrams ``left`` from it on, and a ``bitmap`` of all of them.
+    """
+    grams = names.select("pincode", "id", F.explode(trigrams(F.col("spelling"))).alias("gram"))
+    hashed = grams.withColumn("gram", F.xxhash64("gram"))
     size = F.size("ranked")
     rarest = F.slice("ranked", 1, (size - F.ceil(size * threshold - _SLACK) + 1).cast("int"))
-    blocks = _blocks("frequency", block_rows)
-    postings = (
-        ranked.select("pincode", "name", F.col("ranked.gram").alias("grams"), F.posexplode(rarest))
-        .select("pincode", "name", "grams", "col.*", (F.size("grams") - F.col("pos")).alias("left"))
-        .where("frequency > 1")
-        .select("*", _own_block("name", blocks).alias("own_block"), _each_block(blocks).alias("other_block"))
-    )
-    meet = F.expr(
-        "a.pincode = b.pincode AND a.gram = b.gram AND a.own_block = b.other_block AND a.other_block = b.own_block"
-        " AND a.name.id < b.name.id"
-    )
-    together = F.size("a.grams") + F.size("b.grams")
-    # From their first common trigram on, both names must have enough trigrams left to reach the threshold.
-    can_reach = F.least("a.left", "b.left") >= together * (threshold / (1 + threshold)) - _SLACK
     return (
-        postings.alias("a")
-        .join(postings.alias("b"), meet & can_reach)
-        .withColumn("shared", F.size(F.array_intersect("a.grams", "b.grams")))
-        .select(
-            F.col("a.name").alias("a"),
-            F.col("b.name").alias("b"),
-            "a.pincode",
-            (F.col("shared") / (together - F.col("shared"))).alias("similarity"),
+        with_group_size(hashed, ["pincode", "gram"], "frequency", spread_by=["id"])
+        .groupBy("id", "pincode")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("frequency", "gram"))).alias("ranked"),
+            F.expr("bit_or(shiftleft(1L, int(gram & 63))) AS bitmap"),
         )
-        .where(F.col("similarity") >= threshold)
-        .distinct()
+        .select("id", "pincode", "bitmap", size.alias("size"), F.posexplode(rarest))
+        .selectExpr("id", "pincode", "bitmap", "size", "size - pos AS left", "col.*")
+        .where("frequency > 1")
     )
 
 
-def _as_number(trigram: str) -> Column:
-    """Three code points of 21 bits fit one number, which is cheaper to shuffle and to compare than text."""
-    return F.expr(" + ".join(f"shiftleft(bigint(ascii(substr({trigram}, {n + 1}))), {21 * n})" for n in range(3)))
+def _candidates(postings: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """Pairs ``(id_a, id_b, pincode)`` of different names, among which are all similar ones."""
+    blocks = _blocks("frequency", block_rows)
+    dealt = materialize(postings).select("*", _own_block("id", blocks).alias("own"), _each_block(blocks).alias("other"))
+    meet = F.expr("a.pincode = b.pincode AND a.gram = b.gram AND a.own = b.other AND a.other = b.own AND a.id < b.id")
+    together = F.expr("a.size + b.size")
+    must_share = together * (threshold / (1 + threshold)) - _SLACK
+    # A bit that only one bitmap has stands for at least one trigram that is not shared.
+    few_differ = F.expr("bit_count(a.bitmap ^ b.bitmap)") <= together - 2 * must_share
+    enough_left = F.least("a.left", "b.left") >= must_share
+    pairs = dealt.alias("a").join(dealt.alias("b"), few_differ & enough_left & meet)
+    return pairs.selectExpr("a.id AS id_a", "b.id AS id_b", "a.pincode").distinct()
+
+
+def _as_lead_pairs(matches: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Turn pairs of names into the pairs of leads that carry them."""
+    for side in "ab":
+        matches = matches.withColumn(f"block_{side}", _each_block(F.col(f"blocks_{side}")))
+    for side in "ab":
+        keys = [f"id_{side}", f"block_{side}"]
+        matches = matches.join(carriers.toDF(*keys, f"lead_{side}"), keys)
+    return matches.where("id_a != id_b OR lead_a < lead_b").selectExpr(
+        "least(lead_a, lead_b) AS place_a", "greatest(lead_a, lead_b) AS place_b", "pincode", "similarity"
+    )
 
 
 def _blocks(rows: str, block_rows: int) -> Column:

@@ -15,15 +15,13 @@ from leadgrid.plans.raw_store import RawStore, load_listed_files
 from leadgrid.queries.defaults import RUN_AT, output_locations
 from leadgrid.sources.call_list_csv import no_call_list, read_call_list
 from leadgrid.sources.catalog import Catalog
-from leadgrid.sources.inputs import read_input, read_inputs
+from leadgrid.sources.inputs import read_for_parsing, read_inputs
 
 
 def recorded_day(spark: SparkSession, data_dir: str) -> DailyInputs:
     """A day whose calls to the service have already been made and are in ``api_responses``."""
-    cells, responses, files, raw = read_inputs(
-        spark, data_dir, "search_cells", "api_responses", "landed_files", "raw_places"
-    )
-    return DailyInputs(cells, recorded_answers(responses), files, raw)
+    cells, files, raw = read_inputs(spark, data_dir, "search_cells", "landed_files", "raw_places")
+    return DailyInputs(cells, recorded_answers(read_for_parsing(spark, data_dir, "api_responses")), files, raw)
 
 
 def daily_run(
@@ -87,7 +85,7 @@ def build_warehouse_layers(
 ) -> DataFrame:
     """Build the raw table, the staging view and the marts in the catalog, and list them with their sizes."""
     locations = output_locations(spark, output_dir)
-    return build_layers(read_input(spark, data_dir, "raw_places"), locations, _catalog(spark, locations, prefix))
+    return build_layers(read_for_parsing(spark, data_dir, "raw_places"), locations, _catalog(spark, locations, prefix))
 
 
 def _catalog(spark: SparkSession, locations: Locations, prefix: str | None) -> Catalog:

@@ -8,7 +8,7 @@ from leadgrid.operators import planning
 from leadgrid.operators.responses import call_health
 from leadgrid.plans.region_plan import plan_region
 from leadgrid.queries.defaults import RUN_AT, output_locations
-from leadgrid.sources.inputs import read_input, read_inputs
+from leadgrid.sources.inputs import read_for_parsing, read_input, read_inputs
 from leadgrid.spatial import connectivity, spherical, tiling
 
 
@@ -85,4 +85,4 @@ def expansion_waves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_call_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run's calls per hour and business type: useful, redundant, throttled or failed."""
-    return call_health(*read_inputs(spark, data_dir, "api_responses", "landed_files"))
+    return call_health(read_for_parsing(spark, data_dir, "api_responses"), read_input(spark, data_dir, "landed_files"))

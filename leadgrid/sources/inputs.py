@@ -6,8 +6,8 @@ from leadgrid.session import spread, task_slots
 from leadgrid.sources import filesystem
 from leadgrid.sources.literals import literal_table
 
-# About the least that a Parquet file holds per row group, the unit that one task reads.
-_ROW_GROUP_BYTES = 8 * 2**20
+# A task reads whole row groups. With less than this per task slot, a few tasks end up with most of a file.
+_EVEN_SHARE_BYTES = 24 * 2**20
 
 SCHEMAS = {
     "sightings": """
@@ -55,7 +55,7 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     busy is dealt out first, by its key in the first column.
     """
     rows, slots = read_input(spark, data_dir, name), task_slots(spark)
-    if filesystem.is_file_under(spark, input_path(data_dir, name), slots * _ROW_GROUP_BYTES):
+    if filesystem.is_file_under(spark, input_path(data_dir, name), slots * _EVEN_SHARE_BYTES):
         return spread(rows, rows.columns[0], tasks=slots)
     return rows
 

@@ -36,25 +36,28 @@ def chain_links(points: DataFrame, radius: float, by: Sequence[str] = ()) -> Dat
     Points are ``(place_id, x, y)``, are read several times, and only link if they agree in the ``by`` columns.
     There are at most 13 edges per point: one to the leader of its tile, and those between leaders.
     """
-    tiled = _with_tile(points, radius)
-    keys = [*by, *TILE]
-    position = F.struct("x", "y")
+    tiled, keys = _with_tile(points, radius), [*by, *TILE]
+    outermost = (F.max_by(F.struct("x", "y"), F.col("x") * dx + F.col("y") * dy) for dx, dy in _DIRECTIONS)
     tiles = materialize(
         tiled.groupBy(*keys).agg(
             F.count("*").alias("count"),
             F.min("place_id").alias("leader"),
             bounding_box().alias("box"),
-            F.array_distinct(
-                F.array(*(F.max_by(position, F.expr(f"{dx} * x + {dy} * y")) for dx, dy in _DIRECTIONS))
-            ).alias("outline"),
+            F.array_distinct(F.array(*outermost)).alias("outline"),
         )
     )
-    members = salted_join(tiled, tiles.select(*keys, "leader"), keys, spread_by=["place_id"], sizes=tiles)
+
+    def with_points(per_tile: DataFrame) -> DataFrame:
+        return salted_join(tiled, per_tile, keys, spread_by=["place_id"], sizes=tiles)
+
     pairs = materialize(_nearby_tiles(tiles, radius, by))
+    both_sides = F.expr("stack(2, true, tile_a, box_b, false, tile_b, box_a) AS (is_a, tile, opposite)")
+    undecided = pairs.where("NOT outlines_touch").select(*by, "a", "b", both_sides).select("*", "tile.*")
     return (
-        members.select(F.col("leader").alias("a"), F.col("place_id").alias("b"))
+        with_points(tiles)
+        .selectExpr("leader AS a", "place_id AS b")
         .union(pairs.where("outlines_touch").select("a", "b"))
-        .union(_touching_inside(pairs.where("NOT outlines_touch"), members, radius))
+        .union(_touching_inside(with_points(undecided), radius))
     )
 
 
@@ -69,45 +72,41 @@ def _nearby_tiles(tiles: DataFrame, radius: float, by: Sequence[str]) -> DataFra
     def patch(tile: Column) -> Column:
         return F.floor(tile / _PATCH_TILES)
 
-    tile_x, tile_y = F.col("tile_x"), F.col("tile_y")
-    described = F.struct(F.struct(tile_x, tile_y).alias("tile"), "leader", "box", "outline")
+    def touches_other(point: Column) -> Column:
+        return F.exists("other.outline", lambda corner: length(point.x - corner.x, point.y - corner.y) <= radius)
+
+    column, row = map(F.col, TILE)
+    described = F.struct(F.struct(*TILE).alias("tile"), "leader", "box", "outline")
     reaching = (
-        tiles.withColumn("patch_x", each_integer(patch(tile_x), patch(tile_x + _TILE_REACH)))
-        .withColumn("patch_y", each_integer(patch(tile_y - _TILE_REACH), patch(tile_y + _TILE_REACH)))
+        tiles.withColumn("patch_x", each_integer(patch(column), patch(column + _TILE_REACH)))
+        .withColumn("patch_y", each_integer(patch(row - _TILE_REACH), patch(row + _TILE_REACH)))
         .select(*by, "patch_x", "patch_y", described.alias("one"))
     )
-    resting = tiles.select(
-        *by, patch(tile_x).alias("patch_x"), patch(tile_y).alias("patch_y"), described.alias("other")
-    )
-    one, other = F.col("one"), F.col("other")
-    outlines_touch = F.exists(
-        one.outline, lambda p: F.exists(other.outline, lambda q: length(p.x - q.x, p.y - q.y) <= radius)
-    )
+    resting = tiles.select(*by, patch(column).alias("patch_x"), patch(row).alias("patch_y"), described.alias("other"))
     return (
         reaching.join(resting, [*by, "patch_x", "patch_y"])
-        .where((one.tile < other.tile) & (least_distance(one.box, other.box) <= radius))
-        .select(
-            one.leader.alias("a"),
-            other.leader.alias("b"),
-            one.box.alias("box_a"),
-            other.box.alias("box_b"),
-            outlines_touch.alias("outlines_touch"),
+        .where(F.expr("one.tile < other.tile") & (least_distance(F.col("one.box"), F.col("other.box")) <= radius))
+        .withColumn("outlines_touch", F.exists("one.outline", touches_other))
+        .selectExpr(
+            *by,
+            "one.leader AS a",
+            "one.tile AS tile_a",
+            "one.box AS box_a",
+            "other.leader AS b",
+            "other.tile AS tile_b",
+            "other.box AS box_b",
+            "outlines_touch",
         )
     )
 
 
-def _touching_inside(pairs: DataFrame, members: DataFrame, radius: float) -> DataFrame:
+def _touching_inside(sides: DataFrame, radius: float) -> DataFrame:
     """Settle the remaining pairs exactly, from those spots of each tile that are near enough to the other's box."""
-    spots = members.select("leader", "x", "y")
-    spot_as_box = point_box("x", "y")
-
-    def facing(own: str, opposite: str) -> DataFrame:
-        near = (F.col("leader") == F.col(own)) & (least_distance(spot_as_box, F.col(f"box_{opposite}")) <= radius)
-        return spots.join(pairs, near).select("a", "b", "x", "y").distinct().alias(f"side_{own}")
-
-    same_pair = F.expr("side_a.a = side_b.a AND side_a.b = side_b.b")
-    close = length(F.expr("side_a.x - side_b.x"), F.expr("side_a.y - side_b.y")) <= radius
-    return facing("a", "b").join(facing("b", "a"), same_pair & close, "left_semi").select("a", "b")
+    near_opposite = least_distance(point_box("x", "y"), F.col("opposite")) <= radius
+    facing = sides.where(near_opposite).select("a", "b", "is_a", "x", "y").distinct()
+    one, other = facing.where("is_a").alias("one"), facing.where("NOT is_a").alias("other")
+    close = length(F.expr("one.x - other.x"), F.expr("one.y - other.y")) <= radius
+    return one.join(other, F.expr("one.a = other.a AND one.b = other.b") & close, "left_semi").select("a", "b")
 
 
 def duplicate_listing_clusters(leads: DataFrame, radius: float = SAME_BUSINESS_M) -> DataFrame:
@@ -139,19 +138,13 @@ def lead_hotspots(leads: DataFrame, radius: float = WALKING_DISTANCE_M, core_lea
     points = materialize(_with_core_flag(materialize(located(leads)), radius, core_leads))
     cores = points.where("is_core")
     fringe = points.where("NOT is_core").selectExpr("place_id AS member", "x AS centre_x", "y AS centre_y")
-    anchors = (
-        first_per_key(
-            within_radius(cores, fringe, radius, spread_by="place_id"),
-            ["member"],
-            [F.asc("distance_m"), F.asc("place_id")],
-        )
+    in_reach = within_radius(cores, fringe, radius, spread_by="place_id")
+    hotspots = materialize(
+        first_per_key(in_reach, ["member"], [F.asc("distance_m"), F.asc("place_id")])
         .selectExpr("member AS place_id", "place_id AS node")
         .union(cores.selectExpr("place_id", "place_id AS node"))
-    )
-    hotspots = materialize(
-        anchors.join(connected_components(chain_links(cores, radius)), "node", "left").select(
-            "place_id", F.coalesce("component", "node").alias("hotspot_id")
-        )
+        .join(connected_components(chain_links(cores, radius)), "node", "left")
+        .select("place_id", F.coalesce("component", "node").alias("hotspot_id"))
     )
     sized = with_group_size(hotspots, ["hotspot_id"], "hotspot_size", spread_by=["place_id"])
     return points.join(sized, "place_id", "left").select("place_id", "is_core", "hotspot_id", "hotspot_size")

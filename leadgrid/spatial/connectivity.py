@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from leadgrid.functions import hexgrid
 from leadgrid.functions.hexgrid import NEIGHBOUR_STEPS
 from leadgrid.operators.components import connected_components
+from leadgrid.session import parallel_tasks
 from leadgrid.sources.scratch import materialize
 from leadgrid.spatial.points import valid_hubs, with_cell
 from leadgrid.tasks import ship_by_value
@@ -16,8 +17,7 @@ from leadgrid.tasks import ship_by_value
 TILE_CELLS = 128
 
 _CELL = ["q", "r"]
-_TILE = ["tile_q", "tile_r"]
-_LABEL_COLUMNS = ("q", "r", "wave", "hub_id")
+_LABEL = ["wave", "hub_id"]
 
 
 def gap_regions(open_cells: DataFrame) -> DataFrame:
@@ -47,42 +47,40 @@ def expansion_waves(hubs: DataFrame, cells: DataFrame, tile_cells: int = TILE_CE
     pass, over those tiles alone.
     """
     ship_by_value(_settle_tile)
-    tile = {name: F.floor(F.col(axis) / tile_cells + 0.5) for name, axis in zip(_TILE, _CELL, strict=True)}
-    planned = cells.select("cell_id").withColumns(hexgrid.axial(F.col("cell_id")))
-    grid = planned.select(*_CELL).dropna().withColumns(tile)
+    tile = F.array(*(F.floor(F.col(axis) / tile_cells + 0.5) for axis in _CELL))
+    planned = materialize(cells.select("cell_id").withColumns(hexgrid.axial(F.col("cell_id"))))
+    unlabelled = dict.fromkeys(_LABEL, F.lit(None).cast("long"))
+    grid = planned.select(*_CELL).dropna().withColumns(unlabelled)
     offers = with_cell(valid_hubs(hubs)).select(*_CELL, F.lit(0).cast("long").alias("wave"), "hub_id")
-    labels = offers.limit(0)
-    while True:
-        active = offers.withColumns(tile).select(*_TILE).distinct()
-        known = _best_labels(labels.union(offers))
+    while not (offers := materialize(_improvements(offers, grid))).isEmpty():
+        active, is_active = offers.select(tile.alias("active")).distinct(), tile == F.col("active")
         settled = (
-            grid.join(active, _TILE, "left_semi")
-            .join(known, _CELL, "left")
-            .groupBy(*_TILE)
-            .applyInArrow(_settle_tile, ", ".join(f"{name} bigint" for name in _LABEL_COLUMNS))
+            grid.join(active, is_active, "left_semi")
+            .union(offers)
+            .withColumn("tile", tile)
+            .repartition(parallel_tasks(cells.sparkSession), "tile")
+            .groupBy("tile")
+            .applyInArrow(_settle_tile, grid.schema)
         )
-        resting = labels.withColumns(tile).join(active, _TILE, "left_anti").select(*_LABEL_COLUMNS)
-        labels = materialize(resting.union(settled))
-        across = (
-            labels.withColumns(tile)
-            .select("*", hexgrid.each_step(NEIGHBOUR_STEPS))
-            .selectExpr("q + dq AS q", "r + dr AS r", "wave + 1 AS wave", "hub_id", *_TILE)
-            .where((tile["tile_q"] != F.col("tile_q")) | (tile["tile_r"] != F.col("tile_r")))
-            .join(grid, _CELL, "left_semi")
-            .join(labels.select(*_CELL, F.struct("wave", "hub_id").alias("held")), _CELL, "left")
+        grid = materialize(grid.join(active, is_active, "left_anti").union(settled))
+        offers = (
+            grid.where("wave IS NOT NULL")
+            .select("*", tile.alias("own_tile"), hexgrid.each_step(NEIGHBOUR_STEPS))
+            .selectExpr("q + dq AS q", "r + dr AS r", "wave + 1 AS wave", "hub_id", "own_tile")
+            .where(tile != F.col("own_tile"))
         )
-        offers = materialize(across.where("held IS NULL OR struct(wave, hub_id) < held").select(*_LABEL_COLUMNS))
-        if offers.isEmpty():
-            return planned.join(labels, _CELL, "left").select("cell_id", F.col("wave").cast("int"), "hub_id")
+    return planned.join(grid, _CELL, "left").select("cell_id", F.col("wave").cast("int"), "hub_id")
 
 
-def _best_labels(labels: DataFrame) -> DataFrame:
-    return labels.groupBy(*_CELL).agg(F.min(F.struct("wave", "hub_id")).alias("best")).select(*_CELL, "best.*")
+def _improvements(offers: DataFrame, grid: DataFrame) -> DataFrame:
+    """The best label offered to each cell of the grid, where it beats the one that the cell holds."""
+    best = offers.groupBy(*_CELL).agg(F.min(F.struct(*_LABEL)).alias("offer"))
+    return best.join(grid, _CELL).where("wave IS NULL OR offer < struct(wave, hub_id)").select(*_CELL, "offer.*")
 
 
 def _settle_tile(tile: pa.Table) -> pa.Table:
-    """Spread the labels that some cells of a tile start with to all cells that they can reach within it."""
-    cells = list(zip(*(tile[name].to_pylist() for name in _LABEL_COLUMNS), strict=True))
+    """Each cell of a tile once, after the labels that some start with have spread as far as they can within it."""
+    cells = list(zip(*(tile[name].to_pylist() for name in _CELL + _LABEL), strict=True))
     unsettled = {(q, r) for q, r, _, _ in cells}
     frontier = sorted((wave, hub, q, r) for q, r, wave, hub in cells if wave is not None)
     settled = []
@@ -94,4 +92,5 @@ def _settle_tile(tile: pa.Table) -> pa.Table:
             for dq, dr in NEIGHBOUR_STEPS:
                 if (q + dq, r + dr) in unsettled:
                     heapq.heappush(frontier, (wave + 1, hub, q + dq, r + dr))
-    return pa.Table.from_pylist(settled, pa.schema(dict.fromkeys(_LABEL_COLUMNS, pa.int64())))
+    unreached = [{"q": q, "r": r} for q, r in unsettled]
+    return pa.Table.from_pylist(settled + unreached, pa.schema(dict.fromkeys(_CELL + _LABEL, pa.int64())))

@@ -24,11 +24,13 @@ def in_tile(points: DataFrame, side: float) -> DataFrame:
     return points.withColumns({name: F.floor(F.col(axis) / side) for name, axis in zip(TILE, "xy", strict=True)})
 
 
-def _around_tile(centres: DataFrame, side: float) -> DataFrame:
-    """Repeat each centre for its own tile and the eight around it."""
+def _on_common_tiles(points: DataFrame, centres: DataFrame, radius: float) -> tuple[DataFrame, DataFrame]:
+    """Each point in its tile, and each centre in the four tiles that its circle can touch."""
+    side = 2 * radius
     for name, axis in zip(TILE, (F.col("centre_x"), F.col("centre_y")), strict=True):
-        centres = centres.withColumn(name, each_integer(F.floor((axis - side) / side), F.floor((axis + side) / side)))
-    return centres
+        first, last = F.floor((axis - radius) / side), F.floor((axis + radius) / side)
+        centres = centres.withColumn(name, each_integer(first, last))
+    return in_tile(points, side), centres
 
 
 def within_radius(
@@ -40,7 +42,8 @@ def within_radius(
     shuffle, which lets adaptive execution split a tile that holds many bytes. Where each point meets many
     centres, name a column of the points in ``spread_by`` to have crowded tiles salted by their row count.
     """
-    tiled, reaching, keys = in_tile(points, radius), _around_tile(centres, radius), TILE
+    tiled, reaching = _on_common_tiles(points, centres, radius)
+    keys = TILE
     if spread_by:
         tiled, reaching, keys = salted(tiled, reaching, keys, spread_by=[spread_by])
     opposite = {key: f"{key}_of_centre" for key in keys}
@@ -59,10 +62,10 @@ def nearest_within(points: DataFrame, targets: DataFrame, radius: float) -> Data
     targets, the tile is divided and weeded again, so the work in a town follows its size, not the square of it.
     """
     spots = targets.groupBy(F.col("x").alias("centre_x"), F.col("y").alias("centre_y"))
-    candidates = _around_tile(materialize(spots.agg(F.min("target_id").alias("target_id"))), radius)
-    points, side = in_tile(points.select("place_id", "x", "y"), radius), radius
+    centres = materialize(spots.agg(F.min("target_id").alias("target_id")))
+    points, candidates = _on_common_tiles(points.select("place_id", "x", "y"), centres, radius)
     affordable_pairs = FEW_TARGETS * points.count()
-    pairs = []
+    pairs, side = [], radius
     while True:
         side /= ZOOM
         candidates, points = materialize(_contenders(points, candidates, side, radius)), in_tile(points, side)

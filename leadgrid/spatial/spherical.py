@@ -44,7 +44,7 @@ def hub_cells(hubs: DataFrame) -> DataFrame:
     disks = disk_steps(_on_grid(valid_hubs(hubs).select("hub_id", "rings", "lat", "lng")))
     steps = hexgrid.steps_apart(F.col("dq"), F.col("dr")).cast("int")
     cells = disks.select("hub_id", steps.alias("steps"), "face", F.expr("q + dq AS q"), F.expr("r + dr AS r"))
-    # Half way round a corner of the icosahedron is three faces on.
+    # Half way around a corner of the icosahedron is three faces on.
     for _ in range(3):
         cells = _across_edges(cells)
     on_face = _with_id(_with_centre(cells.where(F.size(_edges_passed()) == 0)))
@@ -174,15 +174,13 @@ def _with_id(cells: DataFrame) -> DataFrame:
         climbing = climbing.withColumn("step", descendants[F.expr("pmod(q, 7) * 7 + pmod(r, 7)")]).withColumns(
             {"q": F.expr("(q - step.q) div 7"), "r": F.expr("(r - step.r) div 7"), "path": F.expr("step.path || path")}
         )
-    base = _table(icosahedron.base_cells(), "struct<number:bigint,turns:array<int>>")[
-        F.expr("face * 25 + (q + 2) * 5 + r + 2")
-    ]
+    base_cells = _table(icosahedron.base_cells(), "struct<number:bigint,turns:array<int>>")
     turns = "base.turns[int(left(trim(LEADING '0' FROM path) || '0', 1))]"
     digits = f"translate(path, '123456', substr('{_CHILD_DIGITS * 2}', {turns} + 1, 6))"
     below_base = f"bigint(conv(rpad({digits}, {_ID_DIGITS}, '7'), 8, 10))"
     index = f"{_ID_HEADER} + shiftleft(base.number, {_BASE_CELL_SHIFT}) + {below_base}"
     return (
-        climbing.withColumn("base", base)
+        climbing.withColumn("base", base_cells[F.expr("face * 25 + (q + 2) * 5 + r + 2")])
         .withColumn("cell_id", F.expr(f"lower(hex({index}))"))
         .drop("face", "q", "r", "path", "step", "base")
     )
@@ -197,7 +195,7 @@ def _edges_passed() -> Column:
 
 
 def _across_edges(cells: DataFrame) -> DataFrame:
-    """Carry positions beyond an edge over to the next face; one behind a corner goes both ways round it."""
+    """Carry positions beyond an edge over to the next face; one behind a corner goes both ways around it."""
     crossings = _table(icosahedron.crossings(), "struct<face:int,turn:struct<q:int,r:int>,shift:struct<q:int,r:int>>")
     carried = {
         "face": "way.face",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadgrid.sources import filesystem
+from leadgrid.sources.versions import current_path, list_versions, new_version
 from leadgrid.streaming.job import StreamJob
 
 DELIVERIES = 3
@@ -27,16 +28,21 @@ def replay(
 ) -> DataFrame:
     """Build a streaming job's state and output from stored history, and return the output.
 
-    The rows are dealt round into deliveries, so each spans the whole history and most rows arrive late. The job
-    is started anew from its checkpoint for every delivery. Files put into ``<folder>/inbox`` afterwards continue
-    the same stream.
+    The rows are dealt in turn into deliveries, so each spans the whole history and most rows arrive late. The job
+    is started anew from its checkpoint for every delivery. A replay that stopped resumes when it is called again,
+    and files put into ``<folder>/inbox`` afterwards continue the same stream.
     """
-    spark, inbox = history.sparkSession, f"{folder}/inbox"
-    dealt = history.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-    dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
+    spark, waiting, inbox = history.sparkSession, f"{folder}/waiting", f"{folder}/inbox"
+    if not list_versions(spark, waiting):
+        with new_version(spark, waiting) as path:
+            dealt = history.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
+            dealt.write.partitionBy("delivery").parquet(path)
     filesystem.make_folder(spark, inbox)
     job = make_job(watch_folder(spark, inbox, history.schema), folder)
-    for number, delivery in enumerate(filesystem.glob(spark, f"{folder}/waiting/delivery=*")):
-        filesystem.move(spark, delivery, f"{inbox}/{number}")
+    undelivered = filesystem.glob(spark, f"{current_path(spark, waiting)}/delivery=*")
+    for delivery in undelivered:
+        filesystem.move(spark, delivery, f"{inbox}/history-{delivery.rpartition('=')[2]}")
+        job.catch_up()
+    if not undelivered:
         job.catch_up()
     return job.result()

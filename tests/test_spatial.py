@@ -13,12 +13,12 @@ from leadgrid.operators.similar_names import similar_name_pairs
 from leadgrid.queries.defaults import current_leads
 from leadgrid.sources.inputs import read_inputs
 from leadgrid.sources.literals import literal_table
-from leadgrid.spatial.clusters import chain_links
+from leadgrid.spatial.clusters import chain_links, duplicate_listing_clusters
 from leadgrid.spatial.connectivity import expansion_waves
 from leadgrid.spatial.points import with_cell
 from leadgrid.spatial.proximity import nearest_within
 from leadgrid.spatial.tiling import hub_cells
-from tests.builders import cell, frame, tuples
+from tests.builders import cell, document, frame, leads, location, tuples
 from tests.comparison import assert_same_rows, records, stated_result
 
 POINTS = "place_id long, x double, y double"
@@ -72,6 +72,16 @@ def test_chain_links_connect_what_all_pairs_would_with_far_fewer_edges(spark, sm
     assert len(links) < len(pairs) / 10
 
 
+def test_a_namesake_does_not_bridge_the_gap_between_listings_that_share_a_phone(spark):
+    listings = {"a": (1, 1, "A", "1"), "b": (69, 69, "B", "1"), "c": (69, 1, "A", "2"), "d": (130, -60, "D", "1")}
+    documents = [
+        document(place_id, name, location=location(x, y), internationalPhoneNumber=phone)
+        for place_id, (x, y, name, phone) in listings.items()
+    ]
+    clusters = duplicate_listing_clusters(leads(spark, *documents))
+    assert dict(tuples(clusters, "place_id", "cluster_id")) == {"a": "a", "b": "a", "c": "a", "d": "d"}
+
+
 def test_components_join_up_across_tasks(spark, small_slices):
     dice = random.Random(5)
     path = dice.sample(range(150), 150)

@@ -16,7 +16,7 @@ from leadgrid.sources.versions import list_versions
 from leadgrid.streaming.archive import CellCompletion, FileIngest
 from leadgrid.streaming.leads import AreaSummary, LeadsUpsert, NewLeadAlerts, StatusChanges
 from leadgrid.streaming.monitors import FreshnessGaps, HourlyQuality
-from leadgrid.streaming.replay import watch_folder
+from leadgrid.streaming.replay import replay, watch_folder
 from leadgrid.streaming.tables import KeyedTable
 from tests.builders import arrow_table, cell, document, frame, landed, sighting, tuples
 from tests.comparison import records
@@ -119,6 +119,13 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(deliver, job, column
     assert tuples(deliver(job, sighting(1, "p")).result(), column) == [(1,)]
 
 
+def test_replaying_history_a_second_time_changes_nothing(spark, tmp_path):
+    history = frame(spark, "landed_files", [landed(f"0_{r}", "hostel", [document("a")]) for r in range(2)]).coalesce(1)
+    for _ in range(2):
+        store = replay(history, FileIngest, str(tmp_path))
+        assert tuples(store, "file_key", "documents") == [("raw/0_1/hostel.json", 2)]
+
+
 def test_a_keyed_table_reads_the_same_across_compactions(spark, tmp_path):
     schema = "key string, value int"
     table = KeyedTable(spark, str(tmp_path), literal_table(spark, [], schema).schema, ["key"], compact_after=2)
