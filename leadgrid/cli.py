@@ -113,8 +113,7 @@ def _now() -> datetime:
 
 
 def _list(_arguments: argparse.Namespace) -> int:
-    for name, job in all_jobs().items():
-        print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name:30}{inspect.getdoc(job).splitlines()[0]}" for name, job in all_jobs().items()))
     return OK
 
 

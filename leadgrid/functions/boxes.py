@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from leadgrid.functions.hexgrid import length
 
+# Far above the rounding error of a squared distance within the region.
+_CLEARLY_M2 = 1e-3
+
 
 def bounding_box() -> Column:
     """An aggregate: the box around a group's ``x`` and ``y``."""
@@ -28,3 +31,13 @@ def greatest_distance(one: Column, other: Column) -> Column:
     across = F.greatest(one.east - other.west, other.east - one.west)
     along = F.greatest(one.north - other.south, other.north - one.south)
     return length(across, along)
+
+
+def nearer_throughout(box: Column, one: Column, other: Column) -> Column:
+    """Whether all of the box is clearly nearer to the point ``one`` than to ``other``, both structs ``(x, y)``.
+
+    The corner that lies furthest in the direction from ``one`` to ``other`` decides.
+    """
+    x = F.when(other.x > one.x, box.east).otherwise(box.west)
+    y = F.when(other.y > one.y, box.north).otherwise(box.south)
+    return (x - one.x) ** 2 + (y - one.y) ** 2 + _CLEARLY_M2 < (x - other.x) ** 2 + (y - other.y) ** 2

@@ -3,14 +3,16 @@
 The join is exact without comparing all names of a pincode. With each name's trigrams ordered from rare to
 common, two similar names must share one of their first few (Xiao, Wang, Lin and Yu, "Efficient Similarity
 Joins for Near Duplicate Detection", WWW 2008), so common words such as "restaurant" do not bring names together.
-Most names that do meet are told apart by 64 bits (Sandes, Teodoro and Melo, "Bitmap Filter", 2017).
+Most names that do meet are told apart by 128 bits (Sandes, Teodoro and Melo, "Bitmap Filter", 2017).
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadgrid.functions.evaluation import computed_once
 from leadgrid.functions.names import folded, trigrams
 from leadgrid.operators.skew import salted_join, with_group_size
+from leadgrid.session import parallel_tasks
 from leadgrid.sources.scratch import materialize
 
 MIN_SIMILARITY = 0.7
@@ -34,8 +36,9 @@ def similar_name_pairs(leads: DataFrame, threshold: float = MIN_SIMILARITY, bloc
     for side in "ab":
         details = names.select("id", "spelling", _blocks("count", block_rows))
         pairs = pairs.join(details.toDF(f"id_{side}", f"spelling_{side}", f"blocks_{side}"), f"id_{side}")
-    one, other = trigrams(F.col("spelling_a")), trigrams(F.col("spelling_b"))
-    scored = pairs.withColumn("similarity", F.size(F.array_intersect(one, other)) / F.size(F.array_union(one, other)))
+        pairs = pairs.withColumn(f"grams_{side}", computed_once(trigrams(F.col(f"spelling_{side}"))))
+    shared = F.size(F.array_intersect("grams_a", "grams_b"))
+    scored = pairs.withColumn("similarity", shared / F.size(F.array_union("grams_a", "grams_b")))
     carriers = salted_join(listings, names, _SPELLING, spread_by=["place_id"], sizes=names)
     block = _own_block("place_id", _blocks("count", block_rows))
     return _as_lead_pairs(scored.where(F.col("similarity") >= threshold), carriers.select("id", block, "place_id"))
@@ -44,37 +47,49 @@ def similar_name_pairs(leads: DataFrame, threshold: float = MIN_SIMILARITY, bloc
 def _rarest_trigrams(names: DataFrame, threshold: float) -> DataFrame:
     """For each name, those trigrams of which a similar name must have one.
 
-    Each comes with the name's ``size``, the trigrams ``left`` from it on, and a ``bitmap`` of all of them.
+    Each comes with the name's ``size``, the trigrams ``left`` from it on, and a bitmap of all of them.
     """
     grams = names.select("pincode", "id", F.explode(trigrams(F.col("spelling"))).alias("gram"))
     hashed = grams.withColumn("gram", F.xxhash64("gram"))
     size = F.size("ranked")
     rarest = F.slice("ranked", 1, (size - F.ceil(size * threshold - _SLACK) + 1).cast("int"))
-    return (
+    return materialize(
         with_group_size(hashed, ["pincode", "gram"], "frequency", spread_by=["id"])
         .groupBy("id", "pincode")
         .agg(
             F.sort_array(F.collect_list(F.struct("frequency", "gram"))).alias("ranked"),
-            F.expr("bit_or(shiftleft(1L, int(gram & 63))) AS bitmap"),
+            F.expr("bit_or(shiftleft(bigint(gram < 0), int(gram & 63))) AS low_bits"),
+            F.expr("bit_or(shiftleft(bigint(gram >= 0), int(gram & 63))) AS high_bits"),
         )
-        .select("id", "pincode", "bitmap", size.alias("size"), F.posexplode(rarest))
-        .selectExpr("id", "pincode", "bitmap", "size", "size - pos AS left", "col.*")
+        .select("id", "pincode", "low_bits", "high_bits", size.alias("size"), F.posexplode(rarest))
+        .selectExpr("id", "pincode", "low_bits", "high_bits", "size", "size - pos AS left", "col.*")
         .where("frequency > 1")
     )
 
 
 def _candidates(postings: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    """Pairs ``(id_a, id_b, pincode)`` of different names, among which are all similar ones."""
-    blocks = _blocks("frequency", block_rows)
-    dealt = materialize(postings).select("*", _own_block("id", blocks).alias("own"), _each_block(blocks).alias("other"))
-    meet = F.expr("a.pincode = b.pincode AND a.gram = b.gram AND a.own = b.other AND a.other = b.own AND a.id < b.id")
+    """Pairs ``(id_a, id_b, pincode)`` of a shorter and a longer name, among which are all similar ones."""
+    blocks, keys = _blocks("frequency", block_rows), ["pincode", "gram", "block_a", "block_b"]
+
+    def must_share(together: Column) -> Column:
+        return together * (threshold / (1 + threshold)) - _SLACK
+
+    def dealt(rows: DataFrame, side: str, other: str) -> DataFrame:
+        rows = rows.withColumn(f"block_{side}", _own_block("id", blocks))
+        rows = rows.withColumn(f"block_{other}", _each_block(blocks))
+        return rows.repartition(parallel_tasks(rows.sparkSession), *keys).alias(side)
+
+    shorter = dealt(postings.where(F.col("left") >= must_share(F.col("size") * 2)), "a", "b")
     together = F.expr("a.size + b.size")
-    must_share = together * (threshold / (1 + threshold)) - _SLACK
-    # A bit that only one bitmap has stands for at least one trigram that is not shared.
-    few_differ = F.expr("bit_count(a.bitmap ^ b.bitmap)") <= together - 2 * must_share
-    enough_left = F.least("a.left", "b.left") >= must_share
-    pairs = dealt.alias("a").join(dealt.alias("b"), few_differ & enough_left & meet)
-    return pairs.selectExpr("a.id AS id_a", "b.id AS id_b", "a.pincode").distinct()
+    # A bit that only one name has stands for at least one trigram that is not shared.
+    unshared = F.expr("bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)")
+    return (
+        shorter.join(dealt(postings, "b", "a").hint("merge"), keys)
+        .where((unshared <= together - 2 * must_share(together)) & (F.col("b.left") >= must_share(together)))
+        .where("a.size < b.size OR (a.size = b.size AND a.id < b.id)")
+        .selectExpr("a.id AS id_a", "b.id AS id_b", "pincode")
+        .distinct()
+    )
 
 
 def _as_lead_pairs(matches: DataFrame, carriers: DataFrame) -> DataFrame:

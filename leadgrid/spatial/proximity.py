@@ -5,13 +5,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadgrid.functions.boxes import bounding_box, greatest_distance, least_distance, point_box
+from leadgrid.functions.boxes import bounding_box, greatest_distance, least_distance, nearer_throughout, point_box
 from leadgrid.functions.hexgrid import each_integer, length
 from leadgrid.operators.skew import first_per_key, salted, salted_join
 from leadgrid.sources.scratch import materialize
 
 TILE = ["tile_x", "tile_y"]
-# A nearest-neighbour search divides tiles by ZOOM each way until a point is left with about this many targets.
+# A nearest-neighbour search divides tiles, by ZOOM or more each way, until a point has about this many targets.
 FEW_TARGETS = 64
 ZOOM = 4
 
@@ -55,7 +55,7 @@ def within_radius(
 def nearest_within(points: DataFrame, targets: DataFrame, radius: float) -> DataFrame:
     """``place_id``, ``target_id`` and ``distance_m`` of each point that has a target within ``radius``.
 
-    Points are ``(place_id, x, y)`` and targets ``(target_id, x, y)``; both are read more than once. Ties go to
+    Points are ``(place_id, x, y)`` and are read more than once; targets are ``(target_id, x, y)``. Ties go to
     the lowest ``target_id``, so of the targets on one spot only that one is kept from the start.
 
     Targets are weeded out per tile before any point meets them. Where many points would still meet many
@@ -65,16 +65,19 @@ def nearest_within(points: DataFrame, targets: DataFrame, radius: float) -> Data
     centres = materialize(spots.agg(F.min("target_id").alias("target_id")))
     points, candidates = _on_common_tiles(points.select("place_id", "x", "y"), centres, radius)
     affordable_pairs = FEW_TARGETS * points.count()
-    pairs, side = [], radius
+    pairs, side = [], radius / ZOOM
     while True:
-        side /= ZOOM
         candidates, points = materialize(_contenders(points, candidates, side, radius)), in_tile(points, side)
-        sizes = candidates.groupBy(*TILE, "separable_points").count()
-        crowded = sizes.where(F.least("separable_points", "count") > FEW_TARGETS)
-        if (crowded.selectExpr("sum(double(separable_points) * count)").first()[0] or 0) <= affordable_pairs:
+        sizes = candidates.where("extent > 0").groupBy(*TILE, "points", "extent").count()
+        crowded = sizes.where(F.least("points", "count") > FEW_TARGETS)
+        crowded_pairs, extent = crowded.selectExpr("sum(double(points) * count)", "max(extent)").first()
+        if (crowded_pairs or 0) <= affordable_pairs:
             break
         pairs.append(_meet(points, candidates.join(crowded, TILE, "left_anti")))
         points, candidates = (materialize(rows.join(crowded, TILE, "left_semi")) for rows in (points, candidates))
+        side /= ZOOM
+        while side > extent / 2:
+            side /= 2
     in_reach = reduce(DataFrame.union, pairs, _meet(points, candidates)).where(F.col("distance_m") <= radius)
     return first_per_key(in_reach, ["place_id"], [F.asc("distance_m"), F.asc("target_id")])
 
@@ -82,22 +85,25 @@ def nearest_within(points: DataFrame, targets: DataFrame, radius: float) -> Data
 def _contenders(points: DataFrame, candidates: DataFrame, side: float, radius: float) -> DataFrame:
     """Divide each tile into smaller ones, and give each the candidates that could be nearest to a point in it.
 
-    A target cannot be if another one is nearer to all of the tile's points than it is to any.
+    Each tile has a favourite, and a target cannot be nearest if the favourite is nearer throughout the box around
+    the tile's points (Kanungo et al., "An Efficient k-Means Clustering Algorithm", 2002).
     """
     box, target = F.col("box"), point_box("centre_x", "centre_y")
+    in_reach = least_distance(box, target) <= radius
     parts = (
         points.groupBy(*TILE, *(F.floor(F.col(axis) / side).alias(f"part_{axis}") for axis in "xy"))
         .agg(bounding_box().alias("box"), F.count("*").alias("points"))
-        .withColumn("separable_points", F.when(greatest_distance(box, box) > 0, F.col("points")).otherwise(1))
+        .withColumn("extent", greatest_distance(box, box))
     )
     candidates = candidates.select(*TILE, *_TARGET)
     candidates, parts, keys = salted(candidates, materialize(parts), TILE, spread_by=["target_id"])
-    assured = F.least(F.min(greatest_distance(box, target)), F.lit(radius)).alias("assured")
-    bounded = parts.join(candidates.join(parts, keys).groupBy(*_PART).agg(assured), _PART)
+    spot = F.expr("struct(centre_x AS x, centre_y AS y)")
+    favourite = F.min_by(spot, greatest_distance(box, target)).alias("favourite")
+    favourites = candidates.join(parts, keys).where(in_reach).groupBy(*_PART).agg(favourite)
     return (
-        candidates.join(bounded, keys)
-        .where(least_distance(box, target) <= F.col("assured"))
-        .selectExpr("part_x AS tile_x", "part_y AS tile_y", "separable_points", *_TARGET)
+        candidates.join(parts.join(favourites, _PART), keys)
+        .where(in_reach & ~nearer_throughout(box, F.col("favourite"), spot))
+        .selectExpr("part_x AS tile_x", "part_y AS tile_y", "points", "extent", *_TARGET)
     )
 
 
