@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from functools import partial
 
+from leadgrid.functions.scoring import LeadRules
 from leadgrid.plans.daily_load import DailyInputs, recorded_answers
 from leadgrid.plans.daily_run import run_day, run_day_with_quarantine
 from leadgrid.plans.locations import Locations
@@ -16,6 +17,7 @@ from leadgrid.quality.checks import gate
 from leadgrid.quality.rules import rules_gate
 from leadgrid.queries.listing import all_jobs
 from leadgrid.session import build_session
+from leadgrid.settings import CLOSED_STATUSES
 from leadgrid.sources.archive_folder import ArchiveFolder
 from leadgrid.sources.catalog import Catalog
 from leadgrid.sources.inputs import SCHEMAS, read_input, read_optional_input
@@ -90,6 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     day.add_argument("output_dir", help="the folder of the archive, the tables and the exports; the same every day")
     day.add_argument("--run-at", type=datetime.fromisoformat, default=_now(), help="repeat it to resume a stopped run")
     day.add_argument("--quarantine", action="store_true", help="set bad leads aside instead of stopping")
+    day.add_argument("--closed", nargs="+", default=CLOSED_STATUSES, metavar="STATUS", help="statuses to leave out")
     day.add_argument("--service-url", help=f"call the service with ${API_KEY_VARIABLE}; default: read api_responses")
     day.add_argument("--parallel-calls", type=int, help="the most calls to the service at a time")
     day.add_argument("--prefix", help="publish the marts in the catalog, in the namespace <prefix>prod")
@@ -148,7 +151,8 @@ def _day(arguments: argparse.Namespace) -> int:
         fetch = recorded_answers(read_input(spark, data_dir, "api_responses"))
     earlier = (read_optional_input(spark, data_dir, name) for name in ("landed_files", "raw_places"))
     inputs = DailyInputs(read_input(spark, data_dir, "search_cells"), fetch, *earlier)
-    report = (run_day_with_quarantine if arguments.quarantine else run_day)(inputs, locations, arguments.run_at)
+    run = run_day_with_quarantine if arguments.quarantine else run_day
+    report = run(inputs, locations, arguments.run_at, LeadRules(closed_statuses=arguments.closed))
     report.stages(spark).show(truncate=False)
     if not report.passed:
         return GATE_FAILED

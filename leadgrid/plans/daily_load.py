@@ -57,7 +57,7 @@ class DailyLoad:
 
     def run(self) -> DataFrame:
         """Take all steps that are still open, and return the store."""
-        if self.label not in self._settled_loads():
+        if not self._is_loaded():
             self.land()
             self.merge()
         self.finish()
@@ -90,7 +90,7 @@ class DailyLoad:
 
     def merge(self) -> None:
         """Load all files, old and new, of the planned cells that are now complete. The other cells wait."""
-        if self.label not in self._settled_loads():
+        if not self._is_loaded():
             self.store.load(self._batch_files(), self.run_at)
 
     def finish(self) -> None:
@@ -113,16 +113,20 @@ class DailyLoad:
         return files.join(expected_files(processed_cells(files)), "file_key", "left_semi")
 
     def _unloaded_cells(self) -> DataFrame:
-        """The cells of this plan, and of those just before it whose loads stopped and were never restarted."""
-        settled = self._settled_loads()
-        abandoned = takewhile(lambda plan: plan.label not in settled, reversed(list_versions(self.spark, self._plans)))
-        earlier = self.spark.read.schema(_PLAN_SCHEMA).parquet(
-            *(plan.path for plan in abandoned if plan.label != self.label)
-        )
-        return self.plan().unionByName(earlier).select("cell_id").distinct()
-
-    def _settled_loads(self) -> set[str]:
-        return self.store.merged_loads() | self._labels(self._finished).keys()
+        """The cells of this plan, and of those whose loads stopped and were never restarted."""
+        abandoned = (path for label, path in self._unloaded_plans().items() if label != self.label)
+        planned = self.plan().unionByName(self.spark.read.schema(_PLAN_SCHEMA).parquet(*abandoned))
+        return planned.select("cell_id").distinct()
+
+    def _unloaded_plans(self) -> dict[str, str]:
+        """The paths, by label, of the plans made since the last one that was loaded."""
+        loaded = self.store.merged_loads() | self._labels(self._finished).keys()
+        newest_first = reversed(self._labels(self._plans).items())
+        return dict(takewhile(lambda plan: plan[0] not in loaded, newest_first))
+
+    def _is_loaded(self) -> bool:
+        """Whether this load's plan has been carried out, by itself or by a later load."""
+        return self.label in self._labels(self._plans) and self.label not in self._unloaded_plans()
 
     def _labels(self, folder: str) -> dict[str, str]:
         return {version.label: version.path for version in list_versions(self.spark, folder)}

@@ -15,13 +15,17 @@ from leadgrid.plans.raw_store import RawStore, load_listed_files
 from leadgrid.queries.defaults import RUN_AT, output_locations
 from leadgrid.sources.call_list_csv import no_call_list, read_call_list
 from leadgrid.sources.catalog import Catalog
-from leadgrid.sources.inputs import read_for_parsing, read_inputs
+from leadgrid.sources.inputs import read_for_parsing, read_input
 
 
 def recorded_day(spark: SparkSession, data_dir: str) -> DailyInputs:
     """A day whose calls to the service have already been made and are in ``api_responses``."""
-    cells, files, raw = read_inputs(spark, data_dir, "search_cells", "landed_files", "raw_places")
-    return DailyInputs(cells, recorded_answers(read_for_parsing(spark, data_dir, "api_responses")), files, raw)
+    return DailyInputs(
+        search_cells=read_input(spark, data_dir, "search_cells"),
+        fetch=recorded_answers(read_for_parsing(spark, data_dir, "api_responses")),
+        landed_files=read_input(spark, data_dir, "landed_files"),
+        raw_places=read_for_parsing(spark, data_dir, "raw_places"),
+    )
 
 
 def daily_run(
@@ -73,9 +77,9 @@ def merge_listed_files(
     prefix: str | None = None,
 ) -> DataFrame:
     """Upsert the files that the fetch tasks listed into the raw store, and return the store."""
-    tasks, files, raw = read_inputs(spark, data_dir, "fetch_tasks", "landed_files", "raw_places")
+    tasks, files = read_input(spark, data_dir, "fetch_tasks"), read_for_parsing(spark, data_dir, "landed_files")
     locations = output_locations(spark, output_dir)
-    store = RawStore(spark, locations, raw)
+    store = RawStore(spark, locations, read_for_parsing(spark, data_dir, "raw_places"))
     load_listed_files(store, _catalog(spark, locations, prefix), tasks, files, run_at)
     return store_report(store.read())
 

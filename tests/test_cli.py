@@ -26,6 +26,12 @@ def test_the_exit_status_is_the_verdict_of_the_gate(spark, tmp_path, run_at, sta
     assert main(["check", "raw_checks", data_dir, "--run-at", run_at]) == status
 
 
+def test_a_day_that_fails_its_gate_passes_once_the_other_closed_spelling_is_filtered(spark, tmp_path):
+    stored = raw_rows(document("a"), document("b", businessStatus="CLOSED_PERMANENTLY"))
+    command = ["day", write_tables(tmp_path, raw_places=stored), f"{tmp_path}/out", "--run-at", "2025-04-01T06:00"]
+    assert [main(command), main([*command, "--closed", "CLOSED_PERMANENTLY"])] == [1, 0]
+
+
 def test_a_first_day_needs_no_history_and_its_archive_feeds_the_stream(spark, tmp_path, capsys):
     answers = [response(n, "0_0", kind, {"places": [document(f"id-{n}")]}) for n, kind in enumerate(BUSINESS_TYPES)]
     data_dir = write_tables(

@@ -149,9 +149,11 @@ def test_a_restart_does_not_pay_for_the_calls_again(spark, locations):
 
 
 def test_the_next_day_loads_what_an_abandoned_run_had_landed(spark, locations):
-    DailyLoad(one_cell(spark, [document("a")]), locations, RUN_AT).land()
+    abandoned = DailyLoad(one_cell(spark, [document("a"), document(None)]), locations, RUN_AT)
+    abandoned.land()
     next_day = DailyLoad(one_cell(spark, [document("unasked")]), locations, RUN_AT + timedelta(days=1))
-    assert tuples(next_day.run(), "place_id") == [("a",)]
+    assert tuples(next_day.run(), "place_id") == [(None,), ("a",)]
+    assert tuples(abandoned.run(), "place_id") == [(None,), ("a",)]
 
 
 def test_a_cell_waits_until_all_its_files_have_landed(spark, locations):
