@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Only JSON objects convert to a struct, whatever its fields.
+ANY_OBJECT = "struct<any:boolean>"
+
 
 def value_at(value: Column, path: str) -> Column:
     """The JSON value at ``path``: SQL null if it is absent, a JSON null if it is written as one."""
@@ -25,8 +28,8 @@ def members(value: Column) -> Column:
 
 
 def is_object(value: Column) -> Column:
-    """Whether the value is a JSON object. Only objects convert to a struct, whatever its fields."""
-    return F.try_variant_get(value, "$", "struct<any:boolean>").isNotNull()
+    """Whether the value is a JSON object."""
+    return F.try_variant_get(value, "$", ANY_OBJECT).isNotNull()
 
 
 def json_type(value: Column) -> Column:

@@ -15,7 +15,8 @@ from leadgrid.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-MAX_TERMS = 50_000
+# The words that tell a type, and the names of chains, are all common; rarer ones would only enlarge the model.
+MAX_TERMS = 10_000
 
 
 class Classification(NamedTuple):

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadgrid.functions.file_keys import is_place_file, search_of
-from leadgrid.functions.json_values import json_type, members
+from leadgrid.functions.json_values import ANY_OBJECT, json_type, members
 from leadgrid.operators.documents import PLACE_SCHEMA, with_document_fields, with_json
 from leadgrid.operators.leads import load_recency
 from leadgrid.operators.skew import first_per_key
@@ -26,9 +26,10 @@ def place_files(files: DataFrame) -> DataFrame:
     return files.where(is_place_file(key)).withColumns(search_of(key))
 
 
-def with_elements(files: DataFrame) -> DataFrame:
-    """Replace ``body`` by the ``elements`` of its JSON array, null if the file is unreadable."""
-    return with_json(files, "elements", F.col("body"), "array<variant>").drop("body")
+def with_document_count(files: DataFrame) -> DataFrame:
+    """Add the number of ``documents`` in each file, without extracting them; null if the file is unreadable."""
+    parsed = with_json(files, "documents", F.col("body"), f"array<{ANY_OBJECT}>")
+    return parsed.withColumn("documents", F.array_size(F.array_compact("documents")))
 
 
 def archive_entries(files: DataFrame, *fields: str) -> DataFrame:
@@ -37,8 +38,12 @@ def archive_entries(files: DataFrame, *fields: str) -> DataFrame:
     ``document`` is null unless the element is an object. A file without elements has one row too, and ``readable``
     says whether it was an array, so one pass over the bodies serves both the load and the account of what failed.
     """
-    arrays = with_elements(place_files(files)).withColumn("readable", F.col("elements").isNotNull())
-    entries = arrays.select("*", F.posexplode_outer("elements").alias("doc_index", "document")).drop("elements")
+    entries = (
+        with_json(place_files(files), "elements", F.col("body"), "array<variant>")
+        .withColumn("readable", F.isnotnull("elements"))
+        .select("*", F.posexplode_outer("elements").alias("doc_index", "document"))
+        .drop("body", "elements")
+    )
     return with_document_fields(entries, "place_id", *fields)
 
 
@@ -69,7 +74,7 @@ def rejected_entries(entries: DataFrame) -> DataFrame:
 
 def unreadable_files(files: DataFrame) -> DataFrame:
     """The keys and landing times of the place files whose body is not a JSON array."""
-    return with_elements(place_files(files)).where(F.isnull("elements")).select("file_key", "landed_at")
+    return with_document_count(place_files(files)).where(F.isnull("documents")).select("file_key", "landed_at")
 
 
 def scan_documents(files: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from leadgrid.functions.evaluation import Projection, computed_once, project
 from leadgrid.functions.json_values import text_at
 
 _END = "end_of_text"
+_PARSED_DOCUMENT = "get(_parsed.values, 0)"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 # A cast alone would also accept NaN, Infinity and "1d". The limits on the digits keep the value finite.
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]{1,99}(?:\.[0-9]*)?|\.[0-9]+)(?:[eE](?:-[0-9]+|\+?1?[0-9]{1,2}))?\z"
@@ -95,14 +96,15 @@ def _fits_schema(fields: Mapping[str, Field]) -> str:
     """The typed parse reports most mismatches as a flaw, but takes any value for text and lets doubles overflow."""
     doubts = []
     for field in fields.values():
-        value = f"get(_parsed.values, 0).{field.path}"
+        value = f"{_PARSED_DOCUMENT}.{field.path}"
         doubts.append(_looks_like_json(value) if field.type == "string" else f"abs({value}) = double('infinity')")
     one_sound_value = f"_parsed.{_END} AND _parsed.flaw IS NULL AND size(_parsed.values) = 1"
     return f"if({one_sound_value}, ({' OR '.join(doubts)}) IS NOT TRUE, false)"
 
 
 def _as_parsed(fields: Mapping[str, Field]) -> str:
-    return f"struct({', '.join(f'get(_parsed.values, 0).{field.path} AS {name}' for name, field in fields.items())})"
+    values = (f"{_PARSED_DOCUMENT}.{field.path} AS {name}" for name, field in fields.items())
+    return f"struct({', '.join(values)})"
 
 
 def _parsed_again(fields: Mapping[str, Field]) -> str:

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from leadgrid.functions import hexgrid
 from leadgrid.functions.file_keys import file_key
-from leadgrid.functions.json_values import is_object
 from leadgrid.functions.times import moment
-from leadgrid.operators.archive import place_files, with_elements
+from leadgrid.operators.archive import place_files, with_document_count
 from leadgrid.settings import BUSINESS_TYPES, MAX_RESULTS
 
 FILES_PER_CELL = len(BUSINESS_TYPES)
@@ -82,8 +81,8 @@ def saturated_search_refinement(cells: DataFrame, files: DataFrame) -> DataFrame
 
     Seven fine cells cover a cell. The outer six straddle its border, so neighbours may ask for the same one.
     """
-    planned = with_elements(place_files(files).join(cells, "cell_id", "left_semi"))
-    saturated = planned.where(F.size(F.filter("elements", is_object)) >= MAX_RESULTS)
+    planned = with_document_count(place_files(files).join(cells, "cell_id", "left_semi"))
+    saturated = planned.where(F.col("documents") >= MAX_RESULTS)
     a, b = F.col("a"), F.col("b")
     return (
         saturated.withColumns(hexgrid.axial(F.col("cell_id")))

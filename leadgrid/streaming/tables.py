@@ -40,9 +40,12 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[
-            str
-        ], compact_after: int = COMPACT_AFTER_BATCHES
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        keys: Sequence[str],
+        compact_after: int = COMPACT_AFTER_BATCHES,
     ) -> None:
         self.spark, self.folder, self.schema = spark, folder, schema
         self.keys, self.compact_after = list(keys), compact_after

@@ -25,9 +25,8 @@ def plan_of(capsys):
 @pytest.fixture
 def plain_shuffles(spark):
     """Without broadcasts and merged partitions, as when every table is large."""
-    with temporary_settings(
-        spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    ):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with temporary_settings(spark, settings):
         yield
 
 
@@ -56,6 +55,17 @@ def test_a_running_total_carries_over_between_blocks(spark):
     assert tuples(totals, "id", "total") == [(number, number * (number + 1) // 2) for number in range(30)]
 
 
+@pytest.mark.parametrize("job", [marts.call_list_export, planning.coverage_gap_regions])
+def test_a_result_can_be_computed_again_after_its_executors_are_lost(spark, sample_dir, job):
+    result = job(spark, sample_dir)
+    before = result.toArrow()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(result.toArrow(), before)
+
+
 def test_planning_never_reads_the_bodies_of_the_archive(spark, sample_dir, plan_of):
     for job in (planning.unprocessed_cells, planning.missing_cell_types, planning.territory_progress):
         assert "body" not in plan_of(job(spark, sample_dir))
