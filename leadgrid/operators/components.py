@@ -33,9 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = links.toDF("node", "component")
     if tasks == 0:
         return labels
-    local = materialize(links.repartitionByRange(tasks, "a", "b").mapInArrow(_contract, labels.schema))
     if tasks == 1:
-        return local
+        return materialize(links.coalesce(1).mapInArrow(_contract, labels.schema))
+    local = materialize(links.repartitionByRange(tasks, "a", "b").mapInArrow(_contract, labels.schema))
     lowest = local.groupBy("node").agg(F.min("component").alias("root"))
     merged = connected_components(local.join(lowest, "node").select("component", "root").toDF("a", "b"))
     relabelled = salted_join(lowest, merged.toDF("root", "component"), ["root"], "left", spread_by=["node"])
@@ -50,9 +50,14 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     edges = pa.Table.from_batches(batches)
     nodes = pa.chunked_array([*edges["a"].chunks, *edges["b"].chunks]).unique().sort()
     a, b = (pc.index_in(edges[end], nodes).to_numpy() for end in ("a", "b"))
-    parent = np.arange(len(nodes))
+    yield pa.RecordBatch.from_arrays([nodes, nodes.take(lowest_linked(len(nodes), a, b))], ["node", "component"])
+
+
+def lowest_linked(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the numbers below ``size``, the lowest one that the edges from ``a`` to ``b`` connect it with."""
+    parent = np.arange(size)
     while not np.array_equal(root_a := parent[a], root_b := parent[b]):
         np.minimum.at(parent, np.maximum(root_a, root_b), np.minimum(root_a, root_b))
         while not np.array_equal(grandparent := parent[parent], parent):
             parent = grandparent
-    yield pa.RecordBatch.from_arrays([nodes, nodes.take(parent)], ["node", "component"])
+    return parent

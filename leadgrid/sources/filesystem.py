@@ -1,5 +1,8 @@
 """The few folder operations that the jobs need, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -51,6 +54,19 @@ def remove_on_exit(spark: SparkSession, path: str) -> None:
     fs.deleteOnExit(target)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, path: str) -> Iterator[None]:
+    """Make a new folder and remove it after the ``with`` block; fail if the path exists."""
+    fs, target = _resolve(spark, path)
+    if fs.exists(target):
+        raise FileExistsError(path)
+    fs.mkdirs(target)
+    try:
+        yield
+    finally:
+        fs.delete(target, True)
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename a file or folder."""
     fs, origin = _resolve(spark, source)

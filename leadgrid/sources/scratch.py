@@ -2,12 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadgrid.session import temporary_settings
 from leadgrid.sources import filesystem
 
+Keep = Callable[[DataFrame], DataFrame]
+
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
@@ -37,3 +43,21 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(path)
     filesystem.remove_on_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Keep]:
+    """Give a function like :func:`materialize`, whose tables last only as long as the ``with`` block.
+
+    The shuffle files of each step go as soon as its table is written, so a job of many steps needs the disk of its
+    largest one. What must outlive the block is passed to :func:`materialize` inside it.
+    """
+    folder = scratch_folder(spark, "work")
+
+    def keep(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    with temporary_settings(spark, _RELEASE_SHUFFLES), filesystem.temporary_folder(spark, folder):
+        yield keep
