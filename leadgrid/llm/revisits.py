@@ -42,8 +42,8 @@ def canonical_url(url: Column) -> Column:
     scheme, host, path, query = (F.regexp_extract(F.trim(url), pattern, group) for group in (1, 2, 3, 4))
     origin = F.regexp_replace(F.lower(F.concat(scheme, host)), "^(?:(http://.*):80|(https://.*):443)$", "$1$2")
     parameters = F.filter(F.split(query, "&"), lambda one: (one != "") & ~one.rlike(_TRACKING_PARAMETER))
-    query = F.concat(F.lit("?"), F.array_join(F.sort_array(parameters), "&"))
-    return F.when(url.rlike(pattern), F.concat(origin, F.regexp_replace(path, "^$", "/"), F.rtrim(query, F.lit("?"))))
+    query = F.regexp_replace(F.array_join(F.sort_array(parameters), "&"), "^(?=.)", "?")
+    return F.when(url.rlike(pattern), F.concat(origin, F.regexp_replace(path, "^$", "/"), query))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:

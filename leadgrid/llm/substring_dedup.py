@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadgrid.functions.evaluation import computed_once
 from leadgrid.llm.arrays import lists, matrix_rows, offsets_of, owners, ranges, records, run_starts
 from leadgrid.llm.linking import similar_groups, with_first_doc
 from leadgrid.llm.minhash import Banding, jaccard_at_least
@@ -80,7 +81,7 @@ def remove_repeated_passages(
         .withField("n_removed_words", cut["n_words"])
         .withField("removed_spans", cut["spans"])
     )
-    return rows.join(repeats, ["doc", "version"], "left").select(cleaned.alias("row")).select("row.*")
+    return rows.join(repeats, ["doc", "version"], "left").select(computed_once(cleaned).alias("row")).select("row.*")
 
 
 def _repeated_paragraphs(texts: DataFrame, signed: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
