@@ -5,6 +5,8 @@ it would give, for unigram and for byte-pair models.
 """
 
 import re
+from collections.abc import Iterable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from leadgrid.llm.arrays import byte_strings, bytes_of, lists, offsets_of, records
-from leadgrid.llm.tokenization import WordCache
+from leadgrid.llm.tokenization import RunCache
 from leadgrid.llm.viterbi import MergeViterbi, UnigramViterbi
 from leadgrid.llm.workers import PerWorker, over_texts
 
@@ -85,28 +87,21 @@ class PieceModel:
             surfaces.append(surface)
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._strips_first_space = normalizer.add_dummy_prefix or normalizer.remove_extra_whitespaces
-        self._pieces_span_words = any(" " in piece.lstrip(" ") for piece in scores)
         self._normalizer = SentencePieceProcessor(model_proto=serialized)
         self._viterbi = search(scores)
-        self._cache = WordCache(lambda words: map(self._encode_run, words))
+        self._cache = RunCache(lambda runs: map(self._encode_run, runs), _uncrossed(scores))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text.
+        """The ids of each text. Unknown characters give their bytes if the model has those, or one id per stretch.
 
-        Unless a piece reaches across the end of a word, all paths meet there. The search then starts afresh at each
-        word, and its result is reused wherever the word comes again.
+        All paths meet between two characters that no piece holds side by side. The search starts afresh there, and
+        its result for a run between two such places is reused wherever that run comes again.
         """
         normalized = [self._normalizer.normalize(text).replace(_SPACE_MARK, " ") for text in texts.to_pylist()]
-        data, text_offsets = bytes_of(pa.array(normalized, pa.large_string()))
-        is_boundary = np.zeros(len(data) + 1, bool)
-        if not self._pieces_span_words:
-            is_space = data == ord(" ")
-            is_boundary[1:-1] = is_space[1:] & ~is_space[:-1]
-        is_boundary[text_offsets] = True
-        boundaries = np.flatnonzero(is_boundary)
-        runs = byte_strings(data, boundaries).dictionary_encode()
-        ids, offsets = self._cache.ids(runs, np.searchsorted(boundaries, text_offsets))
-        return lists(ids.view(np.int32), offsets)
+        ids, offsets = self._cache.ids(pa.array(normalized, pa.large_string()))
+        unknown = np.flatnonzero(ids == self._unknown_id)
+        surplus = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)
+        return lists(np.delete(ids, surplus).view(np.int32), offsets - np.searchsorted(surplus, offsets))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -124,11 +119,20 @@ class PieceModel:
                 ids.append(self._ids[piece])
             elif self._byte_ids:
                 ids.extend(self._byte_ids[byte] for byte in piece.replace(" ", _SPACE_MARK).encode())
-            elif ids[-1:] != [self._unknown_id]:
+            else:
                 ids.append(self._unknown_id)
         return ids
 
 
+def _uncrossed(pieces: Iterable[str]) -> np.ndarray:
+    """For each two bytes, whether they never follow each other within a piece or within a character."""
+    cuts = np.ones((256, 256), bool)
+    cuts[:, 0x80:0xC0] = False
+    for neighbours in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        cuts[neighbours] = False
+    return cuts
+
+
 def _as_text(data: bytes) -> str:
     try:
         return data.decode()

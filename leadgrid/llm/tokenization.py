@@ -1,6 +1,7 @@
-"""Token ids of whole texts, with each distinct word encoded once."""
+"""Token ids of whole texts, cut into runs that no token crosses, so that each distinct run is encoded once."""
 
 import os
+import string
 from array import array
 from collections.abc import Callable, Iterable, Sequence
 from itertools import batched
@@ -11,13 +12,14 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from leadgrid.llm.arrays import bytes_of
-from leadgrid.llm.words import Words
+from leadgrid.llm.arrays import byte_strings, bytes_of
+from leadgrid.llm.words import WHITE_SPACE
 from leadgrid.llm.workers import PerWorker
 
-_CACHE_BYTES = 128 * 2**20
+_CACHE_BYTES = 160 * 2**20
 _ENTRY_BYTES = 120
-_SPACING_PROBE = " One two,  it's\t3\n\nfour\vfive\fsix\r\n(seven) "
+_CLOSING_MARKS = b".,;:!?"
+_PROBE = " One two,  it's\t3.\n\nfour\vfive\fsix!\r\n(seven) e.g. www.example.com:80, a;b? the end... "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -25,33 +27,45 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class WordCache:
-    """Remembers what ``encode`` gives for each word, and starts afresh when it has grown too large."""
+class RunCache:
+    """Cuts texts between any two bytes for which ``cuts`` is true, and remembers what ``encode`` gives for each run.
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]]) -> None:
-        self._encode = encode
+    It starts afresh when it has grown too large.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], cuts: np.ndarray) -> None:
+        self._encode, self._cuts = encode, cuts.ravel()
         self._known: dict[bytes, bytes] = {}
         self._size = 0
 
-    def ids(self, words: pa.DictionaryArray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of lists of words, and the offsets that divide them among the lists."""
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts and their offsets; a null text is empty."""
+        data, text_offsets = bytes_of(texts.fill_null(""))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[text_offsets] = True
+        edges = np.flatnonzero(is_cut)
+        runs = byte_strings(data, edges).dictionary_encode()
+        packed = self._packed_ids(runs.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids, run_offsets = bytes_of(pa.array(packed, pa.large_binary()).take(runs.indices))
+        return ids.view(np.uint32), run_offsets[np.searchsorted(edges, text_offsets)] // 4
+
+    def _packed_ids(self, runs: list[bytes]) -> list[bytes]:
         if self._size > _CACHE_BYTES:
             self._known, self._size = {}, 0
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, distinct))
+        packed = list(map(self._known.get, runs))
         missing = [at for at, ids in enumerate(packed) if ids is None]
-        encoded = self._encode([distinct[at].decode(errors="replace") for at in missing])
-        for at, ids in zip(missing, encoded, strict=True):
-            packed[at] = self._known[distinct[at]] = array("I", ids).tobytes()
-            self._size += _ENTRY_BYTES + len(distinct[at]) + len(packed[at])
-        data, word_offsets = bytes_of(pa.array(packed, pa.large_binary()).take(words.indices))
-        return data.view(np.uint32), word_offsets[offsets] // 4
+        for at, ids in zip(missing, self._encode([runs[at].decode(errors="replace") for at in missing]), strict=True):
+            packed[at] = self._known[runs[at]] = array("I", ids).tobytes()
+            self._size += _ENTRY_BYTES + len(runs[at]) + len(packed[at])
+        return packed
 
 
 class DocumentEncoder:
     """A tokenizer of the ``tokenizers`` library that adds no special token but ``end_id`` after each text.
 
-    If the tokenizer drops white space, a text's ids are those of its words. Any other gets the texts whole.
+    Texts are cut before white space, and between a letter and a closing mark. A tokenizer whose ids for a trial text
+    change under these cuts gets its texts whole.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
@@ -60,18 +74,16 @@ class DocumentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._cache = WordCache(self._encode_each)
-        whole, *by_word = self._encode_each([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._drops_white_space = whole == [token for word in by_word for token in word]
+        is_space, is_letter, is_mark = (
+            np.isin(np.arange(256), list(kind)) for kind in (WHITE_SPACE, string.ascii_letters.encode(), _CLOSING_MARKS)
+        )
+        cuts = np.outer(~is_space, is_space) | np.outer(is_letter, is_mark)
+        by_run, _ = RunCache(self._encode_each, cuts).ids(pa.array([_PROBE]))
+        self._cache = RunCache(self._encode_each, cuts & ([by_run.tolist()] == list(self._encode_each([_PROBE]))))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their offsets; a null text is empty."""
-        if self._drops_white_space:
-            words = Words(texts)
-            ids, offsets = self._cache.ids(words.encoded, words.offsets)
-        else:
-            whole = texts.fill_null("").cast(pa.large_binary()).dictionary_encode()
-            ids, offsets = self._cache.ids(whole, np.arange(len(texts) + 1))
+        ids, offsets = self._cache.ids(texts)
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
     def _encode_each(self, texts: list[str]) -> Iterable[list[int]]:
