@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from leadgrid.llm.arrays import byte_strings, offsets_of, owners, ranges
 from leadgrid.llm.bin_search import best_fit, tighten
-from leadgrid.llm.tables import join_lookup
 from leadgrid.llm.tokenization import shared_encoder
 from leadgrid.llm.workers import PerWorker, text_chunks
 from leadgrid.session import parallel_tasks
@@ -65,8 +64,7 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = SEQUENCE_LENGTH, pool_size
         .groupBy("pool")
         .applyInArrow(lambda pool: _pack_pool(pool, capacity), "number long, sequence_id long, offset long")
     )
-    placed = join_lookup(numbered, places, ["number"], "left", spread_by=["number"])
-    return placed.select("row.*", "sequence_id", "offset")
+    return numbered.join(places, "number", "left").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, *, id_col: str = "doc_id") -> DataFrame:
