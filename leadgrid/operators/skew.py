@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadgrid.session import rows_per_slice
+from leadgrid.session import broadcast_rows, rows_per_slice
 from leadgrid.sources.literals import literal_table
 from leadgrid.sources.scratch import materialize
 
@@ -85,6 +85,25 @@ def salted_join(
     return dealt.join(repeated, join_keys, how).drop(SALT)
 
 
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a stored ``lookup`` that has a few short values per key.
+
+    The lookup is counted. Up to ``spark.leadgrid.broadcastRows`` rows it is broadcast, so that ``rows`` stay where
+    they are; beyond that it is a :func:`salted_join`.
+    """
+    if lookup.count() <= broadcast_rows(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how, spread_by=spread_by, sizes=sizes)
+
+
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str, *, spread_by: Sequence[str]) -> DataFrame:
     """Add the number of rows that share each row's keys; a row with a null key is alone. Reads ``rows`` twice."""
     shared = materialize(rows.groupBy(*keys).count().where("count > 1"))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 ROWS_PER_SLICE = "spark.leadgrid.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 100_000
+BROADCAST_ROWS = "spark.leadgrid.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 # The streams keep state for every place, which must not have to fit the executors' heaps.
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,6 +39,11 @@ def rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SLICE, str(DEFAULT_ROWS_PER_SLICE)))
 
 
+def broadcast_rows(spark: SparkSession) -> int:
+    """The most rows of a narrow lookup table that are broadcast."""
+    return int(spark.conf.get(BROADCAST_ROWS, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def task_slots(spark: SparkSession) -> int:
     """The number of tasks that the cluster can run at once."""
     return spark.sparkContext.defaultParallelism
