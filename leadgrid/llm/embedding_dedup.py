@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from leadgrid.llm.arrays import chunks, matrix_rows, offsets_of, owners, ranges
 from leadgrid.llm.linking import with_first_doc
 from leadgrid.llm.quantisation import BinaryCoder, fit_coder, unit_rows
-from leadgrid.llm.tables import join_lookup
 from leadgrid.llm.workers import PerWorker
 from leadgrid.operators.components import connected_components, lowest_linked
+from leadgrid.operators.skew import join_lookup
 from leadgrid.sources.scratch import Keep, materialize, workspace
 from leadgrid.tasks import ship_by_value
 

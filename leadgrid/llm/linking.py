@@ -11,9 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadgrid.llm.tables import join_lookup
 from leadgrid.operators.components import connected_components
-from leadgrid.operators.skew import salted_join
+from leadgrid.operators.skew import join_lookup, salted_join
 from leadgrid.sources.scratch import Keep
 
 Similar = Callable[[Column, Column], Column]

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from leadgrid.llm.arrays import lists, matrix_rows, records
 from leadgrid.llm.linking import similar_groups, with_first_doc
 from leadgrid.llm.minhash import Banding, OddSketch, jaccard_at_least
-from leadgrid.llm.tables import identified_texts, join_lookup, texts_of
+from leadgrid.llm.tables import identified_texts, texts_of
 from leadgrid.llm.words import Words, fingerprints, shingle_sets
 from leadgrid.llm.workers import over_texts
+from leadgrid.operators.skew import join_lookup
 from leadgrid.sources.scratch import materialize, workspace
 
 

@@ -10,10 +10,10 @@ from leadgrid.llm.quality_classifier import fit_quality_classifier, score_qualit
 from leadgrid.llm.quality_rules import fit_ngram_weights, judge_quality
 from leadgrid.llm.sentence_pieces import encode_pieces
 from leadgrid.llm.substring_dedup import remove_repeated_passages
-from leadgrid.llm.tables import join_lookup
 from leadgrid.llm.token_store import fetch_documents, stored_keys, write_token_store
 from leadgrid.llm.tokenization import tokenizer_file
 from leadgrid.llm.toxicity import fit_toxicity, score_toxicity
+from leadgrid.operators.skew import join_lookup
 from leadgrid.sources.inputs import input_path
 from leadgrid.sources.scratch import scratch_folder
 

@@ -22,9 +22,10 @@ from leadgrid.functions.evaluation import computed_once
 from leadgrid.llm.arrays import lists, matrix_rows, offsets_of, owners, ranges, records, run_starts
 from leadgrid.llm.linking import similar_groups, with_first_doc
 from leadgrid.llm.minhash import Banding, jaccard_at_least
-from leadgrid.llm.tables import identified_texts, join_lookup, texts_of
+from leadgrid.llm.tables import identified_texts, texts_of
 from leadgrid.llm.words import Words, fingerprints, rolling_hashes, shingle_sets, shingles
 from leadgrid.llm.workers import over_texts
+from leadgrid.operators.skew import join_lookup
 from leadgrid.sources.scratch import Keep, materialize, workspace
 
 _SPANS = "array<struct<start: int, end: int>>"

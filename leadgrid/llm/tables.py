@@ -1,33 +1,9 @@
-"""Joins and samples that the corpus operators share."""
-
-from collections.abc import Sequence
+"""Views and samples of a table of documents that the corpus operators share."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadgrid.operators.skew import salted_join
-
-BROADCAST_ROWS = "spark.leadgrid.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    spread_by: Sequence[str],
-    sizes: DataFrame | None = None,
-) -> DataFrame:
-    """Join ``rows`` to a stored ``lookup`` that has a few numbers per key.
-
-    The lookup is counted. Up to ``spark.leadgrid.broadcastRows`` rows it is broadcast, so that ``rows`` stay where
-    they are; beyond that both are shuffled, with hot keys salted as in :func:`leadgrid.operators.skew.salted`.
-    """
-    if lookup.count() <= int(rows.sparkSession.conf.get(BROADCAST_ROWS, str(DEFAULT_BROADCAST_ROWS))):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how, spread_by=spread_by, sizes=sizes)
+from leadgrid.operators.skew import join_lookup
 
 
 def identified_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
