@@ -9,15 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadgrid.functions.names import words
-from leadgrid.models.features import is_held_out, term_encoder
+from leadgrid.models.features import is_held_out, with_features
 from leadgrid.settings import BUSINESS_TYPES
 from leadgrid.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-# The words that tell a type, and the names of chains, are all common; rarer ones would only enlarge the model.
-MAX_TERMS = 10_000
-
 
 class Classification(NamedTuple):
     """Predictions for the held-out places and the share of them that is right; ``None`` without such places."""
@@ -46,9 +43,8 @@ def _predict(training: DataFrame, targets: DataFrame) -> DataFrame:
             {"predicted_type": F.lit(BUSINESS_TYPES[0]), "confidence": F.lit(1 / len(BUSINESS_TYPES))}
         )
     classes = F.lit(seen_types)
-    encoder = term_encoder(known, MAX_TERMS)
     labelled = known.withColumn("label", F.array_position(classes, F.col("business_type")) - 1)
-    scored = NaiveBayes().fit(encoder.transform(labelled)).transform(encoder.transform(targets))
+    scored = NaiveBayes().fit(with_features(labelled)).transform(with_features(targets))
     return scored.withColumns(
         {
             "predicted_type": F.get(classes, F.col("prediction").cast("int")),

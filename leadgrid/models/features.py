@@ -1,11 +1,11 @@
 """The split and the features that the supervised models share."""
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOLD_OUT_ONE_IN = 5
-MIN_PLACES_PER_TERM = 5
+TERM_BUCKETS = 2**16
 
 
 def is_held_out() -> Column:
@@ -13,19 +13,6 @@ def is_held_out() -> Column:
     return F.col("sighting_id") % HOLD_OUT_ONE_IN == 0
 
 
-def term_encoder(training: DataFrame, max_terms: int) -> CountVectorizerModel:
-    """An encoder from the array ``terms`` to 0/1 ``features``, over the commonest terms of the training rows.
-
-    Most proper names occur once and would only add noise. Ties are broken by the term, so equal data gives an
-    equal model, and ``max_terms`` bounds the model's size whatever the number of places.
-    """
-    commonest = (
-        training.select(F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("term")
-        .count()
-        .where(F.col("count") >= MIN_PLACES_PER_TERM)
-        .orderBy(F.desc("count"), "term")
-        .take(max_terms)
-    )
-    vocabulary = [row.term for row in commonest] or [""]
-    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features", binary=True)
+def with_features(rows: DataFrame) -> DataFrame:
+    """Add 0/1 ``features`` for the array ``terms``. Hashing fixes the model's size without cutting any term."""
+    return HashingTF(numFeatures=TERM_BUCKETS, binary=True, inputCol="terms", outputCol="features").transform(rows)

@@ -8,14 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadgrid.functions.names import words
-from leadgrid.models.features import is_held_out, term_encoder
+from leadgrid.models.features import is_held_out, with_features
 from leadgrid.operators.staging import with_contact_details
 from leadgrid.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-# Few enough terms for the normal equations, which need one pass over the data.
-MAX_TERMS = 500
 # The ridge penalty, as a number of places: a term seen in this many gets half of its apparent effect.
 PRIOR_PLACES = 30
 
@@ -62,12 +60,11 @@ def _predict(training: DataFrame, targets: DataFrame) -> DataFrame:
     lowest, highest = training.agg(F.min("log_reviews"), F.max("log_reviews")).first()
     if lowest == highest:
         return targets.withColumn("predicted_log_reviews", F.lit(lowest or 0.0))
-    encoder = term_encoder(training, MAX_TERMS)
     regression = LinearRegression(
         labelCol="log_reviews",
         predictionCol="predicted_log_reviews",
         regParam=PRIOR_PLACES / training.count(),
         standardization=False,
-        solver="normal",
+        solver="l-bfgs",
     )
-    return regression.fit(encoder.transform(training)).transform(encoder.transform(targets))
+    return regression.fit(with_features(training)).transform(with_features(targets))

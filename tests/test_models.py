@@ -55,6 +55,16 @@ def test_the_predicted_type_ignores_case_and_is_never_missing(spark):
     assert all(0 <= confidence <= 1 for confidence in confidences)
 
 
+def test_a_term_seen_once_reaches_both_models(spark):
+    training = [sighting(1, "h", name="Rare", business_type="hostel", review_count=9_000), sighting(2, "r", name="Odd")]
+    held_out = [sighting(5, "like h", name="Rare"), sighting(10, "like r", name="Odd")]
+    places = frame(spark, "sightings", training + held_out)
+    types = tuples(classify_business_types(places).predictions, "place_id", "predicted_type")
+    footfall = dict(tuples(estimate_footfall(places).predictions, "place_id", "predicted_log_reviews"))
+    assert types == [("like h", "hostel"), ("like r", "restaurant")]
+    assert footfall["like h"] > footfall["like r"]
+
+
 def test_footfall_estimates_beat_the_mean(places, sample_dir):
     predictions, error = estimate_footfall(places)
     held_out = predictions.where("row_kind = 'held_out'").collect()
