@@ -1,42 +1,49 @@
 """A small set of searches that still returns every known place."""
 
-import heapq
-import math
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadgrid.history.latest import identified
 from leadgrid.history.searches import SEARCH
 from leadgrid.operators.skew import salted_join
-from leadgrid.session import rows_per_slice
 from leadgrid.sources.scratch import materialize
-from leadgrid.tasks import ship_by_value
+
+# Weights are whole numbers, so that their sums do not depend on the order of adding.
+_FULL_WEIGHT = 1_000_000
+_WINNING_SHARE = 0.8
 
 
 def search_cover(sightings: DataFrame) -> DataFrame:
     """Searches that together cover all places, each with a place of its own.
 
-    A search that alone returned some place has to stay. The places that those leave uncovered are divided
-    among tasks by their position on the map, and each task covers its share greedily. Last, searches that
-    the choices of other tasks made needless are dropped.
+    A search that alone returned some place has to stay. More are chosen greedily, many in each round, until all
+    places are covered. Last, searches that later choices made needless are dropped.
     """
     finds = materialize(identified(sightings).select("place_id", *SEARCH).distinct())
-    first_search = F.min(F.struct(*SEARCH)).alias("home")
-    places = materialize(finds.groupBy("place_id").agg(F.count("*").alias("count"), first_search))
-    # A place with too many searches for one task is simply given its first; pruning undoes that if it is needless.
-    slice_rows = rows_per_slice(sightings.sparkSession)
-    settled = materialize(places.where(~F.col("count").between(2, slice_rows)).select("home.*").distinct())
-    uncovered = places.join(_finds_of(finds, settled).select("place_id").distinct(), "place_id", "left_anti")
-    choices = materialize(salted_join(finds, uncovered.select("place_id", "home"), ["place_id"], spread_by=SEARCH))
+    places = materialize(finds.groupBy("place_id").count())
+    # A place with few searches weighs more, as it is less often covered in passing.
+    weights = places.select("place_id", F.ceil(_FULL_WEIGHT / F.col("count")).alias("weight"))
+    open_finds = materialize(salted_join(finds, weights, ["place_id"], spread_by=SEARCH, sizes=places))
+    chosen = winners = materialize(open_finds.where(F.col("weight") == _FULL_WEIGHT).select(*SEARCH).distinct())
+    while True:
+        covered = _finds_of(open_finds, winners).select("place_id").distinct()
+        uncovered = salted_join(open_finds, covered, ["place_id"], "left_anti", spread_by=SEARCH, sizes=places)
+        if (open_finds := materialize(uncovered)).isEmpty():
+            return _without_needless(_finds_of(finds, chosen))
+        winners = materialize(_best_searches(open_finds))
+        chosen = chosen.union(winners)
+
+
+def _best_searches(open_finds: DataFrame) -> DataFrame:
+    """Each place votes for its search that covers the most weight, and a search wins if nearly all its places do.
 
-    ship_by_value(_cover_greedily)
-    shares = choices.repartitionByRange(max(1, math.ceil(choices.count() / slice_rows)), "home", "place_id")
-    chosen = materialize(shares.drop("home").mapInArrow(_cover_greedily, settled.schema).union(settled).distinct())
-    return _without_needless(_finds_of(finds, chosen))
+    All places rank the searches alike, so the highest gets all its votes and each round makes progress.
+    """
+    gains = open_finds.groupBy(*SEARCH).agg(F.sum("weight").alias("gain"))
+    favourite = F.max(F.struct("gain", F.xxhash64(*SEARCH).alias("draw"), *SEARCH)).alias("favourite")
+    votes = _finds_of(open_finds, gains).groupBy("place_id", "weight").agg(favourite).select("weight", "favourite.*")
+    tally = votes.groupBy(*SEARCH, "gain").agg(F.sum("weight").alias("votes"))
+    return tally.where(F.col("votes") >= _WINNING_SHARE * F.col("gain")).select(*SEARCH)
 
 
 def _finds_of(finds: DataFrame, searches: DataFrame) -> DataFrame:
@@ -64,33 +71,3 @@ def _without_needless(finds: DataFrame) -> DataFrame:
         merit = F.struct(F.isnotnull("sole_places"), "places", F.xxhash64(*SEARCH), search)
         votes = _finds_of(finds, report).groupBy("place_id").agg(F.max_by(search, merit).alias("search"))
         finds = _finds_of(finds, votes.select("search.*").distinct())
-
-
-def _cover_greedily(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cover one task's places. A place with few searches weighs more, as it is less often covered in passing."""
-    returned = defaultdict(set)
-    for batch in batches:
-        for place, *search in zip(*(batch[name].to_pylist() for name in ("place_id", *SEARCH)), strict=True):
-            returned[tuple(search)].add(place)
-    options = Counter(place for places in returned.values() for place in places)
-    covers = Counter()
-
-    def gain(search: tuple) -> float:
-        return math.fsum(1 / options[place] for place in returned[search] if not covers[place])
-
-    queue = sorted((-gain(search), search) for search in returned)
-    taken = []
-    while queue:
-        promised, search = heapq.heappop(queue)
-        if (left := gain(search)) == -promised:
-            taken.append(search)
-            covers.update(returned[search])
-        elif left:
-            heapq.heappush(queue, (-left, search))
-    kept = []
-    for search in reversed(taken):
-        if all(covers[place] > 1 for place in returned[search]):
-            covers.subtract(returned[search])
-        else:
-            kept.append(dict(zip(SEARCH, search, strict=True)))
-    yield pa.RecordBatch.from_pylist(kept, pa.schema(dict.fromkeys(SEARCH, pa.string())))

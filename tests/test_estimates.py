@@ -5,6 +5,7 @@ from datetime import timedelta
 
 from leadgrid.history.search_cover import search_cover
 from leadgrid.queries import history
+from leadgrid.session import ROWS_PER_SLICE, temporary_settings
 from tests.builders import frame, sighting, tuples
 from tests.comparison import records
 
@@ -69,3 +70,9 @@ def test_one_wide_search_is_preferred_to_several_narrow_ones(spark):
     finds = [(place, cell_id) for number, place in enumerate("abc") for cell_id in (f"{number}_0", "9_9")]
     rows = [sighting(number, place, cell_id=cell_id) for number, (place, cell_id) in enumerate(finds)]
     assert tuples(search_cover(frame(spark, "sightings", rows))) == [("9_9", "restaurant", 3, 3)]
+
+
+def test_the_search_cover_does_not_depend_on_how_hot_keys_are_split(spark, awkward_dir):
+    whole = tuples(history.refresh_search_cover(spark, awkward_dir))
+    with temporary_settings(spark, {ROWS_PER_SLICE: "5"}):
+        assert tuples(history.refresh_search_cover(spark, awkward_dir)) == whole
