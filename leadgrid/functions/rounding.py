@@ -7,14 +7,26 @@ Sums are therefore kept as decimals and divided in whole numbers.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BILLION = 1e9
+# From here on a double has no places left to round exactly.
+_COARSE_TOTAL = 1e15
 
-def exact(value: Column) -> Column:
-    """A double as the decimal that it was written as; null from 10^15 upwards."""
-    return value.try_cast("decimal(24,9)")
+
+def summands(value: Column) -> tuple[Column, Column]:
+    """A double as two parts to sum: its whole billions, and the rest as the decimal that it was written as."""
+    rest = value % _BILLION
+    return value - rest, rest.try_cast("decimal(28,19)")
+
+
+def rounded_mean(billions: Column, rest: Column, count: Column, decimals: int) -> Column:
+    """The mean from the sums of both :func:`summands`, rounded once, half away from zero; null if ``count`` is 0."""
+    total = billions.try_cast("decimal(16,0)") + rest
+    exact = F.when(F.abs(billions) < _COARSE_TOTAL, rounded_ratio(total, count, decimals))
+    return F.coalesce(exact, F.round(F.try_divide(billions + rest, count), decimals))
 
 
 def rounded_ratio(total: Column, count: Column, decimals: int) -> Column:
     """``total / count`` rounded half away from zero, as a double; null if ``count`` is 0."""
     scale = 10**decimals
-    units = F.call_function("div", F.abs(total) * (2 * scale) + count, count * 2)
+    units = F.call_function("div", F.floor(F.abs(total), decimals + 1) * (2 * scale) + count, count * 2)
     return F.when(count > 0, F.when(total < 0, -units).otherwise(units) / scale)

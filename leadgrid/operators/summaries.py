@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from leadgrid.functions.addresses import SEGMENT_BEFORE_AREA, STATE_AND_POSTCODE
 from leadgrid.functions.evaluation import project
-from leadgrid.functions.rounding import exact, rounded_ratio
+from leadgrid.functions.rounding import rounded_mean, rounded_ratio, summands
 from leadgrid.functions.scoring import is_high_priority
 from leadgrid.operators.skew import salted_join
 from leadgrid.sources.scratch import materialize
@@ -16,12 +16,13 @@ AREA_KEYS = ("area", "business_type")
 def lead_amounts() -> dict[str, Column]:
     """What one lead adds to a summary. Amounts can be summed in any order, and taken back."""
     rating = F.col("rating")
+    billions, rest = summands(F.coalesce(rating, F.lit(0.0)))
     return {
         "total_leads": F.lit(1),
         "leads_with_phone": F.col("phone_clean").isNotNull().cast("int"),
         "ratings": rating.isNotNull().cast("int"),
-        "rating_sum": F.coalesce(exact(rating), F.lit(0)),
-        "huge_rating_sum": F.when(rating.isNotNull() & exact(rating).isNull(), rating).otherwise(0.0),
+        "rating_billions": billions,
+        "rating_rest": rest,
         "review_counts": F.col("review_count").isNotNull().cast("int"),
         "review_sum": F.coalesce(F.col("review_count").cast("long"), F.lit(0)),
     }
@@ -30,13 +31,12 @@ def lead_amounts() -> dict[str, Column]:
 def summary_figures() -> dict[str, Column]:
     """The published figures, from the sums of :func:`lead_amounts`."""
     leads, with_phone = F.col("total_leads"), F.col("leads_with_phone")
-    ratings, rating_sum, huge = F.col("ratings"), F.col("rating_sum"), F.col("huge_rating_sum")
     return {
         "total_leads": leads,
         "leads_with_phone": with_phone,
         "leads_without_phone": leads - with_phone,
         "phone_coverage_pct": rounded_ratio(with_phone * 100, leads, 1),
-        "avg_rating": rounded_ratio(rating_sum, ratings, 2) + F.try_divide(huge, ratings),
+        "avg_rating": rounded_mean(F.col("rating_billions"), F.col("rating_rest"), F.col("ratings"), 2),
         "avg_review_count": rounded_ratio(F.col("review_sum"), F.col("review_counts"), 0),
     }
 
