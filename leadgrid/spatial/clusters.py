@@ -7,6 +7,7 @@ question of which tiles touch remains (Gan and Tao, "DBSCAN Revisited", SIGMOD 2
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +19,15 @@ from leadgrid.operators.components import connected_components
 from leadgrid.operators.skew import first_per_key, salted_join, with_group_size
 from leadgrid.sources.scratch import materialize
 from leadgrid.spatial.points import located
-from leadgrid.spatial.proximity import TILE, in_tile, within_radius
+from leadgrid.spatial.proximity import TILE, ZOOM, in_tile, within_radius
 
 SAME_BUSINESS_M = 100.0
 WALKING_DISTANCE_M = 250.0
 CORE_LEADS = 10
 
 _IDENTITY = ("kind", "identity")
+_PAIR = ["a", "b"]
+_FEW_SPOTS = 64
 # Tiles up to two apart can hold points within the radius. They meet in patches of 8 by 8 tiles.
 _TILE_REACH, _PATCH_TILES = 2, 8
 _DIRECTIONS = ((1, 0), (1, 1), (0, 1), (-1, 1), (-1, 0), (-1, -1), (0, -1), (1, -1))
@@ -101,12 +104,56 @@ def _nearby_tiles(tiles: DataFrame, radius: float, by: Sequence[str]) -> DataFra
 
 
 def _touching_inside(sides: DataFrame, radius: float) -> DataFrame:
-    """Settle the remaining pairs exactly, from those spots of each tile that are near enough to the other's box."""
+    """Settle the remaining pairs exactly, from those spots of each tile that are near enough to the other's box.
+
+    Two parts are compared spot by spot once one of them has few. Crowded ones are divided instead, and only those
+    pairs of their parts go on whose boxes are within the radius, unless a spot of each already shows a link.
+    """
     near_opposite = least_distance(point_box("x", "y"), F.col("opposite")) <= radius
-    facing = sides.where(near_opposite).select("a", "b", "is_a", "x", "y").distinct()
-    one, other = facing.where("is_a").alias("one"), facing.where("NOT is_a").alias("other")
-    close = length(F.expr("one.x - other.x"), F.expr("one.y - other.y")) <= radius
-    return one.join(other, F.expr("one.a = other.a AND one.b = other.b") & close, "left_semi").select("a", "b")
+    facing = materialize(sides.where(near_opposite).select(*_PAIR, "is_a", "x", "y").distinct())
+    parent = part = F.lit(0)
+    pairs = facing.select(*_PAIR, part.alias("part_a"), part.alias("part_b")).distinct()
+    links, side = [], radius / ZOOM
+    while True:
+        spots = facing.withColumns({"parent": parent, "part": part})
+        pairs = materialize(_pairs_of_parts(spots, pairs, radius))
+        linked = pairs.where(_are_close(radius)).select(*_PAIR).distinct()
+        undecided, is_crowded = pairs.join(linked, _PAIR, "left_anti"), F.least("count_a", "count_b") > _FEW_SPOTS
+        links += [linked, _touching_spots(spots, undecided.where(~is_crowded), radius)]
+        if (pairs := undecided.where(is_crowded)).isEmpty():
+            return reduce(DataFrame.union, links)
+        side /= ZOOM
+        parent, part = part, F.struct(*(F.floor(F.col(axis) / side).alias(axis) for axis in "xy"))
+
+
+def _pairs_of_parts(spots: DataFrame, parents: DataFrame, radius: float) -> DataFrame:
+    """Within each pair of ``parents``, the pairs of parts whose boxes are in reach, with a count and a spot of each."""
+    parts = spots.groupBy(*_PAIR, "is_a", "parent", "part").agg(
+        bounding_box().alias("box"), F.count("*").alias("count"), F.min(F.struct("x", "y")).alias("spot")
+    )
+    one, other = _by_side(parts, "parent", "part", "box", "count", "spot")
+    pairs = parents.selectExpr(*_PAIR, "part_a AS parent_a", "part_b AS parent_b")
+    pairs = pairs.join(one, [*_PAIR, "parent_a"]).join(other, [*_PAIR, "parent_b"])
+    return pairs.where(least_distance(F.col("box_a"), F.col("box_b")) <= radius)
+
+
+def _touching_spots(spots: DataFrame, pairs: DataFrame, radius: float) -> DataFrame:
+    one, other = _by_side(spots.withColumn("spot", F.struct("x", "y")), "part", "spot")
+    reaching = salted_join(one, pairs.select(*_PAIR, "part_a", "part_b"), [*_PAIR, "part_a"], spread_by=["spot_a"])
+    meeting = salted_join(other, reaching, [*_PAIR, "part_b"], spread_by=["spot_b"])
+    return meeting.where(_are_close(radius)).select(*_PAIR).distinct()
+
+
+def _by_side(rows: DataFrame, *columns: str) -> list[DataFrame]:
+    """The rows of tile ``a`` and those of tile ``b``, with that letter after the names of the columns."""
+    return [
+        rows.where(F.col("is_a") == (side == "a")).selectExpr(*_PAIR, *(f"{name} AS {name}_{side}" for name in columns))
+        for side in _PAIR
+    ]
+
+
+def _are_close(radius: float) -> Column:
+    return length(F.expr("spot_a.x - spot_b.x"), F.expr("spot_a.y - spot_b.y")) <= radius
 
 
 def duplicate_listing_clusters(leads: DataFrame, radius: float = SAME_BUSINESS_M) -> DataFrame:

@@ -32,7 +32,7 @@ def place_cells(leads: DataFrame) -> DataFrame:
 
 def radius_search(cells: DataFrame, places: DataFrame, radius: float = SEARCH_RADIUS_M) -> DataFrame:
     """Each cell with all places inside its search circle."""
-    pairs = within_radius(located(places, "business_type"), _circles(cells), radius)
+    pairs = within_radius(materialize(located(places, "business_type")), _circles(cells), radius, spread_by="place_id")
     return pairs.select("cell_id", "place_id", "business_type", "distance_m")
 
 
@@ -50,7 +50,7 @@ def coverage_audit(cells: DataFrame, leads: DataFrame, radius: float = SEARCH_RA
     """Per cell that holds leads, how many of them no search circle reaches, one does, or several do."""
     circles = F.col("circles")
     reach = (
-        within_radius(with_cell(located(leads)), _circles(cells), radius, how="left")
+        within_radius(materialize(with_cell(located(leads))), _circles(cells), radius, "left", spread_by="place_id")
         .groupBy("place_id", "q", "r")
         .agg(F.count("cell_id").alias("circles"))
     )

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadgrid.functions import hexgrid
+from leadgrid.operators.skew import salted
 from leadgrid.session import parallel_tasks
+from leadgrid.sources.scratch import materialize
 from leadgrid.spatial.points import located
 
 # Points are matched to polygons by tiles: low, so that few edges cross one, and wide, so that there are few.
@@ -110,6 +112,10 @@ def territory_leads(territories: DataFrame, leads: DataFrame) -> DataFrame:
     columns = hexgrid.each_integer(F.floor(F.col("west") / TILE_WIDTH_M), F.floor(F.col("east") / TILE_WIDTH_M))
     tiles = edge_bands(territories, TILE_HEIGHT_M).withColumn("column", columns)
     x, y = F.col("x"), F.col("y")
-    same_tile = (F.floor(x / TILE_WIDTH_M) == F.col("column")) & (F.floor(y / TILE_HEIGHT_M) == F.col("band"))
-    assigned = located(leads, "priority_tier", "has_phone").join(tiles, same_tile & encloses(x, y), "left")
+    points = materialize(located(leads, "priority_tier", "has_phone"))
+    points = points.withColumns({"column": F.floor(x / TILE_WIDTH_M), "band": F.floor(y / TILE_HEIGHT_M)})
+    points, tiles, keys = salted(points, tiles, ["column", "band"], spread_by=["place_id"])
+    of_lead = {key: f"{key}_of_lead" for key in keys}
+    same_tile = [F.col(key) == F.col(twin) for key, twin in of_lead.items()]
+    assigned = points.withColumnsRenamed(of_lead).join(tiles, [*same_tile, encloses(x, y)], "left")
     return assigned.select("place_id", "territory_id", "territory_name", "priority_tier", "has_phone")

@@ -113,3 +113,12 @@ def test_waves_follow_a_detour_of_any_length(spark):
 def test_similar_names_are_the_same_when_common_trigrams_are_cut_into_blocks(spark, awkward_dir):
     pairs = similar_name_pairs(current_leads(spark, awkward_dir), block_rows=2)
     assert_same_rows(pairs.toArrow(), stated_result("similar_name_pairs", awkward_dir))
+
+
+@pytest.mark.parametrize(("bulge", "streets"), [(0.9, 2), (1.1, 1)])
+def test_crowded_parallel_streets_link_only_where_one_point_bridges_them(spark, bulge, streets):
+    along, across = "(id div 2) / 100e0", f"if(id = 4001, 101 - {bulge}, id % 2 * 101)"
+    diagonal = (f"({along} + {across}) / sqrt(2) AS x", f"({along} * 1e0 - {across}) / sqrt(2) AS y")
+    turned = ("x * 0.96e0 - y * 0.28e0 AS x", "x * 0.28e0 + y * 0.96e0 AS y")
+    points = spark.range(20_000).selectExpr("id AS place_id", *diagonal).selectExpr("place_id", *turned)
+    assert connected_components(chain_links(points, 100.0)).select("component").distinct().count() == streets
