@@ -29,11 +29,6 @@ def week_start(at: Column) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
-def minute_number(at: Column) -> Column:
-    """Whole minutes since 1970."""
-    return (F.unix_date(at.cast("date")).cast("long") * 24 + F.hour(at)) * 60 + F.minute(at)
-
-
 def staleness(age_seconds: Column) -> Column:
     """Grade a time without new data: ``pass`` up to a day, ``warn`` up to two, else (or unknown) ``error``."""
     return F.when(age_seconds <= DAY_SECONDS, "pass").when(age_seconds <= 2 * DAY_SECONDS, "warn").otherwise("error")

@@ -1,45 +1,43 @@
 """Walking through each place's sightings in order.
 
 A window over a place would put a place that answers every search into one task. The timeline of such a hot
-place is cut into minutes instead, which the service's rate limit keeps small. Each minute is walked on its own,
-and one summary row per minute joins the pieces up.
+place is cut into pieces of similar length instead, even within one instant. Each piece is walked on its own, and
+one summary row per piece joins them up.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadgrid.functions.times import minute_number
 from leadgrid.history.latest import SIGHTING_ORDER, identified
 from leadgrid.operators.skew import hot_keys
-from leadgrid.sources.scratch import materialize
+from leadgrid.sources.scratch import Keep, materialize
 
 TRACKED_FIELDS = ("name", "address", "phone", "business_status")
 
 _PLACE = ["place_id"]
-_PIECE = ["place_id", "minute"]
+_PIECE = ["place_id", "piece"]
 
 
-def hot_places(sightings: DataFrame) -> list[str]:
-    """The ids of the places with too many sightings for one task."""
-    return [key.place_id for key in hot_keys(identified(sightings).groupBy("place_id").count(), _PLACE)]
+def hot_places(sightings: DataFrame) -> dict[str, int]:
+    """The ids of the places with too many sightings for one task, and the number of pieces that each needs."""
+    return dict(hot_keys(identified(sightings).groupBy("place_id").count(), _PLACE))
 
 
-def _cut_into_minutes(sightings: DataFrame, hot: Sequence[str]) -> DataFrame:
-    """The sightings of the hot places with their ``minute``. Copies go first, as they would all share one."""
-    return (
-        sightings.where(F.col("place_id").isin(*hot))
-        .distinct()
-        .withColumn("minute", minute_number(F.col("fetched_at")))
-    )
+def cut_into_pieces(sightings: DataFrame, hot: Mapping[str, int], keep: Keep = materialize) -> DataFrame:
+    """The sightings of the :func:`hot_places`, each once, with a ``piece`` number that rises along the timeline."""
+    distinct = sightings.where(F.col("place_id").isin(*hot)).distinct()
+    in_ranges = distinct.repartitionByRange(sum(hot.values()), *_PLACE, *SIGHTING_ORDER)
+    return keep(in_ranges.withColumn("piece", F.spark_partition_id()))
 
 
-def changes_of(sightings: DataFrame, column: str, previous: str, hot: Sequence[str]) -> DataFrame:
+def changes_of(sightings: DataFrame, column: str, previous: str, keep: Keep = materialize) -> DataFrame:
     """Each place's first sighting and those at which ``column``, which must not be null, takes another value.
 
-    The value before is added as ``previous``. ``hot`` lists the :func:`hot_places`.
+    The value before is added as ``previous``. ``keep`` stores intermediate results.
     """
+    hot = hot_places(sightings)
     differs = ~F.col(column).eqNullSafe(F.col(previous))
 
     def changes_within(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,14 +47,14 @@ def changes_of(sightings: DataFrame, column: str, previous: str, hot: Sequence[s
     changes = changes_within(sightings.where(~F.col("place_id").isin(*hot)), _PLACE)
     if not hot:
         return changes
-    pieces = materialize(changes_within(_cut_into_minutes(sightings, hot), _PIECE))
+    pieces = keep(changes_within(cut_into_pieces(sightings, hot, keep), _PIECE))
     handovers = (
         pieces.groupBy(*_PIECE)
         .agg(F.max_by(column, F.struct(*SIGHTING_ORDER)).alias("closing"))
-        .select(*_PIECE, F.lag("closing").over(Window.partitionBy("place_id").orderBy("minute")).alias("inherited"))
+        .select(*_PIECE, F.lag("closing").over(Window.partitionBy("place_id").orderBy("piece")).alias("inherited"))
     )
     joined_up = pieces.join(handovers, _PIECE).withColumn(previous, F.coalesce(previous, "inherited"))
-    return changes.unionByName(joined_up.where(differs).drop("minute", "inherited"))
+    return changes.unionByName(joined_up.where(differs).drop("piece", "inherited"))
 
 
 def place_history(sightings: DataFrame) -> DataFrame:
@@ -66,13 +64,13 @@ def place_history(sightings: DataFrame) -> DataFrame:
     versions = _versions_within(rows.where(~F.col("place_id").isin(*hot)), _PLACE)
     if not hot:
         return versions
-    pieces = materialize(_versions_within(_cut_into_minutes(rows, hot), _PIECE))
+    pieces = materialize(_versions_within(cut_into_pieces(rows, hot), _PIECE))
     joined_up = (
         pieces.join(_seams(pieces), _PIECE)
         .groupBy("place_id", F.expr("int(version_no + shift) AS version_no"), *TRACKED_FIELDS)
         .agg(
             F.min("valid_from").alias("valid_from"),
-            F.max_by(F.coalesce("valid_to", "next_piece_at"), "valid_from").alias("valid_to"),
+            F.max_by(F.coalesce("valid_to", "next_piece_at"), "piece").alias("valid_to"),
             F.sum("sighting_count").alias("sighting_count"),
         )
     )
@@ -106,10 +104,10 @@ def _versions_within(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _seams(pieces: DataFrame) -> DataFrame:
-    """Per minute of a cut timeline: the ``shift`` of its version numbers, and when the next minute's piece begins."""
+    """Per piece of a cut timeline: the ``shift`` of its version numbers, and when the next piece begins."""
     values = F.struct(*TRACKED_FIELDS)
-    by_minute = Window.partitionBy("place_id").orderBy("minute")
-    versions_so_far = F.sum(F.col("versions") - F.col("continues")).over(by_minute)
+    by_piece = Window.partitionBy("place_id").orderBy("piece")
+    versions_so_far = F.sum(F.col("versions") - F.col("continues")).over(by_piece)
     return (
         pieces.groupBy(*_PIECE)
         .agg(
@@ -118,10 +116,10 @@ def _seams(pieces: DataFrame) -> DataFrame:
             F.min_by(values, "version_no").alias("opening"),
             F.max_by(values, "version_no").alias("closing"),
         )
-        .withColumn("continues", F.col("opening").eqNullSafe(F.lag("closing").over(by_minute)).cast("int"))
+        .withColumn("continues", F.col("opening").eqNullSafe(F.lag("closing").over(by_piece)).cast("int"))
         .select(
             *_PIECE,
             (versions_so_far - F.col("versions")).alias("shift"),
-            F.lead("begins_at").over(by_minute).alias("next_piece_at"),
+            F.lead("begins_at").over(by_piece).alias("next_piece_at"),
         )
     )

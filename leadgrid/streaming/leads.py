@@ -7,9 +7,11 @@ from leadgrid.functions.phones import CLEAN_PHONE
 from leadgrid.functions.scoring import in_business, is_high_priority
 from leadgrid.functions.times import moment
 from leadgrid.history.latest import SIGHTING_ORDER, identified, judged_as_leads, newest_of
-from leadgrid.history.timelines import changes_of, hot_places
+from leadgrid.history.timelines import changes_of
 from leadgrid.operators.leads import with_scores
+from leadgrid.operators.skew import join_lookup
 from leadgrid.operators.summaries import AREA_KEYS, area_figures, lead_amounts
+from leadgrid.sources.scratch import workspace
 from leadgrid.streaming.job import StreamJob, first_arrivals
 from leadgrid.streaming.tables import AppendTable, KeyedTable
 
@@ -63,7 +65,7 @@ class AreaSummary(LeadsUpsert):
         def amounts(leads: DataFrame, sign: int) -> DataFrame:
             return leads.select(*AREA_KEYS, *((amount * sign).alias(name) for name, amount in lead_amounts().items()))
 
-        replaced = self.leads.read(before_batch=batch_id, only=batch)
+        replaced = self.leads.read(before_batch=batch_id, only=batch.select("place_id"))
         movements = amounts(replaced, -1).union(amounts(batch.where("is_lead"), 1))
         self.totals.add(movements, batch_id, remove_where=F.col("total_leads") == 0)
         super().apply(batch, batch_id)
@@ -95,8 +97,8 @@ class StatusChanges(StreamJob):
     """Keeps a feed of the sightings at which a place's status changed.
 
     A late sighting can fall between any two others, so all statuses seen are kept, in a table of four narrow
-    columns. A batch reads that table back only as far as its own oldest sighting. The status before then
-    follows from the stored changes, among which each place's first sighting is kept for this purpose.
+    columns. A batch takes from that table only its own places, each as far back as its oldest new sighting. The
+    status before then follows from the stored changes, among which each place's first sighting is kept for this.
     """
 
     reads = ("place_id", *SIGHTING_ORDER, "business_status")
@@ -111,20 +113,19 @@ class StatusChanges(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.seen.append(batch, batch_id)
-        in_reach = F.col("fetched_at") >= moment(batch.agg(F.min("fetched_at")).first()[0])
-        steps = self.steps.read(before_batch=batch_id)
-        recent = self.seen.read().where(in_reach)
-        hot, places = hot_places(recent), batch.select("place_id").distinct()
-
-        def affected(rows: DataFrame) -> DataFrame:
-            """Hot places are always revised, since looking them up would gather each in one task."""
-            is_hot = F.col("place_id").isin(*hot)
-            return rows.where(~is_hot).join(places, "place_id", "left_semi").unionByName(rows.where(is_hot))
-
-        timelines = affected(recent.unionByName(steps.where(~in_reach).drop("old_status")))
-        revised = changes_of(timelines, "new_status", "old_status", hot).withColumn("outdated", F.lit(False))
-        outdated = affected(steps.dropna(subset="old_status")).withColumn("outdated", F.lit(True))
-        self.steps.upsert(revised.unionByName(outdated).where(in_reach), batch_id, remove_where=F.col("outdated"))
+        oldest, in_reach = batch.agg(F.min("fetched_at")).first()[0], F.col("fetched_at") >= F.col("since")
+        with workspace(self.spark) as keep:
+            reach = keep(batch.groupBy("place_id").agg(F.min("fetched_at").alias("since")))
+
+            def affected(rows: DataFrame) -> DataFrame:
+                return join_lookup(rows, reach, ["place_id"], spread_by=SIGHTING_ORDER)
+
+            recent = affected(self.seen.read().where(F.col("fetched_at") >= moment(oldest))).where(in_reach)
+            steps = keep(affected(self.steps.read(before_batch=batch_id, only=reach.select("place_id"))))
+            timelines = keep(recent.unionByName(steps.where(~in_reach).drop("old_status")))
+            revised = changes_of(timelines, "new_status", "old_status", keep).withColumn("outdated", F.lit(False))
+            outdated = steps.dropna(subset="old_status").withColumn("outdated", F.lit(True))
+            self.steps.upsert(revised.unionByName(outdated).where(in_reach), batch_id, remove_where=F.col("outdated"))
 
     def result(self) -> DataFrame:
         changes = self.steps.read().dropna(subset="old_status")

@@ -1,36 +1,71 @@
-"""Parquet tables that a stream writes batch by batch, each batch exactly once."""
+"""Parquet tables that a stream writes batch by batch, each batch exactly once.
 
-from collections.abc import Sequence
+The versions lie in one subfolder per ``BATCHES_PER_FOLDER`` batches, so a batch lists only the last few of them.
+"""
+
+from collections.abc import Iterator, Sequence
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadgrid.operators.skew import first_per_key
+from leadgrid.sources import filesystem
 from leadgrid.sources.versions import Version, list_versions, new_version
 
 COMPACT_AFTER_BATCHES = 16
+BATCHES_PER_FOLDER = 100
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
 
+def _write(rows: DataFrame, folder: str, label: str, batch_id: int) -> None:
+    with new_version(rows.sparkSession, f"{folder}/{batch_id // BATCHES_PER_FOLDER:06d}", label, batch_id) as path:
+        rows.write.parquet(path)
+
+
+def _newest_first(spark: SparkSession, folder: str) -> Iterator[Version]:
+    for subfolder in reversed(filesystem.glob(spark, f"{folder}/[0-9]*")):
+        yield from reversed(list_versions(spark, subfolder))
+
+
 class AppendTable:
-    """Rows that are only added to. Each batch is one version, so a replayed batch finds itself written."""
+    """Rows that are only added to. Each batch is one version, so a replayed batch finds itself written.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
-        self.spark, self.folder, self.schema = spark, folder, schema
+    Every ``merge_after`` batches are merged into one version of few files, which then stands for them.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, merge_after: int = BATCHES_PER_FOLDER
+    ) -> None:
+        self.spark, self.folder, self.schema, self.merge_after = spark, folder, schema, merge_after
+        self._merged_folder = f"{folder}/merged"
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a batch, unless they have been added before."""
-        if all(version.number != batch_id for version in list_versions(self.spark, self.folder)):
-            with new_version(self.spark, self.folder, _CHANGES, batch_id) as path:
-                rows.write.parquet(path)
+        merged, single = self._live_versions()
+        if any(version.number >= batch_id for version in merged + single):
+            return
+        if len(single) + 1 < self.merge_after:
+            _write(rows, self.folder, _CHANGES, batch_id)
+        else:
+            with new_version(self.spark, self._merged_folder, _CHANGES, batch_id) as path:
+                self._rows(single).unionByName(rows).hint("rebalance").write.parquet(path)
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self.spark.read.schema(self.schema).parquet(
-            *(version.path for version in list_versions(self.spark, self.folder))
-        )
+        merged, single = self._live_versions()
+        return self._rows(merged + single)
+
+    def _live_versions(self) -> tuple[list[Version], list[Version]]:
+        """The merged versions, and the single batches since."""
+        merged = list_versions(self.spark, self._merged_folder)
+        last_merged = merged[-1].number if merged else -1
+        return merged, list(takewhile(lambda one: one.number > last_merged, _newest_first(self.spark, self.folder)))
+
+    def _rows(self, versions: Sequence[Version]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(version.path for version in versions))
 
 
 class KeyedTable:
@@ -66,35 +101,34 @@ class KeyedTable:
         compact = len(versions) >= self.compact_after
         if compact:
             changes = self._latest(self._log(versions).unionByName(changes))
-        with new_version(self.spark, self.folder, _SNAPSHOT if compact else _CHANGES, batch_id) as path:
-            changes.write.parquet(path)
+        _write(changes, self.folder, _SNAPSHOT if compact else _CHANGES, batch_id)
 
     def add(self, amounts: DataFrame, batch_id: int, remove_where: Column | None = None) -> None:
         """Add ``amounts``, which may have many rows per key, to the stored totals."""
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
-        totals = (
-            self.read(before_batch=batch_id)
-            .unionByName(amounts.withColumn("_changed", F.lit(True)), allowMissingColumns=True)
-            .groupBy(*self.keys)
-            .agg(F.bool_or("_changed").alias("_changed"), *sums)
-        )
-        self.upsert(totals.where("_changed"), batch_id, remove_where)
+        stored = self.read(before_batch=batch_id, only=amounts.select(*self.keys).distinct())
+        self.upsert(stored.unionByName(amounts).groupBy(*self.keys).agg(*sums), batch_id, remove_where)
 
     def read(self, before_batch: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The table as it is, or as it was ``before_batch``; with ``only``, just the keys that occur there."""
+        """The table as it is, or as it was ``before_batch``.
+
+        With ``only``, just the rows that agree with one of its rows, in columns that never change for a key.
+        """
         log = self._log(self._live_versions(before_batch))
         if only is not None:
-            wanted = only.select(F.struct(*self.keys).alias("_wanted"))
-            log = log.join(wanted, F.struct(*self.keys) == F.col("_wanted"), "left_semi")
+            values = F.struct(*only.columns)
+            log = log.join(only.select(values.alias("_wanted")), values == F.col("_wanted"), "left_semi")
         return self._latest(log).select(*self.schema.names)
 
     def _live_versions(self, before_batch: int | None = None) -> list[Version]:
         """The last snapshot and the changes since."""
         live = []
-        for version in list_versions(self.spark, self.folder):
+        for version in _newest_first(self.spark, self.folder):
             if before_batch is None or version.number < before_batch:
-                live = [version] if version.label == _SNAPSHOT else [*live, version]
-        return live
+                live.append(version)
+                if version.label == _SNAPSHOT:
+                    break
+        return live[::-1]
 
     def _log(self, versions: Sequence[Version]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_removed", "boolean").add("_batch_id", "long")

@@ -17,7 +17,7 @@ from leadgrid.streaming.archive import CellCompletion, FileIngest
 from leadgrid.streaming.leads import AreaSummary, LeadsUpsert, NewLeadAlerts, StatusChanges
 from leadgrid.streaming.monitors import FreshnessGaps, HourlyQuality
 from leadgrid.streaming.replay import replay, watch_folder
-from leadgrid.streaming.tables import KeyedTable
+from leadgrid.streaming.tables import AppendTable, KeyedTable
 from tests.builders import arrow_table, cell, document, frame, landed, sighting, tuples
 from tests.comparison import records
 
@@ -102,7 +102,7 @@ def test_ingest_quarantines_rejects_and_writes_nothing_for_an_empty_batch(spark,
     deliver(FileIngest, *files, table="landed_files")
     job = deliver(FileIngest, landed("0_2", "hostel", []), table="landed_files")
     assert tuples(job.quarantine.read(), "reason") == [("missing_place_id",)] * 2 + [("unreadable_file",)]
-    assert len(list_versions(spark, job.store.folder)) == 1
+    assert len(list_versions(spark, f"{job.store.folder}/*")) == 1
 
 
 @pytest.mark.parametrize(
@@ -137,3 +137,12 @@ def test_a_keyed_table_reads_the_same_across_compactions(spark, tmp_path):
         expected = {key: value for key, value in (before | changes).items() if value}
         assert dict(tuples(table.read())) == expected
         assert dict(tuples(table.read(before_batch=batch_id))) == before
+
+
+def test_an_append_table_holds_each_batch_once_across_merges_and_folders(spark, tmp_path):
+    table, batch_ids = AppendTable(spark, str(tmp_path), spark.range(0).schema, merge_after=3), [0, 1, 99, 100, 250]
+    for batch_id in batch_ids:
+        for _ in range(2):
+            table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert tuples(table.read()) == [(batch_id,) for batch_id in batch_ids]
+    assert len(table.read().inputFiles()) == 3
