@@ -1,7 +1,8 @@
 """Parsing JSON text, and reading place documents by their declared schema.
 
 Spark's JSON parsers ignore whatever follows the first value. Text is therefore parsed together with an end
-mark, and counts as valid only if the mark comes out right behind the value.
+mark, and counts as valid only if the mark comes out right behind the value. The mark is a hash of the text, which
+therefore cannot hold it itself. Of a repeated key, the last value counts.
 
 Decimal strings convert to numbers and numbers to text; any other mismatch makes that field null and leaves
 the rest of the document alone.
@@ -10,18 +11,21 @@ the rest of the document alone.
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructType, VariantType
 
 from leadgrid.functions.evaluation import Projection, computed_once, project
 from leadgrid.functions.json_values import text_at
 
-_END = "end_of_text"
-_PARSED_DOCUMENT = "get(_parsed.values, 0)"
+_END, _VALUES = "leadgrid_end_mark", "leadgrid_marked_values"
+_PARSED_DOCUMENT = f"get(_parsed.{_VALUES}, 0)"
+_RAW_MARK = "string(xxhash64(raw_data))"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
-# A cast alone would also accept NaN, Infinity and "1d". The limits on the digits keep the value finite.
-_DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]{1,99}(?:\.[0-9]*)?|\.[0-9]+)(?:[eE](?:-[0-9]+|\+?1?[0-9]{1,2}))?\z"
+# A cast alone would also accept NaN, Infinity and "1d".
+_DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+# Whatever the typed parse can make of a number where it expects text.
+_NUMBER_AS_TEXT = r'\A(?:-?[0-9][0-9.eE+-]*|"-?Infinity")\z'
 
 
 class Field(NamedTuple):
@@ -52,9 +56,11 @@ PLACE_SCHEMA = {
 
 def with_json(rows: DataFrame, name: str, text: Column, as_type: str = "variant") -> DataFrame:
     """Add ``text`` parsed; null unless the whole text is one JSON value that converts to ``as_type``."""
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    value = F.when(text_at(F.col(name), "$[1]") == _END, F.try_variant_get(name, "$[0]", as_type))
-    return rows.withColumn(name, marked).withColumn(name, computed_once(value))
+    _allow_repeated_keys(rows.sparkSession)
+    mark = F.xxhash64(text).cast("string")
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")))
+    value = F.when(text_at(F.col("_marked"), "$[1]") == mark, F.try_variant_get("_marked", "$[0]", as_type))
+    return rows.withColumn("_marked", marked).withColumn(name, computed_once(value)).drop("_marked")
 
 
 def fields_of_variant(document: str, columns: Iterable[str]) -> list[Projection]:
@@ -75,15 +81,18 @@ def with_document_fields(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def with_raw_fields(rows: DataFrame, *columns: str) -> DataFrame:
-    """Add the named columns of ``PLACE_SCHEMA``, or all, read from the JSON text in ``raw_data``.
+    """Add the named columns of ``PLACE_SCHEMA``, or all, read from ``raw_data``, which is a VARIANT or JSON text.
 
-    Nearly all documents fit the schema and are done after one typed parse. Only the others are parsed again and
-    converted field by field, which takes several times as long.
+    Nearly all texts fit the schema and are done after one typed parse. Any text with a value to convert is parsed
+    again as a VARIANT, which takes several times as long, so there is only one conversion.
     """
     fields = {column: PLACE_SCHEMA[column] for column in columns or PLACE_SCHEMA}
-    marked = F.concat(F.lit('{"values":['), F.col("raw_data"), F.lit(f'],"{_END}":true}}'))
+    if isinstance(rows.schema["raw_data"].dataType, VariantType):
+        return with_document_fields(rows.withColumn("document", F.col("raw_data")), *fields).drop("document")
+    _allow_repeated_keys(rows.sparkSession)
+    marked = F.expr(f"""'{{"{_VALUES}":[' || raw_data || '],"{_END}":"' || {_RAW_MARK} || '"}}'""")
     values = ArrayType(_schema_of(fields.values()))
-    schema = StructType().add("values", values).add(_END, "boolean").add("flaw", "string")
+    schema = StructType().add(_VALUES, values).add(_END, "string").add("flaw", "string")
     place = f"if({_fits_schema(fields)}, {_as_parsed(fields)}, {_parsed_again(fields)})"
     return (
         rows.withColumn("_parsed", F.from_json(marked, schema, _STRICT_JSON))
@@ -92,13 +101,21 @@ def with_raw_fields(rows: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def _allow_repeated_keys(spark: SparkSession) -> None:
+    """Spark has this as a session setting only, which it reads when a query runs, so it has to stay set."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _fits_schema(fields: Mapping[str, Field]) -> str:
     """The typed parse reports most mismatches as a flaw, but takes any value for text and lets doubles overflow."""
     doubts = []
     for field in fields.values():
         value = f"{_PARSED_DOCUMENT}.{field.path}"
-        doubts.append(_looks_like_json(value) if field.type == "string" else f"abs({value}) = double('infinity')")
-    one_sound_value = f"_parsed.{_END} AND _parsed.flaw IS NULL AND size(_parsed.values) = 1"
+        if field.type == "string":
+            doubts += [_looks_like_json(value), f"({value} < ':' AND {value} RLIKE r'{_NUMBER_AS_TEXT}')"]
+        else:
+            doubts.append(f"abs(double({value})) = double('infinity')")
+    one_sound_value = f"_parsed.{_END} = {_RAW_MARK} AND _parsed.flaw IS NULL AND size(_parsed.{_VALUES}) = 1"
     return f"if({one_sound_value}, ({' OR '.join(doubts)}) IS NOT TRUE, false)"
 
 
@@ -109,12 +126,12 @@ def _as_parsed(fields: Mapping[str, Field]) -> str:
 
 def _parsed_again(fields: Mapping[str, Field]) -> str:
     """Each ``transform`` of a single element gives a name to a value, so that it is computed once."""
-    whole = f"if(try_variant_get(marked, '$[1]', 'string') = '{_END}', try_variant_get(marked, '$[0]'), NULL)"
+    whole = f"if(try_variant_get(marked, '$[1]', 'string') = {_RAW_MARK}, try_variant_get(marked, '$[0]'), NULL)"
     values = []
     for name, field in fields.items():
         text = f"try_variant_get(whole, '$.{field.path}', 'string')"
         values.append(f"{_converted(field, text, 'whole')} AS {name}")
-    documents = f"""transform(array(try_parse_json('[' || raw_data || ',"{_END}"]')), marked -> {whole})"""
+    documents = f"transform(array(try_parse_json('[' || raw_data || ',' || {_RAW_MARK} || ']')), marked -> {whole})"
     return f"transform({documents}, whole -> struct({', '.join(values)}))[0]"
 
 
@@ -138,5 +155,6 @@ def _converted(field: Field, text: str, document: str) -> str:
         # Of all JSON values, only strings convert to binary.
         quoted = f"string(try_variant_get({document}, '$.{field.path}', 'binary'))"
         return f"if({_looks_like_json(text)}, {quoted}, {text})"
-    number = f"if({text} RLIKE r'{_DECIMAL_NUMBER}', try_cast({text} AS double), NULL)"
+    value = f"try_cast({text} AS double)"
+    number = f"if({text} RLIKE r'{_DECIMAL_NUMBER}' AND abs({value}) < double('infinity'), {value}, NULL)"
     return number if field.type == "double" else f"try_cast(round({number}) AS int)"

@@ -12,6 +12,7 @@ from leadgrid.operators.skew import with_group_size
 from leadgrid.operators.staging import with_contact_details
 from leadgrid.quality.checks import ROW_COUNT, Check, Metric, Validity
 from leadgrid.settings import COUNTRY, EXPECTED_STATUSES, PHONE_PATTERN, STREET_WORDS
+from leadgrid.sources.scratch import materialize
 
 MAX_BAD_PHONE_PERCENT = 5
 
@@ -65,5 +66,5 @@ def failing_raw_rows(raw: DataFrame) -> DataFrame:
         "load_seq", "place_id", "raw_data", "ingested_at", defects_of_row(ROW_DEFECTS).alias("reasons")
     )
     reasons = F.when(F.col("copies") > 1, F.array_append("reasons", _UNIQUE_IDS.name)).otherwise(F.col("reasons"))
-    counted = with_group_size(judged, ["place_id"], "copies", spread_by=["load_seq"])
+    counted = with_group_size(materialize(judged), ["place_id"], "copies", spread_by=["load_seq"])
     return counted.withColumn("reasons", reasons).where(F.size("reasons") > 0).drop("copies")

@@ -12,6 +12,7 @@ from leadgrid.quality.checks import checked_columns, run_checks
 from leadgrid.quality.rules import run_rules
 from leadgrid.queries.defaults import RUN_AT, current_leads, output_locations, staged_places
 from leadgrid.sources.inputs import read_for_parsing, read_input
+from leadgrid.sources.scratch import materialize
 from leadgrid.sources.versions import replace_table
 
 OUTLOOK_DAYS = 3
@@ -54,5 +55,5 @@ def failed_rows(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def rule_driven_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each rule that users declared; ``leadgrid.quality.rules.rules_gate`` gives the verdict."""
-    staged = staged_places(spark, data_dir)
+    staged = materialize(staged_places(spark, data_dir))
     return run_rules(read_input(spark, data_dir, "check_rules"), {"stg_places": staged, "leads": build_leads(staged)})
