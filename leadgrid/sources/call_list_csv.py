@@ -1,17 +1,24 @@
 """The dated CSV export of the call list.
 
-An export is a folder of CSV files, each with a header, whose name order is the call order. Executors
-sort and write one range of the list each, so it never has to fit one machine.
+An export is the files ``run_date=<date>/leads-00000.csv`` and on, each with a header, whose name order is the call
+order. Executors sort and write one range of the list each, so it never has to fit one machine.
 """
 
+import shutil
+from collections.abc import Iterator
 from datetime import date
+from itertools import zip_longest
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadgrid.functions.scoring import call_order
 from leadgrid.sources import filesystem
-from leadgrid.sources.versions import current_path, list_versions, new_version
+from leadgrid.sources.literals import literal_table
+from leadgrid.sources.scratch import materialize, scratch_folder
+from leadgrid.sources.task_files import locate
+from leadgrid.tasks import ship_by_value
 
 CSV_COLUMNS = {
     "name": "string",
@@ -26,7 +33,7 @@ CSV_COLUMNS = {
     "google_maps_url": "string",
 }
 
-# About what a spreadsheet can open. It also bounds the rows that one task numbers on reading.
+# About what a spreadsheet can open.
 ROWS_PER_FILE = 1_000_000
 
 # Quotes are doubled as spreadsheets expect, and spaces and line breaks within a value are left alone.
@@ -37,28 +44,39 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_COPY_SCHEMA = "source string, target string"
 
 
 def export_call_list(calls: DataFrame, folder: str, run_date: date, rows_per_file: int = ROWS_PER_FILE) -> str:
     """Write ``callable_leads`` rows in call order under the run date, and return the folder of the files.
 
-    Once complete, the export replaces that date's earlier one. Other dates are not touched.
+    The list is first written in full to a scratch folder, and then takes the place of that date's earlier one file by
+    file. No file is removed: one that a shorter list does not need keeps only its header. Other dates are not touched.
     """
-    ordered = calls.orderBy(*call_order()).select(*CSV_COLUMNS)
-    with new_version(calls.sparkSession, _dated(folder, run_date)) as path:
-        ordered.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=rows_per_file).csv(path)
-    return path
+    spark, dated = calls.sparkSession, _dated(folder, run_date)
+    ordered, staging = calls.orderBy(*call_order()).select(*CSV_COLUMNS), scratch_folder(spark, "export")
+    with filesystem.temporary_folder(spark, staging):
+        ordered.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=rows_per_file).csv(f"{staging}/parts")
+        parts = [filesystem.qualified_uri(spark, part) for part in filesystem.glob(spark, f"{staging}/parts/*.csv")]
+        uri, files = filesystem.qualified_uri(spark, dated), max(len(parts), len(_files(spark, dated)), 1)
+        copies = list(zip_longest(parts, (f"{uri}/leads-{number:05d}.csv" for number in range(files))))
+        filesystem.make_folder(spark, dated)
+        ship_by_value(_copy, locate)
+        literal_table(spark, copies, _COPY_SCHEMA).mapInArrow(_copy, _COPY_SCHEMA).collect()
+    return dated
 
 
 def read_call_list(spark: SparkSession, folder: str, run_date: date) -> DataFrame:
     """One date's export, with each row's position as ``call_order``. Empty text comes back as null."""
-    return _read_numbered(spark, [current_path(spark, _dated(folder, run_date))]).drop("run_date")
+    files = _files(spark, _dated(folder, run_date))
+    if not files:
+        raise FileNotFoundError(f"{folder} has no call list for {run_date}")
+    return _read_numbered(spark, files).drop("run_date")
 
 
 def read_call_lists(spark: SparkSession, folder: str) -> DataFrame:
     """The exports of all dates, with ``run_date`` and a ``call_order`` that starts at 1 for each."""
-    histories = (list_versions(spark, dated) for dated in filesystem.glob(spark, _dated(folder, "*")))
-    return _read_numbered(spark, [versions[-1].path for versions in histories if versions])
+    return _read_numbered(spark, _files(spark, _dated(folder, "*")))
 
 
 def no_call_list(spark: SparkSession) -> DataFrame:
@@ -70,20 +88,39 @@ def _dated(folder: str, run_date: date | str) -> str:
     return f"{folder}/run_date={run_date}"
 
 
+def _files(spark: SparkSession, dated: str) -> list[str]:
+    return filesystem.glob(spark, f"{dated}/leads-[0-9]*.csv")
+
+
+def _copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for copy in batch.to_pylist():
+            store, path = locate(copy["target"])
+            with store.open_output_stream(path) as target:
+                if copy["source"] is None:
+                    target.write(f"{','.join(CSV_COLUMNS)}\n".encode())
+                else:
+                    store, path = locate(copy["source"])
+                    with store.open_input_stream(path) as source:
+                        shutil.copyfileobj(source, target)
+        yield batch
+
+
 def _read_numbered(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Number the rows within each file, then add the sizes of the files before it.
 
-    A multi-line CSV file is read from start to end by one task, so the ids rise in file order.
+    A multi-line CSV file is read from start to end by one task, so its rows get consecutive ids. The one row per file
+    that is broadcast is no more than the list of ``paths``.
     """
     schema = ", ".join(f"{name} {kind}" for name, kind in CSV_COLUMNS.items())
     csv = spark.read.options(**_DIALECT, multiLine=True).schema(schema).csv(paths)
-    rows = csv.select("*", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"))
+    rows = materialize(csv.selectExpr("*", "_metadata.file_path AS file", "monotonically_increasing_id() AS line"))
     earlier_files = Window.partitionBy("run_date").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = (
         rows.groupBy("file")
-        .count()
+        .agg(F.count("*").alias("count"), F.min("line").alias("first_line"))
         .withColumn("run_date", F.regexp_extract("file", r".*/run_date=([^/]+)/", 1).cast("date"))
         .withColumn("rows_before", F.coalesce(F.sum("count").over(earlier_files), F.lit(0)))
     )
-    numbered = rows.withColumn("line", F.row_number().over(Window.partitionBy("file").orderBy("line")))
-    return numbered.join(files, "file").select("run_date", F.expr("rows_before + line AS call_order"), *csv.columns)
+    position = F.expr("rows_before + line - first_line + 1 AS call_order")
+    return rows.join(F.broadcast(files), "file").select("run_date", position, *csv.columns)

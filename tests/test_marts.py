@@ -75,3 +75,20 @@ def test_an_export_replaces_its_own_date_only(spark, tmp_path):
         export_call_list(callable_leads(leads(spark, document("p", name))), str(tmp_path), run_date)
     exports = tuples(read_call_lists(spark, str(tmp_path)), "run_date", "call_order", "name")
     assert exports == [(MONDAY, 1, "third"), (TUESDAY, 1, "second")]
+
+
+def test_a_shorter_export_leaves_each_lead_once_under_the_same_file_names(spark, tmp_path):
+    for names in ("abcde", "xy"):
+        rows = leads(spark, *(document(name, name) for name in names))
+        export_call_list(callable_leads(rows), str(tmp_path), MONDAY, rows_per_file=2)
+    files = sorted((tmp_path / f"run_date={MONDAY}").rglob("*.csv"))
+    assert files[0].name == "leads-00000.csv"
+    assert [row["name"] for file in files for row in csv.DictReader(file.read_text().splitlines())] == ["x", "y"]
+
+
+def test_a_mean_is_rounded_once_whatever_the_size_of_its_values(spark):
+    groups = {"fine": [0.0049999999996], "large": [1e15, -1e15 + 1, 0.0], "huge": [1e250, 3e250]}
+    places = [(kind, rating) for kind, ratings in groups.items() for rating in ratings]
+    rows = leads(spark, *(document(str(place), _business_type=place[0], rating=place[1]) for place in places))
+    means = dict(tuples(leads_by_area(rows), "business_type", "avg_rating"))
+    assert means == {"fine": 0.0, "large": 0.33, "huge": (1e250 + 3e250) / 2}
