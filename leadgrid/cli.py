@@ -5,14 +5,15 @@ import inspect
 import logging
 import os
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from leadgrid.functions.scoring import LeadRules
 from leadgrid.plans.daily_load import DailyInputs, recorded_answers
 from leadgrid.plans.daily_run import run_day, run_day_with_quarantine
 from leadgrid.plans.locations import Locations
-from leadgrid.plans.marts import publish_marts
+from leadgrid.plans.marts import publish_marts, publish_staging
+from leadgrid.plans.raw_store import RawStore
 from leadgrid.quality.checks import gate
 from leadgrid.quality.rules import rules_gate
 from leadgrid.queries.listing import all_jobs
@@ -32,10 +33,11 @@ OK, GATE_FAILED = 0, 1
 
 _JOB_OPTIONS = {
     "output_dir": (str, "where the job stores its tables; by default a new scratch folder"),
-    "archive_dir": (str, "a folder of landed JSON files to read instead of the landed_files table"),
+    "archive_dir": (str, "a folder of landed JSON files that continues the landed_files table"),
     "run_at": (datetime.fromisoformat, "the time of the run"),
     "day": (date.fromisoformat, "the past day to reconstruct"),
     "since": (date.fromisoformat, "the date of the list to compare with"),
+    "max_age": (lambda days: timedelta(float(days)), "the days after which a file is fetched again"),
     "prefix": (str, "the prefix of the catalog's namespaces"),
 }
 _CHECK_SUITES = ("raw_checks", "staging_checks", "leads_checks", "rule_driven_checks")
@@ -95,7 +97,8 @@ def _parser() -> argparse.ArgumentParser:
     day.add_argument("--closed", nargs="+", default=CLOSED_STATUSES, metavar="STATUS", help="statuses to leave out")
     day.add_argument("--service-url", help=f"call the service with ${API_KEY_VARIABLE}; default: read api_responses")
     day.add_argument("--parallel-calls", type=int, help="the most calls to the service at a time")
-    day.add_argument("--prefix", help="publish the marts in the catalog, in the namespace <prefix>prod")
+    day.add_argument("--prefix", help="publish the layers in the catalog, as <prefix>raw, staging and prod")
+    day.add_argument("--max-age", type=float, metavar="DAYS", help="also fetch older files again, and keep the history")
 
     stream = commands.add_parser("stream", help="keep a table current from arriving files")
     stream.set_defaults(command=_stream)
@@ -152,12 +155,15 @@ def _day(arguments: argparse.Namespace) -> int:
     earlier = (read_optional_input(spark, data_dir, name) for name in ("landed_files", "raw_places"))
     inputs = DailyInputs(read_input(spark, data_dir, "search_cells"), fetch, *earlier)
     run = run_day_with_quarantine if arguments.quarantine else run_day
-    report = run(inputs, locations, arguments.run_at, LeadRules(closed_statuses=arguments.closed))
+    max_age = None if arguments.max_age is None else timedelta(arguments.max_age)
+    report = run(inputs, locations, arguments.run_at, LeadRules(closed_statuses=arguments.closed), max_age)
     report.stages(spark).show(truncate=False)
     if not report.passed:
         return GATE_FAILED
     if arguments.prefix is not None:
-        publish_marts(locations, Catalog(spark, locations.warehouse, arguments.prefix))
+        catalog = Catalog(spark, locations.warehouse, arguments.prefix)
+        publish_staging(RawStore(spark, locations, inputs.raw_places), catalog)
+        publish_marts(locations, catalog)
     print(f"call list: {report.export_path}")
     return OK
 
@@ -167,7 +173,7 @@ def _stream(arguments: argparse.Namespace) -> int:
         raise UsageError("cell_completion, and no other stream, takes --data-dir")
     spark = build_session()
     if arguments.job in _FILE_STREAMS:
-        make_job, arrivals = _FILE_STREAMS[arguments.job], ArchiveFolder(spark, arguments.inbox).scan(streaming=True)
+        make_job, arrivals = _FILE_STREAMS[arguments.job], ArchiveFolder(spark, arguments.inbox).watch()
     else:
         make_job = _SIGHTING_STREAMS[arguments.job]
         arrivals = watch_folder(spark, arguments.inbox, SCHEMAS["sightings"])

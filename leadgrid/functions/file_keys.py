@@ -1,11 +1,19 @@
-"""Keys of the archive: the answer to one search is kept as ``raw/<cell>/<business type>.json``."""
+"""Keys of the archive: the answer to one search is kept as ``raw/<cell>/<business type>.json``.
+
+A file is never overwritten, so a search that is made again lands as a dated copy, under ``refresh/<date>`` in place of
+``raw``. Only the functions that are asked for ``dated`` files see those.
+"""
+
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from leadgrid.settings import BUSINESS_TYPES
 
-_PLACE_FILE = rf"\Araw/([^/]+)/({'|'.join(BUSINESS_TYPES)})\.json\z"
+_SEARCH = rf"/([^/]+)/({'|'.join(BUSINESS_TYPES)})\.json\z"
+_PLACE_FILE = rf"\Araw{_SEARCH}"
+_ANY_COPY = r"\A(?:raw|refresh/[0-9]{4}-[0-9]{2}-[0-9]{2})" + _SEARCH
 
 
 def file_key(cell_id: Column, business_type: Column) -> Column:
@@ -13,11 +21,16 @@ def file_key(cell_id: Column, business_type: Column) -> Column:
     return F.concat(F.lit("raw/"), cell_id, F.lit("/"), business_type, F.lit(".json"))
 
 
-def is_place_file(key: Column) -> Column:
+def dated_key(run_date: date, cell_id: Column, business_type: Column) -> Column:
+    """The key under which a run lands the answer to a search that it made again."""
+    return F.concat(F.lit(f"refresh/{run_date}/"), cell_id, F.lit("/"), business_type, F.lit(".json"))
+
+
+def is_place_file(key: Column, dated: bool = False) -> Column:
     """Whether the key is exactly that of a search; temporary files and other folders are not."""
-    return key.rlike(_PLACE_FILE)
+    return key.rlike(_ANY_COPY if dated else _PLACE_FILE)
 
 
 def search_of(key: Column) -> dict[str, Column]:
-    """The ``cell_id`` and ``business_type`` in the key of a place file."""
-    return {"cell_id": F.regexp_extract(key, _PLACE_FILE, 1), "business_type": F.regexp_extract(key, _PLACE_FILE, 2)}
+    """The ``cell_id`` and ``business_type`` in the key of a place file or of a dated copy."""
+    return {"cell_id": F.regexp_extract(key, _SEARCH, 1), "business_type": F.regexp_extract(key, _SEARCH, 2)}

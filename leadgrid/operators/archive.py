@@ -1,7 +1,7 @@
 """Reading the archive: landed files as documents, and reports on what it holds.
 
 All functions take the archive as rows of ``file_key``, ``landed_at`` and ``body``, whether these come
-from a table or from a folder of files.
+from a table or from a folder of files. With ``dated``, the copies that refreshing runs landed count as place files.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,13 +17,16 @@ from leadgrid.sources.scratch import materialize
 # Of several documents for one place, the one that is greatest in these columns is the newest.
 LANDING_ORDER = ("landed_at", "file_key", "doc_index")
 UNREADABLE = "unreadable_file"
+_ORIGIN = ("file_key", "doc_index", "landed_at", "cell_id", "business_type")
+_DOCUMENT_FIELDS = tuple(column for column in PLACE_SCHEMA if column not in _ORIGIN)
+SCANNED_COLUMNS = (*_ORIGIN, *_DOCUMENT_FIELDS)
 RECONCILED_FIELDS = ("address", "business_status", "name", "phone", "rating", "review_count")
 
 
-def place_files(files: DataFrame) -> DataFrame:
+def place_files(files: DataFrame, dated: bool = False) -> DataFrame:
     """The files that hold the answer to a search, with the ``cell_id`` and ``business_type`` of their key."""
     key = F.col("file_key")
-    return files.where(is_place_file(key)).withColumns(search_of(key))
+    return files.where(is_place_file(key, dated)).withColumns(search_of(key))
 
 
 def with_document_count(files: DataFrame) -> DataFrame:
@@ -32,14 +35,14 @@ def with_document_count(files: DataFrame) -> DataFrame:
     return parsed.withColumn("documents", F.array_size(F.array_compact("documents")))
 
 
-def archive_entries(files: DataFrame, *fields: str) -> DataFrame:
+def archive_entries(files: DataFrame, *fields: str, dated: bool = False) -> DataFrame:
     """One row per array element of each place file, with its ``place_id`` and further ``fields``.
 
     ``document`` is null unless the element is an object. A file without elements has one row too, and ``readable``
     says whether it was an array, so one pass over the bodies serves both the load and the account of what failed.
     """
     entries = (
-        with_json(place_files(files), "elements", F.col("body"), "array<variant>")
+        with_json(place_files(files, dated), "elements", F.col("body"), "array<variant>")
         .withColumn("readable", F.isnotnull("elements"))
         .select("*", F.posexplode_outer("elements").alias("doc_index", "document"))
         .drop("body", "elements")
@@ -52,14 +55,14 @@ def documents_in(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("document").isNotNull()).drop("readable")
 
 
-def loadable_entries(files: DataFrame) -> DataFrame:
+def loadable_entries(files: DataFrame, dated: bool = False) -> DataFrame:
     """Each document as ``raw_data`` with its origin, and each unreadable file.
 
     ``reason`` says why an entry cannot be stored under a place id, and is null if it can.
     """
     reason = F.when(~F.col("readable"), UNREADABLE).when(F.isnull("place_id"), "missing_place_id")
-    entries = archive_entries(files).where("document IS NOT NULL OR NOT readable")
-    return entries.select("place_id", *LANDING_ORDER, F.to_json("document").alias("raw_data"), reason.alias("reason"))
+    entries = archive_entries(files, dated=dated).where("document IS NOT NULL OR NOT readable")
+    return entries.select("place_id", *LANDING_ORDER, F.col("document").alias("raw_data"), reason.alias("reason"))
 
 
 def reject_key() -> Column:
@@ -69,19 +72,13 @@ def reject_key() -> Column:
 
 def rejected_entries(entries: DataFrame) -> DataFrame:
     """Those :func:`loadable_entries` that belong in quarantine."""
-    return entries.dropna(subset="reason").select("file_key", "doc_index", "reason", "raw_data")
+    return entries.dropna(subset="reason").select("file_key", "doc_index", "reason", F.col("raw_data").cast("string"))
 
 
-def unreadable_files(files: DataFrame) -> DataFrame:
-    """The keys and landing times of the place files whose body is not a JSON array."""
-    return with_document_count(place_files(files)).where(F.isnull("documents")).select("file_key", "landed_at")
-
-
-def scan_documents(files: DataFrame) -> DataFrame:
-    """Every document as a typed row, with the file, cell and business type that it came from."""
-    origin = ["file_key", "doc_index", "landed_at", "cell_id", "business_type"]
-    fields = [column for column in PLACE_SCHEMA if column not in origin]
-    return documents_in(archive_entries(files, *fields)).select(*origin, *fields)
+def typed_entries(files: DataFrame, dated: bool = False) -> DataFrame:
+    """The :func:`archive_entries` with the ``SCANNED_COLUMNS``, and whether each ``is_document``."""
+    entries = archive_entries(files, *_DOCUMENT_FIELDS, dated=dated)
+    return entries.select(*SCANNED_COLUMNS, "readable", F.isnotnull("document").alias("is_document"))
 
 
 def newest_first() -> list[Column]:
@@ -89,9 +86,9 @@ def newest_first() -> list[Column]:
     return [F.desc(column) for column in LANDING_ORDER]
 
 
-def newest_entries(files: DataFrame) -> DataFrame:
+def newest_entries(files: DataFrame, dated: bool = False) -> DataFrame:
     """All rejects among the :func:`loadable_entries`, and of the others the newest per place."""
-    entries = loadable_entries(files).select("*", reject_key())
+    entries = loadable_entries(files, dated).select("*", reject_key())
     return first_per_key(entries, ["place_id", "reject"], newest_first()).drop("reject")
 
 
@@ -106,15 +103,14 @@ def listed_keys(tasks: DataFrame) -> DataFrame:
 
 
 def key_inventory(files: DataFrame, cells: DataFrame) -> DataFrame:
-    """Every stored object as ``planned``, ``unplanned`` (a place file of another cell) or ``stray``."""
+    """Every object with its ``size_bytes``, as ``planned``, ``unplanned`` (a file of another cell) or ``stray``."""
     key = F.col("file_key")
     described = files.withColumns({name: F.when(is_place_file(key), part) for name, part in search_of(key).items()})
     planned = cells.select(F.col("cell_id").alias("planned_cell"))
     # A stray object joins on its own key, so that the strays do not all meet in the partition of null.
     joined = described.join(planned, F.coalesce("cell_id", key) == F.col("planned_cell"), "left")
     kind = F.when(F.isnull("cell_id"), "stray").when(F.isnull("planned_cell"), "unplanned").otherwise("planned")
-    size = F.octet_length("body").cast("long")
-    return joined.select(key, kind.alias("kind"), "cell_id", "business_type", size.alias("size_bytes"), "landed_at")
+    return joined.select(key, kind.alias("kind"), "cell_id", "business_type", "size_bytes", "landed_at")
 
 
 def load_file_report(tasks: DataFrame, files: DataFrame) -> DataFrame:

@@ -1,45 +1,70 @@
-"""The upsert of a batch of documents into the raw store."""
+"""The upsert of batches of documents into the raw store."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadgrid.functions.times import moment
-from leadgrid.operators.documents import with_raw_fields
-from leadgrid.operators.skew import salted_join
+from leadgrid.operators.documents import with_json, with_raw_fields
+from leadgrid.operators.skew import join_lookup, salted_join
 from leadgrid.sources.scratch import materialize
 
-STORE_SCHEMA = "load_seq bigint, place_id string, raw_data string, ingested_at timestamp_ntz, action string"
+# The id stands beside the document so that merges need not read it. The file and index say where it was loaded from.
+STORE_COLUMNS = {
+    "load_seq": "bigint",
+    "place_id": "string",
+    "raw_data": "variant",
+    "ingested_at": "timestamp_ntz",
+    "file_key": "string",
+    "doc_index": "int",
+    "action": "string",
+}
+STORE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in STORE_COLUMNS.items())
+
+
+def in_store_layout(rows: DataFrame, action: str) -> DataFrame:
+    """The columns of the store, null where ``rows`` lack them."""
+    rows = rows.withColumn("action", F.lit(action))
+    given = rows.columns
+    return rows.selectExpr(*(n if n in given else f"CAST(NULL AS {kind}) AS {n}" for n, kind in STORE_COLUMNS.items()))
 
 
 def as_store(raw: DataFrame) -> DataFrame:
-    """Raw rows in the layout of the store, which keeps the id beside the document so that merges need not parse."""
-    keyed = with_raw_fields(raw, "place_id")
-    return keyed.select("load_seq", "place_id", "raw_data", "ingested_at", F.lit("kept").alias("action"))
+    """Rows with JSON text as rows of the store; the document is null where the text is not valid JSON."""
+    return in_store_layout(with_raw_fields(with_json(raw, "raw_data", F.col("raw_data")), "place_id"), "kept")
 
 
-def merge_documents(store: DataFrame, batch: DataFrame, loaded_at: datetime) -> DataFrame:
-    """The store after the upsert of a ``batch`` of one ``raw_data`` per ``place_id``, with each row's ``action``.
+def merge_documents(store: DataFrame, batches: Sequence[DataFrame]) -> DataFrame:
+    """The store after the upsert of each stored batch in turn, with the ``action`` of the last one on each row.
 
-    A document replaces every stored row with its id, whole, or else is inserted. Nothing is deleted. A
-    null id matches nothing, so such a document is inserted each time it is merged.
+    A batch has one row per ``place_id``, in the layout of the store and with the action "inserted". A document
+    replaces every stored row with its id, whole, or else is inserted. Nothing is deleted. A null id matches nothing,
+    so such a document is inserted each time it is merged. Only the batches' ids are sent to the stored rows, whose
+    documents are not shuffled while those ids can be broadcast.
     """
-    stamp = moment(loaded_at)
-    matched = F.col("new_data").isNotNull()
-    updates = batch.select("place_id", F.col("raw_data").alias("new_data"))
-    stored_ids = materialize(store.groupBy("place_id").count())
-    joined = salted_join(store, updates, ["place_id"], "left", spread_by=["load_seq", "ingested_at"], sizes=stored_ids)
-    existing = joined.select(
-        "load_seq",
-        "place_id",
-        F.coalesce("new_data", "raw_data").alias("raw_data"),
-        F.when(matched, stamp).otherwise(F.col("ingested_at")).alias("ingested_at"),
-        F.when(matched, "updated").otherwise("kept").alias("action"),
+    documents = _newest(batches)
+    ids = documents.select("place_id", F.lit(True).alias("is_replaced"))
+    marked = join_lookup(store, ids, ["place_id"], "left", spread_by=["load_seq", "ingested_at"])
+    replaced = materialize(marked.where("is_replaced").select("load_seq", "place_id"))
+    updated = salted_join(replaced, documents.drop("load_seq"), ["place_id"], spread_by=["load_seq"])
+    return (
+        in_store_layout(marked.where("is_replaced IS NULL"), "kept")
+        .unionByName(updated.replace("inserted", "updated", "action"))
+        .unionByName(documents.join(replaced.select("place_id").distinct(), "place_id", "left_anti"))
     )
-    unmatched = batch.join(stored_ids, "place_id", "left_anti")
-    inserted = unmatched.select("place_id", "raw_data", stamp.alias("ingested_at"), F.lit("inserted").alias("action"))
-    return existing.unionByName(inserted, allowMissingColumns=True)
+
+
+def _newest(batches: Sequence[DataFrame]) -> DataFrame:
+    """Each id's last document and all those without an id, with the last batch's action on an empty store."""
+    if len(batches) == 1:
+        return batches[0]
+    rows = reduce(DataFrame.union, (batch.withColumn("batch", F.lit(number)) for number, batch in enumerate(batches)))
+    number, same_place = F.col("batch"), Window.partitionBy("place_id")
+    is_alone = F.isnull("place_id") | (F.count("*").over(same_place) == 1)
+    action = F.when(number < len(batches) - 1, "kept").when(is_alone, "inserted").otherwise("updated")
+    judged = rows.withColumns({"action": action, "stays": is_alone | (number == F.max(number).over(same_place))})
+    return materialize(judged.where("stays").select(*STORE_COLUMNS))
 
 
 def store_report(store: DataFrame) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadgrid.functions import hexgrid
-from leadgrid.functions.file_keys import file_key
+from leadgrid.functions.file_keys import dated_key, file_key
 from leadgrid.functions.times import moment
 from leadgrid.operators.archive import place_files, with_document_count
 from leadgrid.settings import BUSINESS_TYPES, MAX_RESULTS
 
 FILES_PER_CELL = len(BUSINESS_TYPES)
+MAX_AGE = timedelta(days=30)
 
 
 def expected_files(cells: DataFrame) -> DataFrame:
@@ -61,13 +62,27 @@ def plan_progress(cells: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def refresh_plan(
-    cells: DataFrame, files: DataFrame, as_of: datetime, max_age: timedelta = timedelta(days=30)
-) -> DataFrame:
-    """The cells with a missing file or with one that is older than ``max_age``."""
+def last_searched(files: DataFrame) -> DataFrame:
+    """The usual ``file_key`` of each search that has landed, with the ``landed_at`` of its newest copy."""
+    key = file_key(F.col("cell_id"), F.col("business_type")).alias("file_key")
+    return place_files(files, dated=True).groupBy(key).agg(F.max("landed_at").alias("landed_at"))
+
+
+def due_files(cells: DataFrame, files: DataFrame, as_of: datetime, max_age: timedelta = MAX_AGE) -> DataFrame:
+    """The missing files under their usual key, and those older than ``max_age`` under the day's key if it is free."""
+    landed_at = F.col("landed_at")
+    again = dated_key(as_of.date(), F.col("cell_id"), F.col("business_type"))
+    key = F.when(landed_at.isNull(), F.col("file_key")).when(landed_at < moment(as_of - max_age), again)
+    searches = expected_files(cells).join(last_searched(files), "file_key", "left")
+    due = searches.withColumn("file_key", key).dropna(subset="file_key").join(files, "file_key", "left_anti")
+    return due.select("cell_id", "business_type", "file_key", "lat", "lng")
+
+
+def refresh_plan(cells: DataFrame, files: DataFrame, as_of: datetime, max_age: timedelta = MAX_AGE) -> DataFrame:
+    """The cells with a missing file or with one whose newest copy is older than ``max_age``."""
     progress = cell_progress(
         cells,
-        files,
+        last_searched(files),
         F.count_if(F.col("landed_at") < moment(as_of - max_age)).cast("int").alias("stale_files"),
         F.min("landed_at").alias("oldest_landed_at"),
     ).fillna(0, "stale_files")

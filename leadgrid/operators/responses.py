@@ -30,7 +30,7 @@ def with_answers(responses: DataFrame) -> DataFrame:
 
 
 def files_from_responses(responses: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Archive rows for the ``file_key`` values in ``wanted``, each from the earliest usable answer.
+    """An archive row under each ``file_key`` of ``wanted``, from the earliest usable answer for its cell and type.
 
     A search that found nothing gives an empty array, because the file is what marks the search as done.
     """
@@ -41,7 +41,8 @@ def files_from_responses(responses: DataFrame, wanted: DataFrame) -> DataFrame:
         F.filter(elements(F.col("answer"), "$.places"), is_object),
         lambda place: F.struct(*(value_at(place, f"$.{field}").alias(field) for field in REQUESTED_FIELDS), *tags),
     )
-    return earliest.join(wanted.select("file_key"), "file_key").select(
+    search = ["cell_id", "business_type"]
+    return earliest.drop("file_key").join(wanted.select(*search, "file_key"), search).select(
         "file_key",
         F.col("requested_at").alias("landed_at"),
         F.coalesce(F.to_json(documents), F.lit("[]")).alias("body"),

@@ -56,7 +56,7 @@ def stage_places(raw: DataFrame, *columns: str) -> DataFrame:
 def staging_view_query(raw_table: str) -> str:
     """The SQL of :func:`stage_places` over a catalog table whose ``raw_data`` is a VARIANT."""
     steps = [*fields_of_variant("raw_data", PLACE_SCHEMA), _CONTACT_DETAILS]
-    return projection_query(raw_table, steps, STAGED_COLUMNS)
+    return projection_query(f"(SELECT load_seq, raw_data, ingested_at FROM {raw_table})", steps, STAGED_COLUMNS)
 
 
 def cast_failures(raw: DataFrame) -> DataFrame:

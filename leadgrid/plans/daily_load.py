@@ -8,12 +8,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import takewhile
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadgrid.operators.planning import expected_files, missing_files, processed_cells
 from leadgrid.operators.responses import files_from_responses
+from leadgrid.operators.skew import join_lookup
 from leadgrid.plans.locations import Locations
 from leadgrid.plans.raw_store import RawStore, load_label
 from leadgrid.sources.archive_folder import ArchiveFolder
@@ -46,14 +48,18 @@ def recorded_answers(responses: DataFrame) -> Callable[[DataFrame], DataFrame]:
 class DailyLoad:
     """The steps of one load. Each may be called again, by this object or a new one, without further effect."""
 
+    # Sets apart the journal and the labels of another kind of load.
+    kind: ClassVar[str] = ""
+
     def __init__(self, inputs: DailyInputs, locations: Locations, run_at: datetime) -> None:
         self.spark = inputs.search_cells.sparkSession
-        self.inputs, self.run_at, self.label = inputs, run_at, load_label(run_at)
+        self.inputs, self.run_at, self.label = inputs, run_at, load_label(run_at) + self.kind
         self.archive = ArchiveFolder(self.spark, locations.archive)
         self.store = RawStore(self.spark, locations, inputs.raw_places)
         self._plans, self._answers, self._finished = (
-            locations.table("journal", name) for name in ("plans", "answers", "finished")
+            locations.table(f"{self.kind}journal", name) for name in ("plans", "answers", "finished")
         )
+        self._answers_of_any_kind = locations.table("*journal", "answers")
 
     def run(self) -> DataFrame:
         """Take all steps that are still open, and return the store."""
@@ -64,13 +70,8 @@ class DailyLoad:
         return self.store.read()
 
     def plan(self) -> DataFrame:
-        """The files that were missing when this load first looked."""
-
-        def find_missing() -> DataFrame:
-            missing = missing_files(self.inputs.search_cells, self.inputs.landed_files)
-            return missing.join(self.archive.present(missing), "file_key", "left_anti")
-
-        return self._recorded(self._plans, _PLAN_SCHEMA, find_missing)
+        """The files that were due when this load first looked."""
+        return self._recorded(self._plans, _PLAN_SCHEMA, self._due_files)
 
     def open_cells(self) -> DataFrame:
         """The cells of the plan."""
@@ -91,7 +92,7 @@ class DailyLoad:
     def merge(self) -> None:
         """Load all files, old and new, of the planned cells that are now complete. The other cells wait."""
         if not self._is_loaded():
-            self.store.load(self._batch_files(), self.run_at)
+            self.store.load(self._batch_files(), self.run_at, self.label)
 
     def finish(self) -> None:
         """Record success."""
@@ -99,24 +100,34 @@ class DailyLoad:
             with new_version(self.spark, self._finished, self.label):
                 pass
 
+    def _due_files(self) -> DataFrame:
+        missing = missing_files(self.inputs.search_cells, self.inputs.landed_files)
+        return missing.join(self.archive.present(missing), "file_key", "left_anti")
+
     def _batch_files(self) -> DataFrame:
-        keys = expected_files(self._unloaded_cells())
-        answered = self.spark.read.schema(SCHEMAS["landed_files"]).parquet(*self._labels(self._answers).values())
-        # A landed file counts from when its search was made, not from when it happened to be written.
-        search_times = answered.groupBy("file_key").agg(F.max("landed_at").alias("searched_at"))
-        in_folder = self.archive.read(keys).join(search_times, "file_key", "left")
-        files = materialize(
-            self.inputs.landed_files.join(keys, "file_key", "left_semi").unionByName(
-                in_folder.select("file_key", F.coalesce("searched_at", "landed_at").alias("landed_at"), "body")
-            )
-        )
+        keys = materialize(expected_files(self._unloaded_files().select("cell_id").distinct()).select("file_key"))
+        earlier = self.inputs.landed_files.join(keys, "file_key", "left_semi")
+        in_folder = self.archive.read(keys.join(earlier, "file_key", "left_anti"))
+        files = materialize(earlier.unionByName(self._as_searched(in_folder, keys)))
         return files.join(expected_files(processed_cells(files)), "file_key", "left_semi")
 
-    def _unloaded_cells(self) -> DataFrame:
-        """The cells of this plan, and of those whose loads stopped and were never restarted."""
+    def _as_searched(self, files: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+        """Let each file count from when its search was made, not from when it happened to be written.
+
+        Only keys and times are read from the journal and, given the ``keys`` of the files, only theirs are shuffled.
+        """
+        paths = (version.path for version in list_versions(self.spark, self._answers_of_any_kind))
+        answered = self.spark.read.schema(SCHEMAS["landed_files"]).parquet(*paths)
+        if keys is not None:
+            answered = join_lookup(answered, keys, ["file_key"], "left_semi", spread_by=["landed_at"])
+        times = answered.groupBy("file_key").agg(F.max("landed_at").alias("searched_at"))
+        landed_at = F.coalesce("searched_at", "landed_at").alias("landed_at")
+        return files.join(times, "file_key", "left").select("file_key", landed_at, "body")
+
+    def _unloaded_files(self) -> DataFrame:
+        """The files of this plan, and of those whose loads stopped and were never restarted."""
         abandoned = (path for label, path in self._unloaded_plans().items() if label != self.label)
-        planned = self.plan().unionByName(self.spark.read.schema(_PLAN_SCHEMA).parquet(*abandoned))
-        return planned.select("cell_id").distinct()
+        return self.plan().unionByName(self.spark.read.schema(_PLAN_SCHEMA).parquet(*abandoned))
 
     def _unloaded_plans(self) -> dict[str, str]:
         """The paths, by label, of the plans made since the last one that was loaded."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from leadgrid.plans.daily_load import DailyInputs, DailyLoad
 from leadgrid.plans.locations import Locations
 from leadgrid.plans.marts import write_marts
 from leadgrid.plans.raw_store import load_label
+from leadgrid.plans.refresh_load import RefreshLoad
 from leadgrid.quality.checks import Check, Verdict, gate, run_checks
 from leadgrid.quality.suites import LEADS_CHECKS, STAGING_CHECKS, defects_of_row, raw_store_checks
 from leadgrid.sources.call_list_csv import export_call_list
@@ -81,11 +82,18 @@ class RunReport:
 
 
 def run_day(
-    inputs: DailyInputs, locations: Locations, run_at: datetime, rules: LeadRules = STANDARD_RULES
+    inputs: DailyInputs,
+    locations: Locations,
+    run_at: datetime,
+    rules: LeadRules = STANDARD_RULES,
+    max_age: timedelta | None = None,
 ) -> RunReport:
-    """Run all stages and stop at the first gate that fails. What earlier stages wrote stays."""
+    """Run all stages and stop at the first gate that fails. What earlier stages wrote stays.
+
+    With ``max_age``, files older than that are fetched again, as :class:`RefreshLoad` describes.
+    """
     report = RunReport()
-    store = _load(inputs, locations, run_at, report)
+    store = _load(inputs, locations, run_at, max_age, report)
     if report.passes("check_raw", store, raw_store_checks(run_at)):
         staged = report.outputs["staging"] = materialize(stage_places(store))
         if report.passes("check_staging", staged, STAGING_CHECKS):
@@ -95,11 +103,15 @@ def run_day(
 
 
 def run_day_with_quarantine(
-    inputs: DailyInputs, locations: Locations, run_at: datetime, rules: LeadRules = STANDARD_RULES
+    inputs: DailyInputs,
+    locations: Locations,
+    run_at: datetime,
+    rules: LeadRules = STANDARD_RULES,
+    max_age: timedelta | None = None,
 ) -> RunReport:
     """Run the day on dirty data: defective leads are set aside with their reasons, and only the rest face a gate."""
     report = RunReport()
-    store = _load(inputs, locations, run_at, report)
+    store = _load(inputs, locations, run_at, max_age, report)
     leads = build_leads(stage_places(store), rules)
     judged = materialize(leads.withColumn("reasons", defects_of_row(QUARANTINE_DEFECTS)))
     replace_table(judged.where(F.size("reasons") > 0), locations.table("quarantine", "leads"))
@@ -108,8 +120,10 @@ def run_day_with_quarantine(
     return report
 
 
-def _load(inputs: DailyInputs, locations: Locations, run_at: datetime, report: RunReport) -> DataFrame:
-    load = DailyLoad(inputs, locations, run_at)
+def _load(
+    inputs: DailyInputs, locations: Locations, run_at: datetime, max_age: timedelta | None, report: RunReport
+) -> DataFrame:
+    load = DailyLoad(inputs, locations, run_at) if max_age is None else RefreshLoad(inputs, locations, run_at, max_age)
     store = load.run()
     report.outputs.update(plan=load.open_cells(), land=load.new_files(), load=store)
     return store

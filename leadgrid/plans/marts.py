@@ -5,11 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadgrid.operators.documents import with_json
 from leadgrid.operators.leads import build_leads
 from leadgrid.operators.staging import staging_view_query
 from leadgrid.operators.summaries import coverage_stats, leads_by_area
 from leadgrid.plans.locations import Locations
+from leadgrid.plans.raw_store import RawStore
 from leadgrid.sources.catalog import Catalog
 from leadgrid.sources.versions import replace_table
 
@@ -31,18 +31,21 @@ def publish_marts(locations: Locations, catalog: Catalog) -> None:
         catalog.publish_table("prod", name, locations.table("prod", name))
 
 
-def build_layers(raw: DataFrame, locations: Locations, catalog: Catalog) -> DataFrame:
-    """Build raw, staging and prod in the catalog, each from the one before, and list what is there.
+def publish_staging(store: RawStore, catalog: Catalog) -> DataFrame:
+    """Publish the raw store and the staging view on it, which reads single fields of its documents without parsing."""
+    store.publish(catalog)
+    return catalog.publish_view("staging", "stg_places", staging_view_query(catalog.name("raw", "places")))
 
-    The raw table holds documents as VARIANT, so the staging view reads single fields without parsing.
-    """
-    documents_folder = locations.table("raw", "documents")
-    documents = with_json(raw.select("load_seq", "raw_data", "ingested_at"), "raw_data", F.col("raw_data"))
-    replace_table(documents, documents_folder)
-    catalog.publish_table("raw", "places", documents_folder)
-    staged = catalog.publish_view("staging", "stg_places", staging_view_query(catalog.name("raw", "places")))
-    write_marts(build_leads(staged), locations)
+
+def build_layers(store: RawStore, locations: Locations, catalog: Catalog) -> None:
+    """Build raw, staging and prod in the catalog, each from the one before."""
+    store.start()
+    write_marts(build_leads(publish_staging(store, catalog)), locations)
     publish_marts(locations, catalog)
+
+
+def describe_layers(catalog: Catalog) -> DataFrame:
+    """The kind and the row count of each published table and view."""
     relations = [("raw", "places"), ("staging", "stg_places"), *(("prod", name) for name in MARTS)]
     return reduce(DataFrame.union, (_describe(catalog, layer, name) for layer, name in relations))
 

@@ -1,22 +1,35 @@
-"""The stored table of raw place documents, and the loads that fill it."""
+"""The stored table of raw place documents, and the loads that fill it.
+
+The table is a snapshot and the batches loaded since. A load writes only its own batch, and readers apply the batches
+to the snapshot. A new snapshot is written every ``COMPACT_AFTER_LOADS`` loads, and to publish the table in the catalog.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadgrid.functions.times import moment
 from leadgrid.operators.archive import UNREADABLE, listed_keys, newest_entries, newest_first, rejected_entries
-from leadgrid.operators.merge import STORE_SCHEMA, as_store, merge_documents
+from leadgrid.operators.merge import STORE_SCHEMA, as_store, in_store_layout, merge_documents
 from leadgrid.plans.locations import Locations
 from leadgrid.sources.catalog import Catalog
 from leadgrid.sources.literals import literal_table
 from leadgrid.sources.scratch import materialize
-from leadgrid.sources.versions import list_versions, replace_table
+from leadgrid.sources.versions import Version, list_versions, replace_table
+
+COMPACT_AFTER_LOADS = 16
+
+_SNAPSHOTS = _INITIAL, _COMPACTED, _REBUILT = "initial", "compacted", "rebuild"
 
 
-def load_label(run_at: datetime) -> str:
-    """The name of a load. Whatever runs again under the same run time is the same load."""
-    return f"{run_at:%Y%m%dT%H%M%S%f}"
+def load_label(run_at: datetime, keys: DataFrame | None = None) -> str:
+    """The name of a load: its run time and, if given, a digest of the ``file_key`` values that it is asked to load."""
+    label = f"{run_at:%Y%m%dT%H%M%S%f}"
+    if keys is None:
+        return label
+    digest = keys.select("file_key").distinct().agg(F.bit_xor(F.xxhash64("file_key"))).first()[0] or 0
+    return f"{label}K{digest % 2**64:016x}"
 
 
 class RawStore:
@@ -29,53 +42,78 @@ class RawStore:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        if versions := list_versions(self.spark, self.folder):
-            return self.spark.read.schema(STORE_SCHEMA).parquet(versions[-1].path)
-        return literal_table(self.spark, [], STORE_SCHEMA) if self.initial is None else as_store(self.initial)
+        if not (versions := self._live_versions()):
+            return self._initial_rows()
+        snapshot, *batches = (self.spark.read.schema(STORE_SCHEMA).parquet(version.path) for version in versions)
+        return merge_documents(snapshot, batches) if batches else snapshot
 
     def merged_loads(self) -> set[str]:
-        """The labels of the loads that the store contains."""
-        return {version.label for version in list_versions(self.spark, self.folder)}
+        """The labels of the loads that the store contains, a rebuild among them."""
+        return {version.label for version in list_versions(self.spark, self.folder)} - {_INITIAL, _COMPACTED}
 
-    def load(self, files: DataFrame, run_at: datetime) -> None:
+    def start(self) -> None:
+        """Store the initial rows, in place of earlier initial rows. A store that has been loaded stays as it is."""
+        if not self.merged_loads():
+            replace_table(self._initial_rows(), self.folder, _INITIAL)
+
+    def load(self, files: DataFrame, run_at: datetime, label: str | None = None, dated: bool = False) -> None:
         """Upsert the documents of ``files`` and set unreadable files aside.
 
-        The new rows and the record that they contain this load come into force in the same step. A load that is
-        run again therefore does nothing, and a document without an id is not inserted twice.
+        A load is known by its ``label``, by default that of its run time and its files. The new rows and the record
+        of that label come into force in the same step. A load that is run again therefore does nothing, and a
+        document without an id is not inserted twice.
         """
-        label = load_label(run_at)
+        label = label or load_label(run_at, files)
         if label in self.merged_loads():
             return
-        entries = materialize(newest_entries(files))
+        if not self._live_versions():
+            self.start()
+        entries = materialize(newest_entries(files, dated))
         unreadable = F.col("reason") == UNREADABLE
-        documents, unreadable_files = entries.agg(F.count("doc_index"), F.count_if(unreadable)).first()
-        if unreadable_files:
+        if not entries.where(unreadable).isEmpty():
             replace_table(rejected_entries(entries.where(unreadable)), self.rejects_folder, label)
-        if documents:
-            # Documents without an id count as one place, so that the staging checks get to see the problem.
-            without_id = entries.where(~unreadable).orderBy(*newest_first()).limit(1)
-            batch = entries.dropna(subset="place_id").union(without_id)
-            replace_table(merge_documents(self.read(), batch, run_at), self.folder, label)
-
-    def rebuild(self, files: DataFrame) -> DataFrame:
-        """Replace the store by each place's newest document in the archive, and return it with each one's origin."""
-        entries = materialize(newest_entries(files))
-        replace_table(rejected_entries(entries), self.rejects_folder, "rebuild")
-        rows = entries.dropna(subset="place_id").select(
-            "place_id",
-            "raw_data",
-            F.col("landed_at").alias("ingested_at"),
-            F.lit("inserted").alias("action"),
-            "file_key",
-            "doc_index",
-        )
-        return replace_table(rows, self.folder, "rebuild")
-
-
-def load_listed_files(store: RawStore, catalog: Catalog, tasks: DataFrame, files: DataFrame, run_at: datetime) -> None:
-    """Load the files that fetch tasks listed, and publish the store as ``raw.places``. Without any, write nothing."""
+        # Documents without an id count as one place, so that the staging checks get to see the problem.
+        without_id = entries.where(~unreadable).orderBy(*newest_first()).limit(1)
+        batch = entries.dropna(subset="place_id").union(without_id).withColumn("ingested_at", moment(run_at))
+        replace_table(in_store_layout(batch, "inserted"), self.folder, label)
+        if len(self._live_versions()) > COMPACT_AFTER_LOADS:
+            self.compact()
+
+    def compact(self) -> None:
+        """Write the current rows as a snapshot, unless they are one."""
+        if len(self._live_versions()) != 1:
+            replace_table(self.read(), self.folder, _COMPACTED)
+
+    def publish(self, catalog: Catalog) -> None:
+        """Make the current rows the table ``raw.places``."""
+        self.compact()
+        catalog.publish_table("raw", "places", self.folder)
+
+    def rebuild(self, files: DataFrame, dated: bool = False) -> DataFrame:
+        """Replace the store by each place's newest document in the archive, and return it."""
+        entries = materialize(newest_entries(files, dated))
+        replace_table(rejected_entries(entries), self.rejects_folder, _REBUILT)
+        rows = entries.dropna(subset="place_id").withColumnRenamed("landed_at", "ingested_at")
+        return replace_table(in_store_layout(rows, "inserted"), self.folder, _REBUILT)
+
+    def _initial_rows(self) -> DataFrame:
+        if self.initial is None:
+            return as_store(literal_table(self.spark, [], "raw_data string"))
+        return as_store(self.initial)
+
+    def _live_versions(self) -> list[Version]:
+        """The last snapshot and the batches since."""
+        versions = list_versions(self.spark, self.folder)
+        return versions[max((at for at, version in enumerate(versions) if version.label in _SNAPSHOTS), default=0) :]
+
+
+def load_listed_files(store: RawStore, tasks: DataFrame, files: DataFrame, run_at: datetime) -> bool:
+    """Load the files that fetch tasks listed, and return whether they listed any. Without any, write nothing.
+
+    The load is known by the listed keys, so repeating it changes nothing even if more of them have landed since.
+    """
     listed = listed_keys(tasks)
-    if not listed.isEmpty():
-        store.load(files.join(listed, "file_key", "left_semi"), run_at)
-        if store.merged_loads():
-            catalog.publish_table("raw", "places", store.folder)
+    if listed.isEmpty():
+        return False
+    store.load(files.join(listed, "file_key", "left_semi"), run_at, load_label(run_at, listed))
+    return True

@@ -1,51 +1,76 @@
 """Reading, auditing and rebuilding from the archive of landed files.
 
-The archive is the ``landed_files`` table or, where a job is given ``archive_dir``, that folder of JSON files.
+The archive is the ``landed_files`` table and, where a job is given ``archive_dir``, that folder of JSON files.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from leadgrid.functions.times import moment
 from leadgrid.operators import archive
 from leadgrid.operators.documents import with_raw_fields
 from leadgrid.plans.compaction import compact_archive
 from leadgrid.plans.raw_store import RawStore
-from leadgrid.queries.defaults import output_locations, staged_places
-from leadgrid.sources.archive_folder import ArchiveFolder
-from leadgrid.sources.inputs import read_for_parsing, read_inputs
+from leadgrid.plans.sightings import SightingHistory
+from leadgrid.queries.defaults import EARLIER_RUN_AT, RUN_AT, archived_files, output_locations, staged_places
+from leadgrid.sources.inputs import read_input
+from leadgrid.sources.scratch import materialize
 from leadgrid.sources.versions import replace_table
 
 
 def _archive(spark: SparkSession, data_dir: str, archive_dir: str | None) -> DataFrame:
-    if archive_dir:
-        return ArchiveFolder(spark, archive_dir).scan()
-    return read_for_parsing(spark, data_dir, "landed_files")
+    return archived_files(spark, data_dir, archive_dir, to_parse=True).drop("size_bytes")
 
 
 def scan_landed_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, archive_dir: str | None = None
 ) -> DataFrame:
     """Every archived document as a typed row; unreadable files go to quarantine."""
-    files = _archive(spark, data_dir, archive_dir)
+    entries = materialize(archive.typed_entries(_archive(spark, data_dir, archive_dir)))
     quarantine = output_locations(spark, output_dir).table("quarantine", "unreadable_files")
-    replace_table(archive.unreadable_files(files), quarantine)
-    return archive.scan_documents(files)
+    replace_table(entries.where("NOT readable").select("file_key", "landed_at"), quarantine)
+    return entries.where("is_document").select(*archive.SCANNED_COLUMNS)
 
 
-def landed_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def landed_key_inventory(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Every archived object as a planned file, an unplanned file or a stray."""
-    return archive.key_inventory(*read_inputs(spark, data_dir, "landed_files", "search_cells"))
+    cells = read_input(spark, data_dir, "search_cells")
+    return archive.key_inventory(archived_files(spark, data_dir, archive_dir), cells)
 
 
-def load_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_file_report(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Whether each file that a fetch task listed would load, and with how many documents."""
-    return archive.load_file_report(*read_inputs(spark, data_dir, "fetch_tasks", "landed_files"))
+    tasks = read_input(spark, data_dir, "fetch_tasks")
+    return archive.load_file_report(tasks, archived_files(spark, data_dir, archive_dir))
+
+
+def sightings_from_archive(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    archive_dir: str | None = None,
+    run_at: datetime = RUN_AT,
+    earlier_run_at: datetime = EARLIER_RUN_AT,
+) -> DataFrame:
+    """Build the history of sightings from the archive as it was at an earlier run, extend it, and return it.
+
+    The second load is made twice, as after a restart; no file is taken more than once.
+    """
+    files, history = _archive(spark, data_dir, archive_dir), SightingHistory(spark, output_locations(spark, output_dir))
+    history.append(files.where(F.col("landed_at") <= moment(earlier_run_at)), earlier_run_at)
+    for _ in range(2):
+        history.append(files, run_at)
+    return history.read()
 
 
 def archive_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, archive_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the raw store from the archive alone, and return it."""
-    rebuilt = RawStore(spark, output_locations(spark, output_dir)).rebuild(_archive(spark, data_dir, archive_dir))
+    """Rebuild the raw store from the archive alone, and return it. A folder's refreshed copies count too."""
+    store = RawStore(spark, output_locations(spark, output_dir))
+    rebuilt = store.rebuild(_archive(spark, data_dir, archive_dir), dated=archive_dir is not None)
     fields = ["name", "address", "phone", "rating", "review_count", "business_status"]
     return with_raw_fields(rebuilt, *fields).select("place_id", "file_key", "doc_index", "ingested_at", *fields)
 

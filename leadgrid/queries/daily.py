@@ -1,21 +1,27 @@
 """The daily run and its loading steps."""
 
 import uuid
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from leadgrid.operators.leads import leads_from_raw
 from leadgrid.operators.merge import store_report
-from leadgrid.operators.responses import landing_report
+from leadgrid.operators.planning import MAX_AGE, unprocessed_cells
+from leadgrid.operators.responses import landing_report, with_answers
+from leadgrid.plans.catch_up import catch_up, take_stock
 from leadgrid.plans.daily_load import DailyInputs, DailyLoad, recorded_answers
 from leadgrid.plans.daily_run import run_day, run_day_with_quarantine
 from leadgrid.plans.locations import Locations
-from leadgrid.plans.marts import build_layers
+from leadgrid.plans.marts import build_layers, describe_layers
 from leadgrid.plans.raw_store import RawStore, load_listed_files
-from leadgrid.queries.defaults import RUN_AT, output_locations
+from leadgrid.queries.defaults import RUN_AT, archived_files, output_locations
 from leadgrid.sources.call_list_csv import no_call_list, read_call_list
 from leadgrid.sources.catalog import Catalog
-from leadgrid.sources.inputs import read_for_parsing, read_input
+from leadgrid.sources.inputs import read_for_parsing, read_input, read_optional_input
+from leadgrid.sources.places_service import Transport, fetch_places, replay_calls
 
 
 def recorded_day(spark: SparkSession, data_dir: str) -> DailyInputs:
@@ -23,7 +29,7 @@ def recorded_day(spark: SparkSession, data_dir: str) -> DailyInputs:
     return DailyInputs(
         search_cells=read_input(spark, data_dir, "search_cells"),
         fetch=recorded_answers(read_for_parsing(spark, data_dir, "api_responses")),
-        landed_files=read_input(spark, data_dir, "landed_files"),
+        landed_files=read_optional_input(spark, data_dir, "landed_files"),
         raw_places=read_for_parsing(spark, data_dir, "raw_places"),
     )
 
@@ -44,6 +50,63 @@ def daily_run_with_quarantine(
     return read_call_list(spark, locations.exports, run_at.date()) if report.passed else no_call_list(spark)
 
 
+def refresh_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_at: datetime = RUN_AT,
+    max_age: timedelta = MAX_AGE,
+) -> DataFrame:
+    """Run a day that also fetches old files again, and return the leads beside their earlier phone and tier.
+
+    ``file_key`` names the newly landed file that a lead's document came from, if it did.
+    """
+    inputs = recorded_day(spark, data_dir)
+    stored = run_day_with_quarantine(inputs, output_locations(spark, output_dir), run_at, max_age=max_age).outputs
+    origins = stored["load"].select("place_id", "file_key").dropna().distinct()
+    earlier = leads_from_raw(inputs.raw_places, "place_id", "phone_clean", "priority_tier")
+    return (
+        stored["marts"]
+        .select("place_id", "name", "phone_clean", "business_status", "has_phone", "priority_tier", "ingested_at")
+        .join(origins.join(stored["land"], "file_key", "left_semi"), "place_id", "left")
+        .join(earlier.toDF("place_id", "old_phone", "old_tier"), "place_id", "left")
+    )
+
+
+def warehouse_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_at: datetime = RUN_AT,
+    prefix: str | None = None,
+    archive_dir: str | None = None,
+) -> DataFrame:
+    """Load the backlog and then the day, twice as after a restart, and count what archive, layers and export hold."""
+    inputs, locations = recorded_day(spark, data_dir), output_locations(spark, output_dir)
+    locations = replace(locations, archive=archive_dir or locations.archive)
+    catalog = _catalog(spark, locations, prefix)
+    for _ in range(2):
+        report = catch_up(inputs, read_input(spark, data_dir, "fetch_tasks"), locations, catalog, run_at)
+    call_list = read_call_list(spark, locations.exports, run_at.date()) if report.passed else no_call_list(spark)
+    return take_stock(inputs.search_cells, archived_files(spark, data_dir, locations.archive), catalog, call_list)
+
+
+def fetch_places_live(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None, transport: Transport | None = None
+) -> DataFrame:
+    """Search every open cell for every business type, with two retries, and list the calls made.
+
+    ``transport`` reaches the service. Without one, the recorded ``api_responses`` give the answers.
+    """
+    cells = unprocessed_cells(read_input(spark, data_dir, "search_cells"), archived_files(spark, data_dir, archive_dir))
+    if transport is None:
+        calls = replay_calls(cells, read_input(spark, data_dir, "api_responses"))
+    else:
+        calls = fetch_places(cells, transport)
+    answer = F.when(F.col("usable"), F.to_json("answer")).alias("answer")
+    return with_answers(calls).select("cell_id", "business_type", "attempt", "status_code", "usable", answer)
+
+
 def daily_load_restart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_at: datetime = RUN_AT
 ) -> DataFrame:
@@ -75,12 +138,13 @@ def merge_listed_files(
     output_dir: str | None = None,
     run_at: datetime = RUN_AT,
     prefix: str | None = None,
+    archive_dir: str | None = None,
 ) -> DataFrame:
-    """Upsert the files that the fetch tasks listed into the raw store, and return the store."""
-    tasks, files = read_input(spark, data_dir, "fetch_tasks"), read_for_parsing(spark, data_dir, "landed_files")
-    locations = output_locations(spark, output_dir)
+    """Upsert the files that the fetch tasks listed into the raw store, publish it, and return it."""
+    tasks, locations = read_input(spark, data_dir, "fetch_tasks"), output_locations(spark, output_dir)
     store = RawStore(spark, locations, read_for_parsing(spark, data_dir, "raw_places"))
-    load_listed_files(store, _catalog(spark, locations, prefix), tasks, files, run_at)
+    if load_listed_files(store, tasks, archived_files(spark, data_dir, archive_dir, to_parse=True), run_at):
+        store.publish(_catalog(spark, locations, prefix))
     return store_report(store.read())
 
 
@@ -89,7 +153,9 @@ def build_warehouse_layers(
 ) -> DataFrame:
     """Build the raw table, the staging view and the marts in the catalog, and list them with their sizes."""
     locations = output_locations(spark, output_dir)
-    return build_layers(read_for_parsing(spark, data_dir, "raw_places"), locations, _catalog(spark, locations, prefix))
+    catalog = _catalog(spark, locations, prefix)
+    build_layers(RawStore(spark, locations, read_for_parsing(spark, data_dir, "raw_places")), locations, catalog)
+    return describe_layers(catalog)
 
 
 def _catalog(spark: SparkSession, locations: Locations, prefix: str | None) -> Catalog:

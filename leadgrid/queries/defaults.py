@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from leadgrid.operators.leads import leads_from_raw
 from leadgrid.operators.staging import stage_places
 from leadgrid.plans.locations import Locations
-from leadgrid.sources.inputs import read_for_parsing
+from leadgrid.sources.archive_folder import ArchiveFolder, with_size
+from leadgrid.sources.inputs import read_for_parsing, read_input, read_optional_input
 from leadgrid.sources.scratch import scratch_folder
 
 RUN_AT = datetime(2025, 4, 1, 6)
+EARLIER_RUN_AT = datetime(2025, 3, 1, 6)
 LAST_LIST_DATE = date(2025, 2, 28)
 MONTH_ENDS = (date(2025, 1, 31), date(2025, 2, 28), date(2025, 3, 31))
 
@@ -25,6 +27,16 @@ def output_locations(spark: SparkSession, output_dir: str | None) -> Locations:
     return Locations.under(output_folder(spark, output_dir))
 
 
+def archived_files(spark: SparkSession, data_dir: str, archive_dir: str | None, to_parse: bool = False) -> DataFrame:
+    """The archive: the ``landed_files`` table and, with ``archive_dir``, the files that have landed there since.
+
+    With a folder, the table may be absent.
+    """
+    if archive_dir:
+        return ArchiveFolder(spark, archive_dir).scan(read_optional_input(spark, data_dir, "landed_files"))
+    return with_size((read_for_parsing if to_parse else read_input)(spark, data_dir, "landed_files"))
+
+
 def staged_places(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The staged rows of the input's raw store, with the named columns or all."""
     return stage_places(read_for_parsing(spark, data_dir, "raw_places"), *columns)

@@ -1,4 +1,7 @@
-"""Deciding where to search next, and accounting for the searches made."""
+"""Deciding where to search next, and accounting for the searches made.
+
+Progress is read from the ``landed_files`` table and, where a job is given ``archive_dir``, from that folder as well.
+"""
 
 from datetime import datetime
 
@@ -7,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from leadgrid.operators import planning
 from leadgrid.operators.responses import call_health
 from leadgrid.plans.region_plan import plan_region
-from leadgrid.queries.defaults import RUN_AT, output_locations
+from leadgrid.queries.defaults import RUN_AT, archived_files, output_locations
 from leadgrid.sources.inputs import read_for_parsing, read_input, read_inputs
 from leadgrid.spatial import connectivity, spherical, tiling
 
 
-def _cells_and_files(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_inputs(spark, data_dir, "search_cells", "landed_files")
+def _cells_and_files(spark: SparkSession, data_dir: str, archive_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    return read_input(spark, data_dir, "search_cells"), archived_files(spark, data_dir, archive_dir)
 
 
 def region_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,44 +41,49 @@ def global_search_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiling.search_points(spherical.hub_cells(hubs), spherical.territory_cells(territories))
 
 
-def unprocessed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def unprocessed_cells(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """The planned cells for which the archive still lacks a file."""
-    return planning.unprocessed_cells(*_cells_and_files(spark, data_dir))
+    return planning.unprocessed_cells(*_cells_and_files(spark, data_dir, archive_dir))
 
 
-def missing_cell_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_cell_types(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """The files that are still to be written, by cell and business type."""
-    return planning.missing_files(*_cells_and_files(spark, data_dir))
+    return planning.missing_files(*_cells_and_files(spark, data_dir, archive_dir))
 
 
-def plan_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_progress(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """One row: finished and open cells, and the calls that the next run will cost."""
-    return planning.plan_progress(*_cells_and_files(spark, data_dir))
+    return planning.plan_progress(*_cells_and_files(spark, data_dir, archive_dir))
 
 
-def refresh_plan(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+def refresh_plan(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, archive_dir: str | None = None
+) -> DataFrame:
     """The cells that are incomplete or have a file older than 30 days."""
-    return planning.refresh_plan(*_cells_and_files(spark, data_dir), run_at)
+    return planning.refresh_plan(*_cells_and_files(spark, data_dir, archive_dir), run_at)
 
 
-def full_region_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def full_region_plan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, archive_dir: str | None = None
+) -> DataFrame:
     """Store what remains to fetch in the whole sales region, and return the progress per map block."""
-    return plan_region(read_input(spark, data_dir, "landed_files"), output_locations(spark, output_dir))
+    return plan_region(archived_files(spark, data_dir, archive_dir), output_locations(spark, output_dir))
 
 
-def territory_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def territory_progress(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """How much of each territory is planned, and how much has been searched."""
-    return tiling.territory_progress(read_input(spark, data_dir, "territories"), *_cells_and_files(spark, data_dir))
+    territories = read_input(spark, data_dir, "territories")
+    return tiling.territory_progress(territories, *_cells_and_files(spark, data_dir, archive_dir))
 
 
-def saturated_search_refinement(spark: SparkSession, data_dir: str) -> DataFrame:
+def saturated_search_refinement(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Finer cells for the searches whose answer was cut off at the result limit."""
-    return planning.saturated_search_refinement(*_cells_and_files(spark, data_dir))
+    return planning.saturated_search_refinement(*_cells_and_files(spark, data_dir, archive_dir))
 
 
-def coverage_gap_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_gap_regions(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Unprocessed cells merged into connected blind spots."""
-    return connectivity.gap_regions(unprocessed_cells(spark, data_dir))
+    return connectivity.gap_regions(unprocessed_cells(spark, data_dir, archive_dir))
 
 
 def expansion_waves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +91,6 @@ def expansion_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     return connectivity.expansion_waves(*read_inputs(spark, data_dir, "hubs", "search_cells"))
 
 
-def api_call_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def api_call_health(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """The run's calls per hour and business type: useful, redundant, throttled or failed."""
-    return call_health(read_for_parsing(spark, data_dir, "api_responses"), read_input(spark, data_dir, "landed_files"))
+    return call_health(read_for_parsing(spark, data_dir, "api_responses"), archived_files(spark, data_dir, archive_dir))

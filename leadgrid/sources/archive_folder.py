@@ -2,7 +2,8 @@
 
 Spark's writers cannot name their files, and its readers list a whole tree before they open anything. The
 daily load needs neither: it knows its keys. So executors create, probe and read files by key, in
-parallel, and the cost of a day follows that day's searches rather than the size of the archive.
+parallel, and the cost of a day follows that day's searches rather than the size of the archive. Jobs that do
+need all keys have the executors list them, apart from the bodies.
 """
 
 import posixpath
@@ -11,6 +12,7 @@ from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +20,17 @@ from pyspark.sql import functions as F
 from leadgrid.session import spread
 from leadgrid.sources import filesystem
 from leadgrid.sources.inputs import SCHEMAS
+from leadgrid.sources.literals import literal_table
+from leadgrid.sources.scratch import materialize
+from leadgrid.sources.task_files import locate
 from leadgrid.tasks import ship_by_value
 
 Batches = Iterator[pa.RecordBatch]
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_SCHEMA = "file_key string, landed_at timestamp_ntz, size_bytes bigint, is_folder boolean"
+# The folders of the cells lie up to three levels down. They are dealt out before they are listed.
+_FOLDER_LEVELS = 3
 
 
 class ArchiveFolder:
@@ -33,9 +41,31 @@ class ArchiveFolder:
         self.path = path.rstrip("/")
         self._uri = filesystem.qualified_uri(spark, self.path)
 
-    def scan(self, streaming: bool = False) -> DataFrame:
-        """All finished JSON files as archive rows, at once or as they arrive. Spark passes over files of 0 bytes."""
-        reader = (self.spark.readStream if streaming else self.spark.read).schema(_BINARY_FILE_SCHEMA)
+    def scan(self, earlier: DataFrame | None = None) -> DataFrame:
+        """Every file as an archive row with its ``size_bytes``, also empty and stray ones.
+
+        A body is only read where a query uses it. ``earlier`` are the rows of an archive that this folder continues;
+        they are included, and count in place of a file with the same key.
+        """
+        uri = self._uri
+
+        @F.arrow_udf("string")
+        def body_of(keys: pa.Array) -> pa.Array:
+            store, root = locate(uri)
+            return pa.array([_body(store, f"{root}/{key}") for key in keys.to_pylist()], pa.string())
+
+        listing = literal_table(self.spark, [("", None, None, True)], _LISTING_SCHEMA)
+        for level in range(_FOLDER_LEVELS + 1):
+            listing = self._on_executors(partial(_list, level == _FOLDER_LEVELS), listing, _LISTING_SCHEMA)
+        listing = materialize(listing.where("NOT is_folder").drop("is_folder"))
+        if earlier is None:
+            return listing.withColumn("body", body_of("file_key"))
+        later = listing.join(earlier, "file_key", "left_anti").withColumn("body", body_of("file_key"))
+        return with_size(earlier).unionByName(later)
+
+    def watch(self) -> DataFrame:
+        """The finished JSON files as a stream of archive rows. Spark's file stream passes over files of 0 bytes."""
+        reader = self.spark.readStream.schema(_BINARY_FILE_SCHEMA)
         files = reader.load(self.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
         root = filesystem.glob(self.spark, self.path)[0]
         return files.select(
@@ -62,13 +92,42 @@ class ArchiveFolder:
         return self._on_executors(_create, files.select("file_key", "body"), "file_key string").count()
 
     def _on_executors(self, work: Callable[[str, Batches], Batches], rows: DataFrame, schema: str) -> DataFrame:
-        ship_by_value(work)
+        ship_by_value(_look_up, locate)
         return spread(rows, "file_key").mapInArrow(partial(work, self._uri), schema)
 
 
+def with_size(files: DataFrame) -> DataFrame:
+    """Add ``size_bytes`` to archive rows that come from a table."""
+    return files.withColumn("size_bytes", F.octet_length("body").cast("long"))
+
+
+def _list(recursive: bool, uri: str, batches: Batches) -> Batches:
+    """Replace each folder of a listing by what it holds."""
+    store, root = locate(uri)
+    for batch in batches:
+        yield batch.filter(pc.invert(batch["is_folder"]))
+        for folder in batch["file_key"].filter(batch["is_folder"]).to_pylist():
+            inside = arrow_fs.FileSelector(f"{root}/{folder}".rstrip("/"), allow_not_found=True, recursive=recursive)
+            rows = [
+                {
+                    "file_key": info.path.removeprefix(f"{root}/"),
+                    "landed_at": info.mtime_ns // 1000 if info.is_file else None,
+                    "size_bytes": info.size,
+                    "is_folder": not info.is_file,
+                }
+                for info in store.get_file_info(inside)
+            ]
+            yield pa.RecordBatch.from_pylist(rows, batch.schema)
+
+
+def _body(store: arrow_fs.FileSystem, path: str) -> str:
+    with store.open_input_stream(path, compression=None) as stream:
+        return stream.read().decode(errors="replace")
+
+
 def _look_up(uri: str, batch: pa.RecordBatch) -> tuple[arrow_fs.FileSystem, list[arrow_fs.FileInfo]]:
     """The file system of the folder, and what it holds under each key of the batch."""
-    store, root = arrow_fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    store, root = locate(uri)
     keys = batch["file_key"].to_pylist()
     for key in keys:
         if {"", ".", ".."} & set(key.split("/")):
@@ -89,9 +148,7 @@ def _read(uri: str, batches: Batches) -> Batches:
         rows = []
         for key, info in zip(batch["file_key"].to_pylist(), found, strict=True):
             if info.is_file:
-                with store.open_input_stream(info.path) as stream:
-                    body = stream.read().decode(errors="replace")
-                rows.append({"file_key": key, "landed_at": info.mtime_ns // 1000, "body": body})
+                rows.append({"file_key": key, "landed_at": info.mtime_ns // 1000, "body": _body(store, info.path)})
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 

@@ -37,8 +37,9 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
+    """Read the declared columns of one input table, however its folder is partitioned."""
+    columns = [field.split()[0] for field in SCHEMAS[name].split(",")]
+    return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name)).selectExpr(*columns)
 
 
 def read_optional_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 import time
 import urllib.error
 import urllib.request
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -14,7 +15,7 @@ from http import HTTPStatus
 from http.client import HTTPException
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -104,7 +105,7 @@ def fetch_places(cells: DataFrame, transport: Transport, policy: FetchPolicy = F
     if trial := cells.first():
         wait_until_available(transport, trial.lat, trial.lng, policy)
     ship_by_value(_search_cells)
-    search = partial(_search_cells, transport, policy, to_arrow_schema(schema))
+    search = partial(_search_cells, lambda _cell: transport, policy, to_arrow_schema(schema))
     tasks = policy.parallel_calls or task_slots(spark)
     waves = [scratch_folder(spark, "answers") for _ in range(math.ceil(cells.count() / tasks / policy.cells_per_task))]
     for number, folder in enumerate(waves):
@@ -113,11 +114,43 @@ def fetch_places(cells: DataFrame, transport: Transport, policy: FetchPolicy = F
     return spark.read.schema(schema).parquet(*waves)
 
 
+def replay_calls(cells: DataFrame, responses: DataFrame, retries: int = FetchPolicy.retries) -> DataFrame:
+    """The calls that :func:`fetch_places` makes if each search gets its recorded ``responses`` in their order.
+
+    A call beyond the recording gets no answer, as after a timeout.
+    """
+    schema, search = StructType.fromDDL(SCHEMAS["api_responses"]), ["cell_id", "business_type"]
+    turn = F.row_number().over(Window.partitionBy(*search).orderBy("requested_at", "request_id"))
+    replies = (
+        responses.dropDuplicates(["request_id"])
+        .withColumn("turn", turn)
+        .where(F.col("turn") <= retries + 1)
+        .groupBy("cell_id")
+        .agg(F.sort_array(F.collect_list(F.struct("turn", "business_type", "status_code", "body"))).alias("replies"))
+    )
+    ship_by_value(_search_cells)
+    replay = partial(_search_cells, _recording, FetchPolicy(retries, retry_pause_seconds=0), to_arrow_schema(schema))
+    return cells.select("cell_id", "lat", "lng").join(replies, "cell_id", "left").mapInArrow(replay, schema)
+
+
+def _recording(cell: dict) -> Transport:
+    waiting = defaultdict(deque)
+    for reply in cell["replies"] or ():
+        waiting[reply["business_type"]].append((reply["status_code"], reply["body"]))
+
+    def next_reply(search: dict) -> Reply:
+        replies = waiting[search["includedTypes"][0]]
+        return replies.popleft() if replies else (None, None)
+
+    return next_reply
+
+
 def _search_cells(
-    transport: Transport, policy: FetchPolicy, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    connect: Callable[[dict], Transport], policy: FetchPolicy, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for cell in batch.to_pylist():
+            transport = connect(cell)
             calls = [call for kind in BUSINESS_TYPES for call in _attempts(transport, policy, cell, kind)]
             yield pa.RecordBatch.from_pylist(calls, schema)
 

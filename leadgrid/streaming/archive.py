@@ -21,6 +21,7 @@ class FileIngest(StreamJob):
     def __init__(self, files: DataFrame, folder: str) -> None:
         changes = (
             loadable_entries(files)
+            .withColumn("raw_data", F.to_json("raw_data"))
             .groupBy("place_id", "reason", reject_key())
             .agg(F.max(F.struct(*LANDING_ORDER, "raw_data")).alias("newest"), F.count("*").alias("documents"))
             .select("place_id", "reason", "newest.*", "documents")

@@ -5,10 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from leadgrid.history.timelines import cut_into_pieces, hot_places, place_history
 from leadgrid.operators.skew import salted_join, top_per_group, with_running_total
+from leadgrid.plans.locations import Locations
+from leadgrid.plans.raw_store import RawStore
 from leadgrid.queries import history, marts, planning, quality
 from leadgrid.session import temporary_settings
-from tests.builders import tuples
+from leadgrid.sources.inputs import SCHEMAS
+from leadgrid.streaming.leads import StatusChanges
+from leadgrid.streaming.replay import watch_folder
+from tests.builders import RUN_AT, document, frame, landed, raw_rows, sighting, tuples
 from tests.comparison import assert_same_rows, stated_result
 
 
@@ -87,3 +93,49 @@ def test_documents_are_read_and_parsed_once(spark, sample_dir, plan_of, job):
 def test_results_do_not_depend_on_the_time_zone_of_the_cluster(spark, awkward_dir, job):
     with temporary_settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
         assert_same_rows(job(spark, awkward_dir).toArrow(), stated_result(job.__name__, awkward_dir))
+
+
+def test_a_hot_place_with_a_single_timestamp_is_cut_into_pieces(spark, small_slices):
+    rows = frame(spark, "sightings", [sighting(number, "hot", name=str(number // 70)) for number in range(200)])
+    assert max(tuples(cut_into_pieces(rows, hot_places(rows)).groupBy("piece").count(), "count")) < (40,)
+    versions = tuples(place_history(rows), "version_no", "name", "sighting_count", F.isnull("valid_to"))
+    assert versions == [(1, "0", 70, False), (2, "1", 70, False), (3, "2", 60, True)]
+
+
+def shuffled_bytes(spark):
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+def store_load(spark, folder, places):
+    stored = frame(spark, "raw_places", raw_rows(*(document(f"p{number}") for number in range(places))))
+    store = RawStore(spark, Locations.under(folder), stored)
+    store.start()
+    files = frame(spark, "landed_files", [landed("0_0", "hostel", [document("p1"), document("new")])])
+    return lambda: (store.load(files, RUN_AT), store.read().write.format("noop").mode("append").save())
+
+
+def late_status(spark, folder, places):
+    job = StatusChanges(watch_folder(spark, folder, SCHEMAS["sightings"]), folder)
+
+    def apply(rows, batch_id):
+        job.apply(frame(spark, "sightings", rows).select(*job.reads).toDF(*job.changes.columns), batch_id)
+
+    apply([sighting(number, f"p{number}", day=9) for number in range(places)], 0)
+    return lambda: apply([sighting(-1, "p1", business_status="CLOSED_TEMPORARILY")], 1)
+
+
+@pytest.mark.parametrize("prepare", [store_load, late_status])
+def test_a_batch_shuffles_and_writes_no_more_after_a_longer_history(spark, tmp_path, prepare):
+    def moved_bytes():
+        return shuffled_bytes(spark) + sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+
+    costs = []
+    for places in (500, 8_000):
+        (folder := tmp_path / str(places)).mkdir()
+        run_batch = prepare(spark, str(folder), places)
+        before = moved_bytes()
+        run_batch()
+        costs.append(moved_bytes() - before)
+    assert costs[1] < 1.5 * costs[0]

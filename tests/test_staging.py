@@ -4,9 +4,11 @@ import json
 
 from pyspark.sql import functions as F
 
+from leadgrid.operators.archive import typed_entries
 from leadgrid.operators.documents import PLACE_SCHEMA, with_document_fields, with_json, with_raw_fields
 from leadgrid.operators.staging import cast_failures
-from tests.builders import document, frame, raw_rows, staged, tuples
+from leadgrid.session import temporary_settings
+from tests.builders import document, frame, landed, raw_rows, staged, tuples
 
 
 def staged_values(spark, field, values, *columns):
@@ -55,15 +57,17 @@ def test_a_bad_field_leaves_the_others_alone(spark):
 def test_text_that_is_not_exactly_one_object_gives_nulls(spark):
     whole = '{"id": "p", "rating": 4}'
     broken = [whole[:-1], whole + "}", whole + whole, f"[{whole}]", f'{whole},"more":1', "{'id': 'p'}", "", None]
+    broken += [f'{whole},"end_of_text"', f'{whole},"end_of_text"]', f"{whole},1"]
     rows = staged(spark, *broken, f"\n {whole}\n")
     assert tuples(rows, "place_id", "rating") == [(None, None)] * len(broken) + [("p", 4)]
 
 
 def test_text_and_variant_documents_are_read_alike(spark):
     values = [None, "", "7", "x", "{", "true", 7, 7.5, 2**40, True, [], {}, {"text": 5, "latitude": "1.5"}]
+    values += [12.0, 919876543210.0, 1e250, 10**120, "12.0"]
     fields = {field.path.split(".")[0] for field in PLACE_SCHEMA.values()}
     texts = [json.dumps(document("p", **{field: value})) for field in sorted(fields) for value in values]
-    raw = frame(spark, "raw_places", raw_rows(*texts, '{"rating": 1e400}', "[]", "7", None))
+    raw = frame(spark, "raw_places", raw_rows(*texts, '{"rating": 1e400}', '{"id": 1e400}', "[]", "7", None))
     from_variant = with_document_fields(with_json(raw, "document", F.col("raw_data")), *PLACE_SCHEMA)
     assert tuples(with_raw_fields(raw), "load_seq", *PLACE_SCHEMA) == tuples(from_variant, "load_seq", *PLACE_SCHEMA)
 
@@ -77,3 +81,18 @@ def test_cast_failures_name_the_value_that_was_lost(spark):
         (2, "userRatingCount", "b", None),
         (3, "$", None, None),
     ]
+
+
+def test_any_finite_number_converts_also_beside_a_malformed_field(spark):
+    ratings = [1e250, "1e250", 10**120, "1e400"]
+    rows = staged(spark, *(document("p", rating=rating, location="unknown") for rating in ratings))
+    assert tuples(rows, "load_seq", "rating") == [(1, 1e250), (2, 1e250), (3, 1e120), (4, None)]
+
+
+def test_a_repeated_key_spoils_nothing_whatever_the_session_says(spark):
+    twice = '{"id": "first", "id": "last"}'
+    with temporary_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+        files = frame(spark, "landed_files", [landed("0_0", "hostel", f'[{twice}, {{"id": "other"}}]')])
+        assert tuples(typed_entries(files), "place_id") == [("last",), ("other",)]
+    with temporary_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+        assert cast_failures(frame(spark, "raw_places", raw_rows(twice))).isEmpty()

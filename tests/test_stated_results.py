@@ -1,5 +1,7 @@
 """Every job that has an SQL statement returns what the statement says, and every job copes with empty tables."""
 
+from itertools import takewhile
+
 import pytest
 
 from leadgrid.queries.listing import all_jobs
@@ -10,13 +12,21 @@ STATED_JOBS = [name for name in all_jobs() if has_sql(name)]
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def executions(spark):
+    """The queries that the session has run, the latest first. They include those that only wrote."""
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    latest_first = spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
+    while latest_first.hasNext():
+        yield latest_first.next()
+
+
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_result_and_plan(spark, data_dir, name, capsys):
-    result = all_jobs()[name](spark, data_dir)
-    assert_same_rows(result.toArrow(), stated_result(name, data_dir))
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+def test_result_and_plans(spark, data_dir, name):
+    last_before = next((execution.executionId() for execution in executions(spark)), -1)
+    assert_same_rows(all_jobs()[name](spark, data_dir).toArrow(), stated_result(name, data_dir))
+    own = takewhile(lambda execution: execution.executionId() > last_before, executions(spark))
+    plans = [execution.physicalPlanDescription() for execution in own]
+    assert plans and not [step for step in UNSCALABLE_STEPS if step in "".join(plans)]
 
 
 @pytest.mark.parametrize("name", all_jobs())

@@ -5,16 +5,19 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
+from leadgrid.operators.merge import store_report
 from leadgrid.operators.planning import unprocessed_cells
 from leadgrid.plans.compaction import compact_archive
 from leadgrid.plans.locations import Locations
-from leadgrid.queries.archive import archive_backfill, scan_landed_files
-from leadgrid.queries.daily import merge_listed_files
+from leadgrid.plans.raw_store import RawStore
+from leadgrid.queries.archive import archive_backfill, landed_key_inventory, scan_landed_files
+from leadgrid.queries.daily import build_warehouse_layers, merge_listed_files
+from leadgrid.queries.planning import missing_cell_types
 from leadgrid.sources.archive_folder import ArchiveFolder
 from leadgrid.sources.inputs import read_inputs
 from leadgrid.sources.scratch import materialize, shared_folder
 from leadgrid.sources.versions import new_version, read_table, replace_table
-from tests.builders import RUN_AT, document, frame, landed, raw_rows, tuples, write_tables
+from tests.builders import RUN_AT, cell, document, frame, landed, raw_rows, tuples, write_tables
 from tests.comparison import assert_same_rows, stated_result
 
 FILES = [
@@ -65,6 +68,56 @@ def test_merging_again_changes_no_document_with_an_id(spark, tmp_path):
     assert spark.table("again_raw.places").count() == 3
 
 
+def test_batches_of_one_run_time_all_reach_the_staging_view(spark, tmp_path):
+    files = [landed("0_0", "hostel", []), landed("0_1", "hostel", [document("new")])]
+
+    def tables(number):
+        task = {"task_id": 1, "run_date": RUN_AT.date(), "cell_id": "0_0", "file_keys": [files[number]["file_key"]]}
+        return write_tables(tmp_path / str(number), fetch_tasks=[task], raw_places=raw_rows(document("old"), "{"))
+
+    archive, out = str(tmp_path / "archive"), str(tmp_path / "out")
+    ArchiveFolder(spark, archive).create(frame(spark, "landed_files", files))
+    merge_listed_files(spark, tables(0), out, prefix="one_", archive_dir=archive)
+    assert spark.table("one_raw.places").count() == 2
+    build_warehouse_layers(spark, tables(0), out, prefix="one_")
+    merge_listed_files(spark, tables(1), out, prefix="one_", archive_dir=archive)
+    assert tuples(spark.table("one_staging.stg_places"), "place_id") == [(None,), ("new",), ("old",)]
+
+
+def test_pending_batches_read_like_merges_in_turn(spark, tmp_path):
+    stored = frame(spark, "raw_places", raw_rows(*(document(name, "stored") for name in "aabc")))
+    store = RawStore(spark, Locations.under(str(tmp_path)), stored)
+    for name, ids in (("first", ["a", "b", "d", "e", None]), ("second", ["a", "d", "f", None])):
+        store.load(frame(spark, "landed_files", [landed(name, "hostel", [document(one, name) for one in ids])]), RUN_AT)
+    pending = tuples(store_report(store.read()), "place_id", "load_seq", "name", "action")
+    assert pending == [
+        (None, None, "first", "kept"),
+        (None, None, "second", "inserted"),
+        ("a", 1, "second", "updated"),
+        ("a", 2, "second", "updated"),
+        ("b", 3, "first", "kept"),
+        ("c", 4, "stored", "kept"),
+        ("d", None, "second", "updated"),
+        ("e", None, "first", "kept"),
+        ("f", None, "second", "inserted"),
+    ]
+    store.compact()
+    assert tuples(store_report(store.read()), "place_id", "load_seq", "name", "action") == pending
+
+
+def test_a_file_of_no_bytes_has_landed_and_is_unreadable_and_strays_are_listed(spark, tmp_path):
+    data_dir, archive = write_tables(tmp_path, search_cells=[cell(0, 0)], landed_files=None), tmp_path / "archive"
+    for key, body in {"raw/0_0/hostel.json": "", "raw/0_0/hostel.json.tmp": "[", "a/b/c/d/e/notes": "é"}.items():
+        (archive / key).parent.mkdir(parents=True, exist_ok=True)
+        (archive / key).write_bytes(body.encode())
+    inventory = landed_key_inventory(spark, data_dir, str(archive))
+    assert tuples(inventory, "size_bytes", "kind") == [(0, "planned"), (1, "stray"), (2, "stray")]
+    assert missing_cell_types(spark, data_dir, str(archive)).count() == 3
+    assert scan_landed_files(spark, data_dir, str(tmp_path), str(archive)).isEmpty()
+    unreadable = read_table(spark, Locations.under(str(tmp_path)).table("quarantine", "unreadable_files"))
+    assert tuples(unreadable, "file_key") == [("raw/0_0/hostel.json",)]
+
+
 def test_nothing_is_written_when_no_key_is_listed(spark, tmp_path):
     data_dir = write_tables(tmp_path / "tables", landed_files=FILES, raw_places=raw_rows(document("b")))
     assert tuples(merge_listed_files(spark, data_dir, str(tmp_path / "out")), "place_id", "action") == [("b", "kept")]
