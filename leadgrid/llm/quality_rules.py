@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _WORD = r"[^\x20\x09-\x0D]+"
-# Runs of letters and digits, and runs of ASCII punctuation, so that "word!!" shares a token with every other "!!".
-_TOKEN = r"[^\x00-/:-@\[-`{-\x7F]+|\p{Punct}+"
+# Within a word, each digit and common mark begins a new token, so that "word!!" shares some with every other "!!".
+_TOKEN = r"\S[^\x00-@]*"
 _REPEAT_WINDOW = 8
 # Weights are whole numbers, so that a text's sum does not depend on the order of adding.
 _UNITS_PER_NAT = 10_000
@@ -108,9 +108,15 @@ def _surplus(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
 
 
+def _paired(items: Column, distance: int) -> Column:
+    """A 64-bit hash of each item together with the one ``distance`` places on, if there is one."""
+    return F.zip_with(items, F.slice(items, distance + 1, F.size(items)), lambda one, other: F.xxhash64(one, other))
+
+
 def _windows(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - _REPEAT_WINDOW + 1)
-    return F.transform(starts, lambda start: F.array_join(F.slice(words, start, _REPEAT_WINDOW), " "))
+    """A hash of each run of eight words, from those of the runs of two and of four."""
+    fours = _let(_paired(words, 1), lambda twos: _paired(twos, 2))
+    return F.slice(_let(fours, lambda halves: _paired(halves, 4)), 1, F.size(words) - _REPEAT_WINDOW + 1)
 
 
 def _repeat_words(windows: Column) -> Column:
