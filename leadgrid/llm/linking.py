@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from leadgrid.operators.components import connected_components
 from leadgrid.operators.skew import join_lookup, salted_join
+from leadgrid.session import parallel_tasks
 from leadgrid.sources.scratch import Keep
 
 Similar = Callable[[Column, Column], Column]
 
 _BLOCK_SIZE = 256
+_TILE = ["bucket", "block_of_strays", "block_of_count"]
 
 
 def similar_groups(
@@ -99,23 +101,29 @@ def _stray_links(spokes: DataFrame, groups: DataFrame, described: DataFrame, sim
     placed = _with_group(spokes.where(F.col("count") > 2), groups, "node", "group", spread_by="bucket")
     placed = _with_group(placed, groups, "hub", "hub_group", spread_by="node")
     placed = placed.withColumn("is_stray", F.col("group") != F.col("hub_group"))
-    unsettled = keep(placed.where("is_stray").select("bucket", "count").distinct())
+    unsettled = keep(placed.where("is_stray").groupBy("bucket", "count").agg(F.count("*").alias("strays")))
     members = (
-        join_lookup(placed, unsettled.select("bucket"), ["bucket"], "left_semi", spread_by=["node"], sizes=unsettled)
+        join_lookup(placed, unsettled.drop("count"), ["bucket"], spread_by=["node"], sizes=unsettled)
         .join(described.select("node", "buckets", "features"), "node")
         .withColumn("lower_buckets", F.filter("buckets", lambda other: other < F.col("bucket")))
     )
-    blocks = F.ceil(F.col("count") / _BLOCK_SIZE)
-    member = F.struct("node", "group", "is_stray", "lower_buckets", "features")
-    strays = members.where("is_stray").select(
-        "bucket", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), member.alias("a")
-    )
-    others = members.select("bucket", F.pmod("node", blocks).alias("block"), member.alias("b"))
+
+    def tiled(rows: DataFrame, name: str, own_size: str, opposite_size: str) -> DataFrame:
+        """Each row in one block of its own side, against every block of the opposite side."""
+        own_blocks, opposite_blocks = (F.ceil(F.col(size) / _BLOCK_SIZE) for size in (own_size, opposite_size))
+        return rows.select(
+            "bucket",
+            F.pmod("node", own_blocks).alias(f"block_of_{own_size}"),
+            F.explode(F.sequence(F.lit(0), opposite_blocks - 1)).alias(f"block_of_{opposite_size}"),
+            F.struct("node", "group", "is_stray", "lower_buckets", "features").alias(name),
+        ).repartition(parallel_tasks(rows.sparkSession), *_TILE)
+
     a, b = F.col("a"), F.col("b")
     is_open = (a["group"] != b["group"]) & (~b["is_stray"] | (a["node"] < b["node"]))
     meet_here = ~F.arrays_overlap(a["lower_buckets"], b["lower_buckets"])
     return (
-        strays.join(others, ["bucket", "block"])
+        tiled(members.where("is_stray"), "a", "strays", "count")
+        .join(tiled(members, "b", "count", "strays"), _TILE)
         .where(is_open & meet_here & similar(a["features"], b["features"]))
         .select(a["group"].alias("a"), b["group"].alias("b"))
         .distinct()
