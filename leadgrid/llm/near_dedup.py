@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadgrid.functions.evaluation import computed_once
 from leadgrid.llm.arrays import lists, matrix_rows, records
 from leadgrid.llm.linking import similar_groups, with_first_doc
 from leadgrid.llm.minhash import Banding, OddSketch, jaccard_at_least
@@ -84,7 +85,7 @@ def _components(texts: DataFrame, rule: NearCopyRule) -> DataFrame:
 
     def describe(candidates: DataFrame) -> DataFrame:
         described = over_texts(sketch, "node long, features struct<sketch: array<long>, shingles: array<long>>")
-        return texts_of(texts, candidates).select(described("text").alias("found")).select("found.*")
+        return texts_of(texts, candidates).select(computed_once(described("text")).alias("found")).select("found.*")
 
     def similar(a: Column, b: Column) -> Column:
         verified = rule.sketch.similarity(a["sketch"], b["sketch"]) >= rule.sketch.lowest_estimate(rule.threshold)
