@@ -15,6 +15,7 @@ from leadgrid.llm.arrays import chunks
 
 _BYTES_AT_ONCE = 2 * 2**20
 _BYTES_PER_ROW = 512
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_chunks(texts: pa.Array) -> list[slice]:
@@ -23,7 +24,13 @@ def text_chunks(texts: pa.Array) -> list[slice]:
 
 
 def over_texts(work: Callable[..., pa.Array], schema: str) -> Callable[..., Column]:
-    """A column function of a text and any further columns, which gives them to ``work`` chunk by chunk."""
+    """A column function of a text and any further columns, which gives them to ``work`` chunk by chunk.
+
+    Spark's default of 64 MB per batch costs each task several times that in memory, so it is lowered where the
+    session has no value of its own.
+    """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, None) or str(4 * _BYTES_AT_ONCE))
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([work(*(column[chunk] for column in columns)) for chunk in text_chunks(columns[0])])
