@@ -2,6 +2,8 @@
 
 import sys
 
+from leadgrid.operators import components
+from leadgrid.sources import task_files
 from leadgrid.tasks import ship_by_value
 
-ship_by_value(sys.modules[__name__])
+ship_by_value(sys.modules[__name__], components, task_files)

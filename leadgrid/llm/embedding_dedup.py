@@ -21,7 +21,6 @@ from leadgrid.llm.workers import PerWorker
 from leadgrid.operators.components import connected_components, lowest_linked
 from leadgrid.operators.skew import join_lookup
 from leadgrid.sources.scratch import Keep, materialize, workspace
-from leadgrid.tasks import ship_by_value
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -92,7 +91,6 @@ def _fit(nodes: DataFrame, threshold: float, recall: float, sample_size: int) ->
 
 def _search(nodes: DataFrame, coder: BinaryCoder, threshold: float, keep: Keep) -> DataFrame:
     """Rows of ``node``, a ``partner`` in its component and some of its ``links``, which add up to all of them."""
-    ship_by_value(lowest_linked)
     shared_coder = PerWorker(nodes.sparkSession, BinaryCoder, **vars(coder))
     width, radius = len(coder.mean), coder.radius
 

@@ -7,11 +7,11 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from leadgrid.llm.arrays import chunks
+from leadgrid.sources.task_files import locate
 
 _BYTES_AT_ONCE = 2 * 2**20
 _BYTES_PER_ROW = 512
@@ -66,20 +66,16 @@ class PerWorker:
         return state["built"]
 
 
-def _locate(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    return arrow_fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file for reading at any position."""
-    store, path = _locate(uri)
+    store, path = locate(uri)
     return store.open_input_file(path)
 
 
 @contextmanager
 def new_file(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all, so that a task that is lost and run again does no harm."""
-    store, path = _locate(uri)
+    store, path = locate(uri)
     folder = posixpath.dirname(path)
     unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
     store.create_dir(folder)
