@@ -124,4 +124,5 @@ def test_held_out_accuracy_on_the_sample_documents(spark, sample_dir, query, lab
     labels = dict(spark.read.parquet(f"{sample_dir}/labels.parquet").select("doc_id", label).collect())
     rows = query(spark, sample_dir).collect()
     assert np.mean([row.held_out for row in rows]) == pytest.approx(1 / folds, abs=0.05)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]) > 0.95
+    tested = [row for row in rows if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in tested]) > 0.95

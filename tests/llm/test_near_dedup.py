@@ -11,6 +11,7 @@ from leadgrid.llm.minhash import Banding, OddSketch
 from leadgrid.llm.near_dedup import NearCopyRule, drop_near_duplicates, near_duplicates
 from leadgrid.llm.queries import near_duplicate_groups
 from leadgrid.sources.literals import literal_table
+from tests.builders import tuples
 from tests.llm.corpus import ODD_TEXTS, documents, edited, is_similar, lowest_reachable, prose, shingle_set, split_words
 
 
@@ -68,11 +69,12 @@ def test_crowds_chains_and_borderline_pairs_on_the_plans_for_large_data(spark, l
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(1, 200), prose(2, 200)
-    given = [(5, text), (5, text), (7, edited(text, 1, 2)), (7, other), (8, edited(text, 2, 9)), (None, text), (9, None)]
-    docs = documents(spark, [text for _, text in given], [doc_id for doc_id, _ in given])
+    staying = [(None, text), (5, text), (7, other), (8, edited(text, 2, 9)), (9, None)]
+    ids, texts = zip(*staying, (5, text), (7, edited(text, 1, 2)), strict=True)
+    docs = documents(spark, texts, ids)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert sorted((row.doc_id or 0, row.text) for row in kept.collect()) == [(0, text), (5, text), *given[3:5], (9, None)]
+    assert tuples(kept, "doc_id", "text") == staying
 
 
 def test_no_rows_give_no_rows(spark):

@@ -61,8 +61,11 @@ def test_odd_rows_come_back_from_the_assembled_sequences(spark, tokenizer_path,
         for doc_id, tokens in zip(ids, plain_ids(tokenizer_path, texts, 0), strict=True)
         for start in range(0, len(tokens), 64)
     ]
-    assembled = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
-    found = [(row.doc_id or 0, row.piece, row.start, assembled[row.sequence_id][row.offset :][: row.length]) for row in rows]
+    assembled = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
+    found = [
+        (row.doc_id or 0, row.piece, row.start, assembled[row.sequence_id][row.offset :][: row.length].tolist())
+        for row in rows
+    ]
     assert sorted(found) == sorted(expected)
     assert gapless_sequences(rows, 64).keys() == assembled.keys()
 

@@ -16,7 +16,8 @@ def plain_spans(texts, min_words):
         edges = accumulate((len(split_words(line)) for line in (text or "").split("\n")), initial=0)
         paragraphs += [(doc, range(a, b), shingle_set(parts[a:b], 5)) for a, b in pairwise(edges) if a < b]
     pairs = combinations(range(len(paragraphs)), 2)
-    lowest = lowest_reachable(len(paragraphs), ((a, b) for a, b in pairs if is_similar(paragraphs[a][2], paragraphs[b][2])))
+    links = ((a, b) for a, b in pairs if is_similar(paragraphs[a][2], paragraphs[b][2]))
+    lowest = lowest_reachable(len(paragraphs), links)
     for (doc, positions, _), first in zip(paragraphs, lowest, strict=True):
         if paragraphs[first][0] < doc:
             repeated[doc].update(positions)

@@ -16,7 +16,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
 def plain_ids(tokenizer_path, texts, end_id=1):
-    encodings = Tokenizer.from_file(tokenizer_path).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [[*encoding.ids, end_id] for encoding in encodings]
 
 

@@ -51,7 +51,8 @@ def test_canonical_urls(spark):
 def test_revisits_are_resolved_from_written_files(spark, tmp_path):
     a, b, c, d = (f"http://example.org/{page}" for page in "abcd")
     stored = [("ETag", '"2"'), ("Content-Length", "9"), ("Link", "x"), ("Link", "y"), ("Server", "s"), ("X-Hop", "old")]
-    update = [("etag", 'W/"2"'), ("Content-Length", "0"), ("LINK", "z"), ("Connection", "close, X-Hop"), ("X-Hop", "new")]
+    update = [("etag", 'W/"2"'), ("Content-Length", "0"), ("LINK", "z")]
+    update += [("Connection", "close, X-Hop"), ("X-Hop", "new")]
     rows = [
         response("a1", a, 1, [("ETag", '"1"')]),
         response("a2", a, 2, stored),
@@ -112,11 +113,11 @@ def test_a_hot_address_over_several_blocks_matches_a_plain_search(spark):
         found = resolve_revisits(table(spark, rows)).select("record_id", "original_record_id").collect()
 
     responses = sorted((seconds[at], f"r{at}", urls[at]) for at, make in enumerate(kinds) if make is response)
-    expected = {
-        f"r{at}": next((name for second, name, url in responses[::-1] if url == urls[at] and second < seconds[at]), None)
-        for at, make in enumerate(kinds)
-        if make is revisit
-    }
+
+    def latest_before(at):
+        return next((name for second, name, url in responses[::-1] if url == urls[at] and second < seconds[at]), None)
+
+    expected = {f"r{at}": latest_before(at) for at, make in enumerate(kinds) if make is revisit}
     assert dict(found) == expected and len(found) == len(expected)
 
 
