@@ -1,7 +1,7 @@
 -- uses: distinct_sightings
 SELECT
     * EXCLUDE (segments),
-    trim(segments[-4 - regexp_full_match(segments[-4], ' *(Line|Road|Lane|Main|Cross|Street|Extension) *')::INT], ' ') AS area,
+    trim(segments[-4 - (trim(segments[-4], ' ') IN ('Line', 'Road', 'Lane', 'Main', 'Cross', 'Street', 'Extension'))::INT], ' ') AS area,
     trim(segments[-3], ' ') AS city,
     coalesce(business_status <> 'PERMANENTLY_CLOSED', false) AS is_open,
     replace(phone, ' ', '') AS phone_clean,

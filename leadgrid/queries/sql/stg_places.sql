@@ -7,7 +7,7 @@ SELECT
     load_seq,
     doc ->> '$.id' AS place_id,
     doc ->> '$.displayName.text' AS name,
-    trim(segments[-4 - regexp_full_match(segments[-4], ' *(Line|Road|Lane|Main|Cross|Street|Extension) *')::INT], ' ') AS area,
+    trim(segments[-4 - (trim(segments[-4], ' ') IN ('Line', 'Road', 'Lane', 'Main', 'Cross', 'Street', 'Extension'))::INT], ' ') AS area,
     trim(segments[-3], ' ') AS city,
     string_split(segments[-2], ' ')[1] AS state,
     regexp_extract_all(address, '[0-9]{6}')[1] AS pincode,

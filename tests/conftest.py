@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample tables at their middle scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
