@@ -35,4 +35,4 @@ def test_on_empty_tables(spark, empty_dir, name):
     if has_sql(name):
         assert_same_rows(result, stated_result(name, empty_dir))
     else:
-        assert result.num_rows == (9 if name == "daily_run" else 0)
+        assert result.num_rows == {"daily_run": 9, "warehouse_catch_up": 10}.get(name, 0)
