@@ -81,15 +81,23 @@ def typed_entries(files: DataFrame, dated: bool = False) -> DataFrame:
     return entries.select(*SCANNED_COLUMNS, "readable", F.isnotnull("document").alias("is_document"))
 
 
-def newest_first() -> list[Column]:
-    """The order in which documents compete for their place."""
-    return [F.desc(column) for column in LANDING_ORDER]
-
-
 def newest_entries(files: DataFrame, dated: bool = False) -> DataFrame:
     """All rejects among the :func:`loadable_entries`, and of the others the newest per place."""
-    entries = loadable_entries(files, dated).select("*", reject_key())
-    return first_per_key(entries, ["place_id", "reject"], newest_first()).drop("reject")
+    return _newest_per_place(loadable_entries(files, dated))
+
+
+def batch_entries(files: DataFrame, dated: bool = False) -> DataFrame:
+    """Each unreadable file with its ``reason``, and the newest document per place.
+
+    Documents without an id count as one place, so that the staging checks get to see the problem.
+    """
+    entries = loadable_entries(files, dated).withColumn("reason", F.when(F.col("reason") == UNREADABLE, UNREADABLE))
+    return _newest_per_place(entries)
+
+
+def _newest_per_place(entries: DataFrame) -> DataFrame:
+    newest_first = [F.desc(column) for column in LANDING_ORDER]
+    return first_per_key(entries.select("*", reject_key()), ["place_id", "reject"], newest_first).drop("reject")
 
 
 def listed_keys(tasks: DataFrame) -> DataFrame:

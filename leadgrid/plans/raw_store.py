@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadgrid.functions.times import moment
-from leadgrid.operators.archive import UNREADABLE, listed_keys, newest_entries, newest_first, rejected_entries
+from leadgrid.operators.archive import batch_entries, listed_keys, newest_entries, rejected_entries
 from leadgrid.operators.merge import STORE_SCHEMA, as_store, in_store_layout, merge_documents
 from leadgrid.plans.locations import Locations
 from leadgrid.sources.catalog import Catalog
 from leadgrid.sources.literals import literal_table
 from leadgrid.sources.scratch import materialize
-from leadgrid.sources.versions import Version, list_versions, replace_table
+from leadgrid.sources.versions import Version, list_versions, new_version, replace_table
 
 COMPACT_AFTER_LOADS = 16
 
@@ -45,7 +45,7 @@ class RawStore:
         if not (versions := self._live_versions()):
             return self._initial_rows()
         snapshot, *batches = (self.spark.read.schema(STORE_SCHEMA).parquet(version.path) for version in versions)
-        return merge_documents(snapshot, batches) if batches else snapshot
+        return merge_documents(snapshot, [batch.where("action IS NOT NULL") for batch in batches]) if batches else snapshot
 
     def merged_loads(self) -> set[str]:
         """The labels of the loads that the store contains, a rebuild among them."""
@@ -68,14 +68,13 @@ class RawStore:
             return
         if not self._live_versions():
             self.start()
-        entries = materialize(newest_entries(files, dated))
-        unreadable = F.col("reason") == UNREADABLE
-        if not entries.where(unreadable).isEmpty():
-            replace_table(rejected_entries(entries.where(unreadable)), self.rejects_folder, label)
-        # Documents without an id count as one place, so that the staging checks get to see the problem.
-        without_id = entries.where(~unreadable).orderBy(*newest_first()).limit(1)
-        batch = entries.dropna(subset="place_id").union(without_id).withColumn("ingested_at", moment(run_at))
-        replace_table(in_store_layout(batch, "inserted"), self.folder, label)
+        stamps = {"ingested_at": moment(run_at), "action": F.when(F.isnull("reason"), "inserted")}
+        batch = batch_entries(files, dated).withColumns(stamps)
+        with new_version(self.spark, self.folder, label) as path:
+            batch.write.parquet(path)
+            rejects = rejected_entries(self.spark.read.schema(batch.schema).parquet(path))
+            if not rejects.isEmpty():
+                replace_table(rejects, self.rejects_folder, label)
         if len(self._live_versions()) > COMPACT_AFTER_LOADS:
             self.compact()
 
@@ -97,9 +96,7 @@ class RawStore:
         return replace_table(in_store_layout(rows, "inserted"), self.folder, _REBUILT)
 
     def _initial_rows(self) -> DataFrame:
-        if self.initial is None:
-            return as_store(literal_table(self.spark, [], "raw_data string"))
-        return as_store(self.initial)
+        return as_store(literal_table(self.spark, [], "raw_data string") if self.initial is None else self.initial)
 
     def _live_versions(self) -> list[Version]:
         """The last snapshot and the batches since."""

@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Documents are read whole, so storing each of their fields apart only slows the writes.
+    "spark.sql.variant.inferShreddingSchema": "false",
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
