@@ -4,6 +4,7 @@ Equal vectors are one ``node``. Each key of a node's code puts it into a bucket
 blocks, and a tile is two blocks, or one with itself, so no task sees more than two blocks of a crowded bucket at
 once. Tiles are searched twice: with the codes alone, and then with the vectors of those nodes that have a code nearby.
 Pairs never leave a task, which returns only each node's number of links and one edge towards its component.
+The members of one of the :mod:`leadgrid.llm.crowds` are linked by counting them, and meet only other nodes in tiles.
 """
 
 from collections.abc import Iterator
@@ -14,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadgrid.llm.arrays import chunks, matrix_rows, offsets_of, owners, ranges
+from leadgrid.llm.arrays import chunks, matrix_rows, offsets_of, owners, ranges, records
+from leadgrid.llm.crowds import NO_CROWD, Crowds, find_crowds
 from leadgrid.llm.linking import with_first_doc
 from leadgrid.llm.quantisation import BinaryCoder, fit_coder, unit_rows
 from leadgrid.llm.workers import PerWorker
@@ -66,7 +68,9 @@ def embedding_duplicates(
         )
         links = nodes.where("copies > 1").selectExpr("node", "node AS partner", "copies - 1 AS links")
         if not nodes.isEmpty():
-            links = links.union(_search(nodes, _fit(nodes, threshold, recall, sample_size), threshold, keep))
+            coder, crowds = _fit(nodes, threshold, recall, sample_size)
+            coded = keep(_with_codes(nodes, coder, crowds))
+            links = links.union(_within_crowds(coded, keep)).union(_search(coded, coder, threshold, keep))
         groups = connected_components(links.selectExpr("node AS a", "partner AS b"))
         degrees = keep(links.groupBy("node").agg(F.sum("links").alias("links")))
         grouped = with_first_doc(vectors.select("doc", "node"), groups, keep)
@@ -81,43 +85,75 @@ def embedding_duplicates(
         )
 
 
-def _fit(nodes: DataFrame, threshold: float, recall: float, sample_size: int) -> BinaryCoder:
+def _fit(nodes: DataFrame, threshold: float, recall: float, sample_size: int) -> tuple[BinaryCoder, Crowds]:
     groups = nodes.groupBy("group").agg(F.count("*").alias("size"), F.max(F.size("vector")).alias("width"))
     group_size, width = groups.agg(F.max("size"), F.max("width")).first()
     drawn = F.broadcast(nodes.select("node").orderBy("node").limit(sample_size))
     sample = nodes.join(drawn, "node").select("node", "vector").toArrow().sort_by("node")["vector"]
-    return fit_coder(unit_rows(sample.combine_chunks(), width), threshold, recall, group_size)
+    units = unit_rows(sample.combine_chunks(), width)
+    return fit_coder(units, threshold, recall, group_size), find_crowds(units, threshold)
 
 
-def _search(nodes: DataFrame, coder: BinaryCoder, threshold: float, keep: Keep) -> DataFrame:
-    """Rows of ``node``, a ``partner`` in its component and some of its ``links``, which add up to all of them."""
-    shared_coder = PerWorker(nodes.sparkSession, BinaryCoder, **vars(coder))
-    width, radius = len(coder.mean), coder.radius
+def _with_codes(nodes: DataFrame, coder: BinaryCoder, crowds: Crowds) -> DataFrame:
+    """Add each node's ``keys`` and its ``crowd``."""
+    shared_coder, shared_crowds = (PerWorker(nodes.sparkSession, type(one), **vars(one)) for one in (coder, crowds))
 
-    @F.arrow_udf("array<int>")
-    def keys_of(vectors: pa.Array) -> pa.Array:
-        some = (vectors.slice(start, _VECTORS_AT_ONCE) for start in range(0, len(vectors), _VECTORS_AT_ONCE))
-        return matrix_rows(np.vstack([shared_coder.get().keys(unit_rows(part, width)) for part in some]))
+    def encode(vectors: pa.Array) -> pa.Array:
+        units = unit_rows(vectors, len(shared_coder.get().mean))
+        return records(keys=matrix_rows(shared_coder.get().keys(units)), crowd=shared_crowds.get().of(units))
 
-    coded = keep(nodes.withColumn("keys", keys_of("vector")))
-    entries = coded.select("node", "group", F.posexplode("keys").alias("table", "key")).select(
-        "node", "table", F.xxhash64("group", "table", "key").alias("bucket")
+    @F.arrow_udf("keys array<int>, crowd int")
+    def code_of(vectors: pa.Array) -> pa.Array:
+        starts = range(0, len(vectors), _VECTORS_AT_ONCE)
+        return pa.concat_arrays([encode(vectors.slice(start, _VECTORS_AT_ONCE)) for start in starts])
+
+    return nodes.withColumn("code", code_of("vector")).select(*nodes.columns, "code.*")
+
+
+def _within_crowds(coded: DataFrame, keep: Keep) -> DataFrame:
+    """Each ``node`` of a crowd with the first as its ``partner``, and its ``links`` with the crowd's other nodes."""
+    members, crowd = coded.where(F.col("crowd") != NO_CROWD), ["group", "crowd"]
+    totals = keep(members.groupBy(*crowd).agg(F.min("node").alias("partner"), F.sum("copies").alias("count")))
+    joined = join_lookup(members, totals, crowd, spread_by=["node"], sizes=totals)
+    return joined.selectExpr("node", "partner", "count - copies AS links")
+
+
+def _search(coded: DataFrame, coder: BinaryCoder, threshold: float, keep: Keep) -> DataFrame:
+    """All other links, as rows of ``node``, a ``partner`` in its component and some of its ``links``."""
+    members = _tile_members(coded, keep)
+    schema = members.select(*_TILE, "node", "block").schema
+    retrieved = _tiles(members).mapInArrow(partial(_retrieve, coder.radius), schema)
+    tiles = _tiles(retrieved.join(coded, "node"), "copies", "vector")
+    rerank = partial(_rerank, coder.radius, len(coder.mean), threshold)
+    return keep(tiles.mapInArrow(rerank, "node long, partner long, links long"))
+
+
+def _tile_members(coded: DataFrame, keep: Keep) -> DataFrame:
+    """Each node in each of its tiles. A bucket's largest crowd has the last blocks, which do not meet each other."""
+    entries = coded.select("node", "group", "crowd", F.posexplode("keys").alias("table", "key")).select(
+        "node", "crowd", "table", F.xxhash64("group", "table", "key").alias("bucket")
     )
-    crowded = keep(entries.groupBy("bucket").count().where(F.col("count") > 1))
-    blocks = F.ceil(F.col("count") / _BLOCK_SIZE)
-    members = (
-        join_lookup(entries, crowded, ["bucket"], spread_by=["node"], sizes=crowded)
+    by_crowd = entries.where(F.col("crowd") != NO_CROWD).groupBy("bucket", "crowd").count()
+    largest = by_crowd.groupBy("bucket").agg(F.max(F.struct("count", "crowd")).alias("largest"))
+    sizes = entries.groupBy("bucket").count().where(F.col("count") > 1).join(largest, "bucket", "left")
+    outsiders = (F.col("count") - F.coalesce("largest.count", F.lit(0))).alias("outsiders")
+    mixed = keep(sizes.select("bucket", "count", F.expr("largest.crowd AS largest"), outsiders).where("outsiders > 0"))
+
+    outer, inner = (F.ceil(F.expr(size) / _BLOCK_SIZE) for size in ("outsiders", "count - outsiders"))
+    is_inside = F.col("crowd") == F.col("largest")
+    block = F.when(is_inside, outer + F.pmod("node", inner)).otherwise(F.pmod("node", outer))
+    opposite_blocks = F.when(is_inside, outer).otherwise(outer + inner)
+    return (
+        join_lookup(entries, mixed, ["bucket"], spread_by=["node"], sizes=mixed)
         .join(coded.select("node", "keys"), "node")
-        .withColumns({"block": F.pmod("node", blocks), "other": F.explode(F.sequence(F.lit(0), blocks - 1))})
+        .withColumns({"block": block, "other": F.explode(F.sequence(F.lit(0), opposite_blocks - 1))})
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
-    retrieved = _tiles(members).mapInArrow(partial(_retrieve, radius), members.select(*_TILE, "node", "block").schema)
-    tiles = _tiles(retrieved.join(coded, "node"), "copies", "vector")
-    return keep(tiles.mapInArrow(partial(_rerank, radius, width, threshold), "node long, partner long, links long"))
 
 
 def _tiles(members: DataFrame, *more: str) -> DataFrame:
-    return members.groupBy(*_TILE).agg(F.collect_list(F.struct("node", "block", "keys", *more)).alias("members"))
+    member = F.struct("node", "block", "crowd", "keys", *more)
+    return members.groupBy(*_TILE).agg(F.collect_list(member).alias("members"))
 
 
 def _nearby_codes(radius: int, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -132,12 +168,14 @@ def _nearby_codes(radius: int, batches: Batches) -> Iterator[tuple[pa.RecordBatc
             members = pa.RecordBatch.from_struct_array(batch["members"][some].flatten())
             for name in _TILE:
                 members = members.append_column(name, batch[name][some].take(owners(offsets)))
-            table, low, high, block = (members[name].to_numpy() for name in ("table", "low", "high", "block"))
+            table, low, high = (members[name].to_numpy() for name in ("table", "low", "high"))
+            block, crowd = members["block"].to_numpy(), members["crowd"].to_numpy()
             place = np.arange(len(members))
             later = offsets[1:][owners(offsets)] - place - 1
             left, right = np.repeat(place, later), ranges(place + 1, later)
             spans_tile = block[left] + block[right] == (low + high)[left]
-            left, right = left[spans_tile], right[spans_tile]
+            is_open = spans_tile & ((crowd[left] != crowd[right]) | (crowd[left] == NO_CROWD))
+            left, right = left[is_open], right[is_open]
 
             keys = members["keys"].flatten().to_numpy().reshape(len(members), -1)
             differences = keys[left] ^ keys[right]

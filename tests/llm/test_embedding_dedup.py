@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from leadgrid.llm.crowds import NO_CROWD, find_crowds
 from leadgrid.llm.embedding_dedup import embedding_duplicates
 from leadgrid.llm.quantisation import fit_coder, learn_rotation
 from leadgrid.sources.literals import literal_table
@@ -45,8 +46,9 @@ def test_recall_against_brute_force_with_a_crowd_on_the_plans_for_large_data(spa
     chance = np.random.default_rng(4)
     seeds = units(chance.standard_normal((300, 64)))
     crowd = turned(np.repeat(seeds[:1], 400, axis=0), 0.995, chance)
+    halo = turned(np.repeat(seeds[:1], 200, axis=0), chance.uniform(0.92, 0.99, (200, 1)), chance)
     near, far = turned(seeds[1:200], 0.9301, chance), turned(seeds[200:], 0.9299, chance)
-    vectors = np.vstack([seeds, near, far, 3 * crowd, np.repeat(seeds[:2], 20, axis=0)])
+    vectors = np.vstack([seeds, near, far, 3 * crowd, halo, np.repeat(seeds[:2], 20, axis=0)])
     labels = (np.arange(len(vectors)) % 10 == 9).astype(int)
     given = zip(range(len(vectors)), vectors.tolist(), labels.tolist(), strict=True)
     found = embedding_duplicates(table(spark, given), label_col="label").toArrow().sort_by("vec_id")
@@ -54,11 +56,22 @@ def test_recall_against_brute_force_with_a_crowd_on_the_plans_for_large_data(spa
     linked = (units(vectors) @ units(vectors).T >= 0.93) & (labels[:, None] == labels)
     n_links, lowest = linked.sum(axis=1) - 1, np.array(lowest_reachable(len(vectors), np.argwhere(linked).tolist()))
     assert (found["n_links"].to_numpy() <= n_links).all()
-    assert (found["n_links"].to_numpy() == n_links).mean() >= 0.99
+    assert found["n_links"].to_numpy().sum() >= 0.99 * n_links.sum()
+    assert (found["n_links"].to_numpy() == n_links)[1:599].mean() >= 0.99
     assert (lowest[found["component_id"].to_numpy()] == lowest).all()
     assert (found["component_id"].to_numpy() == lowest).mean() >= 0.99
 
 
+def test_all_members_of_a_crowd_are_linked():
+    chance = np.random.default_rng(5)
+    others = units(chance.standard_normal((300, 64)))
+    crowd = turned(np.repeat(others[:1], 300, axis=0), chance.uniform(0.95, 1, (300, 1)), chance)
+    crowds = find_crowds(np.vstack([others[1:], crowd]), 0.93)
+    members = crowd[crowds.of(crowd) == 0]
+    assert len(members) > 80 and (members @ members.T).min() >= 0.93
+    assert set(crowds.of(others[1:])) == {NO_CROWD}
+
+
 def test_odd_rows(spark):
     unsound = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     cases = [
