@@ -45,7 +45,8 @@ class RawStore:
         if not (versions := self._live_versions()):
             return self._initial_rows()
         snapshot, *batches = (self.spark.read.schema(STORE_SCHEMA).parquet(version.path) for version in versions)
-        return merge_documents(snapshot, [batch.where("action IS NOT NULL") for batch in batches]) if batches else snapshot
+        documents = [batch.where("action IS NOT NULL") for batch in batches]
+        return merge_documents(snapshot, documents) if documents else snapshot
 
     def merged_loads(self) -> set[str]:
         """The labels of the loads that the store contains, a rebuild among them."""

@@ -1,7 +1,6 @@
 """Paths through neighbouring cells: connected blind spots, and distances from the hubs."""
 
-import heapq
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ TILE_CELLS = 128
 
 _CELL = ["q", "r"]
 _LABEL = ["wave", "hub_id"]
+_UNREACHED = np.iinfo(np.int64).max
 
 
 def gap_regions(open_cells: DataFrame) -> DataFrame:
@@ -80,17 +80,22 @@ def _improvements(offers: DataFrame, grid: DataFrame) -> DataFrame:
 
 def _settle_tile(tile: pa.Table) -> pa.Table:
     """Each cell of a tile once, after the labels that some start with have spread as far as they can within it."""
-    cells = list(zip(*(tile[name].to_pylist() for name in _CELL + _LABEL), strict=True))
-    unsettled = {(q, r) for q, r, _, _ in cells}
-    frontier = sorted((wave, hub, q, r) for q, r, wave, hub in cells if wave is not None)
-    settled = []
-    while frontier:
-        wave, hub, q, r = heapq.heappop(frontier)
-        if (q, r) in unsettled:
-            unsettled.remove((q, r))
-            settled.append({"q": q, "r": r, "wave": wave, "hub_id": hub})
-            for dq, dr in NEIGHBOUR_STEPS:
-                if (q + dq, r + dr) in unsettled:
-                    heapq.heappush(frontier, (wave + 1, hub, q + dq, r + dr))
-    unreached = [{"q": q, "r": r} for q, r in unsettled]
-    return pa.Table.from_pylist(settled + unreached, pa.schema(dict.fromkeys(_CELL + _LABEL, pa.int64())))
+    q, r = (tile[axis].to_numpy() for axis in _CELL)
+    # The tile is laid out flat, with an empty border, so that each neighbour lies a fixed distance away.
+    width = np.ptp(r) + 3
+    places = (q - q.min() + 1) * width + (r - r.min() + 1)
+    steps = np.array(NEIGHBOUR_STEPS) @ (width, 1)
+
+    # A label is one number that orders by wave, then by hub. No label improves on the 0 of a place without a cell.
+    starts = tile.append_column("place", pa.array(places)).drop_null()
+    hubs, hub_ranks = np.unique(starts["hub_id"].to_numpy(), return_inverse=True)
+    labels = np.zeros((np.ptp(q) + 3) * width, np.int64)
+    labels[places] = _UNREACHED
+    targets, offers = starts["place"].to_numpy(), starts["wave"].to_numpy() * len(hubs) + hub_ranks
+    while len(frontier := np.unique(targets[offers < labels[targets]])):
+        np.minimum.at(labels, targets, offers)
+        targets, offers = (frontier[:, None] + steps).ravel(), np.repeat(labels[frontier] + len(hubs), len(steps))
+
+    places, first = np.unique(places, return_index=True)
+    waves, ranks = (pa.array(part, mask=labels[places] == _UNREACHED) for part in np.divmod(labels[places], len(hubs)))
+    return pa.table({"q": q[first], "r": r[first], "wave": waves, "hub_id": pa.array(hubs).take(ranks)})
