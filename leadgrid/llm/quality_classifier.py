@@ -60,7 +60,9 @@ class QualityModel:
 
 def fit_quality_classifier(
     examples: DataFrame,
+    labels: DataFrame | None = None,
     *,
+    id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "label",
     max_examples: int = 12_000,
@@ -68,15 +70,16 @@ def fit_quality_classifier(
 ) -> QualityModel:
     """Learn the latent space from at most ``max_examples`` distinct whole texts, labelled 1 for good or 0.
 
-    Rows with any other label are left out. The executors reduce each text to 2 kB of term frequencies, and the model
-    holds ``dimensions`` numbers per example, so both are bounded whatever the corpus.
+    The label is a column of the ``labels`` table, matched by id, or else of ``examples``. Rows with any other label,
+    or none, are left out. The executors reduce each text to 2 kB of term frequencies, and the model holds
+    ``dimensions`` numbers per example, so both are bounded whatever the corpus.
     """
 
     def terms(texts: pa.Array) -> pa.Array:
         matrix = _term_matrix(texts)
         return byte_strings(matrix, np.arange(len(matrix) + 1) * matrix.strides[0]).cast(pa.binary())
 
-    sample = sample_examples(examples, text_col, label_col, max_examples)
+    sample = sample_examples(examples, labels, max_examples, id_col=id_col, text_col=text_col, label_col=label_col)
     found = sample.select(over_texts(terms, "binary")("text").alias("terms"), "label").toArrow()
     found = found.sort_by([("terms", "ascending"), ("label", "ascending")])
     matrix = bytes_of(found["terms"].combine_chunks())[0].view(np.float16).reshape(-1, _TERMS).astype(np.float32)

@@ -29,7 +29,8 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by its counts, and by how like the documents labelled as good its n-grams are."""
     docs = _texts(spark, data_dir)
-    weights = fit_ngram_weights(with_label(docs, data_dir, "quality", "left"), F.col("label") == 1)
+    labelled = join_lookup(docs, read_labels(spark, data_dir, "quality"), ["doc_id"], "left", spread_by=["text"])
+    weights = fit_ngram_weights(labelled, F.col("label") == 1)
     return judge_quality(docs, weights).drop("text")
 
 
@@ -50,7 +51,7 @@ def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, having learned from the labels of four fifths of them."""
     docs = _texts(spark, data_dir).withColumn("held_out", _fold(5) == 0)
-    model = fit_quality_classifier(with_label(docs.where("NOT held_out"), data_dir, "quality"))
+    model = fit_quality_classifier(docs.where("NOT held_out"), read_labels(spark, data_dir, "quality"))
     return score_quality(docs, model).drop("text")
 
 
@@ -68,7 +69,7 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, having learned from the labels of two thirds of them."""
     docs = _texts(spark, data_dir).withColumn("held_out", _fold(3) == 1)
-    model = fit_toxicity(with_label(docs.where("NOT held_out"), data_dir, "toxic"))
+    model = fit_toxicity(docs.where("NOT held_out"), read_labels(spark, data_dir, "toxic"))
     return score_toxicity(docs, model).drop("text")
 
 
@@ -77,10 +78,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(_texts(spark, data_dir), NearCopyRule(shingle_words=2))
 
 
-def with_label(docs: DataFrame, data_dir: str, name: str, how: str = "inner") -> DataFrame:
-    """The ``doc_id`` and ``text`` of documents, joined to one column of the ``labels`` table as ``label``."""
-    labels = docs.sparkSession.read.parquet(input_path(data_dir, "labels")).select("doc_id", F.col(name).alias("label"))
-    return join_lookup(docs.select("doc_id", "text"), labels, ["doc_id"], how, spread_by=["text"])
+def read_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``doc_id`` of the ``labels`` table, and one of its columns as ``label``."""
+    return spark.read.parquet(input_path(data_dir, "labels")).select("doc_id", F.col(name).alias("label"))
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,14 @@
 """Views and samples of a table of documents that the corpus operators share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadgrid.operators.skew import join_lookup
 
+_LABELS = (0, 1)
+
 
 def identified_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Each whole ``row`` with its ``doc`` id, its ``text`` and a ``version`` that tells texts under one id apart."""
@@ -21,16 +25,34 @@ def texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return join_lookup(texts, wanted.select("doc"), ["doc"], "left_semi", spread_by=["version"])
 
 
-def sample_examples(examples: DataFrame, text_col: str, label_col: str, limit: int) -> DataFrame:
-    """At most ``limit`` distinct rows of ``text`` and ``label``, drawn by a hash of both.
-
-    A null text is empty, and rows whose label is not 0 or 1 are left out.
+def sample_examples(
+    docs: DataFrame,
+    labels: DataFrame | None,
+    limit: int,
+    *,
+    id_col: str,
+    text_col: str,
+    label_col: str,
+    per_label: bool = False,
+) -> DataFrame:
+    """At most ``limit`` distinct rows of ``text`` and ``label``, in all or ``per_label``, drawn by a hash of both.
+
+    The labels are a table of their own, matched by id, or else a column of ``docs``. Only hashes are joined to that
+    table, and only the drawn texts are shuffled. A null text is empty, and labels other than 0 and 1 are left out.
     """
-    label = F.col(label_col).try_cast("double")
-    rows = (
-        examples.where(label.isin(0, 1))
-        .select(F.coalesce(text_col, F.lit("")).alias("text"), label.cast("int").alias("label"))
-        .withColumn("draw", F.xxhash64("text", "label"))
-    )
-    drawn = rows.select("draw").distinct().orderBy("draw").limit(limit)
-    return rows.join(F.broadcast(drawn), "draw", "left_semi").select("text", "label").distinct()
+    text, label = F.coalesce(text_col, F.lit("")), F.col(label_col).try_cast("double").alias("label")
+    draws = F.array(*(F.xxhash64(text, F.lit(value)) for value in _LABELS))
+    if labels is None:
+        labelled = docs.select(draws.alias("draws"), label)
+    else:
+        doc = F.col(id_col).alias("doc")
+        hashed = docs.select(doc, draws.alias("draws"))
+        labelled = join_lookup(hashed, labels.select(doc, label), ["doc"], spread_by=["draws"])
+
+    def lowest(values: Sequence[int]) -> DataFrame:
+        draw = F.get("draws", F.col("label").cast("int")).alias("draw")
+        return labelled.where(F.col("label").isin(*values)).select(draw).distinct().orderBy("draw").limit(limit)
+
+    drawn = lowest([0]).union(lowest([1])) if per_label else lowest(_LABELS)
+    offered = docs.select(text.alias("text"), F.posexplode(draws).alias("label", "draw"))
+    return offered.join(F.broadcast(drawn), "draw", "left_semi").select("text", "label").distinct()

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 
 from leadgrid.llm.quality_classifier import QualityModel, fit_quality_classifier, score_quality
 from leadgrid.llm.queries import quality_scores, toxicity_scores
+from leadgrid.llm.tables import sample_examples
 from leadgrid.llm.toxicity import fit_toxicity, score_toxicity
 from leadgrid.sources.literals import literal_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
@@ -101,6 +103,29 @@ def test_junk_is_found_in_unseen_texts_from_a_bounded_sample(spark):
     assert [row.predicted for row in score_quality(documents(spark, texts), model).collect()] == [0] * 30 + [1] * 100
 
 
+@pytest.mark.parametrize(("per_label", "size"), [(False, 10), (True, 20)])
+def test_a_table_of_labels_gives_the_same_sample_and_moves_only_its_texts(spark, large_plans, capsys, per_label, size):
+    docs = documents(spark, [prose(seed % 50, 5) for seed in range(900)], [*range(600), *[7] * 300])
+    labels = spark.range(0, 700, 7).selectExpr("id AS doc_id", "id % 3 AS toxic")
+    options = {"id_col": "doc_id", "text_col": "text", "label_col": "toxic", "per_label": per_label}
+    sample = sample_examples(docs, labels, 10, **options)
+
+    sample.explain("formatted")
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*text#.*\nArguments: (.*)", capsys.readouterr().out, re.MULTILINE)
+    assert [keys.startswith("hashpartitioning(text#") for keys in shuffled] == [True]
+    drawn = sorted(sample.collect())
+    assert len(drawn) == size
+    assert drawn == sorted(sample_examples(docs.join(labels, "doc_id"), None, 10, **options).collect())
+
+
+def test_odd_labels_are_matched_by_id_and_each_pair_of_text_and_label_is_drawn_once(spark):
+    docs = documents(spark, [None, "a", "a", "b", "no id", "unlabelled", "mislabelled"], [0, 1, 1, 2, None, 3, 4])
+    given = [(0, 1), (1, 0), (1, 0), (2, 0), (2, 1), (None, 1), (3, None), (4, 7), (9, 1)]
+    labels = literal_table(spark, given, "doc_id long, label int")
+    sample = sample_examples(docs, labels, 100, id_col="doc_id", text_col="text", label_col="label")
+    assert sorted(sample.collect()) == [("", 1), ("a", 0), ("b", 0), ("b", 1)]
+
+
 @pytest.mark.parametrize(("fit", "score"), CLASSIFIERS)
 @pytest.mark.parametrize("negatives", [[], ODD_TEXTS[:5]], ids=["one class", "both"])
 def test_odd_rows_get_a_score_each(spark, fit, score, negatives):
