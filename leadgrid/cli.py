@@ -24,6 +24,7 @@ from leadgrid.sources.catalog import Catalog
 from leadgrid.sources.inputs import SCHEMAS, read_input, read_optional_input
 from leadgrid.sources.places_service import FetchPolicy, HttpTransport, fetch_places
 from leadgrid.streaming.archive import CellCompletion, FileIngest
+from leadgrid.streaming.feed import ArchiveFeed
 from leadgrid.streaming.leads import AreaSummary, LeadsUpsert, NewLeadAlerts, StatusChanges
 from leadgrid.streaming.monitors import FreshnessGaps, HourlyQuality
 from leadgrid.streaming.replay import watch_folder
@@ -171,16 +172,18 @@ def _day(arguments: argparse.Namespace) -> int:
 def _stream(arguments: argparse.Namespace) -> int:
     if (arguments.job == "cell_completion") != bool(arguments.data_dir):
         raise UsageError("cell_completion, and no other stream, takes --data-dir")
-    spark = build_session()
+    spark, feed = build_session(), None
     if arguments.job in _FILE_STREAMS:
-        make_job, arrivals = _FILE_STREAMS[arguments.job], ArchiveFolder(spark, arguments.inbox).watch()
+        feed = ArchiveFeed(ArchiveFolder(spark, arguments.inbox), f"{arguments.output_dir}/listing")
+        feed.poll()
+        make_job, arrivals = _FILE_STREAMS[arguments.job], feed.rows()
     else:
         make_job = _SIGHTING_STREAMS[arguments.job]
         arrivals = watch_folder(spark, arguments.inbox, SCHEMAS["sightings"])
     static = {"cells": read_input(spark, arguments.data_dir, "search_cells")} if arguments.data_dir else {}
     job = make_job(arrivals, arguments.output_dir, **static)
     if arguments.every:
-        job.start(processingTime=arguments.every).awaitTermination()
+        job.follow(arguments.every, feed.poll if feed else None)
     else:
         job.catch_up()
         job.result().show(truncate=40)

@@ -27,8 +27,9 @@ from leadgrid.tasks import ship_by_value
 
 Batches = Iterator[pa.RecordBatch]
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING_SCHEMA = "file_key string, landed_at timestamp_ntz, size_bytes bigint, is_folder boolean"
+LISTING_SCHEMA = "file_key string, landed_at timestamp_ntz, size_bytes bigint"
+
+_TREE_SCHEMA = f"{LISTING_SCHEMA}, is_folder boolean"
 # The folders of the cells lie up to three levels down. They are dealt out before they are listed.
 _FOLDER_LEVELS = 3
 
@@ -47,6 +48,21 @@ class ArchiveFolder:
         A body is only read where a query uses it. ``earlier`` are the rows of an archive that this folder continues;
         they are included, and count in place of a file with the same key.
         """
+        listing = materialize(self.listing())
+        if earlier is None:
+            return self.with_bodies(listing)
+        return with_size(earlier).unionByName(self.with_bodies(listing.join(earlier, "file_key", "left_anti")))
+
+    def listing(self) -> DataFrame:
+        """The key, time and size of every file. The folder is listed anew each time that these rows are computed."""
+        tree = literal_table(self.spark, [("", None, None, True)], _TREE_SCHEMA)
+        for level in range(_FOLDER_LEVELS + 1):
+            tree = self._on_executors(partial(_list, level == _FOLDER_LEVELS), tree, _TREE_SCHEMA)
+        return tree.where("NOT is_folder").drop("is_folder")
+
+    def with_bodies(self, listing: DataFrame) -> DataFrame:
+        """Add the ``body`` of each listed ``file_key``."""
+        ship_by_value(_body, locate)
         uri = self._uri
 
         @F.arrow_udf("string")
@@ -54,25 +70,7 @@ class ArchiveFolder:
             store, root = locate(uri)
             return pa.array([_body(store, f"{root}/{key}") for key in keys.to_pylist()], pa.string())
 
-        listing = literal_table(self.spark, [("", None, None, True)], _LISTING_SCHEMA)
-        for level in range(_FOLDER_LEVELS + 1):
-            listing = self._on_executors(partial(_list, level == _FOLDER_LEVELS), listing, _LISTING_SCHEMA)
-        listing = materialize(listing.where("NOT is_folder").drop("is_folder"))
-        if earlier is None:
-            return listing.withColumn("body", body_of("file_key"))
-        later = listing.join(earlier, "file_key", "left_anti").withColumn("body", body_of("file_key"))
-        return with_size(earlier).unionByName(later)
-
-    def watch(self) -> DataFrame:
-        """The finished JSON files as a stream of archive rows. Spark's file stream passes over files of 0 bytes."""
-        reader = self.spark.readStream.schema(_BINARY_FILE_SCHEMA)
-        files = reader.load(self.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
-        root = filesystem.glob(self.spark, self.path)[0]
-        return files.select(
-            F.substr("path", F.lit(len(root) + 2)).alias("file_key"),
-            F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime")).alias("landed_at"),
-            F.col("content").cast("string").alias("body"),
-        )
+        return listing.withColumn("body", body_of("file_key"))
 
     def present(self, keys: DataFrame) -> DataFrame:
         """Those ``file_key`` values that exist in the folder."""

@@ -1,7 +1,7 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -45,6 +45,18 @@ class StreamJob(ABC):
         """Process everything that has arrived, then stop."""
         self.start(availableNow=True).awaitTermination()
 
+    def follow(self, every: str, poll: Callable[[], None] | None = None) -> None:
+        """Process what arrives, at an interval such as "1 minute", until stopped. ``poll`` is called as often."""
+        now = F.current_timestamp()
+        pause = self.spark.range(1).select(now + F.lit(every).cast("interval") - now).first()[0]
+        query = self.start(processingTime=every)
+        try:
+            while not query.awaitTermination(max(pause.total_seconds(), 1)):
+                if poll is not None:
+                    poll()
+        finally:
+            query.stop()
+
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Spark 4.1 fails to cache a batch that claims a sort order. This coalesce merges nothing but drops the claim.
         batch = batch.coalesce(_ALL_PARTITIONS).persist()
