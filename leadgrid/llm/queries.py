@@ -10,7 +10,7 @@ from leadgrid.llm.quality_classifier import fit_quality_classifier, score_qualit
 from leadgrid.llm.quality_rules import fit_ngram_weights, judge_quality
 from leadgrid.llm.sentence_pieces import encode_pieces
 from leadgrid.llm.substring_dedup import remove_repeated_passages
-from leadgrid.llm.token_store import fetch_documents, stored_keys, write_token_store
+from leadgrid.llm.token_store import stored_documents, write_token_store
 from leadgrid.llm.tokenization import tokenizer_file
 from leadgrid.llm.toxicity import fit_toxicity, score_toxicity
 from leadgrid.operators.skew import join_lookup
@@ -40,7 +40,7 @@ def stored_token_digests(
     """Write all documents to a token store, fetch each through its index, and give its place and checksum."""
     store_dir = store_dir or scratch_folder(spark, "tokens")
     write_token_store(_texts(spark, data_dir), store_dir, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), end_id=1)
-    return _digested(fetch_documents(stored_keys(spark, store_dir), store_dir))
+    return _digested(stored_documents(spark, store_dir))
 
 
 def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

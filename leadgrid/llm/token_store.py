@@ -12,9 +12,10 @@ holds no keys. A key that is not in the store is told by its 64-bit fingerprint.
 import json
 import math
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 from itertools import accumulate, chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,14 @@ _MANIFEST_FILE = "{}/manifest.json"
 _OPEN_FILES = 256
 
 
+class Place(NamedTuple):
+    """Where the ids of a document lie. Places compare in the order of writing."""
+
+    shard: int
+    offset: int
+    n_tokens: int
+
+
 def write_token_store(
     docs: DataFrame,
     path: str,
@@ -90,33 +99,29 @@ def write_token_store(
         file.write(json.dumps(manifest).encode())
 
 
-def stored_keys(spark: SparkSession, path: str, *, key_col: str = "doc_id") -> DataFrame:
-    """The key of every document in a store."""
-    return spark.read.parquet(f"{path}/documents").select(F.col("key").alias(key_col))
-
-
 def fetch_documents(keys: DataFrame, path: str, *, key_col: str = "doc_id") -> DataFrame:
     """Look up the key of each row in a store, without a shuffle.
 
     Returns the key, ``start`` (the ids of all documents before it), ``n_tokens`` and ``ids``, as the bytes of
     little-endian unsigned 32-bit integers. All three are null for a key that is null or not in the store.
     """
-    spark = keys.sparkSession
     wanted = keys.select(F.col(key_col).alias("key"))
-    schema = _keyed(wanted, "start long, n_tokens long, ids binary")
-    arrow_schema = to_arrow_schema(schema)
-    reader = PerWorker(spark, TokenReader, uri=filesystem.qualified_uri(spark, path))
+    return _documents(wanted, path, lambda reader, row: reader.find(row["key"])).withColumnRenamed("key", key_col)
 
-    def document(key: int | str | None) -> dict:
-        if (found := reader.get().fetch(key)) is None:
-            return {"key": key}
-        start, ids = found
-        return {"key": key, "start": start, "n_tokens": len(ids), "ids": ids.astype("<u4").tobytes()}
 
-    def fetch(batches: Batches) -> Batches:
-        return in_batches((document(key) for batch in batches for key in batch["key"].to_pylist()), arrow_schema, "ids")
+def stored_documents(spark: SparkSession, path: str, *, key_col: str = "doc_id") -> DataFrame:
+    """Every row that was written to a store, looked up by its key, with the columns of :func:`fetch_documents`.
+
+    No key leads to a row with a null key, or to the later rows of a repeated key. Those are read from their listed
+    places, so that each row comes back with its own ids.
+    """
+
+    def place_of(reader: TokenReader, row: dict) -> Place | None:
+        indexed, listed = reader.find(row["key"]), Place(*(row[name] for name in Place._fields))
+        return listed if row["key"] is None or (indexed is not None and indexed < listed) else indexed
 
-    return wanted.mapInArrow(fetch, schema).withColumnRenamed("key", key_col)
+    rows = spark.read.parquet(f"{path}/documents").select("key", *Place._fields)
+    return _documents(rows, path, place_of).withColumnRenamed("key", key_col)
 
 
 class TokenReader:
@@ -132,6 +137,11 @@ class TokenReader:
 
     def fetch(self, key: int | str | None) -> tuple[int, np.ndarray] | None:
         """The number of ids before a document, and its own ids; None if the store does not have the key."""
+        place = self.find(key)
+        return None if place is None else self.read(place)
+
+    def find(self, key: int | str | None) -> Place | None:
+        """The place that the index holds for a key, if any."""
         address, fingerprint = struct.unpack("<QQ", _hash_key(key))
         part = (address >> 32) % len(self._part_sizes)
         size = self._part_sizes[part]
@@ -141,10 +151,29 @@ class TokenReader:
         pilot = _read(index, PILOT, bucket_of(address, size)).item()
         slot = _read(index, _SLOT, slot_of(address, fingerprint, pilot, size), skip=PILOT.itemsize * bucket_count(size))
         stored_fingerprint, offset, shard, n_tokens = slot.item()
-        if stored_fingerprint != fingerprint:
-            return None
-        ids = _read(self._open(_SHARD_FILE.format(self._uri, shard)), self._id_type, offset, n_tokens)
-        return self._shard_starts[shard] + offset, ids
+        return Place(shard, offset, n_tokens) if stored_fingerprint == fingerprint else None
+
+    def read(self, place: Place) -> tuple[int, np.ndarray]:
+        """The number of ids before a place, and the ids at it."""
+        shard = self._open(_SHARD_FILE.format(self._uri, place.shard))
+        return self._shard_starts[place.shard] + place.offset, _read(shard, self._id_type, place.offset, place.n_tokens)
+
+
+def _documents(rows: DataFrame, path: str, place_of: Callable[[TokenReader, dict], Place | None]) -> DataFrame:
+    spark, schema = rows.sparkSession, _keyed(rows, "start long, n_tokens long, ids binary")
+    arrow_schema = to_arrow_schema(schema)
+    reader = PerWorker(spark, TokenReader, uri=filesystem.qualified_uri(spark, path))
+
+    def document(row: dict) -> dict:
+        if (place := place_of(reader.get(), row)) is None:
+            return {"key": row["key"]}
+        start, ids = reader.get().read(place)
+        return {"key": row["key"], "start": start, "n_tokens": len(ids), "ids": ids.astype("<u4").tobytes()}
+
+    def fetch(batches: Batches) -> Batches:
+        return in_batches((document(row) for batch in batches for row in batch.to_pylist()), arrow_schema, "ids")
+
+    return rows.mapInArrow(fetch, schema)
 
 
 def _read(file: pa.NativeFile, item: np.dtype, position: int, count: int = 1, skip: int = 0) -> np.ndarray:

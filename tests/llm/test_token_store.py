@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from leadgrid.llm.perfect_hash import bucket_of, find_pilots, slot_of
 from leadgrid.llm.queries import stored_token_digests
-from leadgrid.llm.token_store import TokenReader, fetch_documents, stored_keys, write_token_store
+from leadgrid.llm.token_store import TokenReader, fetch_documents, stored_documents, write_token_store
 from leadgrid.llm.tokenization import DocumentEncoder, tokenizer_file
 from leadgrid.session import temporary_settings
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -59,11 +59,22 @@ def test_odd_rows_over_several_shards_and_parts(spark, tmp_path, tokenizer_path)
     assert repeated == found[-1]
     assert tuple(unkeyed) == (None,) * 4 and tuple(absent) == (777, None, None, None)
     assert not any(map(TokenReader(path).fetch, range(1_000, 3_000)))
-    assert stored_keys(spark, path).count() == len(texts)
+    stored = stored_documents(spark, path).orderBy("start").collect()
+    assert [(row.doc_id, row.start, np.frombuffer(row.ids, "<u4").tolist()) for row in stored] == list(
+        zip(keys, starts[:-1], expected, strict=True)
+    )
     with pytest.raises(FileExistsError):
         write_token_store(wanted, path, tokenizer_path, end_id=1)
 
 
+def test_different_texts_under_one_key_each_come_back_and_the_key_leads_to_the_first(spark, tmp_path, tokenizer_path):
+    path, texts = str(tmp_path / "store"), ["one text", "quite another text", None]
+    write_token_store(documents(spark, texts, [7, 7, 7]), path, tokenizer_path, end_id=1)
+    stored = [np.frombuffer(row.ids, "<u4").tolist() for row in sorted(stored_documents(spark, path).collect())]
+    assert sorted(stored) == sorted(plain_ids(tokenizer_path, texts))
+    assert TokenReader(path).fetch(7)[1].tolist() == stored[0]
+
+
 def test_text_keys_and_ids_beyond_sixteen_bits(spark, tmp_path, tokenizer_path):
     path = str(tmp_path / "store")
     write_token_store(documents(spark, ["b", "a é"]), path, tokenizer_path, end_id=70_000, key_col="text")
@@ -74,7 +85,7 @@ def test_text_keys_and_ids_beyond_sixteen_bits(spark, tmp_path, tokenizer_path):
 def test_no_rows_give_a_store_without_documents(spark, tmp_path, tokenizer_path):
     path = str(tmp_path / "store")
     write_token_store(documents(spark, []), path, tokenizer_path, end_id=1)
-    assert fetch_documents(stored_keys(spark, path), path).collect() == []
+    assert stored_documents(spark, path).collect() == []
     assert TokenReader(path).fetch(0) is None
 
 
