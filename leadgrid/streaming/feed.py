@@ -1,6 +1,6 @@
 """An archive folder as a stream.
 
-Spark's own file stream keeps the name of every file in the memory of one machine, and passes over files of 0 bytes.
+Spark's own file stream gathers the listing of the whole archive on one machine, and passes over files of 0 bytes.
 Here the executors list the archive instead. The keys that are new are added to a Parquet listing, the stream follows
 that listing, and the executors read each body by its key.
 """
