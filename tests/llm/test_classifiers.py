@@ -6,7 +6,6 @@ import re
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from leadgrid.llm.quality_classifier import QualityModel, fit_quality_classifier, score_quality
@@ -14,6 +13,7 @@ from leadgrid.llm.queries import quality_scores, toxicity_scores
 from leadgrid.llm.tables import sample_examples
 from leadgrid.llm.toxicity import fit_toxicity, score_toxicity
 from leadgrid.sources.literals import literal_table
+from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
 
 CLASSIFIERS = [(fit_toxicity, score_toxicity), (fit_quality_classifier, score_quality)]
@@ -71,7 +71,18 @@ def test_the_ratio_is_that_of_two_kneser_ney_models_with_a_shared_backoff(spark)
     model = fit_toxicity(examples(spark, toxic, ordinary * 2), min_ratio=1, min_evidence=0)
     texts = ["a x b", "c a b", "x d a e", ""]
     expected = [plain_log_ratio([ordinary, toxic], text) for text in texts]
-    assert model.log_ratios(pa.array(texts)).tolist() == pytest.approx(expected)
+    scored = score_toxicity(documents(spark, texts), model).collect()
+    assert [row.log_ratio for row in scored] == pytest.approx(expected)
+
+
+def test_language_models_that_are_too_large_to_broadcast_give_the_same_rows(spark, request):
+    given = examples(spark, map(insulting, range(30)), map(harmless, range(100, 160)))
+    docs = documents(spark, [*ODD_TEXTS, *[insulting(77)] * 250], [None] * len(ODD_TEXTS) + [1] * 250)
+    broadcast = score_toxicity(docs, fit_toxicity(given)).toArrow()
+    request.getfixturevalue("large_plans")
+    model = fit_toxicity(given)
+    assert not model.languages.pairs.isEmpty()
+    assert_same_rows(score_toxicity(docs, model).toArrow(), broadcast)
 
 
 def test_toxic_words_and_expressions_are_found_in_unseen_texts_despite_a_crowd_of_copies(spark):
