@@ -18,6 +18,7 @@ from leadgrid.operators.responses import files_from_responses
 from leadgrid.operators.skew import join_lookup
 from leadgrid.plans.locations import Locations
 from leadgrid.plans.raw_store import RawStore, load_label
+from leadgrid.session import side_by_side
 from leadgrid.sources.archive_folder import ArchiveFolder
 from leadgrid.sources.inputs import SCHEMAS
 from leadgrid.sources.scratch import materialize
@@ -64,7 +65,7 @@ class DailyLoad:
     def run(self) -> DataFrame:
         """Take all steps that are still open, and return the store."""
         if not self._is_loaded():
-            self.land()
+            side_by_side(self.spark, self.land, self.store.create)
             self.merge()
         self.finish()
         return self.store.read()

@@ -13,11 +13,12 @@ from leadgrid.operators.leads import build_leads
 from leadgrid.operators.staging import stage_places
 from leadgrid.plans.daily_load import DailyInputs, DailyLoad
 from leadgrid.plans.locations import Locations
-from leadgrid.plans.marts import write_marts
+from leadgrid.plans.marts import write_leads, write_summaries
 from leadgrid.plans.raw_store import load_label
 from leadgrid.plans.refresh_load import RefreshLoad
 from leadgrid.quality.checks import Check, Verdict, gate, run_checks
 from leadgrid.quality.suites import LEADS_CHECKS, STAGING_CHECKS, defects_of_row, raw_store_checks
+from leadgrid.session import side_by_side
 from leadgrid.sources.call_list_csv import export_call_list
 from leadgrid.sources.literals import literal_table
 from leadgrid.sources.scratch import materialize
@@ -97,7 +98,7 @@ def run_day(
     if report.passes("check_raw", store, raw_store_checks(run_at)):
         staged = report.outputs["staging"] = materialize(stage_places(store))
         if report.passes("check_staging", staged, STAGING_CHECKS):
-            _publish(build_leads(staged, rules), locations, run_at, report)
+            _publish(write_leads(build_leads(staged, rules), locations), locations, run_at, report)
     _keep_check_results(store.sparkSession, locations, run_at, report)
     return report
 
@@ -114,8 +115,12 @@ def run_day_with_quarantine(
     store = _load(inputs, locations, run_at, max_age, report)
     leads = build_leads(stage_places(store), rules)
     judged = materialize(leads.withColumn("reasons", defects_of_row(QUARANTINE_DEFECTS)))
-    replace_table(judged.where(F.size("reasons") > 0), locations.table("quarantine", "leads"))
-    _publish(judged.where(F.size("reasons") == 0).drop("reasons"), locations, run_at, report)
+    sound, _ = side_by_side(
+        store.sparkSession,
+        lambda: write_leads(judged.where(F.size("reasons") == 0).drop("reasons"), locations),
+        lambda: replace_table(judged.where(F.size("reasons") > 0), locations.table("quarantine", "leads")),
+    )
+    _publish(sound, locations, run_at, report)
     _keep_check_results(store.sparkSession, locations, run_at, report)
     return report
 
@@ -134,7 +139,13 @@ def _keep_check_results(spark: SparkSession, locations: Locations, run_at: datet
 
 
 def _publish(leads: DataFrame, locations: Locations, run_at: datetime, report: RunReport) -> None:
-    stored = report.outputs["marts"] = write_marts(leads, locations)
-    if report.passes("check_leads", stored, LEADS_CHECKS):
-        calls = report.outputs["export"] = callable_leads(stored)
+    """Summarise and check the stored ``leads``, and export them once both have succeeded."""
+    report.outputs["marts"] = leads
+    _, passed = side_by_side(
+        leads.sparkSession,
+        lambda: write_summaries(leads, locations),
+        lambda: report.passes("check_leads", leads, LEADS_CHECKS),
+    )
+    if passed:
+        calls = report.outputs["export"] = callable_leads(leads)
         report.export_path = export_call_list(calls, locations.exports, run_at.date())

@@ -1,6 +1,6 @@
 """The three stored marts, and the catalog layers around them."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from leadgrid.operators.staging import staging_view_query
 from leadgrid.operators.summaries import coverage_stats, leads_by_area
 from leadgrid.plans.locations import Locations
 from leadgrid.plans.raw_store import RawStore
+from leadgrid.session import side_by_side
 from leadgrid.sources.catalog import Catalog
 from leadgrid.sources.versions import replace_table
 
@@ -17,12 +18,18 @@ SUMMARY_MARTS = {"leads_by_area": leads_by_area, "coverage_stats": coverage_stat
 MARTS = ("leads", *SUMMARY_MARTS)
 
 
-def write_marts(leads: DataFrame, locations: Locations) -> DataFrame:
-    """Replace the leads table and the summaries of it, and return the leads as stored."""
-    stored = replace_table(leads, locations.table("prod", "leads"))
-    for name, summarise in SUMMARY_MARTS.items():
-        replace_table(summarise(stored), locations.table("prod", name))
-    return stored
+def write_leads(leads: DataFrame, locations: Locations) -> DataFrame:
+    """Replace the leads table, and return the leads as stored."""
+    return replace_table(leads, locations.table("prod", "leads"))
+
+
+def write_summaries(leads: DataFrame, locations: Locations) -> None:
+    """Replace the summaries by those of the stored ``leads``."""
+
+    def write(name: str) -> None:
+        replace_table(SUMMARY_MARTS[name](leads), locations.table("prod", name))
+
+    side_by_side(leads.sparkSession, *(partial(write, name) for name in SUMMARY_MARTS))
 
 
 def publish_marts(locations: Locations, catalog: Catalog) -> None:
@@ -40,7 +47,7 @@ def publish_staging(store: RawStore, catalog: Catalog) -> DataFrame:
 def build_layers(store: RawStore, locations: Locations, catalog: Catalog) -> None:
     """Build raw, staging and prod in the catalog, each from the one before."""
     store.start()
-    write_marts(build_leads(publish_staging(store, catalog)), locations)
+    write_summaries(write_leads(build_leads(publish_staging(store, catalog)), locations), locations)
     publish_marts(locations, catalog)
 
 

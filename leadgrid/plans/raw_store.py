@@ -57,6 +57,11 @@ class RawStore:
         if not self.merged_loads():
             replace_table(self._initial_rows(), self.folder, _INITIAL)
 
+    def create(self) -> None:
+        """Store the initial rows if nothing is stored yet."""
+        if not self._live_versions():
+            self.start()
+
     def load(self, files: DataFrame, run_at: datetime, label: str | None = None, dated: bool = False) -> None:
         """Upsert the documents of ``files`` and set unreadable files aside.
 
@@ -67,8 +72,7 @@ class RawStore:
         label = label or load_label(run_at, files)
         if label in self.merged_loads():
             return
-        if not self._live_versions():
-            self.start()
+        self.create()
         stamps = {"ingested_at": moment(run_at), "action": F.when(F.isnull("reason"), "inserted")}
         batch = batch_entries(files, dated).withColumns(stamps)
         with new_version(self.spark, self.folder, label) as path:

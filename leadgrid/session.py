@@ -1,8 +1,10 @@
 """Spark session settings that suit the jobs."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +70,22 @@ def spread(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
     return rows.repartition(tasks or parallel_tasks(rows.sparkSession), F.xxhash64(*keys))
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Submit independent steps at once, so that one's tasks fill the executors that another leaves idle.
+
+    Returns their results in order. If steps fail, the error of the first of them is raised once all have ended.
+    """
+
+    def with_job_properties(step: Callable[[], object]) -> Callable[[], object]:
+        # Without pinned threads there is nothing to inherit, and PySpark returns the session instead of a decorator.
+        inherit = inheritable_thread_target(spark)
+        return inherit(step) if callable(inherit) else step
+
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [threads.submit(with_job_properties(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block."""

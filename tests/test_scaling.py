@@ -1,6 +1,7 @@
 """What keeps the jobs fast on large data: split hot keys, pruned scans and few shuffles."""
 
 import re
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from leadgrid.operators.skew import salted_join, top_per_group, with_running_tot
 from leadgrid.plans.locations import Locations
 from leadgrid.plans.raw_store import RawStore
 from leadgrid.queries import history, marts, planning, quality
-from leadgrid.session import temporary_settings
+from leadgrid.session import side_by_side, temporary_settings
 from leadgrid.sources.inputs import SCHEMAS
 from leadgrid.streaming.leads import StatusChanges
 from leadgrid.streaming.replay import watch_folder
@@ -72,6 +73,27 @@ def test_a_result_can_be_computed_again_after_its_executors_are_lost(spark, samp
     assert_same_rows(result.toArrow(), before)
 
 
+def test_independent_steps_run_at_once_and_in_the_callers_scheduler_pool(spark):
+    both_started, context = Barrier(2, timeout=60), spark.sparkContext
+
+    def pool():
+        both_started.wait()
+        return context.getLocalProperty("spark.scheduler.pool")
+
+    context.setLocalProperty("spark.scheduler.pool", "nightly")
+    try:
+        assert side_by_side(spark, pool, lambda: spark.range(3).count(), pool) == ["nightly", 3, "nightly"]
+    finally:
+        context.setLocalProperty("spark.scheduler.pool", None)
+
+
+def test_a_failed_step_is_raised_after_the_steps_beside_it_have_ended(spark):
+    counts = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: counts.append(spark.range(3).count()))
+    assert counts == [3]
+
+
 def test_planning_never_reads_the_bodies_of_the_archive(spark, sample_dir, plan_of):
     for job in (planning.unprocessed_cells, planning.missing_cell_types, planning.territory_progress):
         assert "body" not in plan_of(job(spark, sample_dir))
