@@ -15,7 +15,7 @@ models and adds no noise to their ratio.
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,8 @@ _CLASSES = ("ordinary", "toxic")
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 _TEXT_BOUNDARY = 0
 _WORD_BITS = 31
+_BYTES_PER_PASS = 32 * 2**20
+_MAX_PASSES = 4
 
 
 @dataclass(frozen=True)
@@ -175,14 +177,25 @@ def _sum_as_first(name: str) -> Column:
 
 
 def _continuation_counts(examples: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
-    """The counts per class of all pairs, and of all words together with the counts of the pairs that they begin."""
+    """The counts per class of all pairs, and of all words together with the counts of the pairs that they begin.
+
+    Shuffled, the pairs take several times the room of their texts. So those of a large corpus are counted in a few
+    passes, each pair in exactly one, and the disk holds the shuffle of one pass at a time.
+    """
     in_context = over_texts(_pairs_in_context, "array<struct<pair: long, context: int>>")
-    pairs = keep(
-        examples.select("label", F.inline_outer(in_context("text")))
-        .distinct()
-        .groupBy("pair")
-        .agg(*(F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(_CLASSES)))
-    )
+    found = examples.select("label", F.inline_outer(in_context("text")))
+    size = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    passes = min(size // _BYTES_PER_PASS + 1, _MAX_PASSES)
+
+    def counted(turn: int) -> DataFrame:
+        return keep(
+            found.where(F.pmod(F.xxhash64("pair"), F.lit(passes)) == turn)
+            .distinct()
+            .groupBy("pair")
+            .agg(*(F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(_CLASSES)))
+        )
+
+    pairs = reduce(DataFrame.union, map(counted, range(passes)))
     followed = (F.count_if(F.col("place") * F.col(name) > 0).alias(name) for name in _CLASSES)
     return pairs, keep(_by_word(pairs, *followed, *(_sum_as_first(name).alias(f"{name}_after") for name in _CLASSES)))
 

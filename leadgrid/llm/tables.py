@@ -25,6 +25,25 @@ def texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return join_lookup(texts, wanted.select("doc"), ["doc"], "left_semi", spread_by=["version"])
 
 
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame | None, *, id_col: str, text_col: str, label_col: str
+) -> DataFrame:
+    """All distinct rows of ``text`` and ``label``.
+
+    The labels are a table of their own, matched by id, or else a column of ``docs``. A null text is empty, and labels
+    other than 0 and 1 are left out.
+    """
+    text, label = F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).try_cast("double").alias("label")
+    known = F.col("label").isin(*_LABELS)
+    if labels is None:
+        labelled = docs.select(text, label).where(known)
+    else:
+        doc = F.col(id_col).alias("doc")
+        marks = labels.select(doc, label).where(known)
+        labelled = join_lookup(docs.select(doc, text), marks, ["doc"], spread_by=["text"])
+    return labelled.select("text", F.col("label").cast("int")).distinct()
+
+
 def sample_examples(
     docs: DataFrame,
     labels: DataFrame | None,

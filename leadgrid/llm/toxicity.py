@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadgrid.llm.kneser_ney import LanguageModels, fit_language_models
-from leadgrid.llm.tables import sample_examples
+from leadgrid.llm.tables import labelled_texts
 from leadgrid.sources.scratch import workspace
 
 
@@ -28,25 +28,22 @@ def fit_toxicity(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "label",
-    max_examples: int = 25_000,
     discount: float = 0.75,
     min_ratio: float = 4.0,
     min_evidence: float = 3.0,
 ) -> ToxicityModel:
-    """Count both models from whole texts labelled 1 for toxic or 0, at most ``max_examples`` distinct ones per class.
+    """Count both models, and fit the curve, on all distinct whole texts labelled 1 for toxic or 0.
 
     The label is a column of the ``labels`` table, matched by id, or else of ``examples``. Rows with any other label,
     or none, are left out. An expression tells the classes apart if there are ``min_evidence`` nats of evidence that one
     of them uses it over ``min_ratio`` times as often. If a class has no example, every text gets the same score, which
     is 0.5 without any example. The model's tables last as long as the application.
     """
-    columns = {"id_col": id_col, "text_col": text_col, "label_col": label_col}
     with workspace(examples.sparkSession) as keep:
-        sample = keep(sample_examples(examples, labels, max_examples, per_label=True, **columns))
-        languages = fit_language_models(sample, discount=discount, min_ratio=min_ratio, min_evidence=min_evidence)
-        ratios = languages.with_ratio(sample, "text", lambda ratio: {"ratio": ratio}).drop("text").toArrow()
-    ratios = ratios.sort_by([("ratio", "ascending"), ("label", "ascending")])
-    return ToxicityModel(languages, *_logistic_fit(ratios["ratio"].to_numpy(), ratios["label"].to_numpy()))
+        texts = keep(labelled_texts(examples, labels, id_col=id_col, text_col=text_col, label_col=label_col))
+        languages = fit_language_models(texts, discount=discount, min_ratio=min_ratio, min_evidence=min_evidence)
+        ratios = keep(languages.with_ratio(texts, "text", lambda ratio: {"ratio": ratio}).drop("text"))
+        return ToxicityModel(languages, *_logistic_fit(ratios))
 
 
 def score_toxicity(
@@ -65,28 +62,41 @@ def score_toxicity(
     return model.languages.with_ratio(docs, text_col, verdict)
 
 
-def _logistic_fit(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def _logistic_fit(ratios: DataFrame) -> tuple[float, float]:
     """Slope and intercept by Platt's method, whose softened targets keep them finite if the classes do not overlap.
 
-    Both classes weigh the same, so the score does not depend on how many examples each one has.
+    Both classes weigh the same, so the score does not depend on how many examples each one has. Each Newton step
+    takes six sums over all rows of the stored table of ``ratio`` and ``label``.
     """
-    positives, negatives = int(labels.sum()), int((1 - labels).sum())
+    ratio, toxic = F.col("ratio"), F.col("label") == 1
+    positives, negatives = ratios.agg(F.count_if(toxic), F.count_if(~toxic)).first()
     if not (positives and negatives):
         return 0.0, math.log((positives + 1) / (negatives + 1))
-    targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    weights = 1 / np.where(labels, positives, negatives)
-    design, curve = np.column_stack([values, np.ones(len(values))]), np.zeros(2)
-
-    def loss(candidate: np.ndarray) -> float:
-        return weights @ (np.logaddexp(0, design @ candidate) - targets * (design @ candidate))
-
+    target = F.when(toxic, (positives + 1) / (positives + 2)).otherwise(1 / (negatives + 2))
+    weight = F.when(toxic, 1 / positives).otherwise(1 / negatives)
+    logit = F.col("logit")
+    softplus = F.greatest(logit, F.lit(0.0)) + F.log1p(F.exp(-F.abs(logit)))
+    score = F.exp(logit - softplus)
+    error, variance = score - target, score * (1 - score)
+    terms = (softplus - target * logit, error * ratio, error, variance * ratio * ratio, variance * ratio, variance)
+    sums = [F.sum(weight * term) for term in terms]
+
+    def loss_and_step(curve: np.ndarray) -> tuple[float, np.ndarray]:
+        slope, intercept = curve.tolist()
+        totals = ratios.withColumn("logit", slope * ratio + intercept).agg(*sums).first()
+        loss, *gradient, in_slope, mixed, in_intercept = totals
+        return loss, np.linalg.lstsq([[in_slope, mixed], [mixed, in_intercept]], gradient, rcond=1e-12)[0]
+
+    curve = np.zeros(2)
+    loss, step = loss_and_step(curve)
     for _ in range(100):
-        scores = np.exp(-np.logaddexp(0, -design @ curve))
-        curvature = design.T @ (design * (weights * scores * (1 - scores))[:, None])
-        step = np.linalg.lstsq(curvature, design.T @ (weights * (scores - targets)), rcond=1e-12)[0]
-        while loss(curve - step) > loss(curve):
-            step /= 2
-        curve -= step
         if np.abs(step).max() < 1e-6:
+            curve -= step
             break
+        next_loss, next_step = loss_and_step(curve - step)
+        # The order of a distributed sum varies, so a rise within rounding is no sign of a step too long.
+        if next_loss > loss + 1e-12:
+            step /= 2
+        else:
+            curve, loss, step = curve - step, next_loss, next_step
     return float(curve[0]), float(curve[1])

@@ -4,10 +4,12 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 
+from leadgrid.llm import kneser_ney
 from leadgrid.llm.quality_classifier import QualityModel, fit_quality_classifier, score_quality
 from leadgrid.llm.queries import quality_scores, toxicity_scores
 from leadgrid.llm.tables import sample_examples
@@ -75,6 +77,35 @@ def test_the_ratio_is_that_of_two_kneser_ney_models_with_a_shared_backoff(spark)
     assert [row.log_ratio for row in scored] == pytest.approx(expected)
 
 
+def test_every_labelled_text_counts_once_in_the_language_models_and_in_the_score_curve(spark):
+    vocabulary = ["a", *(f"w{number}" for number in range(30))]
+    ordinary, toxic = list(map(" ".join, product(vocabulary, repeat=3))), ["a x w1", "w1 a x x", "a w2 w3"]
+    model = fit_toxicity(examples(spark, toxic, ordinary + ordinary[:500]), min_ratio=1, min_evidence=0)
+    scored = score_toxicity(examples(spark, toxic, ordinary), model).toPandas().set_index("text")
+
+    texts = [toxic[0], toxic[1], ordinary[0], ordinary[-1]]
+    expected = [plain_log_ratio([ordinary, toxic], text) for text in texts]
+    assert scored.log_ratio[texts].tolist() == pytest.approx(expected)
+
+    # At the best curve, the errors against the softened targets balance, also when weighted by the ratios.
+    sizes = np.where(scored.label, len(toxic), len(ordinary))
+    errors = (scored.score - (scored.label * sizes + 1) / (sizes + 2)) / sizes
+    assert [errors.sum(), (errors * scored.log_ratio).sum()] == pytest.approx([0, 0], abs=1e-8)
+
+
+def test_counting_in_several_passes_from_a_large_table_of_labels_gives_the_same_rows(spark, request, monkeypatch):
+    toxic, ordinary = list(map(insulting, range(30))), [*map(harmless, range(100, 160)), None]
+    texts = [*toxic, *ordinary, "no id", "mislabelled", *[toxic[0]] * 250]
+    docs = documents(spark, texts, [*range(91), None, 91, *[0] * 250])
+    at_once = score_toxicity(docs, fit_toxicity(examples(spark, toxic, ordinary))).toArrow()
+
+    request.getfixturevalue("large_plans")
+    monkeypatch.setattr(kneser_ney, "_BYTES_PER_PASS", 1)
+    given = [*((doc_id, int(doc_id < 30)) for doc_id in range(91)), (1, 1), (None, 1), (91, 7), (91, None), (99, 0)]
+    model = fit_toxicity(docs, literal_table(spark, given, "doc_id long, label int"))
+    assert_same_rows(score_toxicity(docs, model).toArrow(), at_once)
+
+
 def test_language_models_that_are_too_large_to_broadcast_give_the_same_rows(spark, request):
     given = examples(spark, map(insulting, range(30)), map(harmless, range(100, 160)))
     docs = documents(spark, [*ODD_TEXTS, *[insulting(77)] * 250], [None] * len(ODD_TEXTS) + [1] * 250)
