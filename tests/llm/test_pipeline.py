@@ -50,5 +50,19 @@ def test_each_stage_takes_effect(spark, tmp_path, tokenizer_path):
     assert list(tokens.values()) == plain_ids(tokenizer_path, left.values(), 0)
 
 
+def test_the_toxicity_stage_learns_from_every_labelled_document(spark, tmp_path):
+    # Made up for the test: many insults, each in barely enough texts to be learned, among far more harmless words.
+    # The models know words by their hashes, and no harmless word here shares one with an insult.
+    toxic = [f"you{number % 4} grobnak{number // 4}" for number in range(40_000)]
+    clean = [" ".join(f"mild{number}x{at}" for at in range(10)) for number in range(24_000)]
+    labels = [(doc_id, 1, int(doc_id < len(toxic))) for doc_id in range(len(toxic) + len(clean))]
+    insults = [f"grobnak{number} " * 20 for number in range(len(toxic) // 4)]
+    folder = write_corpus(spark, tmp_path, list(enumerate([*toxic, *clean, *insults])), labels)
+
+    left = corpus_pipeline.drop_toxic(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert left.where(F.col("text").contains("grobnak")).count() == 0
+    assert left.count() == len(clean)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
