@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that their labelled neighbours vote down. Without labels, none goes."""
-    model = fit_quality_classifier(docs, read_labels(spark, sf_dir, "quality"))
+    model = fit_quality_classifier(docs, read_labels(spark, sf_dir, "quality"), max_examples=None)
     return score_quality(_beside_text(docs), model).where("predicted = 1").select("row.*")
 
 

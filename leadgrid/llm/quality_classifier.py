@@ -1,28 +1,35 @@
 """Quality by the vote of the most similar labelled documents in a latent-semantic space.
 
 A text is described by the relative frequencies of hashed terms: its words, the shapes of its words, how they
-recur, and its length. The leading singular vectors of the labelled texts' term matrix span the latent space. The
-labelled vectors are broadcast, and every document is compared with all of them, in blocks.
+recur, and its length. The leading singular vectors of the labelled texts' term matrix span the latent space. Every
+document is compared with all labelled vectors, in blocks. Those of a sample are broadcast; those of all labelled texts
+stay in a table.
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadgrid.llm.arrays import byte_strings, bytes_of, mix, owners
-from leadgrid.llm.tables import sample_examples
+from leadgrid.llm.arrays import byte_strings, bytes_of, matrix_rows, mix, owners
+from leadgrid.llm.neighbours import neighbour_votes
+from leadgrid.llm.tables import labelled_texts, sample_examples
 from leadgrid.llm.words import Words, shingle_sets
-from leadgrid.llm.workers import PerWorker, over_texts
+from leadgrid.llm.workers import PerWorker, over_texts, text_chunks
+from leadgrid.operators.skew import join_lookup
+from leadgrid.session import task_slots
+from leadgrid.sources.scratch import materialize, workspace
 
 _WORD_TERMS, _SHAPE_TERMS, _LENGTH_TERMS = 512, 499, 10
 _RECURRENCE_TERMS = 3
 _TERMS = _WORD_TERMS + _SHAPE_TERMS + _RECURRENCE_TERMS + _LENGTH_TERMS
 _LENGTH_WEIGHT = 0.1
 _BLOCK_ROWS = 64
+_ROUNDING_NOISE = 1e-9
 
 # For each byte, one bit for its kind of character. Bytes beyond ASCII have none.
 _KINDS = (string.punctuation, string.ascii_lowercase, string.ascii_uppercase, string.digits)
@@ -58,6 +65,33 @@ class QualityModel:
         return scores
 
 
+@dataclass(frozen=True)
+class StoredQualityModel:
+    """The ``basis`` of the latent space, and a stored table of any number of ``examples`` in it.
+
+    Examples with the same terms share a row: their unit ``vector``, their number as ``voters``, and how many of them
+    are ``good``.
+    """
+
+    basis: np.ndarray
+    examples: DataFrame
+
+    def scored_rows(self, docs: DataFrame, text_col: str, neighbours: int) -> DataFrame:
+        """Each whole ``row`` beside the ``score`` that :meth:`QualityModel.vote` would give it by these examples.
+
+        Reads ``docs`` twice. Copies of a text are scored once, and the rows find their scores by the text's hash.
+        """
+        spark, text, row = docs.sparkSession, F.col(text_col).cast("string"), F.struct("*")
+        basis, number = spark.sparkContext.broadcast(self.basis), F.xxhash64(text).alias("number")
+        embed = over_texts(lambda texts: matrix_rows(_latent(_term_matrix(texts), basis.value)), "array<double>")
+        with workspace(spark) as keep:
+            queries = keep(docs.select(number, embed(text).alias("vector")).dropDuplicates(["number"]))
+            votes = materialize(neighbour_votes(queries, self.examples, neighbours, keep))
+        rows = docs.select(number, row.alias("row"), F.hash(row.cast("string")).alias("version"))
+        scored = join_lookup(rows, votes, ["number"], "left", spread_by=["version"])
+        return scored.select("row", F.coalesce("score", F.lit(0.5)).alias("score"))
+
+
 def fit_quality_classifier(
     examples: DataFrame,
     labels: DataFrame | None = None,
@@ -65,44 +99,105 @@ def fit_quality_classifier(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "label",
-    max_examples: int = 12_000,
+    max_examples: int | None = 12_000,
     dimensions: int = 48,
-) -> QualityModel:
+) -> QualityModel | StoredQualityModel:
     """Learn the latent space from at most ``max_examples`` distinct whole texts, labelled 1 for good or 0.
 
     The label is a column of the ``labels`` table, matched by id, or else of ``examples``. Rows with any other label,
     or none, are left out. The executors reduce each text to 2 kB of term frequencies, and the model holds
     ``dimensions`` numbers per example, so both are bounded whatever the corpus.
-    """
-
-    def terms(texts: pa.Array) -> pa.Array:
-        matrix = _term_matrix(texts)
-        return byte_strings(matrix, np.arange(len(matrix) + 1) * matrix.strides[0]).cast(pa.binary())
 
+    With ``max_examples=None`` every labelled text shapes the space and votes. The examples then stay in a table that
+    lasts as long as the application, and the work of scoring grows with documents times examples.
+    """
+    if max_examples is None:
+        texts = labelled_texts(examples, labels, id_col=id_col, text_col=text_col, label_col=label_col)
+        return _fit_stored(texts, dimensions)
     sample = sample_examples(examples, labels, max_examples, id_col=id_col, text_col=text_col, label_col=label_col)
-    found = sample.select(over_texts(terms, "binary")("text").alias("terms"), "label").toArrow()
+    found = sample.select(over_texts(_packed_terms, "binary")("text").alias("terms"), "label").toArrow()
     found = found.sort_by([("terms", "ascending"), ("label", "ascending")])
-    matrix = bytes_of(found["terms"].combine_chunks())[0].view(np.float16).reshape(-1, _TERMS).astype(np.float32)
+    matrix = _unpacked(found["terms"].combine_chunks()).astype(np.float32)
     basis = np.linalg.eigh((matrix.T @ matrix).astype(float)).eigenvectors[:, -dimensions:].copy()
     return QualityModel(basis, _latent(matrix, basis), found["label"].to_numpy())
 
 
 def score_quality(
-    docs: DataFrame, model: QualityModel, *, text_col: str = "text", neighbours: int = 7, threshold: float = 0.3
+    docs: DataFrame,
+    model: QualityModel | StoredQualityModel,
+    *,
+    text_col: str = "text",
+    neighbours: int = 7,
+    threshold: float = 0.3,
 ) -> DataFrame:
     """Add each whole text's ``score`` from 0 to 1, by :meth:`QualityModel.vote`, and ``predicted``.
 
     ``predicted`` is 1 from ``threshold`` on. A null text is empty and is described by its length alone. Each row is
-    scored by itself, without a shuffle, so repeated rows and null keys pass through. Other columns are kept; those
-    two are replaced.
+    scored by itself, so repeated rows and null keys pass through; only a stored model needs shuffles. Other columns
+    are kept; those two are replaced.
     """
+
+    def verdict(score: Column) -> dict[str, Column]:
+        return {"score": score, "predicted": (score >= threshold).cast("int")}
+
+    if isinstance(model, StoredQualityModel):
+        row = F.col("row")
+        for name, value in verdict(F.col("score")).items():
+            row = row.withField(name, value)
+        return model.scored_rows(docs, text_col, neighbours).select(row.alias("row")).select("row.*")
     shared = PerWorker(docs.sparkSession, QualityModel, **vars(model))
 
     def vote(texts: pa.Array) -> pa.Array:
         return pa.array(shared.get().vote(shared.get().embed(texts), neighbours))
 
-    score = over_texts(vote, "double")(F.col(text_col).cast("string"))
-    return docs.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})
+    return docs.withColumns(verdict(over_texts(vote, "double")(F.col(text_col).cast("string"))))
+
+
+def _fit_stored(texts: DataFrame, dimensions: int) -> StoredQualityModel:
+    spark = texts.sparkSession
+    with workspace(spark) as keep:
+        described = texts.select(over_texts(_packed_terms, "binary")("text").alias("terms"), "label")
+        merged = keep(described.groupBy("terms").agg(F.sum("label").alias("good"), F.count("*").alias("voters")))
+        basis = np.linalg.eigh(_term_products(merged)).eigenvectors[:, -dimensions:].copy()
+        # Terms outside the space keep only rounding noise, which must not choose neighbours for an empty text.
+        basis[np.linalg.norm(basis, axis=1) < _ROUNDING_NOISE] = 0
+        shared = spark.sparkContext.broadcast(basis)
+        embed = over_texts(lambda terms: matrix_rows(_latent(_unpacked(terms), shared.value)), "array<double>")
+        return StoredQualityModel(basis, materialize(merged.select(embed("terms").alias("vector"), "good", "voters")))
+
+
+def _term_products(merged: DataFrame) -> np.ndarray:
+    """The Gram matrix of the ``terms`` of all ``voters``. The executors sum it, and its size is fixed."""
+    schema = "term long, products array<double>"
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = np.zeros((_TERMS, _TERMS))
+        for batch in batches:
+            for chunk in text_chunks(batch["terms"]):
+                matrix = _unpacked(batch["terms"][chunk]) * np.sqrt(batch["voters"][chunk].to_numpy())[:, None]
+                products += matrix.T @ matrix
+        yield pa.record_batch({"term": np.arange(_TERMS), "products": matrix_rows(products)})
+
+    def matrix_of(rows: pa.Table) -> np.ndarray:
+        return rows["products"].combine_chunks().flatten().to_numpy().reshape(-1, _TERMS)
+
+    def added(rows: pa.Table) -> pa.Table:
+        return pa.table({"term": rows["term"][:1], "products": matrix_rows(matrix_of(rows).sum(axis=0)[None])})
+
+    parts = merged.select("terms", "voters").coalesce(task_slots(merged.sparkSession)).mapInArrow(in_task, schema)
+    totals = parts.groupBy("term").applyInArrow(added, schema).toArrow()
+    products = np.zeros((_TERMS, _TERMS))
+    products[totals["term"].to_numpy()] = matrix_of(totals)
+    return products
+
+
+def _packed_terms(texts: pa.Array) -> pa.Array:
+    matrix = _term_matrix(texts)
+    return byte_strings(matrix, np.arange(len(matrix) + 1) * matrix.strides[0]).cast(pa.binary())
+
+
+def _unpacked(terms: pa.Array) -> np.ndarray:
+    return bytes_of(terms)[0].view(np.float16).reshape(-1, _TERMS)
 
 
 def _latent(matrix: np.ndarray, basis: np.ndarray) -> np.ndarray:

@@ -7,14 +7,18 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from leadgrid.llm import kneser_ney
-from leadgrid.llm.quality_classifier import QualityModel, fit_quality_classifier, score_quality
+from leadgrid.llm.arrays import matrix_rows
+from leadgrid.llm.neighbours import neighbour_votes
+from leadgrid.llm.quality_classifier import QualityModel, _latent, _term_matrix, fit_quality_classifier, score_quality
 from leadgrid.llm.queries import quality_scores, toxicity_scores
 from leadgrid.llm.tables import sample_examples
 from leadgrid.llm.toxicity import fit_toxicity, score_toxicity
 from leadgrid.sources.literals import literal_table
+from leadgrid.sources.scratch import materialize
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
 
@@ -145,6 +149,46 @@ def test_junk_is_found_in_unseen_texts_from_a_bounded_sample(spark):
     assert [row.predicted for row in score_quality(documents(spark, texts), model).collect()] == [0] * 30 + [1] * 100
 
 
+def test_examples_that_stay_in_a_table_vote_like_broadcast_ones(spark, large_plans):
+    good = [*(prose(seed, 20 + seed % 90) for seed in range(400)), *ODD_TEXTS]
+    poor = [*map(junk, range(60)), *(prose(seed, 40) for seed in range(500, 600)), *good[:20], None]
+    given = examples(spark, good * 2, poor, [("unlabelled", None), ("mislabelled", 7)])
+    texts = [*ODD_TEXTS * 2, *good[:30], *map(junk, range(300, 330)), *(prose(seed, 40) for seed in range(700, 900))]
+    docs = documents(spark, texts, [None, 1] * (len(texts) // 2))
+
+    distinct = sorted({(text or "", label) for label, some in enumerate([poor, good]) for text in some})
+    known, labels = zip(*distinct, strict=True)
+    matrix = _term_matrix(pa.array(known)).astype(float)
+    # Empty texts lie outside this space; rounding takes away the noise that would give them a direction.
+    basis = np.linalg.svd(matrix, full_matrices=False).Vh[:48].T.round(13)
+    broadcast = score_quality(docs, QualityModel(basis, _latent(matrix, basis), np.array(labels))).toArrow()
+
+    stored = fit_quality_classifier(given, max_examples=None)
+    assert stored.examples.groupBy().sum("voters").first()[0] == len(distinct)
+    assert_same_rows(score_quality(docs, stored).toArrow(), broadcast)
+
+
+def test_the_tiled_vote_is_that_of_brute_force_and_counts_merged_voters(spark):
+    chance = np.random.default_rng(2)
+    # Whole numbers have exact products, so both ways see the same ties.
+    vectors, queries = chance.integers(20, size=(3_000, 6)) * 1.0, chance.integers(-9, 9, (2_000, 6)) * 1.0
+    voters = chance.integers(1, 4, len(vectors))
+    good = chance.integers(voters + 1)
+    labels = np.concatenate([np.arange(count) < some for count, some in zip(voters, good, strict=True)])
+    expected = QualityModel(None, np.repeat(vectors, voters, axis=0), labels).vote(queries, 7)
+
+    known = spark.createDataFrame(pa.table({"vector": matrix_rows(vectors), "good": good, "voters": voters}))
+    asked = spark.createDataFrame(pa.table({"number": np.arange(len(queries)), "vector": matrix_rows(queries)}))
+    scores = dict(neighbour_votes(asked, known, 7, materialize).collect())
+    assert len(scores) < len(queries)
+    assert [scores.get(number, 0.5) for number in range(len(queries))] == pytest.approx(expected.tolist())
+
+
+def test_an_empty_table_of_examples_leaves_every_text_undecided(spark):
+    model = fit_quality_classifier(examples(spark, [], []), max_examples=None)
+    assert [row.score for row in score_quality(documents(spark, ["some text", None]), model).collect()] == [0.5, 0.5]
+
+
 @pytest.mark.parametrize(("per_label", "size"), [(False, 10), (True, 20)])
 def test_a_table_of_labels_gives_the_same_sample_and_moves_only_its_texts(spark, large_plans, capsys, per_label, size):
     docs = documents(spark, [prose(seed % 50, 5) for seed in range(900)], [*range(600), *[7] * 300])

@@ -64,5 +64,19 @@ def test_the_toxicity_stage_learns_from_every_labelled_document(spark, tmp_path)
     assert left.count() == len(clean)
 
 
+def test_the_quality_stage_learns_from_every_labelled_document(spark, tmp_path):
+    # Texts that differ only in white space tie as neighbours, so all labels of a wording vote on it. Just 30% of the
+    # votes keep a wording, and one good vote fewer drops it.
+    good_votes = {prose(seed, 8): 600 - seed % 2 for seed in range(12)}
+    spacings = [f"{number:b}".replace("0", " ").replace("1", "\t") for number in range(1_999)]
+    marked = [(text + end, int(at < good)) for text, good in good_votes.items() for at, end in enumerate(spacings)]
+    labels = [(doc_id, label, 0) for doc_id, (_, label) in enumerate(marked)]
+    folder = write_corpus(spark, tmp_path, list(enumerate(text for text, _ in marked)), labels)
+
+    left = corpus_pipeline.drop_low_quality(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    expected = [text for text, _ in marked if good_votes[text.strip()] == 600]
+    assert [row.text for row in left.orderBy("doc_id").collect()] == expected
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
