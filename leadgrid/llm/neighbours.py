@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadgrid.llm.workers import release_freed_memory
 from leadgrid.session import rows_per_slice, task_slots
 from leadgrid.sources.scratch import Keep
 
@@ -48,19 +49,29 @@ def neighbour_votes(queries: DataFrame, examples: DataFrame, neighbours: int, ke
 
 def _tile_candidates(tile: pa.Table, neighbours: int) -> pa.Table:
     """For each query of a tile, a few of the tile's examples, among which are all of its nearest."""
-    vectors = tile["vector"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+    release_freed_memory()
     is_query = tile["number"].is_valid().to_numpy()
     queries, examples = np.flatnonzero(is_query), np.flatnonzero(~is_query)
-    known, found = vectors[examples], [(queries[:0], examples[:0], np.zeros(0))]
+    known, found = _vectors(tile, examples), [(queries[:0], examples[:0], np.zeros(0))]
     for start in range(0, len(queries) if len(examples) else 0, _QUERIES_AT_ONCE):
         some = queries[start : start + _QUERIES_AT_ONCE]
-        query, example, cosine = _close_pairs(vectors[some], known, neighbours)
+        query, example, cosine = _close_pairs(_vectors(tile, some), known, neighbours)
         found.append((some[query], examples[example], cosine))
     query, example, cosine = map(np.concatenate, zip(*found, strict=True))
     votes = {name: tile[name].take(example) for name in ("good", "voters")}
     return pa.table({"number": tile["number"].take(query), "cosine": cosine, **votes})
 
 
+def _vectors(tile: pa.Table, rows: np.ndarray) -> np.ndarray:
+    """The vectors of these ascending rows, taken batch by batch, as joining the batches would copy the whole tile."""
+    vectors, start = np.empty((len(rows), len(tile["vector"][0]))), 0
+    for batch in tile["vector"].chunks:
+        first, end = np.searchsorted(rows, [start, start + len(batch)])
+        vectors[first:end] = batch.flatten().to_numpy().reshape(-1, vectors.shape[1])[rows[first:end] - start]
+        start += len(batch)
+    return vectors
+
+
 def _close_pairs(queries: np.ndarray, examples: np.ndarray, neighbours: int) -> tuple[np.ndarray, ...]:
     """The query, example and positive cosine of the pairs that reach their query's floor.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from leadgrid.llm.arrays import byte_strings, offsets_of, owners, ranges
 from leadgrid.llm.bin_search import best_fit, tighten
 from leadgrid.llm.tokenization import shared_encoder
-from leadgrid.llm.workers import PerWorker, text_chunks
+from leadgrid.llm.workers import PerWorker, release_freed_memory, text_chunks
 from leadgrid.session import parallel_tasks
 from leadgrid.sources.scratch import materialize
 
@@ -84,6 +84,7 @@ def assemble_sequences(packed: DataFrame, *, id_col: str = "doc_id") -> DataFram
 
 
 def _cut(encoder: PerWorker, capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release_freed_memory()
     for rows in (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"])):
         ids, offsets = encoder.get().encode(rows["text"])
         piece_counts = -(-np.diff(offsets) // capacity)

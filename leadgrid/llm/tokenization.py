@@ -4,11 +4,13 @@ import os
 import string
 from array import array
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -16,8 +18,9 @@ from leadgrid.llm.arrays import byte_strings, bytes_of
 from leadgrid.llm.words import WHITE_SPACE
 from leadgrid.llm.workers import PerWorker
 
-_CACHE_BYTES = 160 * 2**20
-_ENTRY_BYTES = 120
+_CACHE_BYTES = 40 * 2**20
+_BLOCK_BYTES = 2**18
+_ENTRY = pa.schema({"run": pa.binary(), "ids": pa.binary()})
 _CLOSING_MARKS = b".,;:!?"
 _PROBE = " One two,  it's\t3.\n\nfour\vfive\fsix!\r\n(seven) e.g. www.example.com:80, a;b? the end... "
 
@@ -30,13 +33,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class RunCache:
     """Cuts texts between any two bytes for which ``cuts`` is true, and remembers what ``encode`` gives for each run.
 
+    Runs and ids are held in Arrow columns, which take about a quarter of the room of Python objects.
     It starts afresh when it has grown too large.
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], cuts: np.ndarray) -> None:
         self._encode, self._cuts = encode, cuts.ravel()
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
+        self._known = [_ENTRY.empty_table()]
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their offsets; a null text is empty."""
@@ -46,19 +49,28 @@ class RunCache:
         is_cut[text_offsets] = True
         edges = np.flatnonzero(is_cut)
         runs = byte_strings(data, edges).dictionary_encode()
-        packed = self._packed_ids(runs.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, run_offsets = bytes_of(pa.array(packed, pa.large_binary()).take(runs.indices))
+        ids, run_offsets = bytes_of(self._packed_ids(runs.dictionary.cast(pa.binary())).take(runs.indices))
         return ids.view(np.uint32), run_offsets[np.searchsorted(edges, text_offsets)] // 4
 
-    def _packed_ids(self, runs: list[bytes]) -> list[bytes]:
-        if self._size > _CACHE_BYTES:
-            self._known, self._size = {}, 0
-        packed = list(map(self._known.get, runs))
-        missing = [at for at, ids in enumerate(packed) if ids is None]
-        for at, ids in zip(missing, self._encode([runs[at].decode(errors="replace") for at in missing]), strict=True):
-            packed[at] = self._known[runs[at]] = array("I", ids).tobytes()
-            self._size += _ENTRY_BYTES + len(runs[at]) + len(packed[at])
-        return packed
+    def _packed_ids(self, runs: pa.Array) -> pa.Array:
+        """The bytes of the ids of each of these distinct runs."""
+        if sum(block.nbytes for block in self._known) > _CACHE_BYTES:
+            self._known = [_ENTRY.empty_table()]
+        known = pa.concat_tables(self._known)
+        # The known runs are sought among the wanted ones, so that only the few wanted ones need a hash table.
+        found = known.filter(pc.is_in(known["run"], runs))
+        missing = runs.filter(pc.invert(pc.is_in(runs, found["run"])))
+        encoded = self._encode([run.decode(errors="replace") for run in missing.to_numpy(zero_copy_only=False)])
+        new = pa.table([missing, [array("I", ids).tobytes() for ids in encoded]], schema=_ENTRY)
+        self._remember(new)
+        wanted = pa.concat_tables([found, new])
+        return wanted["ids"].combine_chunks().cast(pa.large_binary()).take(pc.index_in(runs, wanted["run"]))
+
+    def _remember(self, entries: pa.Table) -> None:
+        """Fill up the last block or begin another, so that the blocks are few and the whole is never copied."""
+        if self._known and self._known[-1].nbytes < _BLOCK_BYTES:
+            entries = pa.concat_tables([self._known.pop(), entries]).combine_chunks()
+        self._known.append(entries)
 
 
 class DocumentEncoder:
@@ -70,27 +82,24 @@ class DocumentEncoder:
 
     def __init__(self, definition: str, end_id: int) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        # A bound method would tie the encoder and its cache in a cycle, which a worker keeps long after the job.
+        encode = partial(_encode_each, tokenizer)
         self._end_id = end_id
         is_space, is_letter, is_mark = (
             np.isin(np.arange(256), list(kind)) for kind in (WHITE_SPACE, string.ascii_letters.encode(), _CLOSING_MARKS)
         )
         cuts = np.outer(~is_space, is_space) | np.outer(is_letter, is_mark)
-        by_run, _ = RunCache(self._encode_each, cuts).ids(pa.array([_PROBE]))
-        self._cache = RunCache(self._encode_each, cuts & ([by_run.tolist()] == list(self._encode_each([_PROBE]))))
+        by_run, _ = RunCache(encode, cuts).ids(pa.array([_PROBE]))
+        self._cache = RunCache(encode, cuts & ([by_run.tolist()] == list(encode([_PROBE]))))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their offsets; a null text is empty."""
         ids, offsets = self._cache.ids(texts)
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
-    def _encode_each(self, texts: list[str]) -> Iterable[list[int]]:
-        for some in batched(texts, 256):
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield encoding.ids
-
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> PerWorker:
     """A :class:`DocumentEncoder` for every worker. Only this process needs the tokenizer's file."""
@@ -100,3 +109,9 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Per
 def highest_id(tokenizer_path: str) -> int:
     """The highest id that a tokenizer can give."""
     return max(Tokenizer.from_file(tokenizer_path).get_vocab().values())
+
+
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> Iterable[list[int]]:
+    for some in batched(texts, 256):
+        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+            yield encoding.ids

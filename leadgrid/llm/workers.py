@@ -51,6 +51,16 @@ def in_batches(rows: Iterable[dict], schema: pa.Schema, heavy: str | None = None
         yield pa.RecordBatch.from_pylist(gathered, schema)
 
 
+def release_freed_memory() -> None:
+    """Give the system back what this worker's earlier tasks have freed.
+
+    Spark reuses its workers from step to step. Arrow and NumPy each hold on to freed memory, and neither can use the
+    other's, so a step that needs much would add its peak to those of the steps before it.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 class PerWorker:
     """An object that each worker builds once from broadcast arguments, and keeps from task to task."""
 
