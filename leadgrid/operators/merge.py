@@ -47,11 +47,15 @@ def merge_documents(store: DataFrame, batches: Sequence[DataFrame]) -> DataFrame
     ids = documents.select("place_id", F.lit(True).alias("is_replaced"))
     marked = join_lookup(store, ids, ["place_id"], "left", spread_by=["load_seq", "ingested_at"])
     replaced = materialize(marked.where("is_replaced").select("load_seq", "place_id"))
-    updated = salted_join(replaced, documents.drop("load_seq"), ["place_id"], spread_by=["load_seq"])
+    # Both joins take the same rows and columns, so that they share one shuffle of the documents.
+    with_id = documents.where("place_id IS NOT NULL").drop("load_seq")
+    updated = salted_join(replaced, with_id, ["place_id"], spread_by=["load_seq"])
+    inserted = with_id.join(replaced.select("place_id").distinct(), "place_id", "left_anti")
     return (
         in_store_layout(marked.where("is_replaced IS NULL"), "kept")
         .unionByName(updated.replace("inserted", "updated", "action"))
-        .unionByName(documents.join(replaced.select("place_id").distinct(), "place_id", "left_anti"))
+        .unionByName(inserted, allowMissingColumns=True)
+        .unionByName(documents.where("place_id IS NULL"))
     )
 
 

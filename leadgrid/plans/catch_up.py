@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadgrid.operators.archive import place_files, with_document_count
 from leadgrid.operators.planning import plan_progress
-from leadgrid.plans.daily_load import DailyInputs
+from leadgrid.plans.daily_load import DailyInputs, DailyLoad
 from leadgrid.plans.daily_run import RunReport, run_day_with_quarantine
 from leadgrid.plans.locations import Locations
 from leadgrid.plans.marts import describe_layers, publish_marts, publish_staging
@@ -22,6 +22,9 @@ def catch_up(
     """Load the files that fetch ``tasks`` listed, run the day with quarantine, and publish all three layers."""
     store = RawStore(catalog.spark, locations, inputs.raw_places)
     load_listed_files(store, tasks, ArchiveFolder(catalog.spark, locations.archive).scan(inputs.landed_files), run_at)
+    DailyLoad(inputs, locations, run_at).complete()
+    # Publishing needs a snapshot. Written before the leads are built, it spares them a merge of their own.
+    store.compact()
     report = run_day_with_quarantine(inputs, locations, run_at)
     publish_staging(store, catalog)
     publish_marts(locations, catalog)

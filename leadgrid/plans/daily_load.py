@@ -64,11 +64,15 @@ class DailyLoad:
 
     def run(self) -> DataFrame:
         """Take all steps that are still open, and return the store."""
+        self.complete()
+        return self.store.read()
+
+    def complete(self) -> None:
+        """Take all steps that are still open."""
         if not self._is_loaded():
             side_by_side(self.spark, self.land, self.store.create)
             self.merge()
         self.finish()
-        return self.store.read()
 
     def plan(self) -> DataFrame:
         """The files that were due when this load first looked."""

@@ -77,7 +77,9 @@ class RawStore:
         batch = batch_entries(files, dated).withColumns(stamps)
         with new_version(self.spark, self.folder, label) as path:
             batch.write.parquet(path)
-            rejects = rejected_entries(self.spark.read.schema(batch.schema).parquet(path))
+            # An unreadable file has no document, so the documents are not read back to find the rejects.
+            entries = self.spark.read.schema(batch.schema).parquet(path).withColumn("raw_data", F.lit(None))
+            rejects = rejected_entries(entries)
             if not rejects.isEmpty():
                 replace_table(rejects, self.rejects_folder, label)
         if len(self._live_versions()) > COMPACT_AFTER_LOADS:

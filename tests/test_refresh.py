@@ -1,5 +1,6 @@
 """Refreshing old searches, the history of sightings, and catching up on a backlog."""
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -11,8 +12,10 @@ from leadgrid.queries.daily import fetch_places_live, refresh_run, warehouse_cat
 from leadgrid.queries.history import place_history
 from leadgrid.settings import BUSINESS_TYPES
 from leadgrid.sources.call_list_csv import read_call_list
+from leadgrid.sources.versions import read_table
 from tests.builders import RUN_AT, cell, document, landed, raw_rows, response, tuples, write_tables
 from tests.comparison import records
+from tests.executions import executed_plans, scans_of
 
 OLD_PHONE, NEW_PHONE = "+910000012345", "+910000099999"
 TAGS = {"_search_lat": 16.0, "_search_lng": 82.0}
@@ -106,6 +109,34 @@ def test_the_backlog_and_the_day_are_both_loaded_once(spark, tmp_path, phone, ex
     }
 
 
+def test_catching_up_merges_once_and_keeps_repeated_and_missing_ids(spark, tmp_path):
+    # The broken document and file are made up for the test.
+    stored = raw_rows(document("twice"), document("twice"), document("kept"), document(None), "{", None)
+    listed = [document("twice", "Backlog"), document("listed", "Backlog"), document(None)]
+    backlog = [landed("0_1", "hostel", listed), landed("0_2", "hostel", "[{")]
+    keys = [*(file["file_key"] for file in backlog), None] * 2
+    found = {"places": [document("twice", "Today"), document(None)]}
+    data_dir = write_tables(
+        tmp_path / "tables",
+        search_cells=[cell(0, 0)],
+        landed_files=backlog,
+        fetch_tasks=[{"task_id": 1, "run_date": RUN_AT.date(), "cell_id": "0_1", "file_keys": keys}],
+        api_responses=[response(number, "0_0", kind, found) for number, kind in enumerate(BUSINESS_TYPES)],
+        raw_places=stored,
+    )
+    with executed_plans(spark) as plans:
+        stock = dict(tuples(warehouse_catch_up(spark, data_dir, str(tmp_path), prefix="caught_up_")))
+    assert (stock["raw.places"], stock["export"]) == (9, 3)
+    leads = tuples(spark.table("caught_up_prod.leads"), "place_id", "name")
+    assert leads == [("kept", "Corner Cafe"), ("listed", "Backlog"), ("twice", "Today")]
+    # One merge reads the ids of the old snapshot, and then its documents.
+    assert scans_of(plans, r"raw/places/\d+-initial") == 2
+    (rejects_plan,) = (plan for plan in plans if "load_rejects" in plan)
+    assert not re.search("ReadSchema: .*raw_data", rejects_plan)
+    rejects = read_table(spark, Locations.under(str(tmp_path)).table("quarantine", "load_rejects"))
+    assert tuples(rejects) == [("raw/0_2/hostel.json", None, "unreadable_file", None)]
+
+
 def test_recorded_answers_are_replayed_in_order_until_one_is_usable(spark, tmp_path):
     answers = [
         *[response(1, "0_0", "hostel", "slow down", status_code=429)] * 2,

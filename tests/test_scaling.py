@@ -124,6 +124,15 @@ def test_a_hot_place_with_a_single_timestamp_is_cut_into_pieces(spark, small_sli
     assert versions == [(1, "0", 70, False), (2, "1", 70, False), (3, "2", 60, True)]
 
 
+def test_a_merge_shuffles_the_documents_of_a_batch_once(spark, tmp_path, plain_shuffles, plan_of):
+    store = RawStore(spark, Locations.under(str(tmp_path)), frame(spark, "raw_places", raw_rows(*[document("a")] * 2)))
+    store.load(frame(spark, "landed_files", [landed("0_0", "hostel", [*map(document, ("a", "b", None))])]), RUN_AT)
+    merged = store.read()
+    assert len(re.findall(r"\) Exchange\nInput .*raw_data", plan_of(merged))) == 1
+    expected = [(None, None, "inserted"), ("a", 1, "updated"), ("a", 2, "updated"), ("b", None, "inserted")]
+    assert tuples(merged, "place_id", "load_seq", "action") == expected
+
+
 def shuffled_bytes(spark):
     context = spark._jsc.sc()
     context.listenerBus().waitUntilEmpty()
