@@ -21,7 +21,8 @@ def catch_up(
 ) -> RunReport:
     """Load the files that fetch ``tasks`` listed, run the day with quarantine, and publish all three layers."""
     store = RawStore(catalog.spark, locations, inputs.raw_places)
-    load_listed_files(store, tasks, ArchiveFolder(catalog.spark, locations.archive).scan(inputs.landed_files), run_at)
+    archive = ArchiveFolder(catalog.spark, locations.archive)
+    load_listed_files(store, tasks, lambda: archive.scan(inputs.landed_files), run_at)
     DailyLoad(inputs, locations, run_at).complete()
     # Publishing needs a snapshot. Written before the leads are built, it spares them a merge of their own.
     store.compact()

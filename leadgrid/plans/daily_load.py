@@ -111,9 +111,9 @@ class DailyLoad:
 
     def _batch_files(self) -> DataFrame:
         keys = materialize(expected_files(self._unloaded_files().select("cell_id").distinct()).select("file_key"))
-        earlier = self.inputs.landed_files.join(keys, "file_key", "left_semi")
+        earlier = materialize(self.inputs.landed_files.join(keys, "file_key", "left_semi"))
         in_folder = self.archive.read(keys.join(earlier, "file_key", "left_anti"))
-        files = materialize(earlier.unionByName(self._as_searched(in_folder, keys)))
+        files = earlier.unionByName(materialize(self._as_searched(in_folder, keys)))
         return files.join(expected_files(processed_cells(files)), "file_key", "left_semi")
 
     def _as_searched(self, files: DataFrame, keys: DataFrame | None = None) -> DataFrame:

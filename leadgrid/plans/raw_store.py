@@ -4,6 +4,7 @@ The table is a snapshot and the batches loaded since. A load writes only its own
 to the snapshot. A new snapshot is written every ``COMPACT_AFTER_LOADS`` loads, and to publish the table in the catalog.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from leadgrid.sources.versions import Version, list_versions, new_version, repla
 COMPACT_AFTER_LOADS = 16
 
 _SNAPSHOTS = _INITIAL, _COMPACTED, _REBUILT = "initial", "compacted", "rebuild"
+_DIGEST_OF_NO_KEYS = f"K{0:016x}"
 
 
 def load_label(run_at: datetime, keys: DataFrame | None = None) -> str:
@@ -111,13 +113,19 @@ class RawStore:
         return versions[max((at for at, version in enumerate(versions) if version.label in _SNAPSHOTS), default=0) :]
 
 
-def load_listed_files(store: RawStore, tasks: DataFrame, files: DataFrame, run_at: datetime) -> bool:
+def load_listed_files(
+    store: RawStore, tasks: DataFrame, files: DataFrame | Callable[[], DataFrame], run_at: datetime
+) -> bool:
     """Load the files that fetch tasks listed, and return whether they listed any. Without any, write nothing.
 
     The load is known by the listed keys, so repeating it changes nothing even if more of them have landed since.
+    ``files`` may be a function that scans the archive, which a repeat then does not call.
     """
     listed = listed_keys(tasks)
-    if listed.isEmpty():
+    label = load_label(run_at, listed)
+    if label.endswith(_DIGEST_OF_NO_KEYS) and listed.isEmpty():
         return False
-    store.load(files.join(listed, "file_key", "left_semi"), run_at, load_label(run_at, listed))
+    if label not in store.merged_loads():
+        archived = files() if callable(files) else files
+        store.load(archived.join(listed, "file_key", "left_semi"), run_at, label)
     return True

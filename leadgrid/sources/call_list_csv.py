@@ -123,4 +123,5 @@ def _read_numbered(spark: SparkSession, paths: list[str]) -> DataFrame:
         .withColumn("rows_before", F.coalesce(F.sum("count").over(earlier_files), F.lit(0)))
     )
     position = F.expr("rows_before + line - first_line + 1 AS call_order")
-    return rows.join(F.broadcast(files), "file").select("run_date", position, *csv.columns)
+    # Every row finds its file. Spark can drop a left join for a reader that does not use the numbers.
+    return rows.join(F.broadcast(files), "file", "left").select("run_date", position, *csv.columns)

@@ -1,6 +1,7 @@
 """The plans that Spark ran, also for the writes within a job."""
 
 import re
+import uuid
 from contextlib import contextmanager
 
 from leadgrid.session import temporary_settings
@@ -23,6 +24,20 @@ def executed_plans(spark):
         plans.append(execution.physicalPlanDescription())
 
 
+def rows_read(spark, action):
+    """Call ``action`` and return how many rows its tasks read from storage."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def scans_of(plans, path):
     """How many Parquet scans of ``path``, a pattern, the final forms of the plans hold."""
     scans = 0

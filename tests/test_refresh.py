@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from leadgrid.operators.leads import LEAD_COLUMNS
 from leadgrid.plans.locations import Locations
 from leadgrid.plans.sightings import SightingHistory
 from leadgrid.queries.archive import sightings_from_archive
@@ -15,7 +16,7 @@ from leadgrid.sources.call_list_csv import read_call_list
 from leadgrid.sources.versions import read_table
 from tests.builders import RUN_AT, cell, document, landed, raw_rows, response, tuples, write_tables
 from tests.comparison import records
-from tests.executions import executed_plans, scans_of
+from tests.executions import executed_plans, rows_read, scans_of
 
 OLD_PHONE, NEW_PHONE = "+910000012345", "+910000099999"
 TAGS = {"_search_lat": 16.0, "_search_lng": 82.0}
@@ -137,6 +138,36 @@ def test_catching_up_merges_once_and_keeps_repeated_and_missing_ids(spark, tmp_p
     assert tuples(rejects) == [("raw/0_2/hostel.json", None, "unreadable_file", None)]
 
 
+def test_catching_up_reads_only_what_each_step_needs(spark, tmp_path):
+    backlog = [landed("0_0", "hostel", [document("listed"), document(None)])]
+    found = {"places": [document("today"), document("bad", rating=9)]}
+    data_dir = write_tables(
+        tmp_path / "tables",
+        search_cells=[cell(0, 0)],
+        landed_files=backlog,
+        fetch_tasks=[{"task_id": 1, "run_date": RUN_AT.date(), "cell_id": "0_0", "file_keys": ["raw/0_0/hostel.json"]}],
+        api_responses=[response(number, "0_0", kind, found) for number, kind in enumerate(BUSINESS_TYPES)],
+        raw_places=raw_rows(document("twice"), document("twice"), None),
+    )
+    with executed_plans(spark) as plans:
+        warehouse_catch_up(spark, data_dir, str(tmp_path))
+    locations = Locations.under(str(tmp_path))
+    leads, quarantined = (read_table(spark, locations.table(layer, "leads")) for layer in ("prod", "quarantine"))
+    assert tuples(leads, "place_id") == [("listed",), ("today",), ("twice",)]
+    assert tuples(quarantined, "place_id", "reasons") == [(None, ["missing_place_id"]), ("bad", ["rating_range"])]
+    assert (leads.columns, quarantined.columns) == ([*LEAD_COLUMNS], [*LEAD_COLUMNS, "reasons"])
+
+    # The backlog reads the keys and the bodies of the table; the day's plan and its batch read it once each.
+    assert scans_of(plans, "landed_files") <= 4
+    assert scans_of(plans, "fetch_tasks") == 3
+    listings = [plan for plan in plans if "is_folder" in plan]
+    assert len(listings) == 2
+    quarantine_plans = [plan for plan in plans if "quarantine/leads" in plan]
+    assert [bool(re.search("PartitionFilters: .*verdict", plan)) for plan in quarantine_plans] == [True, True]
+    assert not any(re.search(r"verdict#\d+ ASC", plan) for plan in plans)
+    assert rows_read(spark, read_call_list(spark, locations.exports, RUN_AT.date()).count) == 3
+
+
 def test_recorded_answers_are_replayed_in_order_until_one_is_usable(spark, tmp_path):
     answers = [
         *[response(1, "0_0", "hostel", "slow down", status_code=429)] * 2,
