stream_status_changes: look up only the stored past of a batch

Symptom: Three batches over 1.08 million sightings read 12.5 million rows.
Evidence: Each batch read back the statuses it had just appended, joined them to its own places and copied them to scratch for two or three more scans; the stored changes were joined to the same places twice, once by a shuffle of their whole log.
Fix: Take the new sightings from the batch, which is already cached, and fetch the earlier statuses and changes in one step that shares one lookup of the places; a first batch looks nothing up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 868 -> 606 s, shuffle 2.39 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.20 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 2666 -> 1980 s, shuffle 14.31 -> 9.96 GB, spill 0.00 -> 0.00 GB, read 20.81 -> 18.86 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 403 -> 386 MB; with hot keys, at 1 GB of input CPU 918 -> 574 s, shuffle 2.36 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 3.20 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 202 -> 172 MB.

@@ -11,7 +11,7 @@ from leadgrid.history.timelines import changes_of
 from leadgrid.operators.leads import with_scores
 from leadgrid.operators.skew import join_lookup
 from leadgrid.operators.summaries import AREA_KEYS, area_figures, lead_amounts
-from leadgrid.sources.scratch import workspace
+from leadgrid.sources.scratch import Keep, workspace
 from leadgrid.streaming.job import StreamJob, first_arrivals
 from leadgrid.streaming.tables import AppendTable, KeyedTable
 
@@ -112,20 +112,31 @@ class StatusChanges(StreamJob):
         self.steps = KeyedTable(self.spark, f"{folder}/changes", schema, SIGHTING_ORDER)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # Only a batch that is replayed finds itself among these, and a copy of a sighting is no change.
+        seen_before = self.seen.read()
         self.seen.append(batch, batch_id)
-        oldest, in_reach = batch.agg(F.min("fetched_at")).first()[0], F.col("fetched_at") >= F.col("since")
         with workspace(self.spark) as keep:
-            reach = keep(batch.groupBy("place_id").agg(F.min("fetched_at").alias("since")))
-
-            def affected(rows: DataFrame) -> DataFrame:
-                return join_lookup(rows, reach, ["place_id"], spread_by=SIGHTING_ORDER)
-
-            recent = affected(self.seen.read().where(F.col("fetched_at") >= moment(oldest))).where(in_reach)
-            steps = keep(affected(self.steps.read(before_batch=batch_id, only=reach.select("place_id"))))
-            timelines = keep(recent.unionByName(steps.where(~in_reach).drop("old_status")))
+            known = batch.withColumns({"old_status": F.lit(None).cast("string"), "in_reach": F.lit(True)})
+            if seen_before.inputFiles():
+                known = known.unionByName(self._past_of(batch, batch_id, seen_before, keep))
+            timelines = known.where("old_status IS NULL OR NOT in_reach").drop("old_status")
             revised = changes_of(timelines, "new_status", "old_status", keep).withColumn("outdated", F.lit(False))
-            outdated = steps.dropna(subset="old_status").withColumn("outdated", F.lit(True))
-            self.steps.upsert(revised.unionByName(outdated).where(in_reach), batch_id, remove_where=F.col("outdated"))
+            outdated = known.where("old_status IS NOT NULL").withColumn("outdated", F.lit(True))
+            self.steps.upsert(revised.unionByName(outdated).where("in_reach"), batch_id, remove_where=F.col("outdated"))
+
+    def _past_of(self, batch: DataFrame, batch_id: int, seen_before: DataFrame, keep: Keep) -> DataFrame:
+        """What is stored of the batch's places: the sightings and changes ``in_reach``, and the steps before them."""
+        oldest = batch.agg(F.min("fetched_at")).first()[0]
+        reach = keep(batch.groupBy("place_id").agg(F.min("fetched_at").alias("since")))
+
+        def affected(rows: DataFrame) -> DataFrame:
+            joined = join_lookup(rows, reach, ["place_id"], spread_by=SIGHTING_ORDER)
+            # With the same filter on the lookup, both joins share one broadcast of it.
+            return joined.where("since IS NOT NULL").withColumn("in_reach", F.expr("fetched_at >= since")).drop("since")
+
+        recent = affected(seen_before.where(F.col("fetched_at") >= moment(oldest))).where("in_reach")
+        steps = self.steps.read(before_batch=batch_id, only=affected).where("old_status IS NOT NULL OR NOT in_reach")
+        return keep(recent.unionByName(steps, allowMissingColumns=True))
 
     def result(self) -> DataFrame:
         changes = self.steps.read().dropna(subset="old_status")

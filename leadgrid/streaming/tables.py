@@ -3,7 +3,7 @@
 The versions lie in one subfolder per ``BATCHES_PER_FOLDER`` batches, so a batch lists only the last few of them.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -109,16 +109,21 @@ class KeyedTable:
         stored = self.read(before_batch=batch_id, only=amounts.select(*self.keys).distinct())
         self.upsert(stored.unionByName(amounts).groupBy(*self.keys).agg(*sums), batch_id, remove_where)
 
-    def read(self, before_batch: int | None = None, only: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before_batch: int | None = None, only: DataFrame | Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
         """The table as it is, or as it was ``before_batch``.
 
         With ``only``, just the rows that agree with one of its rows, in columns that never change for a key.
+        It may also be a function that picks rows by such columns; the columns that it adds are returned too.
         """
         log = self._log(self._live_versions(before_batch))
-        if only is not None:
+        if callable(only):
+            log = only(log)
+        elif only is not None:
             values = F.struct(*only.columns)
             log = log.join(only.select(values.alias("_wanted")), values == F.col("_wanted"), "left_semi")
-        return self._latest(log).select(*self.schema.names)
+        return self._latest(log).drop("_removed", "_batch_id")
 
     def _live_versions(self, before_batch: int | None = None) -> list[Version]:
         """The last snapshot and the changes since."""

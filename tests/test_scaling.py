@@ -10,13 +10,14 @@ from leadgrid.history.timelines import cut_into_pieces, hot_places, place_histor
 from leadgrid.operators.skew import salted_join, top_per_group, with_running_total
 from leadgrid.plans.locations import Locations
 from leadgrid.plans.raw_store import RawStore
-from leadgrid.queries import history, marts, planning, quality
-from leadgrid.session import side_by_side, temporary_settings
+from leadgrid.queries import history, marts, planning, quality, streams
+from leadgrid.session import BROADCAST_ROWS, side_by_side, temporary_settings
 from leadgrid.sources.inputs import SCHEMAS
 from leadgrid.streaming.leads import StatusChanges
 from leadgrid.streaming.replay import watch_folder
 from tests.builders import RUN_AT, document, frame, landed, raw_rows, sighting, tuples
 from tests.comparison import assert_same_rows, stated_result
+from tests.executions import rows_read
 
 
 @pytest.fixture
@@ -170,3 +171,22 @@ def test_a_batch_shuffles_and_writes_no_more_after_a_longer_history(spark, tmp_p
         run_batch()
         costs.append(moved_bytes() - before)
     assert costs[1] < 1.5 * costs[0]
+
+
+def test_a_batch_of_statuses_is_not_read_back_from_storage(spark, tmp_path):
+    job = StatusChanges(watch_folder(spark, str(tmp_path), SCHEMAS["sightings"]), str(tmp_path))
+
+    def read_for(batch_id, status):
+        rows = [sighting(1_000 * batch_id + n, f"p{n % 2}", batch_id, business_status=status) for n in range(1_000)]
+        batch = frame(spark, "sightings", rows).select(*job.reads).toDF(*job.changes.columns)
+        return rows_read(spark, lambda: job.apply(batch, batch_id))
+
+    reads = [read_for(0, "A"), read_for(1, "B")]
+    assert tuples(job.result(), "sighting_id", "old_status", "new_status") == [(1_000, "A", "B"), (1_001, "A", "B")]
+    assert reads[0] == 0 and reads[1] < 1_100
+
+
+def test_status_changes_are_the_same_with_too_many_places_to_broadcast(spark, awkward_dir, small_slices):
+    with temporary_settings(spark, {BROADCAST_ROWS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        feed = streams.stream_status_changes(spark, awkward_dir).toArrow()
+    assert_same_rows(feed, stated_result("stream_status_changes", awkward_dir))

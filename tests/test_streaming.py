@@ -66,6 +66,23 @@ def test_late_sightings_move_and_add_status_changes(deliver):
     assert feed(seen(0, "C"))[:2] == [(1, "C", "A"), (5, "A", "B")]
 
 
+def test_status_changes_ignore_nulls_and_copies_also_in_a_replayed_batch(deliver):
+    class Crashing(StatusChanges):
+        def apply(self, batch, batch_id):
+            self.seen.append(batch, batch_id)
+            raise InterruptedError
+
+    def seen(day, status, place_id="p"):
+        return sighting(day, place_id, day, business_status=status)
+
+    assert deliver(StatusChanges, seen(2, None), seen(3, "X", None)).result().isEmpty()
+    deliver(StatusChanges, seen(1, "A"), seen(9, ""), seen(9, ""), seen(4, "Y", None))
+    with pytest.raises(StreamingQueryException):
+        deliver(Crashing, seen(5, ""), seen(5, ""), seen(9, ""), seen(10, "a"))
+    feed = deliver(StatusChanges).result()
+    assert tuples(feed, "sighting_id", "old_status", "new_status") == [(5, "A", ""), (10, "", "a")]
+
+
 def test_a_late_sighting_shortens_a_gap(deliver):
     assert tuples(deliver(FreshnessGaps, sighting(1, "p", 0), sighting(2, "p", 3)).result(), "severity") == [("error",)]
     assert tuples(deliver(FreshnessGaps, sighting(3, "p", 1)).result(), "severity") == [("warn",)]
