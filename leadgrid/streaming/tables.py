@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from leadgrid.operators.skew import first_per_key
 from leadgrid.sources import filesystem
+from leadgrid.sources.scratch import workspace
 from leadgrid.sources.versions import Version, list_versions, new_version
 
 COMPACT_AFTER_BATCHES = 16
@@ -106,8 +107,12 @@ class KeyedTable:
     def add(self, amounts: DataFrame, batch_id: int, remove_where: Column | None = None) -> None:
         """Add ``amounts``, which may have many rows per key, to the stored totals."""
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
-        stored = self.read(before_batch=batch_id, only=amounts.select(*self.keys).distinct())
-        self.upsert(stored.unionByName(amounts).groupBy(*self.keys).agg(*sums), batch_id, remove_where)
+        with workspace(self.spark) as keep:
+            if self._live_versions(before_batch=batch_id):
+                # The amounts both pick the stored totals and add to them, so they are computed once, as sums per key.
+                added = keep(amounts.groupBy(*self.keys).agg(*sums))
+                amounts = self.read(before_batch=batch_id, only=added.select(*self.keys)).unionByName(added)
+            self.upsert(amounts.groupBy(*self.keys).agg(*sums), batch_id, remove_where)
 
     def read(
         self, before_batch: int | None = None, only: DataFrame | Callable[[DataFrame], DataFrame] | None = None

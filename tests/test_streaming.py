@@ -20,6 +20,7 @@ from leadgrid.streaming.replay import replay, watch_folder
 from leadgrid.streaming.tables import AppendTable, KeyedTable
 from tests.builders import arrow_table, cell, document, frame, landed, sighting, tuples
 from tests.comparison import records
+from tests.executions import executed_plans, scans_of
 
 CLOSED = {"business_status": "PERMANENTLY_CLOSED"}
 
@@ -52,6 +53,20 @@ def test_a_lead_that_moves_takes_its_share_of_the_summary_along(deliver):
     assert tuples(summary, "area", "total_leads", "avg_rating") == [(None, 2, 3.75)]
 
 
+def test_the_summary_reads_the_stored_leads_once_and_keeps_null_and_empty_groups(spark, deliver):
+    def seen(number, place_id, kind, **fields):
+        return sighting(number, place_id, number, address=None, business_type=kind, **fields)
+
+    first = [seen(1, "p", "hostel"), seen(2, "q", "", rating=None), seen(3, "r", "restaurant"), seen(4, None, "hostel")]
+    deliver(AreaSummary, *first, *first, seen(5, "s", "grocery_store", rating=2.0))
+    moved = seen(6, "p", None, rating=3.0)
+    with executed_plans(spark) as plans:
+        job = deliver(AreaSummary, *first, moved, moved, seen(7, "r", "restaurant", **CLOSED))
+    summary = tuples(job.result(), "area", "business_type", "total_leads", "avg_rating")
+    assert Counter(summary) == Counter([(None, None, 1, 3.0), (None, "", 1, None), (None, "grocery_store", 1, 2.0)])
+    assert scans_of(plans, r"/leads/\d+/") == 1
+
+
 def test_late_sightings_move_and_add_status_changes(deliver):
     def feed(*rows):
         return tuples(deliver(StatusChanges, *rows).result(), "sighting_id", "old_status", "new_status")
